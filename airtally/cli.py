@@ -1,0 +1,251 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import inspect
+import time
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from airtally.jobs import feed
+from airtally.jobs.backfill import backfill
+from airtally.jobs.compaction import compact
+from airtally.jobs.export import Export
+from airtally.jobs.ingest import ingest
+from airtally.jobs.send_failures import report_send_failures
+from airtally.operators import provinces
+from airtally.plans.catalog import reports
+from airtally.plans.dataset import Dataset
+from airtally.session import build_session
+from airtally.sinks import tables
+from airtally.sinks.servers import Database, Redis
+from airtally.sinks.store import Store
+from airtally.sources.text import read_log, read_province_lines, stream_log
+from airtally.sources.topics import LIVE, FolderTopics, KafkaTopics, Pace, Topics
+from airtally.streaming import days, figures, incidents, live, orders
+
+SINGLE_STREAMS = {
+    "day-counters": figures.keep_day_counters,
+    "minute-counters": figures.keep_minute_counters,
+    "hourly-failures": figures.keep_hourly_failures,
+    "province-totals": figures.keep_province_totals,
+    "hourly-totals": figures.keep_hourly_totals,
+    "totals-as-named": figures.keep_totals_as_named,
+    "duration-sketches": figures.keep_duration_sketches,
+    "archive": days.keep_archive,
+    "day-closes": days.keep_day_closes,
+    "distinct-day-totals": days.keep_distinct_day_totals,
+    "order-states": orders.keep_order_states,
+    "send-matches": orders.keep_send_matches,
+    "alerts": incidents.keep_alerts,
+    "bursts": incidents.keep_bursts,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that ``argv`` names."""
+    args = build_parser().parse_args(argv)
+    args.run(SparkSession.getActiveSession() or build_session(f"airtally {args.job}", args.local), args)
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep all five dashboard figures current from the topics."""
+    store = Store(spark, args.store)
+    if args.take_over:
+        earlier = Dataset(spark, args.take_over)
+        opening = {table: earlier.stored(table) for table in tables.FIGURE_TABLES}
+        live.take_over(store, earlier.stored(tables.OFFSETS), opening)
+    query = live.start_live_job(_topics(args), args.province_path, store, _pace(args), args.group)
+    query.awaitTermination()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep one figure or table current from the topics."""
+    keep, pace = SINGLE_STREAMS[args.name], _pace(args)
+    needed = inspect.signature(keep).parameters
+    paths = {name: getattr(args, name) for name in ("province_path", "edits_path") if name in needed}
+    if None in paths.values():
+        raise SystemExit(f"{args.name} needs --provinces" + " and --edits" * (len(paths) > 1))
+    records = _topics(args).stream(spark, pace)
+    keep(records, store=Store(spark, args.store), pace=pace, **paths).awaitTermination()
+
+
+def _watch_sends(spark: SparkSession, args: Namespace) -> None:
+    """Keep send failures per hour and province current as log files arrive."""
+    lines, store = stream_log(spark, args.logs), Store(spark, args.store)
+    pace = Pace(args.batch_seconds, None, args.until_caught_up)
+    figures.keep_send_failures(lines, args.province_path, store, pace).awaitTermination()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish every line of the log files to the first topic."""
+    feed.publish_files(spark, args.logs, _topics(args), args.topic[0][0])
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish the log files and run the live job until it has caught up."""
+    store = Store(spark, args.store)
+    feed.replay_files(args.logs, args.province_path, _topics(args), store, args.topic[0][0])
+
+
+def _send_fail_rate(spark: SparkSession, args: Namespace) -> None:
+    """Store failed sends and the failure rate per province."""
+    rates = report_send_failures(args.logs, args.province_path, Store(spark, args.store))
+    rates.orderBy("province").show(args.show, truncate=False)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Land the log files as a table of their known fields."""
+    ingest(read_log(spark, args.logs), args.output)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the stored figures of the days that the log files cover."""
+    names = provinces.lookup(read_province_lines(spark, args.province_path))
+    print("rebuilt:", *backfill(read_log(spark, args.logs), names, Store(spark, args.store)))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Shrink the tables of per-batch sums to one row per key."""
+    compact(Store(spark, args.store))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the stored figures to a database, a Redis server or both."""
+    if not (args.jdbc_url or args.redis_url):
+        raise SystemExit("export needs --jdbc-url, --redis-url or both")
+    database = Database(args.jdbc_url, dict(args.jdbc_option)) if args.jdbc_url else None
+    export = Export(Store(spark, args.store), database, Redis(args.redis_url) if args.redis_url else None)
+    export.refresh()
+    while args.every:
+        time.sleep(args.every)
+        export.refresh()
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made report on a data folder."""
+    report = reports()[args.name]
+    known = inspect.signature(report).parameters
+    defaults = {name: p.default for name, p in known.items() if p.default is not p.empty}
+    if not defaults.keys() >= dict(args.set).keys():
+        raise SystemExit(f"the settings of {args.name} are: {', '.join(defaults) or 'none'}")
+    rows = report(spark, args.data, **{name: type(defaults[name])(text) for name, text in args.set})
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="airtally", description="Analytics for mobile recharge logs.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+
+    def add(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        job.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(job)
+        return job
+
+    job = add("live", _live, _topic_options, _province_option, _store_option, _rate_options)
+    job.add_argument("--group", default=live.MAIN_GROUP, help="the group whose offsets are saved")
+    job.add_argument("--take-over", metavar="FOLDER", help="open with the totals and offsets here")
+
+    job = add("stream", _stream, _topic_options, _store_option, _rate_options)
+    job.add_argument("name", choices=SINGLE_STREAMS)
+    job.add_argument("--provinces", dest="province_path", metavar="FILE", help="the province file")
+    job.add_argument("--edits", dest="edits_path", metavar="TABLE", help="dated changes to it")
+
+    add("watch-sends", _watch_sends, _log_option, _province_option, _store_option, _batch_options)
+    add("publish", _publish, _log_option, _topic_options)
+    add("replay", _replay, _log_option, _topic_options, _province_option, _store_option)
+    add("send-fail-rate", _send_fail_rate, _log_option, _province_option, _store_option)
+    add("backfill", _backfill, _log_option, _province_option, _store_option)
+    add("compact", _compact, _store_option)
+
+    job = add("ingest", _ingest, _log_option)
+    job.add_argument("--output", required=True, metavar="FOLDER", help="must not exist yet")
+
+    job = add("export", _export, _store_option)
+    job.add_argument("--jdbc-url")
+    job.add_argument("--jdbc-option", **_SETTINGS)
+    job.add_argument("--redis-url")
+    job.add_argument("--every", type=float, metavar="SECONDS", help="keep copying changes")
+
+    job = add("report", _report)
+    job.add_argument("name", choices=sorted(reports()), metavar="NAME", help="one of %(choices)s")
+    job.add_argument("--data", required=True, metavar="FOLDER", help="the folder of input tables")
+    job.add_argument("--set", help="a setting of the report", **_SETTINGS)
+    job.add_argument("--output", metavar="FOLDER", help="write Parquet here instead of printing")
+    return parser
+
+
+def _log_option(job: ArgumentParser) -> None:
+    job.add_argument("--logs", required=True, metavar="PATH", help="text files, or a .parquet log")
+
+
+def _province_option(job: ArgumentParser) -> None:
+    job.add_argument("--provinces", dest="province_path", required=True, metavar="FILE")
+
+
+def _store_option(job: ArgumentParser) -> None:
+    job.add_argument("--store", required=True, metavar="FOLDER", help="where the tables are kept")
+
+
+def _topic_options(job: ArgumentParser) -> None:
+    where = job.add_mutually_exclusive_group(required=True)
+    where.add_argument("--brokers", metavar="HOST:PORT,...", help="a Kafka cluster")
+    where.add_argument("--topic-folder", metavar="FOLDER", help="a folder that stands in for one")
+    job.add_argument(
+        "--topic",
+        nargs="+",
+        type=_topic,
+        default=[(feed.MAIN_TOPIC, FolderTopics.partitions)],
+        metavar="NAME:PARTITIONS",
+    )
+    job.add_argument("--kafka-option", help="a Kafka client setting", **_SETTINGS)
+    job.add_argument("--records-per-file", type=int, default=FolderTopics.records_per_file)
+
+
+def _batch_options(job: ArgumentParser) -> None:
+    job.add_argument("--batch-seconds", type=float, default=LIVE.batch_seconds)
+    job.add_argument("--until-caught-up", action="store_true", help="read what is there and stop")
+
+
+def _rate_options(job: ArgumentParser) -> None:
+    _batch_options(job)
+    job.add_argument(
+        "--rate-limit",
+        type=int,
+        default=LIVE.records_per_second,
+        help="records per second and partition; 0 lifts the limit",
+    )
+
+
+def _topic(text: str) -> tuple[str, int]:
+    name, partitions = text.rsplit(":", 1)
+    return name, int(partitions)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+_SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
+
+
+def _topics(args: Namespace) -> Topics:
+    partitions = dict(args.topic)
+    if args.brokers:
+        return KafkaTopics(args.brokers, partitions, dict(args.kafka_option))
+    return FolderTopics(args.topic_folder, sum(partitions.values()), args.records_per_file)
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.batch_seconds, args.rate_limit or None, args.until_caught_up)

@@ -39,9 +39,18 @@ def hour_of_day(stamp: Column | str) -> Column:
 
 
 def epoch_seconds(text: Column | str) -> Column:
-    """The time that ``text`` starts with; null unless that is a real ``yyyyMMddHHmmss``."""
-    in_utc = F.concat(F.substring(text, 1, SECOND_LENGTH), F.lit("Z"))
-    return F.unix_seconds(F.try_to_timestamp(in_utc, F.lit("yyyyMMddHHmmssX")))
+    """The time that ``text`` starts with; null unless that is a real ``yyyyMMddHHmmss``.
+
+    This runs twice on every line, and reading the stamp as one number takes less than half the
+    time of parsing it with a date pattern.
+    """
+    # Between the two zeros, a sign, a space or the padding of a short text makes the cast fail.
+    number = F.concat(F.lit("0"), F.rpad(text, SECOND_LENGTH, "x"), F.lit("0")).try_cast("bigint")
+    year, *shifted = (F.call_function("div", number, F.lit(10**n)) for n in (11, 9, 7, 5, 3, 1))
+    month, day, hour, minute, second = (part % 100 for part in shifted)
+    no_leap_second = F.when(second < 60, second)
+    clock = F.try_make_timestamp_ntz(year, month, day, hour, minute, no_leap_second)
+    return (clock - _epoch()).cast("bigint")
 
 
 def epoch_millis(text: Column | str) -> Column:
@@ -52,15 +61,20 @@ def epoch_millis(text: Column | str) -> Column:
 
 def period_start(period: Column | str) -> Column:
     """The first second of a day, hour or minute."""
-    return epoch_seconds(F.rpad(period, SECOND_LENGTH, "0"))
+    in_utc = F.concat(F.rpad(period, SECOND_LENGTH, "0"), F.lit("Z"))
+    return F.unix_seconds(F.try_to_timestamp(in_utc, F.lit("yyyyMMddHHmmssX")))
 
 
 def stamp_of(seconds: Column | str) -> Column:
     """Seconds since 1970 as ``yyyyMMddHHmmss``."""
-    clock = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    clock = F.timestamp_add("SECOND", seconds, _epoch())
     return F.translate(clock.cast("string"), "- :", "")
 
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``value``, in integer arithmetic."""
     return value - F.pmod(value, F.lit(step))
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

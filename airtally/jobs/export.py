@@ -1,0 +1,51 @@
+"""Copy a store's figures to the servers that the dashboard reads.
+
+This runs apart from the live job, so a server that is down delays the dashboard and loses nothing.
+"""
+
+from airtally.jobs.send_failures import SEND_FAIL_RATES
+from airtally.sinks import tables
+from airtally.sinks.servers import Database, Redis
+from airtally.sinks.store import UNDATED, Store, Table
+
+# The table and column names that the dashboard queries, in the order of the stored columns.
+DATABASE_TABLES = {
+    tables.FAILURES: ("countbyhourandprovince", ("hour", "province", "count")),
+    tables.PROVINCES: ("countbyprovinceTop10", ("province", "successCount", "count")),
+    tables.HOURLY_MONEY: ("countAndMoneyByHour", ("hour", "count", "money")),
+    SEND_FAIL_RATES: ("send_fail_rates", ("province", "fail_count", "order_count", "fail_rate")),
+}
+
+
+class Export:
+    """Keeps a database, a Redis server or both in step with a store."""
+
+    def __init__(self, store: Store, database: Database | None = None, redis: Redis | None = None):
+        self._store = store
+        self._database = database
+        self._redis = redis
+        self._copied: dict[Table, dict[str, frozenset[str]]] = {}
+
+    def refresh(self) -> None:
+        """Copy what has changed since the last successful call; the first copies everything."""
+        if self._redis:
+            self._refresh_counters()
+        if self._database:
+            for table in DATABASE_TABLES:
+                self._refresh_table(table)
+
+    def _refresh_counters(self) -> None:
+        state = self._store.state_of(tables.COUNTERS)
+        copied = self._copied.get(tables.COUNTERS, {})
+        # Keys without a day belong to other programs.
+        days = {day for day in state if state[day] != copied.get(day)} - {UNDATED}
+        if days:
+            self._redis.replace_hashes(self._store.read(tables.COUNTERS, days))
+        self._copied[tables.COUNTERS] = state
+
+    def _refresh_table(self, table: Table) -> None:
+        state = self._store.state_of(table)
+        if state != self._copied.get(table, {}):
+            name, columns = DATABASE_TABLES[table]
+            self._database.replace_rows(name, tables.cumulative(self._store, table).toDF(*columns))
+        self._copied[table] = state

@@ -59,12 +59,10 @@ def read_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def kind_of(service_name: Column) -> Column:
     """``notify``, ``send`` or ``other``."""
-    name = F.lower(service_name)
-    return (
-        F.when(name == SERVICE_NAMES[NOTIFY].lower(), NOTIFY)
-        .when(name == SERVICE_NAMES[SEND].lower(), SEND)
-        .otherwise(OTHER)
+    in_any_case = (
+        F.when(service_name.rlike(rf"(?i)^{name}\z"), kind) for kind, name in SERVICE_NAMES.items()
     )
+    return F.coalesce(*in_any_case, F.lit(OTHER))
 
 
 def is_notification() -> Column:
@@ -86,7 +84,7 @@ def classify(lines: DataFrame, text: str = "line_text") -> DataFrame:
     - ``request_second``, ``notify_second`` and ``duration_ms``, the time from one to the other.
     - ``day``, ``hour`` and ``minute`` of the request.
     """
-    return read_fields(lines, text).select("*", _typed_values()).select("*", *_derived_columns())
+    return read_fields(lines, text).select("*", *_typed_values()).select("*", *_derived_columns())
 
 
 def condense(classified: DataFrame, *columns: str, text: str = "line_text") -> DataFrame:
@@ -149,18 +147,16 @@ def _may_be(text: str, kinds: tuple[str, ...]) -> Column:
 
 
 @cache
-def _typed_values() -> Column:
-    """A generator again, so that the checks and the figures share one conversion of each value."""
+def _typed_values() -> tuple[Column, ...]:
     kind = kind_of(F.col("service_name"))
     fee = F.when(kind == SEND, amount(F.col("should_fee"))).otherwise(amount(F.col("charge_fee")))
-    values = F.struct(
+    return (
         kind.alias("kind"),
         F.col("result_code").eqNullSafe(SUCCESS_CODE).alias("ok"),
         fee.alias("fee"),
         epoch_seconds("request_id").alias("request_second"),
         epoch_seconds("receive_notify_time").alias("notify_second"),
     )
-    return F.inline(F.array(values))
 
 
 @cache
@@ -173,7 +169,8 @@ def _derived_columns() -> tuple[Column, ...]:
         .when(needs_fee & F.isnull("fee"), BAD_FEE)
     )
     return (
-        reason.alias("reason"),
+        # A generator again, so that filters on the reason do not convert the values a second time.
+        F.explode(F.array(reason)).alias("reason"),
         F.when(F.col("ok"), F.col("fee")).otherwise(0).alias("money"),
         ((F.col("notify_second") - F.col("request_second")) * 1000).alias("duration_ms"),
         day_of("request_id"),

@@ -127,6 +127,12 @@ class Store:
                 for table, rows in opening.items():
                     change.replace(table, rows)
 
+    def state_of(self, table: Table) -> dict[str, frozenset[str]]:
+        """The folders of each of the table's periods. A period has changed when they have."""
+        version = self._newest()
+        periods = {_period(folder) for folder in version.select(table)}
+        return {period: frozenset(version.select(table, {period})) for period in periods}
+
     def last_batch(self, stream: str) -> int:
         """The number of the last batch of ``stream`` that the tables include; -1 if none."""
         return self._newest().batches.get(stream, -1)

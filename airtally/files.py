@@ -1,15 +1,20 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# On disk. Even if that is a tenth of the size in memory, it is no burden on any executor.
+BROADCAST_BYTES = 16 * 2**20
 
 
 class Files:
     """The file system that holds ``root``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -18,10 +23,13 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match ``pattern``, in order."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(matches[index].getPath().toString() for index in range(len(matches)))
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
+    def names(self, folder: str) -> list[str]:
+        """What ``folder`` holds, in order; nothing if it does not exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -51,3 +59,19 @@ def watchable(spark: SparkSession, path: str) -> str:
         return path
     folder, slash, name = path.rpartition("/")
     return f"{folder}{slash}{{{name}}}"
+
+
+def broadcast_if_small(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if the files of the ``sources`` that they condense are small.
+
+    Beyond ``BROADCAST_BYTES``, or where a source has no files to measure, the join is left to
+    Spark, which shuffles it and splits any hot key.
+    """
+    total = 0
+    for source in sources:
+        paths = [unquote(address) for address in source.inputFiles()]
+        if not paths:
+            return rows
+        files = Files(rows.sparkSession, paths[0])
+        total += sum(map(files.size, paths))
+    return F.broadcast(rows) if total <= BROADCAST_BYTES else rows

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.times import day_of
-from airtally.operators import counters, events, figures
+from airtally.operators import counters, events, sifting
 from airtally.sinks import tables
 from airtally.sinks.store import Store
 
@@ -17,14 +16,12 @@ def backfill(lines: DataFrame, names: DataFrame, store: Store) -> list[str]:
     The folders of other days are neither read nor written. All tables switch over at once, so a
     run that is stopped changes nothing and can simply be repeated.
     """
-    classified = events.condense(events.classify(lines), "line_id", "file_name", *figures.INPUT_COLUMNS)
+    identity = "line_id", "file_name", "line_text"
     with store.change() as change:
-        classified = change.cache(classified)
-        tallies = figures.tally(events.valid(classified, events.NOTIFY))
-        summary = change.cache(figures.minute_province_summary(tallies))
-        days = sorted(day for (day,) in summary.select(day_of("minute")).distinct().collect())
-        change.replace(tables.COUNTERS, counters.all_counters(summary), days)
-        change.replace(tables.FAILURES, tables.failure_rows(summary, names), days)
-        change.replace(tables.HOURLY_MONEY, tables.money_rows(summary), days)
-        change.replace(tables.REJECTED_LINES, events.rejected(classified))
+        sifted = change.cache(sifting.sift(events.classify(lines), names, events.NOTIFY, identity))
+        days, tallies = sifting.days(sifted), sifting.tallies(sifted)
+        change.replace(tables.COUNTERS, counters.all_counters(tallies), days)
+        change.replace(tables.FAILURES, tables.failure_rows(tallies), days)
+        change.replace(tables.HOURLY_MONEY, tables.money_rows(tallies), days)
+        change.replace(tables.REJECTED_LINES, sifting.rejected(sifted))
     return days

@@ -87,16 +87,6 @@ def classify(lines: DataFrame, text: str = "line_text") -> DataFrame:
     return read_fields(lines, text).select("*", *_typed_values()).select("*", *_derived_columns())
 
 
-def condense(classified: DataFrame, *columns: str, text: str = "line_text") -> DataFrame:
-    """Keep ``columns``, the verdict, and the raw text of rejected lines only.
-
-    This is what a job caches when several outputs are to come from one parse of the lines.
-    """
-    return classified.selectExpr(
-        *columns, "kind", "reason", f"CASE WHEN reason IS NOT NULL THEN {text} END AS {text}"
-    )
-
-
 def valid(classified: DataFrame, *kinds: str) -> DataFrame:
     """The usable events of the given kinds among classified lines."""
     return classified.where(F.col("kind").isin(*kinds) & F.isnull("reason"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import HOUR_SECONDS, minute_of, period_start, stamp_of
-from airtally.operators import figures, provinces
+from airtally.operators import provinces
 
 
 def is_bad_spell(min_orders: int = 5) -> Column:
@@ -56,19 +56,20 @@ def outage_episodes(hourly_outcomes: DataFrame) -> DataFrame:
 
 
 def sliding_outcomes(
-    tallies: DataFrame, names: DataFrame, length: str = "15 minutes", step: str = "5 minutes"
+    notifications: DataFrame, names: DataFrame, length: str = "15 minutes", step: str = "5 minutes"
 ) -> DataFrame:
-    """Notifications and failures per province and sliding window of whole request minutes.
-
-    It is the sums per minute that are copied into the overlapping windows, not the notifications.
-    """
-    minutes = provinces.name_known(figures.minute_province_summary(tallies), names)
-    timed = minutes.withColumn("at", F.timestamp_seconds(period_start("minute")))
-    return figures.sum_by(timed, "province", F.window("at", length, step)).select(
-        "province",
-        minute_of(stamp_of(F.unix_seconds("window.start"))).alias("window_start"),
-        "order_count",
-        figures.fail_count(),
+    """Notifications and failures per province and sliding window of request time."""
+    return (
+        provinces.name_known(notifications, names)
+        .withColumn("requested_at", F.timestamp_seconds("request_second"))
+        .groupBy("province", F.window("requested_at", length, step))
+        .agg(F.count("*").alias("order_count"), F.count_if(~F.col("ok")).alias("fail_count"))
+        .select(
+            "province",
+            minute_of(stamp_of(F.unix_seconds("window.start"))).alias("window_start"),
+            "order_count",
+            "fail_count",
+        )
     )
 
 

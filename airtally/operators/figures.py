@@ -14,8 +14,6 @@ from airtally.functions.times import day_of, hour_of
 from airtally.operators import provinces
 
 MEASURES = ("order_count", "success_count", "money", "total_ms")
-# The columns of a notification that the figures are made from.
-INPUT_COLUMNS = ("minute", "province_code", "ok", "money", "duration_ms")
 
 
 def tally(notifications: DataFrame) -> DataFrame:
@@ -80,7 +78,8 @@ def province_totals(tallies: DataFrame, names: DataFrame) -> DataFrame:
 
 def top_provinces(totals: DataFrame, places: int = 10) -> DataFrame:
     """The provinces with the most orders, ties by name, with their success rates."""
-    leaders = totals.where("order_count > 0").orderBy(F.desc("order_count"), "province").limit(places)
+    active = totals.where("order_count > 0")
+    leaders = active.orderBy(F.desc("order_count"), "province").limit(places)
     entry = F.struct(F.negate("order_count"), "province", "success_count", "order_count")
     return leaders.select(F.posexplode(F.sort_array(F.collect_list(entry)))).select(
         (F.col("pos") + 1).alias("place"),

@@ -1,13 +1,15 @@
 """The lookup from province code to name, and the joins that use it.
 
-No join here forces a broadcast. Spark broadcasts the lookup because it measures it as small, and
-would shuffle it otherwise. Figures are summed by code before they are named, so a province that
-holds most of the traffic is a handful of rows by the time of the join.
+The lookup is broadcast once its file has been measured as small, so a province that holds most of
+the traffic is never gathered in one task.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.files import broadcast_if_small
+from airtally.session import materialize
+
 ACCEPTED = "accepted"
 DUPLICATE = "duplicate"
 MALFORMED = "malformed"
@@ -21,7 +23,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A line without both is malformed. Of the others, each code's first line is accepted.
     """
     well_formed = F.expr(_WELL_FORMED)
-    first_line = F.min(F.when(well_formed, F.col("line_no"))).over(Window.partitionBy("province_code"))
+    same_code = Window.partitionBy("province_code")
+    first_line = F.min(F.when(well_formed, F.col("line_no"))).over(same_code)
     status = (
         F.when(~well_formed, MALFORMED)
         .when(F.col("line_no") == first_line, ACCEPTED)
@@ -32,8 +35,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def lookup(lines: DataFrame) -> DataFrame:
     """(province_code, province) of the accepted lines. Codes are unique; names need not be."""
-    by_code = _split(lines).where(_WELL_FORMED).groupBy("province_code")
-    return by_code.agg(F.min_by("province", "line_no").alias("province"))
+    return broadcast_if_small(_accepted(lines), lines)
+
+
+def pinned_lookup(lines: DataFrame) -> DataFrame:
+    """The lookup as it is now, whatever happens to its file later."""
+    return broadcast_if_small(materialize(_accepted(lines)), lines)
 
 
 def name_known(rows: DataFrame, names: DataFrame) -> DataFrame:
@@ -56,14 +63,16 @@ def name_history(lines: DataFrame, edits: DataFrame) -> DataFrame:
 
     Of several edits at the same instant, all but the highest numbered get an empty span.
     """
-    names = lookup(lines).unionByName(_split(edits).where(_WELL_FORMED), allowMissingColumns=True)
-    in_order = Window.partitionBy("province_code").orderBy(F.asc_nulls_first("edited_at"), "edit_no")
-    return names.select(
+    renamed = _split(edits).where(_WELL_FORMED)
+    names = _accepted(lines).unionByName(renamed, allowMissingColumns=True)
+    in_order = Window.partitionBy("province_code").orderBy("edited_at", "edit_no")
+    spans = names.select(
         "province_code",
         "province",
         F.col("edited_at").alias("valid_from"),
         F.lead("edited_at").over(in_order).alias("valid_until"),
     )
+    return broadcast_if_small(spans, lines, edits)
 
 
 def name_as_of(rows: DataFrame, history: DataFrame, instant: str) -> DataFrame:
@@ -77,8 +86,13 @@ def name_as_of(rows: DataFrame, history: DataFrame, instant: str) -> DataFrame:
     return rows.join(spans, in_force, "left").select(*rows.columns, "province")
 
 
+def _accepted(lines: DataFrame) -> DataFrame:
+    by_code = _split(lines).where(_WELL_FORMED).groupBy("province_code")
+    return by_code.agg(F.min_by("province", "line_no").alias("province"))
+
+
 def _split(lines: DataFrame) -> DataFrame:
-    """Split at every single ASCII white-space character, so a doubled one leaves an empty token."""
+    """Split at every ASCII white-space character, so a doubled one leaves an empty token."""
     tokens = F.split("line_text", r"\s")
     code, name = (F.nullif(F.get(tokens, index), F.lit("")) for index in (0, 1))
     return lines.withColumns({"province_code": code, "province": name})

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.numbers import money_as_double
-from airtally.operators import durations, failures, figures, trends
+from airtally.operators import counters, durations, failures, figures, trends
 from airtally.plans.dataset import Dataset
-from airtally.sinks.store import Store, Table
-
-MINUTE_SUMMARY = Table(
-    "minute_summary",
-    "minute string, province_code string, order_count bigint, success_count bigint, "
-    "money decimal(38,4), total_ms bigint",
-    dated_by="minute",
-)
+from airtally.sinks.store import Store
+from airtally.sinks.tables import MINUTE_SUMMARY
 
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +40,18 @@ def hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(figures.hourly_successes(Dataset(spark, data_dir).tallies()))
 
 
+def daily_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day totals under the keys and field names that the dashboard's key-value server uses."""
+    days = counters.day_counters(Dataset(spark, data_dir).tallies())
+    return days.toDF("hash_key", "field", "value")
+
+
+def minute_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute trend under the keys and field names of the dashboard's key-value server."""
+    minutes = counters.minute_counters(Dataset(spark, data_dir).tallies())
+    return minutes.toDF("hash_key", "field", "value")
+
+
 def minute_province_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per minute and province code, stored by day, that all five figures can use."""
     summary = figures.minute_province_summary(Dataset(spark, data_dir).tallies())

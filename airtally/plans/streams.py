@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.numbers import money_as_double
 from airtally.operators import durations
+from airtally.operators.figures import daily_totals, minute_successes
 from airtally.plans.dataset import Dataset
 from airtally.sinks import tables
 from airtally.sinks.store import Store
 from airtally.sources.topics import CATCH_UP
-from airtally.streaming import days, figures, incidents, live, orders
+from airtally.streaming import archive, days, figures, incidents, live, orders
 
 
 def recharge_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,16 @@ def recharge_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored_totals(store)
 
 
+def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day totals of the topics, read from the minute summary that the stream keeps."""
+    return money_as_double(daily_totals(_streamed_summary(Dataset(spark, data_dir))))
+
+
+def stream_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute trend of the topics, read from the minute summary that the stream keeps."""
+    return minute_successes(_streamed_summary(Dataset(spark, data_dir)))
+
+
 def stream_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after the stream's day totals have been added to it."""
     data = Dataset(spark, data_dir)
@@ -52,13 +63,14 @@ def stream_hour_province_failures(spark: SparkSession, data_dir: str) -> DataFra
     return tables.cumulative(store, tables.FAILURES).withColumnRenamed("hour_key", "hour")
 
 
+def stream_province_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every province's successes and orders: those stored earlier plus the stream's."""
+    return figures.current_province_totals(_streamed_provinces(Dataset(spark, data_dir)))
+
+
 def stream_province_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest provinces by the orders stored earlier plus the stream's."""
-    data = Dataset(spark, data_dir)
-    store = data.store_with_copies("provinces", tables.PROVINCES)
-    query = figures.keep_province_totals(data.record_stream(), data.province_path, store, CATCH_UP)
-    query.awaitTermination()
-    return figures.current_top_provinces(store)
+    return figures.current_top_provinces(_streamed_provinces(Dataset(spark, data_dir)))
 
 
 def stream_hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +102,9 @@ def stream_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_notify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics' valid notifications as a typed table that outlives their retention."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "archive")
-    days.keep_archive(data.record_stream(), data.province_path, store, CATCH_UP).awaitTermination()
-    return money_as_double(store.read(days.ARCHIVE))
+    query = archive.keep_archive(data.record_stream(), data.province_path, store, CATCH_UP)
+    query.awaitTermination()
+    return money_as_double(archive.archived_notifications(store))
 
 
 def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +118,7 @@ def stream_dedup_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day totals in which a line that was published several times counts once."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "distinct")
     days.keep_distinct_day_totals(data.record_stream(), store, CATCH_UP).awaitTermination()
-    return money_as_double(store.read(days.DISTINCT_DAY_TOTALS))
+    return money_as_double(days.current_distinct_day_totals(store))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +149,16 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = incidents.keep_bursts(data.record_stream(), data.province_path, store, CATCH_UP)
     query.awaitTermination()
     return incidents.current_bursts(store)
+
+
+def _streamed_summary(data: Dataset) -> DataFrame:
+    store = Store.scratch(data.spark, "summary")
+    figures.keep_minute_summary(data.record_stream(), store, CATCH_UP).awaitTermination()
+    return store.read(tables.MINUTE_SUMMARY)
+
+
+def _streamed_provinces(data: Dataset) -> Store:
+    store = data.store_with_copies("provinces", tables.PROVINCES)
+    query = figures.keep_province_totals(data.record_stream(), data.province_path, store, CATCH_UP)
+    query.awaitTermination()
+    return store

@@ -1,6 +1,6 @@
 """Parquet tables that change together, so that a stopped or repeated job counts nothing twice.
 
-Spark writes each change into new folders, ``<table>/period=<yyyyMMdd>/write=<id>``. When all
+Spark writes each change into new folders, ``<table>/write=<id>/period=<yyyyMMdd>``. When all
 writes have succeeded, one small file under ``_versions`` names the folders that now make up the
 tables, and the stream batch they include. Readers follow the newest such file, so they see all of
 a change or none of it. Nothing is overwritten. A store takes one writer at a time.
@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,9 @@ UNDATED = "undated"
 # This many appends to one period are rewritten as one folder, as are this many such folders, and
 # so on. The number of folders then grows with the logarithm of the number of batches.
 FOLD_AT = 16
-# How long a replaced folder stays for readers that started before it was replaced.
+# How long replaced files stay for readers that started before they were replaced.
 GRACE_SECONDS = 15 * 60
-_VERSIONS_KEPT = 20
+_VERSIONS_KEPT = 10
 _PARALLEL_WRITES = 8
 
 
@@ -41,8 +42,8 @@ class Table:
     Attributes:
         name: its folder in the store.
         schema: its columns, in DDL.
-        dated_by: a text column that starts with a time stamp. Rows are filed by its first
-            ``period_length`` characters, so that jobs read and rewrite only the periods they touch.
+        dated_by: a text column that starts with a day. That day is the row's *period*, and jobs
+            read and rewrite only the periods they touch.
         merge: reduces rows to one per key. Merging merged rows again must be harmless.
         merge_on_read: for tables that grow with traffic. An upsert then writes only its own rows,
             and keys are merged when the table is read or its folders are folded.
@@ -51,7 +52,6 @@ class Table:
     name: str
     schema: str
     dated_by: str | None = None
-    period_length: int = DAY_LENGTH
     merge: Callable[[DataFrame], DataFrame] | None = None
     merge_on_read: bool = False
 
@@ -59,21 +59,25 @@ class Table:
         """The period under which a row is filed."""
         if self.dated_by is None:
             return F.lit(UNDATED)
-        prefix = F.substring(self.dated_by, 1, self.period_length)
-        return F.when(prefix.rlike(f"[0-9]{{{self.period_length}}}"), prefix).otherwise(UNDATED)
+        day = F.substring(self.dated_by, 1, DAY_LENGTH)
+        return F.when(day.rlike(f"[0-9]{{{DAY_LENGTH}}}"), day).otherwise(UNDATED)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` touch; the calendar bounds their number."""
-        if self.dated_by is None:
-            return {UNDATED}
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly this table's columns and types."""
-        columns = StructType.fromDDL(self.schema)
-        return rows.selectExpr(
-            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
-        )
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types))
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that lets the optimizer drop joins with it."""
+        columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types)
+        return spark.sql(f"SELECT {columns} LIMIT 0")
+
+    @cached_property
+    def _types(self) -> list[tuple[str, str]]:
+        return [(c.name, c.dataType.simpleString()) for c in StructType.fromDDL(self.schema)]
 
 
 @dataclass
@@ -90,7 +94,11 @@ class _Version:
 
 
 def _period(folder: str) -> str:
-    return folder.split("/")[1].removeprefix("period=")
+    return folder.rpartition("/period=")[2]
+
+
+def _write_of(folder: str) -> str:
+    return folder.rpartition("/period=")[0]
 
 
 class Store:
@@ -101,7 +109,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._grace_seconds = grace_seconds
-        self._own_folders: set[str] = set()
+        self._own_writes: set[str] = set()
         self._own_versions: list[str] = []
         self._retired_at: dict[str, float] = {}
 
@@ -114,6 +122,11 @@ class Store:
         """The table as it stands now, or some of its periods. An unwritten table is empty."""
         return self._read(table, self._newest().select(table, periods))
 
+    def read_together(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
+        """Several tables as of the same change, even while a job is writing."""
+        version = self._newest()
+        return {table: self._read(table, version.select(table)) for table in tables}
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` and return it as stored."""
         with self.change() as change:
@@ -127,11 +140,12 @@ class Store:
                 for table, rows in opening.items():
                     change.replace(table, rows)
 
-    def state_of(self, table: Table) -> dict[str, frozenset[str]]:
+    def state_of(self, table: Table) -> dict[str, set[str]]:
         """The folders of each of the table's periods. A period has changed when they have."""
-        version = self._newest()
-        periods = {_period(folder) for folder in version.select(table)}
-        return {period: frozenset(version.select(table, {period})) for period in periods}
+        state = {}
+        for folder in self._newest().select(table):
+            state.setdefault(_period(folder), set()).add(folder)
+        return state
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch of ``stream`` that the tables include; -1 if none."""
@@ -149,29 +163,30 @@ class Store:
         self._publish(_Version(version.number + 1, folders, batches))
 
     def _newest(self) -> _Version:
-        paths = self._files.glob(f"{self.root}/_versions/*.json")
-        return _Version(**json.loads(self._files.read_text(paths[-1]))) if paths else _Version()
+        folder = f"{self.root}/_versions"
+        names = [name for name in self._files.names(folder) if name.endswith(".json")]
+        if not names:
+            return _Version()
+        return _Version(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))
 
     def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
-            # limit(0) lets the optimizer see that the table is empty and drop joins with it.
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return table.empty(self.spark)
         paths = [f"{self.root}/{folder}" for folder in folders]
         rows = self.spark.read.schema(table.schema).parquet(*paths)
         overlapping = len(folders) > len({_period(folder) for folder in folders})
         return table.conform(table.merge(rows)) if table.merge_on_read and overlapping else rows
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write_id = uuid.uuid4().hex
-        filed = table.conform(rows).withColumns({"period": table.period(), "write": F.lit(write_id)})
+        write = f"{table.name}/write={uuid.uuid4().hex}"
+        filed = table.conform(rows).withColumn("period", table.period())
         if table.dated_by:
             # Gathers each quiet period into one file and splits a heavy one over many tasks.
             filed = filed.hint("rebalance", "period")
-        filed.write.partitionBy("period", "write").parquet(f"{self.root}/{table.name}", "append")
-        paths = self._files.glob(f"{self.root}/{table.name}/period=*/write={write_id}")
-        folders = ["/".join(path.split("/")[-3:]) for path in paths]
-        self._own_folders.update(folders)
-        return folders
+        filed.write.partitionBy("period").parquet(f"{self.root}/{write}")
+        self._own_writes.add(write)
+        names = self._files.names(f"{self.root}/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith("period=")]
 
     def _publish(self, version: _Version) -> None:
         path = f"{self.root}/_versions/{version.number:012d}.json"
@@ -184,12 +199,13 @@ class Store:
 
     def _sweep(self, version: _Version) -> None:
         """Remove what this very object wrote and no reader still needs, and nothing else."""
+        in_use = {_write_of(folder) for folders in version.folders.values() for folder in folders}
         now = time.monotonic()
-        for folder in self._own_folders.difference(*version.folders.values()):
-            if now - self._retired_at.setdefault(folder, now) >= self._grace_seconds:
-                self._files.remove(f"{self.root}/{folder}")
-                self._own_folders.remove(folder)
-                del self._retired_at[folder]
+        for write in self._own_writes - in_use:
+            if now - self._retired_at.setdefault(write, now) >= self._grace_seconds:
+                self._files.remove(f"{self.root}/{write}")
+                self._own_writes.remove(write)
+                del self._retired_at[write]
         while len(self._own_versions) > _VERSIONS_KEPT:
             self._files.remove(self._own_versions.pop(0))
 
@@ -197,7 +213,9 @@ class Store:
 class Change:
     """The writes of one change to a store, at most one per table. They run side by side."""
 
-    def __init__(self, store: Store, before: _Version, pool: ThreadPoolExecutor, cleanup: ExitStack):
+    def __init__(
+        self, store: Store, before: _Version, pool: ThreadPoolExecutor, cleanup: ExitStack
+    ):
         self._store = store
         self._before = before
         self._pool = pool
@@ -218,25 +236,31 @@ class Change:
         """The table as this change would leave it, read back from the written files."""
         return self._store._read(table, self._settle().get(table.name, {}))
 
-    def replace(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None
+    ) -> None:
         """Put ``rows`` in place of the whole table, or of the given periods."""
         self._claim(table)
         self._start(table, rows, replacing=self._before.select(table, periods))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. For a table merged on read, they must have distinct keys."""
         self._claim(table)
         self._fold(table)
         self._start(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table by key. Periods that they do not touch are not read."""
+    def upsert(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+        """Merge ``rows`` into the table by key. Periods that they do not touch are not read.
+
+        A caller that already knows those ``periods`` saves the pass that finds them.
+        """
         rows = table.conform(rows)
         if table.merge_on_read or not self._before.select(table):
             self.append(table, table.merge(rows))
             return
-        rows = self.cache(rows) if table.dated_by else rows
-        periods = table.periods_of(rows)
+        if table.dated_by and periods is None:
+            rows = self.cache(rows)
+            periods = table.periods_of(rows)
         self.replace(table, table.merge(rows.unionByName(self.before(table, periods))), periods)
 
     def _claim(self, table: Table) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import steady_sum
+from airtally.functions.times import hour_of
 from airtally.operators import figures
 from airtally.sinks.store import Store, Table
 from airtally.sources.topics import POSITION_SCHEMA
@@ -60,6 +61,16 @@ HOURLY_MONEY = Table(
 PARTIAL_SUM_TABLES = (FAILURES, PROVINCES, HOURLY_MONEY)
 FIGURE_TABLES = (COUNTERS, *PARTIAL_SUM_TABLES)
 
+# The coarsest sums from which all five figures can still be read.
+MINUTE_SUMMARY = Table(
+    "minute_summary",
+    "minute string, province_code string, order_count bigint, success_count bigint, "
+    "money decimal(38,4), total_ms bigint",
+    dated_by="minute",
+    merge=summed_by("minute", "province_code"),
+    merge_on_read=True,
+)
+
 OFFSETS = Table(
     "consumer_offsets",
     "group_id string, topic_partition string, until_offset bigint",
@@ -75,16 +86,23 @@ REJECTED_RECORDS = Table(
 
 # How each figure table reads as totals: its target, its entry column, and its fields and values.
 _TARGETS = {
-    COUNTERS: ("counters", "hash_key", "map(field_name, field_value)"),
-    FAILURES: ("failures", "hour_key", "map(province, double(fail_count))"),
-    PROVINCES: ("provinces", "province", "map('successCount', success_count, 'count', order_count)"),
-    HOURLY_MONEY: ("money", "hour_key", "map('count', success_count, 'money', money_sum)"),
+    COUNTERS: ("counters", "hash_key", "field_name, field_value"),
+    FAILURES: ("failures", "hour_key", "province, double(fail_count)"),
+    PROVINCES: ("provinces", "province", "'successCount', success_count, 'count', order_count"),
+    HOURLY_MONEY: ("money", "hour_key", "'count', success_count, 'money', money_sum"),
 }
 
 
-def failure_rows(tallies: DataFrame, names: DataFrame) -> DataFrame:
-    """What ``tallies`` add to ``FAILURES``."""
-    return figures.hourly_outcomes(tallies, names).withColumnRenamed("hour", "hour_key")
+def failure_rows(named_tallies: DataFrame) -> DataFrame:
+    """What tallies with a ``province`` add to ``FAILURES``."""
+    known = named_tallies.where("province IS NOT NULL")
+    hours = figures.sum_by(known, hour_of("minute").alias("hour_key"), "province")
+    return hours.select("hour_key", "province", figures.fail_count())
+
+
+def province_rows(named_tallies: DataFrame) -> DataFrame:
+    """What tallies with a ``province`` add to ``PROVINCES``."""
+    return figures.sum_by(named_tallies.where("province IS NOT NULL"), "province")
 
 
 def money_rows(tallies: DataFrame) -> DataFrame:
@@ -93,27 +111,31 @@ def money_rows(tallies: DataFrame) -> DataFrame:
     return figures.hourly_successes(tallies).withColumnsRenamed(stored_names)
 
 
-def as_totals(merged: Mapping[Table, DataFrame], *carried: str) -> DataFrame:
+def as_totals(merged: Mapping[Table, DataFrame], *kept: str) -> DataFrame:
     """Figure tables that have one row per key, as one list of (target, entry, field, total)."""
     parts = []
     for table, rows in merged.items():
         target, entry, fields = _TARGETS[table]
-        columns = f"'{target}' AS target", f"{entry} AS entry", f"explode({fields}) AS (field, total)"
-        parts.append(rows.selectExpr(*columns, *carried))
+        totals = f"explode(map({fields})) AS (field, total)"
+        parts.append(rows.selectExpr(f"'{target}' AS target", f"{entry} AS entry", totals, *kept))
     return reduce(DataFrame.unionByName, parts)
 
 
 def cumulative(store: Store, table: Table) -> DataFrame:
     """A figure table with one row per key: its totals over all batches so far."""
-    rows = store.read(table)
-    return table.merge(rows) if table in PARTIAL_SUM_TABLES else rows
+    return _one_row_per_key(table, store.read(table))
 
 
 def stored_totals(store: Store, tables: tuple[Table, ...] = FIGURE_TABLES) -> DataFrame:
-    """Everything the dashboard shows, as (target, entry, field, total)."""
-    return as_totals({table: cumulative(store, table) for table in tables})
+    """Everything the dashboard shows, as (target, entry, field, total), after the same batch."""
+    stored = store.read_together(tables)
+    return as_totals({table: _one_row_per_key(table, rows) for table, rows in stored.items()})
 
 
 def stored_counters(store: Store) -> DataFrame:
     """The counters as a key-value server shows them: (hash_key, field, value)."""
     return store.read(COUNTERS).toDF("hash_key", "field", "value")
+
+
+def _one_row_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    return table.merge(rows) if table in PARTIAL_SUM_TABLES else rows

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.files import Files, watchable
+from airtally.files import Files, broadcast_if_small, watchable
 from airtally.functions.text import topic_partition
 from airtally.sources.text import batch_size_options
 
@@ -162,7 +162,8 @@ class FolderTopics:
             F.lit(None).cast("string").alias("record_key"),
             F.col("line_text").alias("record_value"),
         )
-        records.write.option("maxRecordsPerFile", self.records_per_file).parquet(self.path, "append")
+        writer = records.write.option("maxRecordsPerFile", self.records_per_file)
+        writer.parquet(self.path, mode="append")
 
     def _end_offset(self, spark: SparkSession, topic: str) -> int:
         if not Files(spark, self.path).exists(self.path):
@@ -179,7 +180,7 @@ def unread(records: DataFrame, saved_offsets: DataFrame) -> DataFrame:
     saved = saved_offsets.select("topic_partition", "until_offset")
     return (
         records.select("*", topic_partition())
-        .join(saved, "topic_partition", "left")
+        .join(broadcast_if_small(saved, saved), "topic_partition", "left")
         .where("until_offset IS NULL OR record_offset >= until_offset")
         .select(*records.columns)
     )

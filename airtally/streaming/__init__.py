@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Notifications arrive days late and still count, so no job here has a watermark. Spark's state store
-would then have to keep every key for ever, on the executors. The jobs keep their state in the
-stored tables instead, filed by request day, where a batch touches only the days it brings.
+Notifications arrive days late and still count, so no job here has a watermark, and none depends on
+batch boundaries or arrival order. Sums need no state of their own: a batch is merged into the
+stored table, of which it touches only the days it brings. Spark's state store is used where a batch
+must look up single keys, as in recognising a line that was seen before.
 
-Every job returns its running query. None depends on batch boundaries or arrival order.
+Every job returns its running query.
 """

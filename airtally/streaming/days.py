@@ -1,4 +1,4 @@
-"""Jobs that keep the books of each request day: the archive, the close, and totals without copies."""
+"""Jobs that keep the books of each request day: the close, and totals without copies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,18 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.functions.numbers import MONEY, sum_if
 from airtally.functions.text import digest
 from airtally.functions.times import DAY_SECONDS, MINUTE_SECONDS, floor_to
-from airtally.operators import events, provinces
+from airtally.operators import figures
 from airtally.sinks.store import Change, Store, Table
-from airtally.sinks.tables import REJECTED_RECORDS, summed_by
+from airtally.sinks.tables import summed_by
 from airtally.sources.topics import LIVE, POSITION_SCHEMA, RECORD_POSITION, Pace
 from airtally.streaming import runner
 
-ARCHIVE = Table(
-    "notification_archive",
-    f"{POSITION_SCHEMA}, request_id string, province_code string, province string, ok boolean, "
-    f"money {MONEY}, duration_ms bigint, day string",
-    dated_by="day",
-)
+
+def _merge_distinct_totals(days: DataFrame) -> DataFrame:
+    """The measures come as increments, but ``copies`` as the day's count so far."""
+    return days.groupBy("day").agg(*figures.measure_sums(), F.max("copies").alias("copies"))
+
+
 DAY_CLOSES = Table(
     "day_closes",
     "day string, closed_orders bigint, closed_money decimal(38,4), "
@@ -27,36 +27,18 @@ DAY_CLOSES = Table(
 )
 CORRECTIONS = Table(
     "corrections",
-    f"{POSITION_SCHEMA}, record_ts timestamp, request_id string, ok boolean, money {MONEY}, day string",
+    f"{POSITION_SCHEMA}, record_ts timestamp, request_id string, ok boolean, money {MONEY}, "
+    "day string",
     dated_by="day",
 )
-SEEN_LINES = Table("seen_lines", "day string, digest binary", dated_by="day")
 DISTINCT_DAY_TOTALS = Table(
     "distinct_day_totals",
     "day string, order_count bigint, money decimal(38,4), success_count bigint, "
-    "total_ms bigint, dropped_count bigint",
-    merge=summed_by("day"),
+    "total_ms bigint, copies bigint",
+    merge=_merge_distinct_totals,
 )
 
 
-def keep_archive(
-    records: DataFrame, province_path: str, store: Store, pace: Pace = LIVE
-) -> StreamingQuery:
-    """File every valid notification under its request day, and quarantine unusable records."""
-    columns = "request_id", "province_code", "ok", "money", "duration_ms", "day"
-    classified = events.classify(records, "record_value")
-    condensed = events.condense(classified, *RECORD_POSITION, *columns, text="record_value")
-
-    def apply_batch(batch: DataFrame, change: Change) -> None:
-        batch = change.cache(batch)
-        if batch.count():
-            names = runner.current_lookup(batch, province_path)
-            change.append(ARCHIVE, provinces.name_all(events.valid(batch, events.NOTIFY), names))
-            change.append(REJECTED_RECORDS, events.rejected(batch))
-
-    return runner.start("archive", condensed, store, pace, apply_batch)
-
-
 def keep_day_closes(
     records: DataFrame, store: Store, pace: Pace = LIVE, grace_minutes: int = 30
 ) -> StreamingQuery:
@@ -88,26 +70,31 @@ def keep_day_closes(
 def keep_distinct_day_totals(records: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
     """Keep day totals in which each distinct line counts once, however far apart its copies come.
 
-    Copies share their request day, so only the digests of the batch's days are searched.
+    Spark's state store holds a row per line digest, so a batch looks up its own lines and reads no
+    history. This is an aggregation and not ``dropDuplicates``, which would send every copy of a
+    flooding line to one task. One more row per day counts all of the day's copies.
     """
-    facts = "day", "ok", "money", "duration_ms"
-
-    def apply_batch(batch: DataFrame, change: Change) -> None:
-        texts = change.cache(batch.groupBy("digest", *facts).agg(F.count("*").alias("copies")))
-        stored = change.before(SEEN_LINES, SEEN_LINES.periods_of(texts))
-        # The stored digests only stream past the batch's; just the hits take part in the join.
-        hits = stored.join(texts, "digest", "left_semi").selectExpr("digest", "true AS seen")
-        marked = texts.join(hits, "digest", "left")
-        is_new = F.isnull("seen")
-        days = marked.groupBy("day").agg(
-            F.count_if(is_new).alias("order_count"),
-            sum_if(is_new, "money").alias("money"),
-            F.count_if(is_new & F.col("ok")).alias("success_count"),
-            sum_if(is_new, "duration_ms").alias("total_ms"),
-            (F.sum("copies") - F.count_if(is_new)).alias("dropped_count"),
+    line = ["day", "digest", "ok", "money", "duration_ms"]
+    # In a stream, the current time is the batch's own and stays the same when it is repeated.
+    batch_time = F.current_timestamp().alias("batch_time")
+    seen = (
+        runner.notifications_of(records, "*", digest("record_value"), batch_time)
+        .groupingSets([line, ["day"]], *line)
+        .agg(
+            F.count("*").alias("copies"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        change.append(SEEN_LINES, marked.where(is_new))
-        change.upsert(DISTINCT_DAY_TOTALS, days)
+    )
+
+    def apply_batch(changed: DataFrame, change: Change) -> None:
+        is_new_line = F.col("is_new") & F.isnotnull("digest")
+        added = {name: F.when(is_new_line, F.col(name)).otherwise(0) for name in figures.MEASURES}
+        change.upsert(DISTINCT_DAY_TOTALS, figures.tally(changed).withColumns(added))
+
+    return runner.start("distinct_day_totals", seen, store, pace, apply_batch)
+
 
-    notifications = runner.notifications_of(records, digest("record_value"), *facts)
-    return runner.start("distinct_day_totals", notifications, store, pace, apply_batch)
+def current_distinct_day_totals(store: Store) -> DataFrame:
+    """The day totals over distinct lines, with the number of surplus copies that were dropped."""
+    totals = store.read(DISTINCT_DAY_TOTALS)
+    return totals.withColumn("dropped_count", F.col("copies") - F.col("order_count")).drop("copies")

@@ -27,17 +27,32 @@ SEND_FAILURES = Table(
     merge=tables.summed_by("hour", "province"),
 )
 DURATION_SKETCHES = Table(
-    "duration_sketches", "hour string, sketch binary", dated_by="hour", merge=durations.merge_sketches
+    "duration_sketches",
+    "hour string, sketch binary",
+    dated_by="hour",
+    merge=durations.merge_sketches,
 )
 
 
+def keep_minute_summary(records: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
+    """Add each batch to the summary per minute and province code: one write for all five figures.
+
+    ``store.read(MINUTE_SUMMARY)`` gives tallies, which every figure and trend accepts.
+    """
+
+    def apply_batch(tallies: DataFrame, change: Change) -> None:
+        change.upsert(tables.MINUTE_SUMMARY, tallies)
+
+    return runner.start("minute_summary", runner.tallies_of(records), store, pace, apply_batch)
+
+
 def keep_day_counters(records: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
     """Add each batch's orders, money, successes and time to the counters of their request days."""
 
     def apply_batch(tallies: DataFrame, change: Change) -> None:
         change.upsert(tables.COUNTERS, counters.day_counters(tallies))
 
-    return runner.start("day_counters", _tallies(records), store, pace, apply_batch)
+    return runner.start("day_counters", runner.tallies_of(records), store, pace, apply_batch)
 
 
 def keep_minute_counters(records: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
@@ -46,7 +61,7 @@ def keep_minute_counters(records: DataFrame, store: Store, pace: Pace = LIVE) ->
     def apply_batch(tallies: DataFrame, change: Change) -> None:
         change.upsert(tables.COUNTERS, counters.minute_counters(tallies))
 
-    return runner.start("minute_counters", _tallies(records), store, pace, apply_batch)
+    return runner.start("minute_counters", runner.tallies_of(records), store, pace, apply_batch)
 
 
 def keep_hourly_failures(
@@ -55,10 +70,10 @@ def keep_hourly_failures(
     """Append each batch's failures per hour and province to the table of partial sums."""
 
     def apply_batch(tallies: DataFrame, change: Change) -> None:
-        names = runner.current_lookup(tallies, province_path)
-        change.append(tables.FAILURES, tables.failure_rows(tallies, names))
+        named = provinces.name_known(tallies, runner.current_lookup(tallies, province_path))
+        change.append(tables.FAILURES, tables.failure_rows(named))
 
-    return runner.start("hourly_failures", _tallies(records), store, pace, apply_batch)
+    return runner.start("hourly_failures", runner.tallies_of(records), store, pace, apply_batch)
 
 
 def keep_province_totals(
@@ -67,17 +82,21 @@ def keep_province_totals(
     """Append each batch's orders and successes of every province to the table of partial sums."""
 
     def apply_batch(tallies: DataFrame, change: Change) -> None:
-        names = runner.current_lookup(tallies, province_path)
-        change.append(tables.PROVINCES, figures.province_totals(tallies, names))
+        named = provinces.name_known(tallies, runner.current_lookup(tallies, province_path))
+        change.append(tables.PROVINCES, tables.province_rows(named))
 
-    return runner.start("province_totals", _tallies(records), store, pace, apply_batch)
+    return runner.start("province_totals", runner.tallies_of(records), store, pace, apply_batch)
+
+
+def current_province_totals(store: Store) -> DataFrame:
+    """Every province's successes and orders over all batches so far, as whole numbers."""
+    whole = {name: F.col(name).cast("bigint") for name in ("success_count", "order_count")}
+    return tables.cumulative(store, tables.PROVINCES).withColumns(whole)
 
 
 def current_top_provinces(store: Store, places: int = 10) -> DataFrame:
     """The ranking after the latest batch. It comes from the totals, never from one batch's sums."""
-    totals = tables.cumulative(store, tables.PROVINCES)
-    whole = {name: F.col(name).cast("bigint") for name in ("success_count", "order_count")}
-    return figures.top_provinces(totals.withColumns(whole), places)
+    return figures.top_provinces(current_province_totals(store), places)
 
 
 def keep_hourly_totals(records: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
@@ -86,7 +105,7 @@ def keep_hourly_totals(records: DataFrame, store: Store, pace: Pace = LIVE) -> S
     def apply_batch(tallies: DataFrame, change: Change) -> None:
         change.upsert(HOURLY_TOTALS, tables.money_rows(tallies))
 
-    return runner.start("hourly_totals", _tallies(records), store, pace, apply_batch)
+    return runner.start("hourly_totals", runner.tallies_of(records), store, pace, apply_batch)
 
 
 def keep_totals_as_named(
@@ -102,11 +121,11 @@ def keep_totals_as_named(
         history = provinces.name_history(
             read_province_lines(spark, province_path), read_province_edits(spark, edits_path)
         )
-        change.upsert(
-            TOTALS_AS_NAMED, figures.sum_by(provinces.name_as_of(tallies, history, "record_ts"), "province")
-        )
+        named = provinces.name_as_of(tallies, history, "record_ts")
+        change.upsert(TOTALS_AS_NAMED, named)
 
-    return runner.start("totals_as_named", _tallies(records, "record_ts"), store, pace, apply_batch)
+    published = runner.tallies_of(records, "record_ts")
+    return runner.start("totals_as_named", published, store, pace, apply_batch)
 
 
 def keep_send_failures(
@@ -135,7 +154,3 @@ def keep_duration_sketches(records: DataFrame, store: Store, pace: Pace = LIVE)
 
     timed = runner.notifications_of(records, "hour", "duration_ms")
     return runner.start("duration_sketches", timed, store, pace, apply_batch)
-
-
-def _tallies(records: DataFrame, *carried: str) -> DataFrame:
-    return figures.tally(runner.notifications_of(records, *figures.INPUT_COLUMNS, *carried))

@@ -1,15 +1,12 @@
 """Jobs that watch the stream for trouble in a province."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.times import stamp_of
-from airtally.operators import failures, figures
+from airtally.operators import failures
 from airtally.sinks.store import Change, Store, Table
-from airtally.sinks.tables import summed_by
 from airtally.sources.topics import LIVE, Pace
 from airtally.streaming import runner
 
@@ -21,13 +18,11 @@ def _join_within_days(spans: DataFrame) -> DataFrame:
     return failures.join_spans(spans, ["province", "day"], QUIET_SECONDS)
 
 
-WINDOW_COUNTS = Table(
-    "window_counts",
+ALERTS = Table(
+    "alerts",
     "province string, window_start string, order_count bigint, fail_count bigint",
     dated_by="window_start",
-    merge=summed_by("province", "window_start"),
 )
-ALERTS = replace(WINDOW_COUNTS, name="alerts")
 # Bursts of any size, cut at midnight so that each day can be merged on its own.
 FAILURE_SPANS = Table(
     "failure_spans",
@@ -42,19 +37,20 @@ def keep_alerts(
 ) -> StreamingQuery:
     """Keep ``ALERTS`` equal to the sliding quarter hours in which half of a province's orders fail.
 
-    The alerts of a batch's days are derived afresh, so late successes withdraw an alert.
+    Spark's state store holds the counts of all windows, 288 a day for each province. Every window
+    that a batch changes is judged afresh, so late successes withdraw an alert.
     """
+    notifications = runner.notifications_of(records, "province_code", "request_second", "ok")
+    names = runner.lookup_at_start(records, province_path)
 
-    def apply_batch(tallies: DataFrame, change: Change) -> None:
-        names = runner.current_lookup(tallies, province_path)
-        added = change.cache(failures.sliding_outcomes(tallies, names))
-        days = WINDOW_COUNTS.periods_of(added)
-        counts = change.cache(WINDOW_COUNTS.merge(added.unionByName(change.before(WINDOW_COUNTS, days))))
-        change.replace(WINDOW_COUNTS, counts, days)
-        change.replace(ALERTS, counts.where(failures.is_bad_spell()), days)
+    def apply_batch(changed: DataFrame, change: Change) -> None:
+        changed = change.cache(changed)
+        days = ALERTS.periods_of(changed)
+        standing = change.before(ALERTS, days).join(changed, ["province", "window_start"], "anti")
+        change.replace(ALERTS, standing.unionByName(changed.where(failures.is_bad_spell())), days)
 
-    tallies = figures.tally(runner.notifications_of(records, *figures.INPUT_COLUMNS))
-    return runner.start("alerts", tallies, store, pace, apply_batch)
+    windows = failures.sliding_outcomes(notifications, names)
+    return runner.start("alerts", windows, store, pace, apply_batch)
 
 
 def keep_bursts(

@@ -3,13 +3,22 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airtally.operators import events, provinces
+from airtally.operators import events, figures, provinces
+from airtally.session import settings
 from airtally.sinks.store import Change, Store
 from airtally.sources.text import read_province_lines
 from airtally.sources.topics import Pace
 
+# State that no watermark ever trims belongs on disk, and a batch should upload only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     name: str,
@@ -20,28 +29,33 @@ def start(
 ) -> StreamingQuery:
     """Start the stream ``name``, or continue it, passing each batch of ``rows`` to ``apply_batch``.
 
+    If ``rows`` is an aggregation, a batch is the groups that changed. Spark cannot prune columns
+    across a batch, so ``rows`` should have only those that are needed.
+
     Spark saves the read positions after the batch's change to the store has succeeded. If the job
     stops between the two, Spark delivers the same batch again; the store has noted its number
-    together with its outputs, so it is skipped. The checkpoint lies inside the store because those
-    numbers mean nothing apart.
-
-    Spark cannot prune columns across a micro-batch, so ``rows`` should have only those it needs.
+    together with its outputs, so it is not applied a second time.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         last = store.last_batch(name)
-        if number < last:
-            raise RuntimeError(f"the checkpoint of {name} is older than the tables in {store.root}")
-        if number > last:
+        if number == last + 1:
             with store.change(name, number) as change:
                 apply_batch(batch, change)
+        elif number == last:
+            # Spark's own state advances only if the batch is run.
+            batch.write.save(format="noop", mode="append")
+        else:
+            raise RuntimeError(f"the checkpoint of {name} does not fit the tables in {store.root}")
+
+    with settings(rows.sparkSession, _STATE_ON_DISK):
+        return writer(name, rows, store, pace).outputMode("update").foreachBatch(apply_once).start()
+
 
-    return (
-        rows.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-        .trigger(**pace.trigger())
-        .start()
-    )
+def writer(name: str, rows: DataFrame, store: Store, pace: Pace) -> DataStreamWriter:
+    """A writer at ``pace``. Its checkpoint lies in the store: neither means anything alone."""
+    checkpoint = f"{store.root}/_checkpoints/{name}"
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**pace.trigger())
 
 
 def notifications_of(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -49,6 +63,17 @@ def notifications_of(records: DataFrame, *columns: Column | str) -> DataFrame:
     return events.notifications(records, "record_value").select(*columns)
 
 
+def tallies_of(records: DataFrame, *carried: str) -> DataFrame:
+    """The valid notifications among a topic's records, ready to be summed into figures."""
+    tallies = figures.tally(events.notifications(records, "record_value"))
+    return tallies.select("minute", "province_code", *figures.MEASURES, *carried)
+
+
 def current_lookup(batch: DataFrame, province_path: str) -> DataFrame:
     """The province lookup as the file stands now, in the session that runs ``batch``."""
     return provinces.lookup(read_province_lines(batch.sparkSession, province_path))
+
+
+def lookup_at_start(records: DataFrame, province_path: str) -> DataFrame:
+    """The province lookup for a join with the stream itself. Edits wait for the next start."""
+    return provinces.pinned_lookup(read_province_lines(records.sparkSession, province_path))

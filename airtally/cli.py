@@ -23,7 +23,7 @@ from airtally.sinks.servers import Database, Redis
 from airtally.sinks.store import Store
 from airtally.sources.text import read_log, read_province_lines, stream_log
 from airtally.sources.topics import LIVE, FolderTopics, KafkaTopics, Pace, Topics
-from airtally.streaming import days, figures, incidents, live, orders
+from airtally.streaming import archive, days, figures, incidents, live, orders
 
 SINGLE_STREAMS = {
     "day-counters": figures.keep_day_counters,
@@ -33,7 +33,7 @@ SINGLE_STREAMS = {
     "hourly-totals": figures.keep_hourly_totals,
     "totals-as-named": figures.keep_totals_as_named,
     "duration-sketches": figures.keep_duration_sketches,
-    "archive": days.keep_archive,
+    "archive": archive.keep_archive,
     "day-closes": days.keep_day_closes,
     "distinct-day-totals": days.keep_distinct_day_totals,
     "order-states": orders.keep_order_states,

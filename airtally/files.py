@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # On disk. Even if that is a tenth of the size in memory, it is no burden on any executor.
-BROADCAST_BYTES = 16 * 2**20
+SMALL_BYTES = 16 * 2**20
 
 
 class Files:
@@ -38,16 +38,15 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raise ``FileExistsError`` if it is there."""
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a new file appear whole or not at all; false if there already is one."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        return not self.exists(path) and self._system.rename(draft, self._path(path))
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
@@ -61,17 +60,27 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def broadcast_if_small(rows: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if the files of the ``sources`` that they condense are small.
+def are_small(*sources: DataFrame) -> bool:
+    """True if the files behind ``sources`` add up to ``SMALL_BYTES`` at most.
 
-    Beyond ``BROADCAST_BYTES``, or where a source has no files to measure, the join is left to
-    Spark, which shuffles it and splits any hot key.
+    A source that has no files to measure does not count as small.
     """
     total = 0
     for source in sources:
         paths = [unquote(address) for address in source.inputFiles()]
         if not paths:
-            return rows
-        files = Files(rows.sparkSession, paths[0])
-        total += sum(map(files.size, paths))
-    return F.broadcast(rows) if total <= BROADCAST_BYTES else rows
+            return False
+        files = Files(source.sparkSession, paths[0])
+        for path in paths:
+            total += files.size(path)
+            if total > SMALL_BYTES:
+                return False
+    return True
+
+
+def broadcast_if_small(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if the ``sources`` that they condense are small.
+
+    Otherwise the join is left to Spark, which shuffles it and splits any hot key.
+    """
+    return F.broadcast(rows) if are_small(*sources) else rows

@@ -37,9 +37,9 @@ def steady_sum(column: str) -> Column:
 
     Groups with a value that no decimal holds (NaN, or 10^20 and more) are summed as doubles.
     """
-    exact = F.col(column).try_cast("decimal(38,18)")
-    exact_sum = F.when(F.count(exact) == F.count(column), F.try_sum(exact).cast("double"))
-    return F.coalesce(exact_sum, F.sum(column))
+    exact = f"try_cast({column} AS decimal(38,18))"
+    exact_sum = f"IF(count({exact}) = count({column}), double(try_sum({exact})), NULL)"
+    return F.expr(f"coalesce({exact_sum}, sum({column}))")
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ Everything else is seconds since 1970, so the session's time zone never takes pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters of a stamp that name its day, hour, minute and second.
+# Characters of a stamp that name its month, day, hour, minute and second.
+MONTH_LENGTH = 6
 DAY_LENGTH = 8
 HOUR_LENGTH = 10
 MINUTE_LENGTH = 12
@@ -39,18 +40,8 @@ def hour_of_day(stamp: Column | str) -> Column:
 
 
 def epoch_seconds(text: Column | str) -> Column:
-    """The time that ``text`` starts with; null unless that is a real ``yyyyMMddHHmmss``.
-
-    This runs twice on every line, and reading the stamp as one number takes less than half the
-    time of parsing it with a date pattern.
-    """
-    # Between the two zeros, a sign, a space or the padding of a short text makes the cast fail.
-    number = F.concat(F.lit("0"), F.rpad(text, SECOND_LENGTH, "x"), F.lit("0")).try_cast("bigint")
-    year, *shifted = (F.call_function("div", number, F.lit(10**n)) for n in (11, 9, 7, 5, 3, 1))
-    month, day, hour, minute, second = (part % 100 for part in shifted)
-    no_leap_second = F.when(second < 60, second)
-    clock = F.try_make_timestamp_ntz(year, month, day, hour, minute, no_leap_second)
-    return (clock - _epoch()).cast("bigint")
+    """The time that ``text`` starts with; null unless that is a real ``yyyyMMddHHmmss``."""
+    return _parse_utc(F.substring(text, 1, SECOND_LENGTH))
 
 
 def epoch_millis(text: Column | str) -> Column:
@@ -61,13 +52,12 @@ def epoch_millis(text: Column | str) -> Column:
 
 def period_start(period: Column | str) -> Column:
     """The first second of a day, hour or minute."""
-    in_utc = F.concat(F.rpad(period, SECOND_LENGTH, "0"), F.lit("Z"))
-    return F.unix_seconds(F.try_to_timestamp(in_utc, F.lit("yyyyMMddHHmmssX")))
+    return _parse_utc(F.rpad(period, SECOND_LENGTH, "0"))
 
 
 def stamp_of(seconds: Column | str) -> Column:
     """Seconds since 1970 as ``yyyyMMddHHmmss``."""
-    clock = F.timestamp_add("SECOND", seconds, _epoch())
+    clock = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     return F.translate(clock.cast("string"), "- :", "")
 
 
@@ -76,5 +66,6 @@ def floor_to(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _parse_utc(stamp: Column) -> Column:
+    in_utc = F.concat(stamp, F.lit("Z"))
+    return F.unix_seconds(F.try_to_timestamp(in_utc, F.lit("yyyyMMddHHmmssX")))

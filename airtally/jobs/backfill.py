@@ -13,15 +13,14 @@ BACKFILLED_TABLES = (tables.COUNTERS, tables.FAILURES, tables.HOURLY_MONEY)
 def backfill(lines: DataFrame, names: DataFrame, store: Store) -> list[str]:
     """Replace the figures of every day that has a notification in ``lines``; return those days.
 
-    The folders of other days are neither read nor written. All tables switch over at once, so a
-    run that is stopped changes nothing and can simply be repeated.
+    Other days keep their rows, and the folders of other months are neither read nor written. All
+    tables switch over at once, so a run that is stopped changes nothing and can simply be repeated.
     """
-    identity = "line_id", "file_name", "line_text"
     with store.change() as change:
-        sifted = change.cache(sifting.sift(events.classify(lines), names, events.NOTIFY, identity))
+        sifted = change.cache(sifting.sift(events.classify(lines), names, events.NOTIFY))
         days, tallies = sifting.days(sifted), sifting.tallies(sifted)
-        change.replace(tables.COUNTERS, counters.all_counters(tallies), days)
-        change.replace(tables.FAILURES, tables.failure_rows(tallies), days)
-        change.replace(tables.HOURLY_MONEY, tables.money_rows(tallies), days)
+        change.replace_days(tables.COUNTERS, counters.all_counters(tallies), days)
+        change.replace_days(tables.FAILURES, tables.failure_rows(tallies), days)
+        change.replace_days(tables.HOURLY_MONEY, tables.money_rows(tallies), days)
         change.replace(tables.REJECTED_LINES, sifting.rejected(sifted))
     return days

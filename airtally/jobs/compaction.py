@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.sinks.store import Change, Store, Table
+from airtally.sinks.store import Change, Store
+from airtally.sinks.table import Table
 from airtally.sinks.tables import PARTIAL_SUM_TABLES, as_totals
 
 COMPACTION_REPORT = Table(

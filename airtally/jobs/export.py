@@ -6,7 +6,8 @@ This runs apart from the live job, so a server that is down delays the dashboard
 from airtally.jobs.send_failures import SEND_FAIL_RATES
 from airtally.sinks import tables
 from airtally.sinks.servers import Database, Redis
-from airtally.sinks.store import UNDATED, Store, Table
+from airtally.sinks.store import Store
+from airtally.sinks.table import UNDATED, Table
 
 # The table and column names that the dashboard queries, in the order of the stored columns.
 DATABASE_TABLES = {

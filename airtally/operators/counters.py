@@ -17,30 +17,35 @@ DAY_FIELDS = {
 }
 MINUTE_KEY_SUFFIX = ":"
 
+_DAY_HASH = "map({})".format(", ".join(f"'{n}', double({m})" for n, m in DAY_FIELDS.items()))
+_MINUTE_KEY = f"day || '{MINUTE_KEY_SUFFIX}'"
+_MINUTE_HASH = "map(minute, double(success_count))"
+
 # Half of the smallest amount of money: counters closer than this agree.
 _TOLERANCE = 0.00005
 
 
 def day_counters(tallies: DataFrame) -> DataFrame:
     """Four counters per day, as (hash_key, field_name, field_value)."""
-    fields = ", ".join(f"'{name}', double({measure})" for name, measure in DAY_FIELDS.items())
-    return figures.daily_totals(tallies).selectExpr(
-        "day AS hash_key", f"explode(map({fields})) AS (field_name, field_value)"
-    )
+    return _as_counters(figures.daily_totals(tallies), "day", _DAY_HASH)
 
 
 def minute_counters(tallies: DataFrame) -> DataFrame:
     """One counter of successes per minute, as (hash_key, field_name, field_value)."""
-    return figures.minute_successes(tallies).select(
-        F.concat(day_of("minute"), F.lit(MINUTE_KEY_SUFFIX)).alias("hash_key"),
-        F.col("minute").alias("field_name"),
-        F.col("success_count").cast("double").alias("field_value"),
-    )
+    minutes = figures.minute_successes(tallies).select("*", day_of("minute"))
+    return _as_counters(minutes, _MINUTE_KEY, _MINUTE_HASH)
 
 
 def all_counters(tallies: DataFrame) -> DataFrame:
-    """Day and minute counters. ``tallies`` is read twice, so pass a cached or stored summary."""
-    return day_counters(tallies).unionByName(minute_counters(tallies))
+    """Day and minute counters, from one aggregation."""
+    levels = tallies.select("*", day_of("minute")).groupingSets(
+        [["day"], ["day", "minute"]], "day", "minute"
+    )
+    return _as_counters(
+        levels.agg(*figures.measure_sums()),
+        f"IF(minute IS NULL, day, {_MINUTE_KEY})",
+        f"IF(minute IS NULL, {_DAY_HASH}, {_MINUTE_HASH})",
+    )
 
 
 def day_overview(counters: DataFrame) -> DataFrame:
@@ -79,3 +84,7 @@ def compare_with_recount(stored: DataFrame, recounted: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return both.withColumn("status", status)
+
+
+def _as_counters(sums: DataFrame, key: str, fields: str) -> DataFrame:
+    return sums.selectExpr(f"{key} AS hash_key", f"explode({fields}) AS (field_name, field_value)")

@@ -1,7 +1,7 @@
 """From raw log lines to typed events.
 
 Every line is exactly one of: rejected (with a reason), a valid notification, a valid send, or an
-object of some other service. All jobs take that decision from ``classify``, so they agree.
+object of some other service. All jobs take that decision from this module, so they agree.
 """
 
 from functools import cache
@@ -47,11 +47,8 @@ _SERVICE_FIRST = '{"serviceName":"'
 
 def read_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Add ``is_object`` and the nine known fields, as text, to each line."""
-    # The parse sits in a one-row generator. As a plain column, the optimizer would copy it into
-    # every filter that it pushes down, and each line would be parsed several times.
-    parsed = F.explode(F.array(F.from_json(text, LOG_SCHEMA, _JSON_OPTIONS))).alias("parsed")
-    return lines.select("*", parsed).selectExpr(
-        *(f"`{name}`" for name in lines.columns),
+    return lines.select("*", _parsed(text)).selectExpr(
+        "* EXCEPT (parsed)",
         f"parsed IS NOT NULL AND parsed.{_UNREADABLE} IS NULL AS is_object",
         *(f"parsed.{name} AS {column}" for name, column in LOG_FIELDS.items()),
     )
@@ -59,18 +56,18 @@ def read_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def kind_of(service_name: Column) -> Column:
     """``notify``, ``send`` or ``other``."""
-    in_any_case = (
-        F.when(service_name.rlike(rf"(?i)^{name}\z"), kind) for kind, name in SERVICE_NAMES.items()
-    )
-    return F.coalesce(*in_any_case, F.lit(OTHER))
+    named = (F.when(_names_kind(service_name, kind), kind) for kind in SERVICE_NAMES)
+    return F.coalesce(*named, F.lit(OTHER))
 
 
 def is_notification() -> Column:
-    return F.col("kind") == NOTIFY
+    """True for classified lines that are notifications, valid or not."""
+    return F.expr(f"kind = '{NOTIFY}'")
 
 
 def is_send() -> Column:
-    return F.col("kind") == SEND
+    """True for classified lines that are sends, valid or not."""
+    return F.expr(f"kind = '{SEND}'")
 
 
 def classify(lines: DataFrame, text: str = "line_text") -> DataFrame:
@@ -84,44 +81,69 @@ def classify(lines: DataFrame, text: str = "line_text") -> DataFrame:
     - ``request_second``, ``notify_second`` and ``duration_ms``, the time from one to the other.
     - ``day``, ``hour`` and ``minute`` of the request.
     """
-    return read_fields(lines, text).select("*", *_typed_values()).select("*", *_derived_columns())
-
-
-def valid(classified: DataFrame, *kinds: str) -> DataFrame:
-    """The usable events of the given kinds among classified lines."""
-    return classified.where(F.col("kind").isin(*kinds) & F.isnull("reason"))
+    return _checked(read_fields(lines, text), None)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """The classified lines that no figure can use."""
-    return classified.where(F.isnotnull("reason"))
+    return classified.where("reason IS NOT NULL")
 
 
 def notifications(lines: DataFrame, text: str = "line_text") -> DataFrame:
-    """The valid recharge notifications among ``lines``. Repeated lines stay."""
-    return _valid_of_kinds(lines, text, NOTIFY)
+    """The valid recharge notifications among ``lines``, classified. Repeated lines stay."""
+    return _valid(lines, text, NOTIFY)
 
 
 def sends(lines: DataFrame, text: str = "line_text") -> DataFrame:
-    """The valid send requests among ``lines``. Repeated lines stay."""
-    return _valid_of_kinds(lines, text, SEND)
+    """The valid send requests among ``lines``, classified. Repeated lines stay."""
+    return _valid(lines, text, SEND)
 
 
 def sends_and_notifications(lines: DataFrame, text: str = "line_text") -> DataFrame:
-    """The valid events of both kinds, from one pass over ``lines``."""
-    return _valid_of_kinds(lines, text, SEND, NOTIFY)
+    """The valid events of both kinds, classified, from one pass over ``lines``."""
+    classified = classify(lines.where(_may_be(text, SEND, NOTIFY)), text)
+    return classified.where(f"kind != '{OTHER}' AND reason IS NULL")
+
+
+def _valid(lines: DataFrame, text: str, kind: str) -> DataFrame:
+    fields = read_fields(lines.where(_may_be(text, kind)), text)
+    return _checked(fields.where(_has_kind(kind)), kind).where("reason IS NULL")
 
 
-def _valid_of_kinds(lines: DataFrame, text: str, *kinds: str) -> DataFrame:
-    return valid(classify(lines.where(_may_be(text, kinds)), text), *kinds)
+def _checked(fields: DataFrame, known_kind: str | None) -> DataFrame:
+    return fields.select(*_typed_values(known_kind)).select(*_verdict_and_keys())
 
 
-# Every job uses the expressions below, and building one takes hundreds of calls into the JVM, so
-# each is built once per process.
+def _names_kind(service_name: Column, kind: str) -> Column:
+    usual = SERVICE_NAMES[kind]
+    return (service_name == usual) | service_name.rlike(rf"(?i)^{usual}\z")
+
+
+def _computed_once(value: Column) -> Column:
+    """``value`` from a one-row generator.
+
+    The optimizer copies a plain column into every filter that it pushes down, so each line would
+    be parsed and converted several times. It cannot push a filter on a generator's output.
+    """
+    return F.explode(F.array(value))
+
+
+# Every job and every micro-batch uses the expressions below, and building one takes hundreds of
+# calls into the JVM, so each is built once per process.
+
+
+@cache
+def _parsed(text: str) -> Column:
+    return _computed_once(F.from_json(text, LOG_SCHEMA, _JSON_OPTIONS)).alias("parsed")
+
+
+@cache
+def _has_kind(kind: str) -> Column:
+    return _names_kind(F.col("service_name"), kind)
 
 
 @cache
-def _may_be(text: str, kinds: tuple[str, ...]) -> Column:
+def _may_be(text: str, *kinds: str) -> Column:
     """False only for lines that open by naming a service with another first letter.
 
     Parsing JSON is most of the cost of every figure, and gateways normally write the service
@@ -137,10 +159,12 @@ def _may_be(text: str, kinds: tuple[str, ...]) -> Column:
 
 
 @cache
-def _typed_values() -> tuple[Column, ...]:
-    kind = kind_of(F.col("service_name"))
+def _typed_values(known_kind: str | None) -> tuple[Column, ...]:
+    """With a ``known_kind``, the optimizer drops the conversions that only other kinds need."""
+    kind = F.lit(known_kind) if known_kind else kind_of(F.col("service_name"))
     fee = F.when(kind == SEND, amount(F.col("should_fee"))).otherwise(amount(F.col("charge_fee")))
     return (
+        F.col("*"),
         kind.alias("kind"),
         F.col("result_code").eqNullSafe(SUCCESS_CODE).alias("ok"),
         fee.alias("fee"),
@@ -150,7 +174,7 @@ def _typed_values() -> tuple[Column, ...]:
 
 
 @cache
-def _derived_columns() -> tuple[Column, ...]:
+def _verdict_and_keys() -> tuple[Column, ...]:
     needs_fee = is_send() | (is_notification() & F.col("ok"))
     reason = (
         F.when(~F.col("is_object"), BAD_JSON)
@@ -159,8 +183,8 @@ def _derived_columns() -> tuple[Column, ...]:
         .when(needs_fee & F.isnull("fee"), BAD_FEE)
     )
     return (
-        # A generator again, so that filters on the reason do not convert the values a second time.
-        F.explode(F.array(reason)).alias("reason"),
+        F.col("*"),
+        _computed_once(reason).alias("reason"),
         F.when(F.col("ok"), F.col("fee")).otherwise(0).alias("money"),
         ((F.col("notify_second") - F.col("request_second")) * 1000).alias("duration_ms"),
         day_of("request_id"),

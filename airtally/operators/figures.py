@@ -25,7 +25,7 @@ def tally(notifications: DataFrame) -> DataFrame:
 
 def measure_sums() -> list[Column]:
     """Aggregates that add up tallies."""
-    return [F.sum(name).alias(name) for name in MEASURES]
+    return [F.expr(f"sum({name}) AS {name}") for name in MEASURES]
 
 
 def fail_count() -> Column:

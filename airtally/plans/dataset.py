@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import events, figures, orders, provinces
-from airtally.sinks.store import Store, Table
+from airtally.sinks.store import Store
+from airtally.sinks.table import Table
 from airtally.sources.text import read_log, read_province_lines
 from airtally.sources.topics import CATCH_UP, FolderTopics
 

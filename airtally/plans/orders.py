@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.functions.numbers import MONEY, money_as_double
 from airtally.operators import orders, sketches
 from airtally.plans.dataset import Dataset
-from airtally.sinks.store import Store, Table
+from airtally.sinks.store import Store
+from airtally.sinks.table import Table
 
 ORDERS = Table(
     "orders",
     "request_id string, day string, province_code string, send_count bigint, notify_count bigint, "
     f"accepted boolean, state string, should_fee {MONEY}, money {MONEY}, duration_ms bigint",
     dated_by="day",
+    daily=True,
 )
 ORDER_SKETCHES = Table(
     "order_sketches", "day string, province string, notify_count bigint, sketch binary"

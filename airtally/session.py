@@ -23,12 +23,16 @@ def build_session(app_name: str = "airtally", local_cores: int | None = None) ->
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Lets a cached batch summary shrink to as few partitions as its size calls for.
         .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        # A batch of the live job uses more generated classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", "8g")
+            # Local files are cheap to open, so even a small log is split over the cores.
+            .config("spark.sql.files.openCostInBytes", "1m")
         )
     return builder.getOrCreate()
 

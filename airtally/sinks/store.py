@@ -1,6 +1,7 @@
 """Parquet tables that change together, so that a stopped or repeated job counts nothing twice.
 
-Spark writes each change into new folders, ``<table>/write=<id>/period=<yyyyMMdd>``. When all
+Plain Parquet has no upsert and no way to switch several tables at once, and the jobs need both.
+Spark writes each change into new folders, ``<table>/write=<id>/period=<month or day>``. When all
 writes have succeeded, one small file under ``_versions`` names the folders that now make up the
 tables, and the stream batch they include. Readers follow the newest such file, so they see all of
 a change or none of it. Nothing is overwritten. A store takes one writer at a time.
@@ -14,75 +15,32 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.files import Files
-from airtally.functions.times import DAY_LENGTH
+from airtally.functions.times import day_of
 from airtally.session import new_work_folder
+from airtally.sinks.table import Table
 
-UNDATED = "undated"
-# This many appends to one period are rewritten as one folder, as are this many such folders, and
-# so on. The number of folders then grows with the logarithm of the number of batches.
-FOLD_AT = 16
+# This many appends to one period are gathered into one folder, as are this many such folders, and
+# so on. The number of files then grows with the logarithm of the number of batches.
+GATHER_AT = 16
 # How long replaced files stay for readers that started before they were replaced.
 GRACE_SECONDS = 15 * 60
 _VERSIONS_KEPT = 10
 _PARALLEL_WRITES = 8
 
 
-@dataclass(frozen=True)
-class Table:
-    """A stored table.
-
-    Attributes:
-        name: its folder in the store.
-        schema: its columns, in DDL.
-        dated_by: a text column that starts with a day. That day is the row's *period*, and jobs
-            read and rewrite only the periods they touch.
-        merge: reduces rows to one per key. Merging merged rows again must be harmless.
-        merge_on_read: for tables that grow with traffic. An upsert then writes only its own rows,
-            and keys are merged when the table is read or its folders are folded.
-    """
-
-    name: str
-    schema: str
-    dated_by: str | None = None
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    merge_on_read: bool = False
-
-    def period(self) -> Column:
-        """The period under which a row is filed."""
-        if self.dated_by is None:
-            return F.lit(UNDATED)
-        day = F.substring(self.dated_by, 1, DAY_LENGTH)
-        return F.when(day.rlike(f"[0-9]{{{DAY_LENGTH}}}"), day).otherwise(UNDATED)
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that ``rows`` touch; the calendar bounds their number."""
-        return {period for (period,) in rows.select(self.period()).distinct().collect()}
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly this table's columns and types."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types))
-
-    def empty(self, spark: SparkSession) -> DataFrame:
-        """The table without rows, in a form that lets the optimizer drop joins with it."""
-        columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types)
-        return spark.sql(f"SELECT {columns} LIMIT 0")
-
-    @cached_property
-    def _types(self) -> list[tuple[str, str]]:
-        return [(c.name, c.dataType.simpleString()) for c in StructType.fromDDL(self.schema)]
+class WriterConflict(RuntimeError):
+    """Another writer changed the store while this change was being written."""
 
 
 @dataclass
 class _Version:
-    """Per table, its folders and how often each was folded; per stream, its last batch."""
+    """Per table, its folders and how often each was gathered; per stream, its last batch."""
 
     number: int = 0
     folders: dict[str, dict[str, int]] = field(default_factory=dict)
@@ -90,10 +48,17 @@ class _Version:
 
     def select(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
         folders = self.folders.get(table.name, {})
-        return [folder for folder in folders if periods is None or _period(folder) in periods]
+        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
+
+
+class _Outcome(NamedTuple):
+    """The folders that a finished write adds to its table, and those that they replace."""
 
+    added: dict[str, int]
+    replaced: Collection[str]
 
-def _period(folder: str) -> str:
+
+def _period_of(folder: str) -> str:
     return folder.rpartition("/period=")[2]
 
 
@@ -114,7 +79,7 @@ class Store:
         self._retired_at: dict[str, float] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
+    def scratch(cls, spark: SparkSession, purpose: str) -> Self:
         """A new, empty store in the session's shared folder."""
         return cls(spark, new_work_folder(spark, purpose))
 
@@ -133,9 +98,13 @@ class Store:
             change.replace(table, rows)
         return self.read(table)
 
+    def is_new(self) -> bool:
+        """True until the first change has taken effect."""
+        return self._newest().number == 0
+
     def open_with(self, opening: Mapping[Table, DataFrame]) -> None:
         """Give a new store its first contents. A store that already has any keeps its own."""
-        if self._newest().number == 0:
+        if self.is_new():
             with self.change() as change:
                 for table, rows in opening.items():
                     change.replace(table, rows)
@@ -144,7 +113,7 @@ class Store:
         """The folders of each of the table's periods. A period has changed when they have."""
         state = {}
         for folder in self._newest().select(table):
-            state.setdefault(_period(folder), set()).add(folder)
+            state.setdefault(_period_of(folder), set()).add(folder)
         return state
 
     def last_batch(self, stream: str) -> int:
@@ -153,7 +122,7 @@ class Store:
 
     @contextmanager
     def change(self, stream: str | None = None, batch: int | None = None) -> Iterator["Change"]:
-        """Gather writes that take effect together when the block ends without an error."""
+        """Collect writes that take effect together when the block ends without an error."""
         version = self._newest()
         with ExitStack() as cleanup, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             change = Change(self, version, pool, cleanup)
@@ -174,15 +143,16 @@ class Store:
             return table.empty(self.spark)
         paths = [f"{self.root}/{folder}" for folder in folders]
         rows = self.spark.read.schema(table.schema).parquet(*paths)
-        overlapping = len(folders) > len({_period(folder) for folder in folders})
+        overlapping = len(folders) > len({_period_of(folder) for folder in folders})
         return table.conform(table.merge(rows)) if table.merge_on_read and overlapping else rows
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"{table.name}/write={uuid.uuid4().hex}"
         filed = table.conform(rows).withColumn("period", table.period())
-        if table.dated_by:
-            # Gathers each quiet period into one file and splits a heavy one over many tasks.
-            filed = filed.hint("rebalance", "period")
+        if table.daily:
+            # Gives each quiet day one file and splits a heavy one over many tasks. The order lets
+            # a filter on the time skip most of a day's row groups.
+            filed = filed.hint("rebalance", "period").sortWithinPartitions("period", table.dated_by)
         filed.write.partitionBy("period").parquet(f"{self.root}/{write}")
         self._own_writes.add(write)
         names = self._files.names(f"{self.root}/{write}")
@@ -190,10 +160,9 @@ class Store:
 
     def _publish(self, version: _Version) -> None:
         path = f"{self.root}/_versions/{version.number:012d}.json"
-        try:
-            self._files.create_text(path, json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise RuntimeError(f"another writer changed {self.root} meanwhile") from error
+        is_next = self._newest().number + 1 == version.number
+        if not (is_next and self._files.create_text(path, json.dumps(asdict(version)))):
+            raise WriterConflict(f"another writer changed {self.root} meanwhile")
         self._own_versions.append(path)
         self._sweep(version)
 
@@ -220,8 +189,7 @@ class Change:
         self._before = before
         self._pool = pool
         self._cleanup = cleanup
-        self._claimed: set[str] = set()
-        self._writes: list[tuple[Table, Collection[str], int, Future]] = []
+        self._writes: dict[str, Future[_Outcome]] = {}
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for the length of this change, for use in several writes."""
@@ -240,58 +208,66 @@ class Change:
         self, table: Table, rows: DataFrame, periods: Collection[str] | None = None
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the given periods."""
-        self._claim(table)
-        self._start(table, rows, replacing=self._before.select(table, periods))
+        self._start(self._replace, table, rows, periods)
+
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[str]) -> None:
+        """Put ``rows`` in place of all that a dated table holds under the given days."""
+        periods = table.periods_with(days)
+        others = self.before(table, periods).where(~day_of(table.dated_by).isin(list(days)))
+        self.replace(table, table.conform(rows).unionByName(others), periods)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table. For a table merged on read, they must have distinct keys."""
-        self._claim(table)
-        self._fold(table)
-        self._start(table, rows)
+        """Add ``rows`` to the table as they are."""
+        self._start(self._append, table, rows)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table by key. Periods that they do not touch are not read."""
+        self._start(self._upsert, table, rows)
+
+    def _start(self, write: Callable[..., _Outcome], table: Table, *arguments: object) -> None:
+        if table.name in self._writes:
+            raise ValueError(f"{table.name} is already being written by this change")
+        # The thread inherits the caller's job group, so stopping a stream cancels its writes.
+        in_thread = inheritable_thread_target(self._store.spark)(write)
+        self._writes[table.name] = self._pool.submit(in_thread, table, *arguments)
 
-    def upsert(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Merge ``rows`` into the table by key. Periods that they do not touch are not read.
+    def _replace(self, table: Table, rows: DataFrame, periods: Collection[str] | None) -> _Outcome:
+        added = dict.fromkeys(self._store._write(table, rows), 0)
+        return _Outcome(added, self._before.select(table, periods))
 
-        A caller that already knows those ``periods`` saves the pass that finds them.
-        """
+    def _upsert(self, table: Table, rows: DataFrame) -> _Outcome:
         rows = table.conform(rows)
         if table.merge_on_read or not self._before.select(table):
-            self.append(table, table.merge(rows))
-            return
-        if table.dated_by and periods is None:
+            return self._append(table, table.merge(rows))
+        periods = None
+        if table.dated_by:
             rows = self.cache(rows)
             periods = table.periods_of(rows)
-        self.replace(table, table.merge(rows.unionByName(self.before(table, periods))), periods)
-
-    def _claim(self, table: Table) -> None:
-        if table.name in self._claimed:
-            raise ValueError(f"{table.name} is already being written by this change")
-        self._claimed.add(table.name)
-
-    def _fold(self, table: Table) -> None:
-        alike = defaultdict(list)
-        for folder, folds in self._before.folders.get(table.name, {}).items():
-            alike[folds, _period(folder)].append(folder)
-        due = defaultdict(list)
-        for (folds, _), folders in alike.items():
-            if len(folders) >= FOLD_AT:
-                due[folds + 1] += folders
-        for folds, folders in due.items():
-            self._start(table, self._store._read(table, folders), folders, folds)
-
-    def _start(
-        self, table: Table, rows: DataFrame, replacing: Collection[str] = (), folds: int = 0
-    ) -> None:
-        # The thread inherits the caller's job group, so stopping a stream cancels its writes.
-        write = inheritable_thread_target(self._store.spark)(self._store._write)
-        self._writes.append((table, replacing, folds, self._pool.submit(write, table, rows)))
+        merged = table.merge(rows.unionByName(self.before(table, periods)))
+        return self._replace(table, merged, periods)
+
+    def _append(self, table: Table, rows: DataFrame) -> _Outcome:
+        added, replaced = dict.fromkeys(self._store._write(table, rows), 0), []
+        for times, folders in self._due_for_gathering(table).items():
+            gathered = self._store._write(table, self._store._read(table, folders))
+            added |= dict.fromkeys(gathered, times + 1)
+            replaced += folders
+        return _Outcome(added, replaced)
+
+    def _due_for_gathering(self, table: Table) -> dict[int, list[str]]:
+        alike, due = defaultdict(list), defaultdict(list)
+        for folder, times in self._before.folders.get(table.name, {}).items():
+            alike[times, _period_of(folder)].append(folder)
+        for (times, _), folders in alike.items():
+            if len(folders) >= GATHER_AT:
+                due[times] += folders
+        return due
 
     def _settle(self) -> dict[str, dict[str, int]]:
         """Wait for all writes and return every table's folders; a failed write raises here."""
-        folders = {name: dict(current) for name, current in self._before.folders.items()}
-        for table, replaced, folds, written in self._writes:
-            current = folders.setdefault(table.name, {})
-            for folder in replaced:
-                del current[folder]
-            current.update(dict.fromkeys(written.result(), folds))
-        return folders
+        tables = dict(self._before.folders)
+        for name, write in self._writes.items():
+            added, replaced = write.result()
+            before = tables.get(name, {})
+            tables[name] = {folder: before[folder] for folder in before.keys() - replaced} | added
+        return tables

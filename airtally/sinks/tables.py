@@ -1,32 +1,18 @@
 """The tables behind the dashboard, and the side outputs that several jobs share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import steady_sum
 from airtally.functions.times import hour_of
 from airtally.operators import figures
-from airtally.sinks.store import Store, Table
+from airtally.sinks.store import Store
+from airtally.sinks.table import Table, summed_by
 from airtally.sources.topics import POSITION_SCHEMA
 
 
-def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """A merge rule that adds up every column outside ``key``."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = [
-            (steady_sum(name) if kind == "double" else F.sum(name)).alias(name)
-            for name, kind in rows.dtypes
-            if name not in key
-        ]
-        return rows.groupBy(*key).agg(*sums)
-
-    return merge
-
-
 def _furthest_offsets(offsets: DataFrame) -> DataFrame:
     by_partition = offsets.groupBy("group_id", "topic_partition")
     return by_partition.agg(F.max("until_offset").alias("until_offset"))
@@ -67,6 +53,7 @@ MINUTE_SUMMARY = Table(
     "minute string, province_code string, order_count bigint, success_count bigint, "
     "money decimal(38,4), total_ms bigint",
     dated_by="minute",
+    daily=True,
     merge=summed_by("minute", "province_code"),
     merge_on_read=True,
 )

@@ -8,8 +8,8 @@ from airtally.functions.numbers import MONEY, sum_if
 from airtally.functions.text import digest
 from airtally.functions.times import DAY_SECONDS, MINUTE_SECONDS, floor_to
 from airtally.operators import figures
-from airtally.sinks.store import Change, Store, Table
-from airtally.sinks.tables import summed_by
+from airtally.sinks.store import Change, Store
+from airtally.sinks.table import Table, summed_by
 from airtally.sources.topics import LIVE, POSITION_SCHEMA, RECORD_POSITION, Pace
 from airtally.streaming import runner
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators import counters, durations, events, figures, provinces, sends
 from airtally.sinks import tables
-from airtally.sinks.store import Change, Store, Table
+from airtally.sinks.store import Change, Store
+from airtally.sinks.table import Table, summed_by
 from airtally.sources.text import read_province_edits, read_province_lines
 from airtally.sources.topics import LIVE, Pace
 from airtally.streaming import runner
@@ -18,13 +19,13 @@ HOURLY_TOTALS = replace(tables.HOURLY_MONEY, name="hourly_totals")
 TOTALS_AS_NAMED = Table(
     "province_totals_as_named",
     "province string, success_count bigint, order_count bigint",
-    merge=tables.summed_by("province"),
+    merge=summed_by("province"),
 )
 SEND_FAILURES = Table(
     "hourly_send_failures",
     "hour string, province string, fail_count bigint, order_count bigint",
     dated_by="hour",
-    merge=tables.summed_by("hour", "province"),
+    merge=summed_by("hour", "province"),
 )
 DURATION_SKETCHES = Table(
     "duration_sketches",

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.times import stamp_of
 from airtally.operators import failures
-from airtally.sinks.store import Change, Store, Table
+from airtally.sinks.store import Change, Store
+from airtally.sinks.table import Table
 from airtally.sources.topics import LIVE, Pace
 from airtally.streaming import runner
 

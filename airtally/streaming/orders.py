@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import MONEY
-from airtally.functions.times import floor_to, stamp_of
+from airtally.functions.times import HOUR_SECONDS, floor_to, hour_of, stamp_of
 from airtally.operators import events, matching, orders
-from airtally.sinks.store import Change, Store, Table
+from airtally.sinks.store import Change, Store
+from airtally.sinks.table import Table
 from airtally.sources.topics import LIVE, POSITION_SCHEMA, RECORD_POSITION, Pace
 from airtally.streaming import runner
 
@@ -27,7 +28,7 @@ def _latest_outcomes(states: DataFrame) -> DataFrame:
 
 
 def _shortest_waits(sends: DataFrame) -> DataFrame:
-    by_record = sends.groupBy(*RECORD_POSITION, "request_id", "at_us")
+    by_record = sends.groupBy(*RECORD_POSITION, "request_id", "at_us", "published_hour")
     return by_record.agg(F.min("wait_us").alias("wait_us"))
 
 
@@ -36,17 +37,21 @@ ORDER_STATES = Table(
     f"request_id string, request_second bigint, notify_second bigint, ok boolean, money {MONEY}, "
     "notify_count bigint, success_count bigint",
     dated_by="request_id",
+    daily=True,
     merge=_latest_outcomes,
     merge_on_read=True,
 )
+_PUBLISHED = f"{POSITION_SCHEMA}, request_id string, at_us bigint, published_hour string"
+# Every accepted send and every notification, for those that are read later to be matched with.
+ARRIVALS = Table("arrivals", f"{_PUBLISHED}, kind string", dated_by="published_hour", daily=True)
 SEND_MATCHES = Table(
     "send_matches",
-    f"{POSITION_SCHEMA}, request_id string, at_us bigint, wait_us bigint",
-    dated_by="request_id",
+    f"{_PUBLISHED}, wait_us bigint",
+    dated_by="published_hour",
+    daily=True,
     merge=_shortest_waits,
     merge_on_read=True,
 )
-ANSWERS = Table("answers", "request_id string, at_us bigint", dated_by="request_id")
 
 
 def keep_order_states(records: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
@@ -90,35 +95,43 @@ def keep_send_matches(
     """Match each accepted send with the earliest notification published close enough to it.
 
     Clocks differ, so a notification counts from ``early_seconds`` before the send. Either side may
-    be read first, or much later than the other; each batch matches its orders again with all that
-    is stored about them.
+    be read first, or much later than the other. Each batch is therefore matched together with the
+    stored records of its own orders, of which it reads only the hours within reach of its records.
     """
+    published = (
+        F.unix_micros("record_ts").alias("at_us"),
+        hour_of(stamp_of(F.unix_seconds("record_ts"))).alias("published_hour"),
+    )
     relevant = (
         events.sends_and_notifications(records, "record_value")
         .where(events.is_notification() | F.col("ok"))
-        .select(*RECORD_POSITION, "kind", "request_id", F.unix_micros("record_ts").alias("at_us"))
+        .select(*RECORD_POSITION, "request_id", *published, "kind")
     )
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         batch = change.cache(batch)
-        days = ANSWERS.periods_of(batch)
-        touched = batch.select("request_id").distinct()
-        earlier_sends = change.before(SEND_MATCHES, days).drop("wait_us")
-        earlier_answers = change.before(ANSWERS, days)
-        new_sends = batch.where(events.is_send()).drop("kind")
-        new_answers = batch.where(events.is_notification()).select("request_id", "at_us")
-        matched = matching.earliest_answer(
-            new_sends.unionByName(earlier_sends.join(touched, "request_id", "left_semi")),
-            new_answers.unionByName(earlier_answers.join(touched, "request_id", "left_semi")),
-            early_seconds,
-            timeout_seconds,
-        )
-        change.append(ANSWERS, new_answers)
-        change.upsert(SEND_MATCHES, matched)
+        change.append(ARRIVALS, batch)
+        earlier = _arrived_near(batch, change, max(early_seconds, timeout_seconds))
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        sends, answers = both.where(events.is_send()), both.where(events.is_notification())
+        matched = matching.earliest_answer(sends, answers, early_seconds, timeout_seconds)
+        change.upsert(SEND_MATCHES, matched.where("is_new OR wait_us IS NOT NULL"))
 
     return runner.start("send_matches", relevant, store, pace, apply_batch)
 
 
+def _arrived_near(batch: DataFrame, change: Change, reach_seconds: int) -> DataFrame:
+    """The stored arrivals of the batch's orders, from the hours within reach of its records."""
+    second = F.expr("at_us DIV 1000000")
+    first, last = (floor_to(second + by, HOUR_SECONDS) for by in (-reach_seconds, reach_seconds))
+    starts = batch.select(F.explode(F.sequence(first, last, F.lit(HOUR_SECONDS))).alias("start"))
+    hours = [hour for (hour,) in starts.distinct().select(hour_of(stamp_of("start"))).collect()]
+    nearby = change.before(ARRIVALS, ARRIVALS.periods_with(hours))
+    # Keyed by kind as well, these are shuffled anew for the join, so Spark can split a hot order.
+    touched = batch.select("request_id", "kind").distinct()
+    return nearby.where(F.col("published_hour").isin(hours)).join(touched, "request_id", "semi")
+
+
 def current_send_matches(store: Store) -> DataFrame:
     """One row per accepted send. One without a match so far stands as timed out."""
     return store.read(SEND_MATCHES).select(

@@ -11,12 +11,14 @@ from airtally.sinks.store import Change, Store
 from airtally.sources.text import read_province_lines
 from airtally.sources.topics import Pace
 
-# State that no watermark ever trims belongs on disk, and a batch should upload only its changes.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # State that no watermark ever trims belongs on disk, and a batch should upload only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a batch's cached summary shrink to as few partitions, and files, as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -48,7 +50,7 @@ def start(
         else:
             raise RuntimeError(f"the checkpoint of {name} does not fit the tables in {store.root}")
 
-    with settings(rows.sparkSession, _STATE_ON_DISK):
+    with settings(rows.sparkSession, _STREAM_SETTINGS):
         return writer(name, rows, store, pace).outputMode("update").foreachBatch(apply_once).start()
 
 

@@ -10,7 +10,9 @@ from airtally.streaming.live import start_live_job
 MAIN_TOPIC = "recharge_main"
 
 
-def publish_files(spark: SparkSession, log_path: str, topics: Topics, topic: str = MAIN_TOPIC) -> None:
+def publish_files(
+    spark: SparkSession, log_path: str, topics: Topics, topic: str = MAIN_TOPIC
+) -> None:
     """Publish every line, unparsed and unchanged, as one record. A failed write fails the job."""
     topics.publish(read_log(spark, log_path), topic)
 

@@ -36,7 +36,5 @@ def ingest(lines: DataFrame, output: str) -> Landed:
     )
     landed.write.partitionBy("outcome").parquet(output)
     stored = lines.sparkSession.read.schema(landed.schema).parquet(output)
-    return Landed(
-        events=stored.where("outcome = 'event'").select("line_id", *fields),
-        quarantine=stored.where("outcome = 'quarantine'").select("line_id", "file_name", "line_text"),
-    )
+    quarantine = stored.where("outcome = 'quarantine'").select("line_id", "file_name", "line_text")
+    return Landed(stored.where("outcome = 'event'").select("line_id", *fields), quarantine)

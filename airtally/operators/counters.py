@@ -1,6 +1,6 @@
 """The key-value counters from which the dashboard reads day totals and the minute trend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import sum_if
@@ -25,6 +25,11 @@ _MINUTE_HASH = "map(minute, double(success_count))"
 _TOLERANCE = 0.00005
 
 
+def is_dashboard_key() -> Column:
+    """True for a day's two keys. Other programs may keep theirs in the same place."""
+    return F.col("hash_key").rlike(rf"^[0-9]{{8}}{MINUTE_KEY_SUFFIX}?\z")
+
+
 def day_counters(tallies: DataFrame) -> DataFrame:
     """Four counters per day, as (hash_key, field_name, field_value)."""
     return _as_counters(figures.daily_totals(tallies), "day", _DAY_HASH)
@@ -57,7 +62,7 @@ def day_overview(counters: DataFrame) -> DataFrame:
         for name, measure in DAY_FIELDS.items()
     ]
     return (
-        counters.where(F.col("hash_key").rlike(rf"^[0-9]{{8}}{MINUTE_KEY_SUFFIX}?\z"))
+        counters.where(is_dashboard_key())
         .groupBy(day_of("hash_key"))
         .agg(*totals, sum_if(is_minute, value).alias("minute_successes"))
         .select(

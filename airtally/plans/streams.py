@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.numbers import money_as_double
-from airtally.operators import durations
 from airtally.operators.figures import daily_totals, minute_successes
 from airtally.plans.dataset import Dataset
 from airtally.sinks import tables
@@ -79,9 +78,7 @@ def stream_hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
     opening = tables.HOURLY_MONEY.merge(data.stored(tables.HOURLY_MONEY))
     store.open_with({figures.HOURLY_TOTALS: opening})
     figures.keep_hourly_totals(data.record_stream(), store, CATCH_UP).awaitTermination()
-    return store.read(figures.HOURLY_TOTALS).selectExpr(
-        "hour_key AS hour", "bigint(success_count) AS success_count", "money_sum AS money"
-    )
+    return figures.current_hourly_totals(store)
 
 
 def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +93,7 @@ def stream_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail recharge times per hour, from one sketch per hour."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "quantiles")
     figures.keep_duration_sketches(data.record_stream(), store, CATCH_UP).awaitTermination()
-    return durations.sketched_percentiles(store.read(figures.DURATION_SKETCHES))
+    return figures.current_quantiles(store)
 
 
 def stream_notify_archive(spark: SparkSession, data_dir: str) -> DataFrame:

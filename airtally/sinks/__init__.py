@@ -1 +1 @@
-"""Where results go: replay-safe Parquet tables, and copies for a database or key-value server."""
+"""Where results go: Parquet tables that a stopped or repeated job leaves consistent."""

@@ -38,6 +38,10 @@ class Table:
     merge: MergeRule | None = None
     merge_on_read: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        return [name for name, _ in self._types]
+
     def period(self) -> Column:
         """The period under which a row is filed; ``UNDATED`` if it starts with no date."""
         if self.dated_by is None:

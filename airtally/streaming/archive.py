@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.files import Files
 from airtally.functions.numbers import MONEY
 from airtally.operators import events, provinces
 from airtally.sinks.store import Store
+from airtally.sinks.table import Table
 from airtally.sources.topics import LIVE, POSITION_SCHEMA, RECORD_POSITION, Pace
 from airtally.streaming import runner
 
@@ -43,7 +45,7 @@ def keep_archive(
     # Gathers a day's few late records into one file and splits the current day over many tasks.
     filed = rows.hint("rebalance", "outcome", "day")
     return runner.writer(_NAME, filed, store, pace).start(
-        f"{store.root}/{_NAME}", format="parquet", partitionBy=["outcome", "day"]
+        _folder(store), format="parquet", partitionBy=["outcome", "day"]
     )
 
 
@@ -57,8 +59,14 @@ def quarantined_records(store: Store) -> DataFrame:
     return _archived(store, "quarantine", _COMPLAINT)
 
 
+def _folder(store: Store) -> str:
+    return f"{store.root}/{_NAME}"
+
+
 def _archived(store: Store, outcome: str, columns: dict[str, str]) -> DataFrame:
     declared = ", ".join(f"{name} {kind}" for name, kind in (_FACTS | _COMPLAINT).items())
-    reader = store.spark.read.schema(f"{POSITION_SCHEMA}, {declared}, outcome string")
-    rows = reader.parquet(f"{store.root}/{_NAME}")
+    table, folder = Table(_NAME, f"{POSITION_SCHEMA}, {declared}, outcome string"), _folder(store)
+    is_started = Files(store.spark, folder).exists(folder)
+    reader = store.spark.read.schema(table.schema)
+    rows = reader.parquet(folder) if is_started else table.empty(store.spark)
     return rows.where(F.col("outcome") == outcome).select(*RECORD_POSITION, *columns)

@@ -109,6 +109,13 @@ def keep_hourly_totals(records: DataFrame, store: Store, pace: Pace = LIVE) -> S
     return runner.start("hourly_totals", runner.tallies_of(records), store, pace, apply_batch)
 
 
+def current_hourly_totals(store: Store) -> DataFrame:
+    """Every hour's successes, as a whole number, and their money."""
+    return store.read(HOURLY_TOTALS).selectExpr(
+        "hour_key AS hour", "bigint(success_count) AS success_count", "money_sum AS money"
+    )
+
+
 def keep_totals_as_named(
     records: DataFrame, province_path: str, edits_path: str, store: Store, pace: Pace = LIVE
 ) -> StreamingQuery:
@@ -155,3 +162,8 @@ def keep_duration_sketches(records: DataFrame, store: Store, pace: Pace = LIVE)
 
     timed = runner.notifications_of(records, "hour", "duration_ms")
     return runner.start("duration_sketches", timed, store, pace, apply_batch)
+
+
+def current_quantiles(store: Store) -> DataFrame:
+    """Every hour's number of timed notifications and their estimated percentiles."""
+    return durations.sketched_percentiles(store.read(DURATION_SKETCHES))

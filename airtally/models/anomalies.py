@@ -18,7 +18,7 @@ def learn_baselines(hourly_outcomes: DataFrame, before_day: str) -> DataFrame:
 def flag_hours(
     hourly_outcomes: DataFrame, baselines: DataFrame, from_day: str, deviations: float = 4
 ) -> DataFrame:
-    """Flag the hours from ``from_day`` on that exceed the baseline by so many binomial deviations."""
+    """From ``from_day`` on, flag hours that are so many binomial deviations above the baseline."""
     expected = F.col("order_count") * F.col("baseline")
     limit = deviations * F.sqrt(expected * (1 - F.col("baseline")))
     return (

@@ -1,8 +1,6 @@
 """Repeated passes over pre-aggregated rows."""
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -10,15 +8,15 @@ from pyspark.sql import DataFrame
 
 from airtally.session import materialize
 
-# Up to this many rows (some tens of MB), a pass costs less in memory than as a Spark job.
-LOCAL_ROWS = 500_000
+# Up to this many rows (a few MB), a pass costs less in memory than starting a Spark job does.
+LOCAL_ROWS = 100_000
 
 
 class Cells:
     """Sufficient statistics, such as a histogram, that an iterative fit sums over many times.
 
     They are computed once and counted. A small set is then held in memory; a larger one stays in
-    the shared folder, and every pass over it is a Spark job that returns one array per task.
+    the shared folder, and every pass over it is a Spark job that returns only the sums.
     """
 
     def __init__(self, rows: DataFrame, local_rows: int = LOCAL_ROWS):
@@ -27,12 +25,14 @@ class Cells:
         self._held = self.rows.toArrow().to_pandas() if self.size <= local_rows else None
 
     def total(self, statistic: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-        """The sum of ``statistic`` over any split of the cells, of which there must be some."""
+        """The sum of a vector-valued ``statistic`` over any split of the cells."""
         if self._held is not None:
             return statistic(self._held)
 
         def sum_task(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"part": [pickle.dumps(sum(map(statistic, batches)))]})
+            part = np.atleast_1d(sum(map(statistic, batches), 0.0))
+            yield pd.DataFrame({"position": np.arange(part.size), "part": part})
 
-        parts = self.rows.mapInPandas(sum_task, "part binary").collect()
-        return reduce(np.add, (pickle.loads(part) for (part,) in parts))
+        parts = self.rows.mapInPandas(sum_task, "position bigint, part double")
+        sums = parts.groupBy("position").sum("part").collect()
+        return np.array([total for _, total in sorted(sums)])

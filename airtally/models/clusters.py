@@ -29,11 +29,13 @@ def day_profiles(tallies: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_iterations: int = 100) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, max_iterations: int = 100
+) -> DataFrame:
     """Each province's k-means cluster and its distance from the centre.
 
     Centres are seeded farthest-first from the busiest province, so there is nothing random and
-    cluster numbers are the same from run to run. Only the centres leave the cluster's tasks.
+    cluster numbers are the same from run to run. Only the centres are collected.
     """
     profiles = materialize(profiles)
     centres = _seed(profiles, clusters)
@@ -84,6 +86,8 @@ def _nearest(centres: Centres) -> Column:
             transform(array({points}), centre ->
                 aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (s, d) -> s + d * d)),
             (squared, cluster) -> named_struct(
-                'tie_level', round(squared, {_TIE_DECIMALS}), 'cluster', cluster, 'squared', squared)))
+                'tie_level', round(squared, {_TIE_DECIMALS}),
+                'cluster', cluster,
+                'squared', squared)))
         """
     )

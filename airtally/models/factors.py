@@ -40,16 +40,16 @@ def fit_failure_factors(
         for factor in FACTORS:
             expected = overall_rate * cells.total(partial(_exposure, multipliers, factor))
             observed = levels[factor]["fail_count"].to_numpy()
-            correction = np.divide(observed, expected, out=np.ones_like(expected), where=expected > 0)
-            multipliers[factor] = multipliers[factor] * correction
+            ratio = np.divide(observed, expected, out=np.ones_like(expected), where=expected > 0)
+            multipliers[factor] = multipliers[factor] * ratio
     fitted = pd.concat(levels[factor].assign(multiplier=multipliers[factor]) for factor in FACTORS)
     return margins.sparkSession.createDataFrame(pa.Table.from_pandas(fitted, preserve_index=False))
 
 
 def _exposure(multipliers: dict[str, pd.Series], factor: str, cells: pd.DataFrame) -> np.ndarray:
     """For each level of ``factor``, its notifications weighted by all their multipliers."""
-    positions = {name: values.index.get_indexer(cells[name]) for name, values in multipliers.items()}
+    level_no = {name: multipliers[name].index.get_indexer(cells[name]) for name in FACTORS}
     weighted = cells["order_count"].to_numpy(float)
-    for name, values in multipliers.items():
-        weighted = weighted * values.to_numpy()[positions[name]]
-    return np.bincount(positions[factor], weighted, minlength=len(multipliers[factor]))
+    for name in FACTORS:
+        weighted = weighted * multipliers[name].to_numpy()[level_no[name]]
+    return np.bincount(level_no[factor], weighted, minlength=len(multipliers[factor]))

@@ -1,7 +1,7 @@
 """Next week's recharge volume per province and hour."""
 
 from datetime import UTC, datetime
-from statistics import median
+from statistics import mean, median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +16,18 @@ DAY_HOURS = 24
 RHYTHM_PRIOR_ORDERS = 48
 # A day below this share of the mean day is taken for stray clocks or a gap in the log.
 THIN_DAY_SHARE = 0.2
+# A few weeks tell little about growth, so it is limited, and only this part of it is carried on.
+MAX_WEEKLY_GROWTH = 1.15
+TREND_DAMPING = 0.5
 
 
 def forecast_week(hourly_outcomes: DataFrame, from_day: str, history_days: int = 56) -> DataFrame:
     """Forecast the 168 hours from ``from_day`` for each province seen before it.
 
-    forecast = the network's volume on that weekday x the province's share of the network x the
-    share of that hour in the province's day. All three come from the ``history_days`` before
-    ``from_day``. ``actual_count`` is what has been seen of the hour so far; it is only reported.
+    forecast = the network's volume on that weekday, with its growth, x the province's share of the
+    network x the share of that hour in the province's day. All three come from the
+    ``history_days`` before ``from_day``. ``actual_count`` is what has been seen of the hour so far;
+    it is only reported.
     """
     start = int(datetime.strptime(from_day, "%Y%m%d").replace(tzinfo=UTC).timestamp())
     ahead = ((period_start("hour") - start) / HOUR_SECONDS).cast("int")
@@ -75,16 +79,27 @@ def _network_pattern(history: DataFrame) -> tuple[list[float], list[float], floa
     They come from one sum per hour of the history, 1,344 numbers for eight weeks.
     """
     by_day, by_slot = {}, [0.0] * DAY_HOURS
-    for ahead, orders in sorted(history.where("orders > 0").groupBy("ahead").sum("orders").collect()):
+    network_hours = history.where("orders > 0").groupBy("ahead").sum("orders")
+    for ahead, orders in sorted(network_hours.collect()):
         day, slot = divmod(ahead, DAY_HOURS)
         by_day[day] = by_day.get(day, 0) + orders
         by_slot[slot] += orders
     total = sum(by_slot)
     if not total:
         return [0.0] * WEEK_DAYS, by_slot, 1.0
-    full = {day: n for day, n in by_day.items() if n >= THIN_DAY_SHARE * total / len(by_day)}
+    return _coming_days(by_day), [orders / total for orders in by_slot], total
+
+
+def _coming_days(by_day: dict[int, float]) -> list[float]:
+    """The volume of days 0 to 6, from that of the days before them, which count back from -1."""
+    thin = THIN_DAY_SHARE * mean(by_day.values())
+    full = {day: orders for day, orders in by_day.items() if orders >= thin}
+    ratios = [full[day] / full[day - WEEK_DAYS] for day in full if day - WEEK_DAYS in full]
+    growth = min(max(median(ratios or [1]), 1 / MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH)
+    trusted = growth**TREND_DAMPING
+    grown = {day: orders * trusted ** -(day // WEEK_DAYS) for day, orders in full.items()}
     # The typical day counts as one more observation of every weekday.
-    seen = [[median(full.values())] for _ in range(WEEK_DAYS)]
-    for day, orders in full.items():
+    seen = [[median(grown.values())] for _ in range(WEEK_DAYS)]
+    for day, orders in grown.items():
         seen[day % WEEK_DAYS].append(orders)
-    return [sum(days) / len(days) for days in seen], [n / total for n in by_slot], total
+    return [mean(days) for days in seen]

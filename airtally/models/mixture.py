@@ -27,17 +27,18 @@ def fit_duration_mixture(
     mean = np.log(list(START_SECONDS.values()))
     variance = np.ones_like(mean)
     for _ in range(iterations if histogram.size else 0):
-        mass, first, second = histogram.total(partial(_moments, weight, mean, variance))
+        moments = histogram.total(partial(_moments, weight, mean, variance))
+        mass, first, second = np.split(moments, 3)
         has_members = mass > 0
         divisor = np.where(has_members, mass, 1)
         shift = first / divisor
         spread = np.maximum(second / divisor - shift**2, MIN_VARIANCE)
         weight, mean = mass / mass.sum(), mean + shift
         variance = np.where(has_members, spread, variance)
-    fitted = pa.table(
-        {"component": list(START_SECONDS), "weight": weight, "log_mean": mean, "log_variance": variance}
+    fitted = {"weight": weight, "log_mean": mean, "log_variance": variance}
+    components = orders.sparkSession.createDataFrame(
+        pa.table({"component": list(START_SECONDS), **fitted})
     )
-    components = orders.sparkSession.createDataFrame(fitted)
     return components if histogram.size else components.limit(0)
 
 
@@ -50,4 +51,4 @@ def _moments(
         log_density = np.log(weight) - (np.log(variance) + offset**2 / variance) / 2
     membership = np.exp(log_density - np.logaddexp.reduce(log_density, axis=1, keepdims=True))
     members = membership * histogram["count"].to_numpy()[:, None]
-    return np.stack([(members * offset**power).sum(axis=0) for power in range(3)])
+    return np.concatenate([(members * offset**power).sum(axis=0) for power in range(3)])

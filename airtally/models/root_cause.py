@@ -1,36 +1,26 @@
-"""Surges of failures, and the few slices of the traffic that account for each.
-
-1. Orders are counted per hour, province, gateway, amount and result code.
-2. An hour surges if, in it, the whole network or any one province, gateway or amount fails far
-   more often than it normally does. Surging hours that follow each other are one incident.
-3. Each cell of an incident is expected to fail as its province does in calm hours, code by code.
-4. Every combination of the four dimensions is scored by how unlikely its failures are given those
-   expected (the expectation-based Poisson scan statistic; Neill et al., 2005). The best one is a
-   cause, its cells are set aside, and the search is repeated on the rest.
+"""The few slices of the traffic that account for each surge of failures.
+
+Each order of an incident is expected to fail as its province does in calm hours, code by code.
+Every combination of province, gateway, amount and result code is scored by how unlikely its
+failures are given those expected (the expectation-based Poisson scan statistic; Neill et al.,
+2005). The best one is a cause, its orders are set aside, and the search is repeated on the rest.
 """
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import sum_if
-from airtally.functions.times import hour_of
-from airtally.operators import failures, orders, provinces
-from airtally.operators.events import is_notification, is_send
+from airtally.models import surges
+from airtally.models.surges import EXPOSURES
 from airtally.session import materialize
 
-_EXPOSURES = ("province", "gateway", "amount")
-DIMENSIONS = (*_EXPOSURES, "result_code")
-# In a cause, a null dimension means "any". These stand for values that the log does not give.
-UNKNOWN = "(unknown)"
-
-# A slice surges when its failures are this many times too frequent, in odds, and chance is ruled
-# out by this much log-likelihood. The first keeps slight drifts in huge samples from counting.
-SURGE_ODDS_RATIO = 4
-MIN_EVIDENCE = 12
-# Naming one more dimension must add this much evidence, so that causes stay as broad as they can.
-_EVIDENCE_PER_DIMENSION = 2
+DIMENSIONS = (*EXPOSURES, "result_code")
+
+_MIN_EVIDENCE = surges.MIN_EVIDENCE / 2
+# Naming a province, gateway or amount must add this much evidence, so that chance blames none.
+_EVIDENCE_PER_EXPOSURE = 2
 # A further cause must have at least this share of the first one's excess failures.
 _MIN_SHARE_OF_FIRST = 0.1
 
@@ -38,135 +28,66 @@ _MIN_SHARE_OF_FIRST = 0.1
 def explain_surges(events: DataFrame, names: DataFrame, causes: int = 3) -> DataFrame:
     """Up to ``causes`` rows per incident, which share no order, the strongest first.
 
-    ``fail_count`` is the cause's failed orders and ``expected_failures`` what calm hours would
-    give. ``excess_share`` is their difference as a share of that difference in the whole incident.
+    In a cause, a null dimension means "any". ``fail_count`` is its failed orders and
+    ``expected_failures`` what calm hours would give. ``excess_share`` is their difference as a
+    share of that difference in the whole incident.
     """
-    cells = materialize(_count_orders(events, names))
-    located = cells.join(materialize(_incident_hours(cells)), "hour", "left")
-    unexplained = leaves = materialize(_against_calm_hours(located))
+    counts = materialize(surges.count_orders(events, names))
+    # One row per surging hour, so the calendar bounds what is broadcast.
+    incidents = F.broadcast(materialize(surges.incident_hours(counts)))
+    unexplained = leaves = materialize(_against_calm_hours(counts.join(incidents, "hour", "left")))
     found = []
     for place in range(1, causes + 1):
         best = materialize(_best_slices(unexplained))
         found.append(best.withColumn("place", F.lit(place)))
+        if best.isEmpty():
+            break
         unexplained = _outside(unexplained, best)
-
-    excess = F.col("fail_count") - F.col("expected_failures")
-    incidents = leaves.groupBy("incident").agg(
-        F.sum("fail_count").alias("incident_failures"), F.sum(excess).alias("incident_excess")
-    )
-    of_incident = Window.partitionBy("incident")
-    whole_excess = F.greatest("incident_excess", F.sum(excess).over(of_incident))
-    return (
-        reduce(DataFrame.unionByName, found)
-        .withColumn("first_excess", F.min_by(excess, "place").over(of_incident))
-        .where(excess >= _MIN_SHARE_OF_FIRST * F.col("first_excess"))
-        .join(incidents, "incident")
-        .select(
-            "incident.first_hour",
-            "incident.last_hour",
-            "incident_failures",
-            F.row_number().over(of_incident.orderBy("place")).alias("place"),
-            *DIMENSIONS,
-            "fail_count",
-            F.round("expected_failures", 3).alias("expected_failures"),
-            F.round(excess / whole_excess, 4).alias("excess_share"),
-        )
-    )
-
-
-def _count_orders(events: DataFrame, names: DataFrame) -> DataFrame:
-    """Notified orders per hour and dimensions; ``result_code`` is null for those that succeeded.
-
-    An order counts once, so a stuck one is no surge. Its first notification gives province,
-    gateway and code. Its amount is the ordered one, as failed notifications often carry none.
-    """
-    notified = F.struct("province_code", "file_name", "result_code", "fee")
-    per_order = orders.by_order(events).agg(
-        orders.first_where(is_notification(), notified).alias("first"),
-        orders.first_where(is_send(), "fee").alias("should_fee"),
-        F.bool_or(is_notification() & F.col("ok")).alias("succeeded"),
-    )
-    unknown = F.lit(UNKNOWN)
-    by_code = (
-        per_order.where("first IS NOT NULL")
-        .groupBy(
-            hour_of("request_id"),
-            "first.province_code",
-            F.col("first.file_name").alias("gateway"),
-            F.coalesce(F.coalesce("should_fee", "first.fee").cast("string"), unknown).alias("amount"),
-            F.when(~F.col("succeeded"), F.coalesce("first.result_code", unknown)).alias("result_code"),
-        )
-        .agg(F.count("*").alias("order_count"))
-    )
-    return (
-        provinces.name_all(by_code, names)
-        .fillna({"province": UNKNOWN})
-        .select("hour", *DIMENSIONS, "order_count")
-    )
+    return _report(reduce(DataFrame.unionByName, found), leaves)
 
 
-def _incident_hours(cells: DataFrame) -> DataFrame:
-    """The surging hours, each with its ``incident``: (first_hour, last_hour)."""
-    slices = cells.groupingSets([["hour"], *(["hour", name] for name in _EXPOSURES)], "hour", *_EXPOSURES)
-    hourly = slices.agg(
-        F.sum("order_count").alias("orders"),
-        sum_if(F.isnotnull("result_code"), "order_count").alias("failed"),
-    )
-    ever = Window.partitionBy(*_EXPOSURES)
-    total, failed, normal = F.col("orders"), F.col("failed"), F.col("normal")
-    other_hours = (F.sum(failed).over(ever) - failed + 1) / (F.sum(total).over(ever) - total + 2)
-    evidence = _deviance(failed, total * normal) + _deviance(total - failed, total * (1 - normal))
-    surging = (
-        hourly.withColumn("normal", other_hours)
-        .where(failed * (1 - normal) >= SURGE_ODDS_RATIO * (total - failed) * normal)
-        .where(evidence >= MIN_EVIDENCE)
-        .select("hour")
-        .distinct()
-    )
-    run = Window.partitionBy("run")
-    incident = F.struct(
-        F.min("hour").over(run).alias("first_hour"), F.max("hour").over(run).alias("last_hour")
-    )
-    # Runs are numbered across the network, on one row per surging hour.
-    return surging.withColumn("run", failures.hour_run()).select("hour", incident.alias("incident"))
-
-
-def _against_calm_hours(located: DataFrame) -> DataFrame:
+def _against_calm_hours(counts: DataFrame) -> DataFrame:
     """Observed and expected failures for every incident and full combination of dimensions."""
     orders_of_province = F.sum(F.sum("order_count")).over(Window.partitionBy("province"))
     calm_rates = (
-        located.where("incident IS NULL")
+        counts.where("incident IS NULL")
         .groupBy("province", "result_code")
         .agg((F.sum("order_count") / orders_of_province).alias("rate"))
         .where("result_code IS NOT NULL")
     )
-    during = located.where("incident IS NOT NULL")
+    during = counts.where("incident IS NOT NULL")
+    keys = "incident", *DIMENSIONS
     observed = during.where("result_code IS NOT NULL").selectExpr(
-        "incident", *DIMENSIONS, "order_count AS fail_count", "0D AS expected_failures"
+        *keys, "order_count AS fail_count", "0D AS expected_failures"
     )
     expected = (
-        during.groupBy("incident", *_EXPOSURES)
+        during.groupBy("incident", *EXPOSURES)
         .agg(F.sum("order_count").alias("exposed"))
         .join(calm_rates, "province")
-        .selectExpr("incident", *DIMENSIONS, "0L AS fail_count", "exposed * rate AS expected_failures")
+        .selectExpr(*keys, "0L AS fail_count", "exposed * rate AS expected_failures")
     )
-    return observed.unionByName(expected).groupBy("incident", *DIMENSIONS).agg(*_failure_sums())
+    return observed.unionByName(expected).groupBy(*keys).agg(*_failure_sums())
 
 
 def _best_slices(leaves: DataFrame) -> DataFrame:
-    """Each incident's combination with the most evidence of too many failures, if any has enough."""
-    # Half a failure of doubt keeps a code that calm hours never saw from being infinitely unlikely.
-    observed, expected = F.col("fail_count"), F.col("expected_failures") + 0.5
-    named = sum(F.isnotnull(name).cast("int") for name in DIMENSIONS)
-    score = _deviance(observed, expected) - _EVIDENCE_PER_DIMENSION * named
+    """Each incident's combination with the most evidence of too many failures, if it has enough."""
+    subsets = [
+        ["incident", *subset]
+        for size in range(len(DIMENSIONS) + 1)
+        for subset in combinations(DIMENSIONS, size)
+    ]
+    # Some doubt, less for narrower slices, keeps a code that calm hours never saw from being
+    # infinitely unlikely.
+    doubt = F.pow(0.5, _named(DIMENSIONS))
+    observed, expected = F.col("fail_count"), F.col("expected_failures") + doubt
+    score = surges.deviance(observed, expected) - _EVIDENCE_PER_EXPOSURE * _named(EXPOSURES)
     by_score = Window.partitionBy("incident").orderBy(F.desc("score"), *DIMENSIONS)
-    subsets = reduce(lambda sets, name: sets + [[*s, name] for s in sets], DIMENSIONS, [["incident"]])
     return (
         leaves.groupingSets(subsets, "incident", *DIMENSIONS)
         .agg(*_failure_sums())
         .where(observed > expected)
         .withColumn("score", F.round(score, 6))
-        .where(F.col("score") >= MIN_EVIDENCE / 2)
+        .where(f"score >= {_MIN_EVIDENCE}")
         .withColumn("rank", F.row_number().over(by_score))
         .where("rank = 1")
         .drop("rank", "score")
@@ -180,10 +101,33 @@ def _outside(leaves: DataFrame, slices: DataFrame) -> DataFrame:
     return leaves.join(chosen, "incident").where(differs).drop("cause")
 
 
-def _failure_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("fail_count", "expected_failures")]
+def _report(causes: DataFrame, leaves: DataFrame) -> DataFrame:
+    excess = F.expr("fail_count - expected_failures")
+    incidents = leaves.groupBy("incident").agg(
+        F.sum("fail_count").alias("incident_failures"), F.sum(excess).alias("incident_excess")
+    )
+    of_incident = Window.partitionBy("incident")
+    whole_excess = F.greatest("incident_excess", F.sum(excess).over(of_incident))
+    return (
+        causes.withColumn("first_excess", F.min_by(excess, "place").over(of_incident))
+        .where(excess >= _MIN_SHARE_OF_FIRST * F.col("first_excess"))
+        .join(incidents, "incident")
+        .select(
+            "incident.first_hour",
+            "incident.last_hour",
+            "incident_failures",
+            F.row_number().over(of_incident.orderBy("place")).alias("place"),
+            *DIMENSIONS,
+            "fail_count",
+            F.round("expected_failures", 3).alias("expected_failures"),
+            F.round(excess / whole_excess, 4).alias("excess_share"),
+        )
+    )
+
 
+def _named(dimensions: tuple[str, ...]) -> Column:
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in dimensions))
 
-def _deviance(observed: Column, expected: Column) -> Column:
-    """The Poisson log-likelihood ratio of a count against its expectation."""
-    return observed * F.log(F.greatest(observed, F.lit(1)) / expected) - (observed - expected)
+
+def _failure_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("fail_count", "expected_failures")]

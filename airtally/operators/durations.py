@@ -44,7 +44,8 @@ def hourly_sketches(notifications: DataFrame) -> DataFrame:
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
     """Combine the sketches of each hour into one of the same size."""
-    return sketches.groupBy("hour").agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
+    return sketches.groupBy("hour").agg(merged.alias("sketch"))
 
 
 def sketched_percentiles(sketches: DataFrame) -> DataFrame:
@@ -53,4 +54,5 @@ def sketched_percentiles(sketches: DataFrame) -> DataFrame:
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}_ms")
         for p in PERCENTILES
     ]
-    return sketches.select("hour", F.kll_sketch_get_n_bigint("sketch").alias("timed_count"), *estimates)
+    timed_count = F.kll_sketch_get_n_bigint("sketch").alias("timed_count")
+    return sketches.select("hour", timed_count, *estimates)

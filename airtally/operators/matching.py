@@ -22,7 +22,7 @@ def earliest_answer(
     early = early_seconds * 1_000_000
     span = early + late_seconds * 1_000_000
     instants = (
-        sends.select("request_id", (F.col("at_us") - early).alias("instant"), F.lit(False).alias("is_answer"))
+        sends.selectExpr("request_id", f"at_us - {early} AS instant", "false AS is_answer")
         .unionByName(answers.selectExpr("request_id", "at_us AS instant", "true AS is_answer"))
         .distinct()
     )
@@ -33,7 +33,7 @@ def earliest_answer(
     waits = (
         instants.withColumn("slot", F.explode(slots))
         .withColumn("gap", F.min(F.when(is_answer, instant)).over(latest_first) - instant)
-        .where(~is_answer & (F.col("gap") <= span))
-        .select("request_id", (instant + early).alias("at_us"), (F.col("gap") - early).alias("wait_us"))
+        .where(f"NOT is_answer AND gap <= {span}")
+        .selectExpr("request_id", f"instant + {early} AS at_us", f"gap - {early} AS wait_us")
     )
     return sends.join(waits, ["request_id", "at_us"], "left")

@@ -25,14 +25,14 @@ FAILED = "failed"
 PENDING = "pending"
 REFUSED = "refused"
 
+# The request time follows from the id and adds no groups. It leads the key because Spark sorts on
+# the first eight bytes, which in the id are the same for a whole day.
+ORDER_KEY = ("request_second", "request_id")
 
-def by_order(events: DataFrame) -> GroupedData:
-    """Group events by request id.
 
-    The request time follows from the id and adds no groups. It leads the key because Spark sorts
-    on the first eight bytes, which in the id are the same for a whole day.
-    """
-    return events.groupBy("request_second", "request_id")
+def by_order(events: DataFrame) -> GroupedData:
+    """Group events by request id."""
+    return events.groupBy(*ORDER_KEY)
 
 
 def first_where(condition: Column, value: Column | str) -> Column:

@@ -7,8 +7,8 @@ from airtally.functions.numbers import steady_sum
 from airtally.functions.text import digest
 from airtally.operators import events
 
-# What a JSON value is, by the first character of its text. Anything else is a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+# The JSON type of a value, by how the name of its Spark type starts. Anything else is a number.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
 
 
 def lines_by_file(lines: DataFrame) -> DataFrame:
@@ -42,16 +42,12 @@ def field_census(lines: DataFrame) -> DataFrame:
     members = F.try_parse_json("line_text").try_cast("map<string,variant>")
     service_name = F.col("members")["serviceName"].try_cast("string")
     types = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
+    json_type = types[F.substring(F.schema_of_variant("value"), 1, 3)]
     return (
         lines.select("line_id", F.explode(F.array(members)).alias("members"))
         .withColumn("kind", events.kind_of(service_name))
         .select("line_id", "kind", F.explode("members").alias("field_name", "value"))
-        .withColumn("opening", F.substring(F.to_json("value"), 1, 1))
-        .groupBy(
-            "kind",
-            "field_name",
-            F.coalesce(types[F.col("opening")], F.lit("number")).alias("json_type"),
-        )
+        .groupBy("kind", "field_name", F.coalesce(json_type, F.lit("number")).alias("json_type"))
         .agg(
             F.col("field_name").isin(*events.LOG_FIELDS).alias("known"),
             F.count("*").alias("line_count"),

@@ -1,10 +1,5 @@
 """Questions about request ids, answered from summaries far smaller than the ids themselves."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +11,10 @@ DISTINCT_LOG2_REGISTERS = 14
 # With two ids per 64-bit word and eight bits each, about 1 in 3,000 unsent ids passes as sent.
 IDS_PER_WORD = 2
 BITS_PER_ID = 8
+# A frequent-items sketch with C counters miscounts by less than 3 N / C among N events.
+_COUNTERS_PER_FREQUENT_ID = 12
+# The tasks' sketches are first merged in this many groups, so no task receives them all.
+_MERGE_GROUPS = 512
 
 
 def distinct_order_sketches(notifications: DataFrame, names: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def distinct_order_sketches(notifications: DataFrame, names: DataFrame) -> DataF
 
 def distinct_orders(sketches: DataFrame) -> DataFrame:
     """Estimate distinct orders by day and province, by either and overall, from the sketches."""
-    levels = F.array(*map(F.lit, ("day_province", "day", "province", "total")))
+    levels = F.lit(["day_province", "day", "province", "total"])
     return (
         sketches.cube("day", "province")
         .agg(
@@ -48,70 +47,70 @@ def distinct_orders(sketches: DataFrame) -> DataFrame:
 def frequent_ids(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The request ids on more than one in ``one_in`` of the N events, in one pass.
 
-    Each task keeps a Misra-Gries summary of ``2 * one_in`` counters, and the summaries are added
-    up (Agarwal et al., "Mergeable Summaries", 2012). Estimates are never too high, and too low by
-    less than N / (2 * one_in). So every frequent id is found, and none below half the threshold.
+    Each task keeps one of Spark's frequent-items sketches (Anderson et al., "A High-Performance
+    Algorithm for Identifying Frequent Items in Data Streams", 2017), and only those are shuffled.
+    Estimates are never too low, and too high by less than N / (4 * one_in). So every frequent id
+    is found, and none that has less than three quarters of the threshold.
     """
-    summarize = partial(_summarize_ids, counters=2 * one_in)
-    parts = materialize(
-        events.select("request_id").mapInArrow(summarize, "request_id string, lines long, slack long")
+    counters = _COUNTERS_PER_FREQUENT_ID * one_in
+    parts = events.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("line_count"),
+        F.expr(f"approx_top_k_accumulate(request_id, {counters})").alias("sketch"),
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})"
+    # Spark cannot combine no sketches at all. With a constant key, no events give no group.
+    merged = parts.groupBy(F.lit(True)).agg(
+        F.sum("line_count").alias("line_count"), F.expr(leaders).alias("leaders")
     )
-    lines, slack = parts.where("request_id IS NULL").agg(F.sum("lines"), F.sum("slack")).first()
     return (
-        parts.where("request_id IS NOT NULL")
-        .groupBy("request_id")
-        .agg(F.sum("lines").alias("line_estimate"))
-        .where((F.col("line_estimate") + (slack or 0)) * one_in > (lines or 0))
+        merged.selectExpr("line_count", "inline(leaders) AS (request_id, line_estimate)")
+        .where(f"line_estimate * {one_in} > line_count")
+        .drop("line_count")
     )
 
 
-def _summarize_ids(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """Yield a task's counters, and a row without an id: its lines and the most a counter lacks."""
-    schema = pa.schema({"request_id": pa.string(), "lines": pa.int64(), "slack": pa.int64()})
-    kept = schema.empty_table().drop_columns("slack")
-    lines = slack = 0
-    for batch in batches:
-        lines += batch.num_rows
-        fresh = pa.table([batch["request_id"], pa.repeat(1, batch.num_rows)], schema=kept.schema)
-        by_id = pa.concat_tables([kept, fresh]).group_by("request_id", use_threads=False)
-        summed = by_id.aggregate([("lines", "sum")]).sort_by([("lines_sum", "descending")])
-        cut = summed["lines_sum"][counters].as_py() if summed.num_rows > counters else 0
-        slack += cut
-        lowered = pc.subtract(summed["lines_sum"], cut)
-        kept = pa.table([summed["request_id"], lowered], schema=kept.schema).filter(pc.greater(lowered, 0))
-    yield from kept.append_column("slack", pa.nulls(kept.num_rows, pa.int64())).to_batches()
-    yield pa.record_batch([[None], [lines], [slack]], schema=schema)
-
-
 def sent_id_filter(sends: DataFrame) -> DataFrame:
     """A Bloom filter of the sent ids as a table: (day, day_words, word_no, bits).
 
     Each day has a filter sized to its own orders, and all bits of an id lie in one 64-bit word.
     Building it is an aggregate and probing it a join, so no task ever holds a whole filter.
     """
-    hashes = materialize(sends.select("day", F.xxhash64("request_id").alias("id_hash")))
+    hashes = materialize(sends.select("day", _id_hash()))
     words = F.ceil(F.approx_count_distinct("id_hash") / IDS_PER_WORD).alias("day_words")
     return (
-        hashes.join(hashes.groupBy("day").agg(words), "day")
-        .groupBy("day", "day_words", F.pmod("id_hash", "day_words").alias("word_no"))
-        .agg(F.bit_or(_bits_of("id_hash")).alias("bits"))
+        _with_word_no(hashes, hashes.groupBy("day").agg(words))
+        .groupBy("day", "day_words", "word_no")
+        .agg(F.bit_or(_bits_of_id()).alias("bits"))
     )
 
 
 def never_sent(notifications: DataFrame, sent_filter: DataFrame) -> DataFrame:
-    """The notifications whose id is certainly not in a ``sent_id_filter``."""
-    wanted = _bits_of("id_hash")
+    """The notifications whose id is certainly not in a ``sent_id_filter``.
+
+    The lines of a stuck order all ask for the same word. Both sides of the join are plain
+    shuffles, so Spark splits such a key over as many tasks as it needs.
+    """
+    sizes = sent_filter.select("day", "day_words").distinct()
+    wanted = _bits_of_id()
     return (
-        notifications.withColumn("id_hash", F.xxhash64("request_id"))
-        .join(sent_filter.select("day", "day_words").distinct(), "day", "left")
-        .withColumn("word_no", F.pmod("id_hash", "day_words"))
+        _with_word_no(notifications.select("*", _id_hash()), sizes)
         .join(sent_filter.drop("day_words"), ["day", "word_no"], "left")
         .where(F.zeroifnull("bits").bitwiseAND(wanted) != wanted)
         .select(*notifications.columns)
     )
 
 
-def _bits_of(id_hash: str) -> Column:
+def _id_hash() -> Column:
+    return F.xxhash64("request_id").alias("id_hash")
+
+
+def _with_word_no(hashes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``sizes`` has one number per day, so the calendar bounds what is broadcast."""
+    sized = hashes.join(F.broadcast(sizes), "day", "left")
+    return sized.withColumn("word_no", F.pmod("id_hash", "day_words"))
+
+
+def _bits_of_id() -> Column:
     """The word with an id's bits set. Each six bits of a second hash choose one position."""
-    positions = (f"int((xxhash64({id_hash}) >> {6 * n}) & 63)" for n in range(BITS_PER_ID))
-    return reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, {at})") for at in positions))
+    positions = (f"int((xxhash64(id_hash) >> {6 * n}) & 63)" for n in range(BITS_PER_ID))
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.files import broadcast_if_small
 from airtally.functions.numbers import sum_if
 from airtally.functions.text import digest, topic_partition
 from airtally.functions.times import (
@@ -80,7 +81,7 @@ def _stretches(records: DataFrame, saved: DataFrame) -> DataFrame:
     cuts_passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     return (
         records.select(topic_partition(), "record_offset")
-        .join(cuts, "topic_partition", "left")
+        .join(broadcast_if_small(cuts, saved), "topic_partition", "left")
         .select("topic_partition", "record_offset", cuts_passed.alias("stretch"))
         .groupBy("topic_partition", "stretch")
         .agg(
@@ -92,7 +93,7 @@ def _stretches(records: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def truncation_loss(notifications: DataFrame, batch_seconds: int) -> DataFrame:
-    """The money that a day loses if each batch's sum is cut to a whole number before it is added."""
+    """The money that a day loses if each batch's sum is cut to a whole number."""
     batch = floor_to(F.unix_seconds("record_ts"), batch_seconds)
     batches = notifications.groupBy("day", batch).agg(F.sum("money").alias("money"))
     whole = F.col("money").cast("bigint")
@@ -107,7 +108,8 @@ def truncation_loss(notifications: DataFrame, batch_seconds: int) -> DataFrame:
 def lateness(notifications: DataFrame) -> DataFrame:
     """How long after their request notifications reach each partition, in ``DELAY_BANDS``."""
     delay = F.unix_seconds("record_ts") - F.col("request_second")
-    band = F.coalesce(*(F.when(delay < top, name) for name, top in DELAY_BANDS.items()), F.lit("later"))
+    below_limit = (F.when(delay < limit, name) for name, limit in DELAY_BANDS.items())
+    band = F.coalesce(*below_limit, F.lit("later"))
     bands = notifications.groupBy("topic_name", "partition_no", band.alias("band")).agg(
         F.count("*").alias("order_count"),
         F.sum("money").alias("money"),

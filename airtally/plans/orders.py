@@ -73,6 +73,7 @@ def frequent_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsent_notification_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications whose order was never sent, found with a stored filter of the sent ids."""
     data = Dataset(spark, data_dir)
-    sent = Store.scratch(spark, "screen").save(SENT_ID_FILTER, sketches.sent_id_filter(data.sends()))
-    unsent = sketches.never_sent(data.notifications(), sent)
+    built = sketches.sent_id_filter(data.sends())
+    stored = Store.scratch(spark, "screen").save(SENT_ID_FILTER, built)
+    unsent = sketches.never_sent(data.notifications(), stored)
     return money_as_double(unsent.select("line_id", "request_id", "ok", "money"))

@@ -11,8 +11,8 @@ _SHARED = "shared_tables"
 
 def names() -> list[str]:
     """The reports that have a statement."""
-    found = (item.name for item in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in found if name.endswith(".sql")} - {_SHARED})
+    found = (item.name for item in files(__name__).iterdir() if item.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in found} - {_SHARED})
 
 
 def statement(name: str) -> str:

@@ -19,7 +19,7 @@ def day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counters against a recount from the log, to decide on a backfill."""
     data = Dataset(spark, data_dir)
-    recounted = counters.all_counters(materialize(figures.sum_by(data.tallies(), "minute")))
+    recounted = materialize(counters.all_counters(figures.sum_by(data.tallies(), "minute")))
     compared = counters.compare_with_recount(data.stored(tables.COUNTERS), recounted)
     return compared.withColumnRenamed("field_name", "field")
 

@@ -27,6 +27,14 @@ PROVINCES = [
     "802 \U0001d400",
     *(f"9{n}0 Minor{n}" for n in range(6)),
 ]
+EDITS = [
+    (4, instant(NOON), "100 Second"),
+    (3, instant(NOON), "100 First"),
+    (1, instant("20240307000000"), "100 Birch"),
+    (2, instant("20240301000000"), "400 Listed"),
+    (5, instant("20240302000000"), "200  Malformed"),
+    (6, instant("20500101000000"), "571 Future"),
+]
 CODES = ["100"] * 8 + ["200", "300", "073", "571", "572", "400", "", None, 100, "0100"]
 
 NO_OBJECTS = ["", "  ", "null", "7", '"text"', "[]", "-- rotated --", f"[{notify(NOON)}]"]
@@ -38,7 +46,10 @@ DAMAGED = [
         notify(NOON, requestId=bad)
         for bad in (None, ABSENT, "", "2024030112", " " + NOON, "20230229120000", "20240301235960")
     ),
-    *(notify(NOON, receiveNotifyTime=bad) for bad in (ABSENT, "2024-03-01 12:00", "20240301240000")),
+    *(
+        notify(NOON, receiveNotifyTime=bad)
+        for bad in (ABSENT, "2024-03-01 12:00", "20240301240000")
+    ),
     *(notify(NOON, fee=bad) for bad in (ABSENT, None, "", "NaN", "¥10", "1,000", "1e14", True)),
     send(NOON, requestId="R" + NOON),
     send(NOON, result="9999", fee="n/a"),
@@ -55,7 +66,10 @@ UNUSUAL = [
     notify(NOON + "6", serviceName=None, build=[1, {"a": 2}], flag=False, ratio=0.5),
     notify(NOON + "7", result=0, fee="n/a", bussinessrst="0000"),
     notify(NOON + "8", result="0000 ", detail='said "no" \\ 线路' * 3000),
-    *(notify(NOON + "9", fee=fee) for fee in (" 3.5 ", "-0.00005", "1.00005", "+.5E1", 0, "-40.75")),
+    *(
+        notify(NOON + "9", fee=fee)
+        for fee in (" 3.5 ", "-0.00005", "1.00005", "+.5E1", 0, "-40.75")
+    ),
     notify("20000101000000", after=24 * 365 * 86_400),
     notify("20421231235959", after=-3),
     send("20420101000000", startReqTime=None, endReqTime=ABSENT),
@@ -90,7 +104,7 @@ def _on_the_limits() -> list[tuple]:
 
 
 def _traffic(chance: random.Random) -> list[tuple]:
-    """Busy spells across a leap day's midnight, a day and a week apart, and across a clock change."""
+    """Busy spells across a leap day's midnight, a day and a week apart, and at a clock change."""
     starts = "20240229230000", "20240301230000", "20240307230000", "20240310013000"
     timed = []
     for n in range(240):
@@ -108,7 +122,7 @@ def _traffic(chance: random.Random) -> list[tuple]:
 
 
 def records() -> list[tuple]:
-    """Most of the lines, shuffled over two topics, with some twice and one record without a value."""
+    """Most of the lines, shuffled over two topics, some twice, and one record without a value."""
     timed = timed_lines()
     published = timed[:-9] + timed[100:110] + [(instant(NOON), None)]
     random.Random(8).shuffle(published)
@@ -126,14 +140,7 @@ def write(folder: Path) -> str:
         lines,
         PROVINCES,
         topic_records=records(),
-        province_edits=[
-            (4, instant(NOON), "100 Second"),
-            (3, instant(NOON), "100 First"),
-            (1, instant("20240307000000"), "100 Birch"),
-            (2, instant("20240301000000"), "400 Listed"),
-            (5, instant("20240302000000"), "200  Malformed"),
-            (6, instant("20500101000000"), "571 Future"),
-        ],
+        province_edits=EDITS,
         consumer_offsets=[
             ("kpi_main", "main-0", 601),
             ("kpi_main", "main-1", 10**10),

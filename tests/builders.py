@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import provinces
+from airtally.sinks.store import Store
 
 ABSENT = object()
 PROVINCES = ["100 Alder", "200\tBirch", "210 Cedar", "571 Damson", "572 Damson"]
@@ -124,6 +125,14 @@ def write_dataset(folder: Path, lines=(), provinces=PROVINCES, **tables) -> str:
     return str(folder)
 
 
+def forget_last_commit(store: Store) -> None:
+    """Leave a stream's checkpoint as if it had stopped just before saving its last positions."""
+    (commits,) = Path(store.root).glob("_checkpoints/*/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, frame.collect())

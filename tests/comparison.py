@@ -4,9 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airtally.plans import sql
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run ``statement`` in DuckDB, with each table of ``data_dir`` as a view."""
@@ -17,6 +20,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def facts(select: str, data_dir: str) -> pd.DataFrame:
+    """The result of ``select`` over the events as DuckDB reads them, for brute-force checks."""
+    return run_sql(sql.with_shared_tables(select), data_dir).to_pandas()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by rounding only."""
     found = actual.toArrow()

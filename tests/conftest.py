@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from airtally.session import SHARED_FOLDER_SETTING, build_session
 from airtally.sinks.store import Store
 from tests import awkward
-from tests.builders import write_dataset
+from tests.builders import PROVINCES, write_dataset, write_text
+from tests.sessions import TIME_ZONE
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -21,8 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    # Clocks there jump from 02:00 to 03:00 on 2024-03-10, which no result may notice.
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set("spark.sql.session.timeZone", TIME_ZONE)
     yield session
     session.stop()
 
@@ -39,6 +39,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def datasets(sample_dir: str, awkward_dir: str) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), provinces=[])
@@ -47,3 +52,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def province_path(tmp_path: Path) -> str:
+    return write_text(tmp_path / "provinces.txt", PROVINCES)

@@ -5,15 +5,18 @@ import pytest
 from airtally.plans import sql
 from airtally.plans.catalog import reports
 from tests.comparison import assert_same_table, run_sql
+from tests.sessions import side_by_side
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sql.names())
-def test_report_equals_its_statement(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
+@side_by_side
+def test_report_equals_its_statement(spark, datasets, name, dataset):
+    data_dir = datasets[dataset]
     assert_same_table(reports()[name](spark, data_dir), run_sql(sql.statement(name), data_dir))
 
 
 @pytest.mark.parametrize("name", reports())
+@side_by_side
 def test_report_on_empty_tables_is_empty(spark, empty_dir, name):
     assert reports()[name](spark, empty_dir).collect() == []

@@ -84,8 +84,7 @@ def run_take_over(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{args.store} is already in use")
     if args.data:
         earlier = Dataset(spark, args.data)
-        opening = {table: earlier.stored(table) for table in tables.FIGURE_TABLES}
-        live.take_over(store, earlier.stored(tables.OFFSETS), opening)
+        live.take_over(store, earlier.stored(tables.OFFSETS), earlier.copies(*tables.FIGURE_TABLES))
     elif args.jdbc_url and args.redis_url:
         dashboard_sync.take_over(store, _database(args), _redis(args), args.group)
     else:
@@ -129,7 +128,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _topics(args: Namespace) -> Topics:
     partitions = dict(args.topic)
     if args.brokers:
-        return KafkaTopics(args.brokers, partitions, dict(args.kafka_option))
+        return KafkaTopics(args.brokers, partitions, dict(args.kafka_option), args.skip_expired)
     return FolderTopics(args.topic_folder, sum(partitions.values()), args.records_per_file)
 
 

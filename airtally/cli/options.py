@@ -78,6 +78,7 @@ def _topics(job: ArgumentParser) -> None:
         metavar="NAME:PARTITIONS",
     )
     job.add_argument("--records-per-file", type=int, default=FolderTopics.records_per_file)
+    job.add_argument("--skip-expired", action="store_true", help="go on if Kafka lost records")
     _add_settings(job, "--kafka-option", "a Kafka client setting")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from airtally.sinks.store import Store
-from airtally.sources.text import read_log
+from airtally.sources.text import read_lines
 from airtally.sources.topics import CATCH_UP, Topics
 from airtally.streaming.live import start_live_job
 
@@ -14,7 +14,7 @@ def publish_files(
     spark: SparkSession, log_path: str, topics: Topics, topic: str = MAIN_TOPIC
 ) -> None:
     """Publish every line, unparsed and unchanged, as one record. A failed write fails the job."""
-    topics.publish(read_log(spark, log_path), topic)
+    topics.publish(read_lines(spark, log_path), topic)
 
 
 def replay_files(

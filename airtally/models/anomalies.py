@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from airtally.functions.times import day_of
 
 _RATE_WITHOUT_HISTORY = 0.5
+# Small counts can lie exactly on the limit, and rounding must not push them over it.
+_ROUNDING_MARGIN = 1e-12
 
 
 def learn_baselines(hourly_outcomes: DataFrame, before_day: str) -> DataFrame:
@@ -20,7 +22,7 @@ def flag_hours(
 ) -> DataFrame:
     """From ``from_day`` on, flag hours that are so many binomial deviations above the baseline."""
     expected = F.col("order_count") * F.col("baseline")
-    limit = deviations * F.sqrt(expected * (1 - F.col("baseline")))
+    limit = (deviations + _ROUNDING_MARGIN) * F.sqrt(expected * (1 - F.col("baseline")))
     return (
         hourly_outcomes.where(day_of("hour") >= from_day)
         .join(baselines, "province", "left")

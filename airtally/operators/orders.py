@@ -63,6 +63,11 @@ def lifecycle(events: DataFrame, *more: Column) -> DataFrame:
     return orders.select("*", day_of("request_id"))
 
 
+def waits(notifications: DataFrame) -> DataFrame:
+    """Of the ``lifecycle``, only each notified order's request time and waiting time."""
+    return by_order(notifications).agg(F.min("duration_ms").alias("duration_ms"))
+
+
 def funnel(orders: DataFrame, names: DataFrame) -> DataFrame:
     """How many orders reach each stage, per day and province; unknown codes form a null one."""
     accepted = F.col("accepted")

@@ -7,8 +7,8 @@ the traffic is never gathered in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.files import are_small, broadcast_if_small
 from airtally.session import materialize
+from airtally.sizing import broadcast_if_small, fit_in_broadcast
 
 ACCEPTED = "accepted"
 DUPLICATE = "duplicate"
@@ -35,7 +35,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def lookup(lines: DataFrame) -> DataFrame:
     """(province_code, province) of the accepted lines. Codes are unique; names need not be."""
-    if not are_small(lines):
+    if not fit_in_broadcast(lines):
         return _accepted(lines)
     # In a single task, the first line of each code is found without a shuffle.
     return F.broadcast(_accepted(lines.coalesce(1)))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.files import broadcast_if_small
 from airtally.functions.numbers import sum_if
 from airtally.functions.text import digest, topic_partition
 from airtally.functions.times import (
@@ -15,6 +14,7 @@ from airtally.functions.times import (
     floor_to,
 )
 from airtally.operators import events
+from airtally.sizing import broadcast_if_small
 
 # A delay falls into the first band whose limit, in seconds, it stays below; else it is "later".
 DELAY_BANDS = {"negative": 0, "minute": MINUTE_SECONDS, "hour": HOUR_SECONDS, "day": DAY_SECONDS}

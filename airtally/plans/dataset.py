@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import events, figures, orders, provinces
-from airtally.sinks.store import Store
 from airtally.sinks.table import Table
+from airtally.sizing import spread_if_few_splits
 from airtally.sources.text import read_log, read_province_lines
-from airtally.sources.topics import CATCH_UP, FolderTopics
+from airtally.sources.topics import RECORD_POSITION, FolderTopics
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,7 @@ class Dataset:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where the table ``name`` lies."""
         return f"{self.folder}/{name}.parquet"
 
     @property
@@ -37,6 +38,7 @@ class Dataset:
         return FolderTopics(self.path("topic_records"))
 
     def log(self) -> DataFrame:
+        """The raw lines of the log."""
         return read_log(self.spark, self.log_path)
 
     def notifications(self) -> DataFrame:
@@ -64,32 +66,30 @@ class Dataset:
         return orders.lifecycle(self.events())
 
     def waits(self) -> DataFrame:
-        """The request time and duration of each notified order. Sends add nothing to these."""
-        return orders.lifecycle(self.notifications()).select("request_second", "duration_ms")
+        """The request time and duration of each notified order of the log."""
+        return orders.waits(self.notifications())
 
     def province_lines(self) -> DataFrame:
+        """The raw lines of the province file."""
         return read_province_lines(self.spark, self.province_path)
 
     def lookup(self) -> DataFrame:
+        """The name of each province code."""
         return provinces.lookup(self.province_lines())
 
     def records(self) -> DataFrame:
-        return self.topics.read(self.spark)
+        """The topics' records as a batch, in enough tasks for the whole cluster to parse them."""
+        records = self.topics.read(self.spark)
+        return spread_if_few_splits(records, records, *RECORD_POSITION)
 
     def published_notifications(self) -> DataFrame:
         """The valid notifications among the topics' records, as a batch."""
         return events.notifications(self.records(), "record_value")
 
-    def record_stream(self) -> DataFrame:
-        """The topics as a stream without a rate limit, for jobs that catch up and stop."""
-        return self.topics.stream(self.spark, CATCH_UP)
-
     def stored(self, table: Table) -> DataFrame:
         """A table that earlier runs left behind."""
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
-    def store_with_copies(self, purpose: str, *tables: Table) -> Store:
-        """A new store that opens with copies of these tables, for jobs that change them."""
-        store = Store.scratch(self.spark, purpose)
-        store.open_with({table: self.stored(table) for table in tables})
-        return store
+    def copies(self, *tables: Table) -> dict[Table, DataFrame]:
+        """Tables that earlier runs left behind, as the opening contents of a new store."""
+        return {table: self.stored(table) for table in tables}

@@ -39,7 +39,7 @@ def insert_tables_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals after the days that the log covers have been rebuilt from it."""
-    data = Dataset(spark, data_dir)
-    store = data.store_with_copies("backfill", *BACKFILLED_TABLES)
+    data, store = Dataset(spark, data_dir), Store.scratch(spark, "backfill")
+    store.open_with(data.copies(*BACKFILLED_TABLES))
     backfill(data.log(), data.lookup(), store)
     return tables.stored_totals(store, BACKFILLED_TABLES)

@@ -1,12 +1,16 @@
 """The streaming jobs, each run until it has caught up with the topics, and what they stored."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import money_as_double
 from airtally.operators.figures import daily_totals, minute_successes
 from airtally.plans.dataset import Dataset
 from airtally.sinks import tables
 from airtally.sinks.store import Store
+from airtally.sinks.table import Table
 from airtally.sources.topics import CATCH_UP
 from airtally.streaming import archive, days, figures, incidents, live, orders
 
@@ -21,44 +25,42 @@ def recharge_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five figures when the live job continues from saved offsets and earlier totals."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark, "resume")
-    opening = {table: data.stored(table) for table in tables.FIGURE_TABLES}
-    live.take_over(store, data.stored(tables.OFFSETS), opening)
+    live.take_over(store, data.stored(tables.OFFSETS), data.copies(*tables.FIGURE_TABLES))
     live.start_live_job(data.topics, data.province_path, store, CATCH_UP).awaitTermination()
     return tables.stored_totals(store)
 
 
 def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day totals of the topics, read from the minute summary that the stream keeps."""
-    return money_as_double(daily_totals(_streamed_summary(Dataset(spark, data_dir))))
+    store = _catch_up(Dataset(spark, data_dir), figures.keep_minute_summary)
+    return money_as_double(daily_totals(store.read(tables.MINUTE_SUMMARY)))
 
 
 def stream_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute trend of the topics, read from the minute summary that the stream keeps."""
-    return minute_successes(_streamed_summary(Dataset(spark, data_dir)))
+    store = _catch_up(Dataset(spark, data_dir), figures.keep_minute_summary)
+    return minute_successes(store.read(tables.MINUTE_SUMMARY))
 
 
 def stream_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after the stream's day totals have been added to it."""
     data = Dataset(spark, data_dir)
-    store = data.store_with_copies("day-counters", tables.COUNTERS)
-    figures.keep_day_counters(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(data, figures.keep_day_counters, opening=data.copies(tables.COUNTERS))
     return tables.stored_counters(store)
 
 
 def stream_minute_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after the stream's successes per minute have been added to it."""
     data = Dataset(spark, data_dir)
-    store = data.store_with_copies("minute-counters", tables.COUNTERS)
-    figures.keep_minute_counters(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(data, figures.keep_minute_counters, opening=data.copies(tables.COUNTERS))
     return tables.stored_counters(store)
 
 
 def stream_hour_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per hour and province: those stored earlier plus the stream's."""
     data = Dataset(spark, data_dir)
-    store = data.store_with_copies("failures", tables.FAILURES)
-    query = figures.keep_hourly_failures(data.record_stream(), data.province_path, store, CATCH_UP)
-    query.awaitTermination()
+    opening = data.copies(tables.FAILURES)
+    store = _catch_up(data, figures.keep_hourly_failures, data.province_path, opening=opening)
     return tables.cumulative(store, tables.FAILURES).withColumnRenamed("hour_key", "hour")
 
 
@@ -74,88 +76,82 @@ def stream_province_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hour with successes and money: those stored earlier plus the stream's."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "hours")
-    opening = tables.HOURLY_MONEY.merge(data.stored(tables.HOURLY_MONEY))
-    store.open_with({figures.HOURLY_TOTALS: opening})
-    figures.keep_hourly_totals(data.record_stream(), store, CATCH_UP).awaitTermination()
+    data = Dataset(spark, data_dir)
+    earlier = tables.HOURLY_MONEY.merge(data.stored(tables.HOURLY_MONEY))
+    store = _catch_up(data, figures.keep_hourly_totals, opening={figures.HOURLY_TOTALS: earlier})
     return figures.current_hourly_totals(store)
 
 
 def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per province, each under the name in force when its record was published."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "renaming")
+    data = Dataset(spark, data_dir)
     paths = data.province_path, data.path("province_edits")
-    figures.keep_totals_as_named(data.record_stream(), *paths, store, CATCH_UP).awaitTermination()
-    return store.read(figures.TOTALS_AS_NAMED)
+    return _catch_up(data, figures.keep_totals_as_named, *paths).read(figures.TOTALS_AS_NAMED)
 
 
 def stream_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail recharge times per hour, from one sketch per hour."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "quantiles")
-    figures.keep_duration_sketches(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(Dataset(spark, data_dir), figures.keep_duration_sketches)
     return figures.current_quantiles(store)
 
 
 def stream_notify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics' valid notifications as a typed table that outlives their retention."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "archive")
-    query = archive.keep_archive(data.record_stream(), data.province_path, store, CATCH_UP)
-    query.awaitTermination()
+    data = Dataset(spark, data_dir)
+    store = _catch_up(data, archive.keep_archive, data.province_path)
     return money_as_double(archive.archived_notifications(store))
 
 
 def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's totals as closed at half past midnight, and the corrections since."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "close")
-    days.keep_day_closes(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(Dataset(spark, data_dir), days.keep_day_closes)
     return money_as_double(store.read(days.DAY_CLOSES))
 
 
 def stream_dedup_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day totals in which a line that was published several times counts once."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "distinct")
-    days.keep_distinct_day_totals(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(Dataset(spark, data_dir), days.keep_distinct_day_totals)
     return money_as_double(days.current_distinct_day_totals(store))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest outcome."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "states")
-    orders.keep_order_states(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(Dataset(spark, data_dir), orders.keep_order_states)
     return money_as_double(orders.current_order_states(store))
 
 
 def stream_send_notify_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted send with the wait for its notification, or timed out after ten minutes."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "matches")
-    orders.keep_send_matches(data.record_stream(), store, CATCH_UP).awaitTermination()
+    store = _catch_up(Dataset(spark, data_dir), orders.keep_send_matches)
     return orders.current_send_matches(store)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding quarter hours in which half or more of a province's recharges failed."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "alerts")
-    query = incidents.keep_alerts(data.record_stream(), data.province_path, store, CATCH_UP)
-    query.awaitTermination()
-    return store.read(incidents.ALERTS)
+    data = Dataset(spark, data_dir)
+    return _catch_up(data, incidents.keep_alerts, data.province_path).read(incidents.ALERTS)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's bursts of failures, which end after five quiet minutes."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark, "bursts")
-    query = incidents.keep_bursts(data.record_stream(), data.province_path, store, CATCH_UP)
-    query.awaitTermination()
-    return incidents.current_bursts(store)
-
-
-def _streamed_summary(data: Dataset) -> DataFrame:
-    store = Store.scratch(data.spark, "summary")
-    figures.keep_minute_summary(data.record_stream(), store, CATCH_UP).awaitTermination()
-    return store.read(tables.MINUTE_SUMMARY)
+    data = Dataset(spark, data_dir)
+    return incidents.current_bursts(_catch_up(data, incidents.keep_bursts, data.province_path))
 
 
 def _streamed_provinces(data: Dataset) -> Store:
-    store = data.store_with_copies("provinces", tables.PROVINCES)
-    query = figures.keep_province_totals(data.record_stream(), data.province_path, store, CATCH_UP)
-    query.awaitTermination()
+    opening = data.copies(tables.PROVINCES)
+    return _catch_up(data, figures.keep_province_totals, data.province_path, opening=opening)
+
+
+def _catch_up(
+    data: Dataset,
+    start: Callable[..., StreamingQuery],
+    *paths: str,
+    opening: Mapping[Table, DataFrame] | None = None,
+) -> Store:
+    """Run a job on a new store until it has read all of the topics, without a rate limit."""
+    store = Store.scratch(data.spark, start.__name__)
+    if opening:
+        store.open_with(opening)
+    start(data.topics.stream(data.spark, CATCH_UP), *paths, store, CATCH_UP).awaitTermination()
     return store

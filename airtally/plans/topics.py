@@ -18,7 +18,8 @@ def publish_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading group's backlog per partition, and its time to catch up at the rate limit."""
     data = Dataset(spark, data_dir)
-    return transport.consumer_lag(data.records(), data.stored(OFFSETS), LIVE.records_per_second)
+    records, offsets = data.topics.read(spark), data.stored(OFFSETS)
+    return transport.consumer_lag(records, offsets, LIVE.records_per_second)
 
 
 def batch_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:

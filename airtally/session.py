@@ -31,8 +31,6 @@ def build_session(app_name: str = "airtally", local_cores: int | None = None) ->
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", "8g")
-            # Local files are cheap to open, so even a small log is split over the cores.
-            .config("spark.sql.files.openCostInBytes", "1m")
         )
     return builder.getOrCreate()
 

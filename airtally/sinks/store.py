@@ -217,7 +217,7 @@ class Change:
         self.replace(table, table.conform(rows).unionByName(others), periods)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table as they are."""
+        """Add ``rows`` as they are. For a table merged on read, they must have distinct keys."""
         self._start(self._append, table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

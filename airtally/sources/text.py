@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.files import watchable
+from airtally.sizing import spread_if_few_splits
 
 LOG_LINES = "line_id bigint, file_name string, line_text string"
 PROVINCE_LINES = "line_no bigint, line_text string"
@@ -11,7 +12,13 @@ PROVINCE_EDITS = "edit_no bigint, edited_at timestamp, line_text string"
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the log files at ``path``; a path ending in ``.parquet`` is a collected log.
+    """The log as ``read_lines`` gives it, in enough tasks for the whole cluster to parse it."""
+    lines = read_lines(spark, path)
+    return spread_if_few_splits(lines, lines, "line_id")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``; a path ending in ``.parquet`` is a collected log.
 
     Lines of text files get ids that are unique and rise within each file.
     """
@@ -42,7 +49,7 @@ def read_province_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the province file; a path ending in ``.parquet`` holds them as rows."""
     if _is_collected(path):
         return spark.read.schema(PROVINCE_LINES).parquet(path)
-    return read_log(spark, path).selectExpr("line_id + 1 AS line_no", "line_text")
+    return read_lines(spark, path).selectExpr("line_id + 1 AS line_no", "line_text")
 
 
 def read_province_edits(spark: SparkSession, path: str) -> DataFrame:

@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.files import Files, broadcast_if_small, watchable
+from airtally.files import Files, watchable
 from airtally.functions.text import topic_partition
+from airtally.sizing import broadcast_if_small, spread_if_few_splits
 from airtally.sources.text import batch_size_options
 
 RECORD_POSITION = ("topic_name", "partition_no", "record_offset")
@@ -60,17 +61,20 @@ class KafkaTopics:
         brokers: the bootstrap servers, separated by commas.
         partitions: the topics to read, each with its number of partitions.
         client_options: further Kafka client settings, such as those for authentication.
+        skip_expired: go on where unread records have expired or an offset is out of range. By
+            default the stream fails there, so that a loss is noticed.
     """
 
     brokers: str
     partitions: Mapping[str, int] = field(default_factory=dict)
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    skip_expired: bool = False
 
     def stream(
         self, spark: SparkSession, pace: Pace = LIVE, start_at: DataFrame | None = None
     ) -> DataFrame:
         """The records from the earliest, or from ``start_at`` (topic_partition, until_offset)."""
-        options = self.reader_options(pace, start_at)
+        options = self.reader_options(pace, spark.sparkContext.defaultParallelism, start_at)
         return self.as_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, lines: DataFrame, topic: str) -> None:
@@ -79,10 +83,15 @@ class KafkaTopics:
         messages = lines.selectExpr("CAST(NULL AS string) AS key", "line_text AS value")
         messages.write.save(format="kafka", mode="append", **options)
 
-    def reader_options(self, pace: Pace, start_at: DataFrame | None = None) -> dict[str, str]:
+    def reader_options(
+        self, pace: Pace, cores: int, start_at: DataFrame | None = None
+    ) -> dict[str, str]:
+        """The options of Spark's Kafka source. A busy partition is split over several cores."""
         options = self._connection() | {
             "subscribe": ",".join(self.partitions),
             "startingOffsets": self._starting_offsets(start_at),
+            "minPartitions": str(cores),
+            "failOnDataLoss": str(not self.skip_expired).lower(),
         }
         if limit := pace.records_per_batch(sum(self.partitions.values())):
             options["maxOffsetsPerTrigger"] = str(limit)
@@ -145,7 +154,11 @@ class FolderTopics:
         files = max(1, limit // self.records_per_file) if limit else self.files_per_batch
         reader = spark.readStream.schema(RECORDS).options(**batch_size_options(spark, files))
         records = reader.parquet(watchable(spark, self.path))
-        return records if start_at is None else unread(records, start_at)
+        if start_at is not None:
+            records = unread(records, start_at)
+        if pace.until_caught_up:
+            records = spread_if_few_splits(records, self.read(spark), *RECORD_POSITION)
+        return records
 
     def publish(self, lines: DataFrame, topic: str) -> None:
         """Add every ``line_text`` as one record without a key, one publisher at a time.

@@ -110,13 +110,13 @@ def keep_send_matches(
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         batch = change.cache(batch)
-        change.append(ARRIVALS, batch)
         earlier = _arrived_near(batch, change, max(early_seconds, timeout_seconds))
+        change.append(ARRIVALS, batch)
         fresh = batch.withColumn("is_new", F.lit(True))
         both = fresh.unionByName(earlier, allowMissingColumns=True)
         sends, answers = both.where(events.is_send()), both.where(events.is_notification())
         matched = matching.earliest_answer(sends, answers, early_seconds, timeout_seconds)
-        change.upsert(SEND_MATCHES, matched.where("is_new OR wait_us IS NOT NULL"))
+        change.append(SEND_MATCHES, matched.where("is_new OR wait_us IS NOT NULL"))
 
     return runner.start("send_matches", relevant, store, pace, apply_batch)
 

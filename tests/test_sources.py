@@ -5,8 +5,9 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from airtally import files, session
+from airtally import session, sizing
 from airtally.operators import provinces
 from airtally.sources.text import read_log, read_province_lines
 from airtally.sources.topics import CATCH_UP, LIVE, RECORDS, FolderTopics, KafkaTopics, Pace
@@ -17,22 +18,24 @@ KAFKA = KafkaTopics("broker.invalid:9092", {"main": 2, "edge-2": 1}, {"ssl.key.p
 
 
 def test_kafka_is_read_from_the_earliest_at_the_rate_limit():
-    assert KAFKA.reader_options(LIVE) == {
+    assert KAFKA.reader_options(LIVE, cores=16) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "kafka.ssl.key.password": "pw-1",
         "subscribe": "main,edge-2",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "900",
+        "minPartitions": "16",
+        "failOnDataLoss": "true",
     }
     assert LIVE.trigger() == {"processingTime": "3000 milliseconds"}
-    assert "maxOffsetsPerTrigger" not in KAFKA.reader_options(CATCH_UP)
+    assert "maxOffsetsPerTrigger" not in KAFKA.reader_options(CATCH_UP, cores=16)
     assert "pw-1" not in repr(KAFKA)
 
 
 def test_kafka_starts_at_saved_offsets_and_reads_other_partitions_whole(spark):
     saved = [("edge-2-0", 7), ("main-1", 5), ("gone-0", 3)]
     start_at = spark.createDataFrame(saved, "topic_partition string, until_offset bigint")
-    offsets = json.loads(KAFKA.reader_options(LIVE, start_at)["startingOffsets"])
+    offsets = json.loads(KAFKA.reader_options(LIVE, 16, start_at)["startingOffsets"])
     assert offsets == {"main": {"0": -2, "1": 5}, "edge-2": {"0": 7}}
 
 
@@ -62,11 +65,23 @@ def test_compressed_log_files_keep_their_names_and_line_order(spark, tmp_path):
     assert lines.collect() == [("a.json.gz", text) for text in ("first", "", "third")]
 
 
+@pytest.mark.parametrize(("files", "tasks"), [(1, 4), (3, 3)])
+def test_lines_are_dealt_out_only_if_their_files_leave_most_cores_idle(
+    spark, tmp_path, monkeypatch, files, tasks
+):
+    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
+    for number in range(files):
+        (tmp_path / f"{number}.json.gz").write_bytes(gzip.compress(b"the same line\n" * 400))
+    shares = read_log(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    even = 400 * files / tasks
+    assert [share["count"] for share in shares] == pytest.approx([even] * tasks, rel=0.3)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
 def test_the_lookup_is_broadcast_only_below_the_size_limit(
     spark, tmp_path, monkeypatch, limit, is_broadcast
 ):
-    monkeypatch.setattr(files, "SMALL_BYTES", limit)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
     path = write_text(tmp_path / "a folder/provinces.txt", ["1 Alder", "1 Birch", "2  Cedar"])
     names = provinces.lookup(read_province_lines(spark, path))
     assert rows_of(names) == [("1", "Alder")]

@@ -40,7 +40,12 @@ BAD_FEE = "fee"
 REJECT_REASONS = (BAD_JSON, BAD_REQUEST_TIME, BAD_NOTIFY_TIME, BAD_FEE)
 
 _UNREADABLE = "_unreadable"
-LOG_SCHEMA = ", ".join(f"{name} string" for name in [*LOG_FIELDS, _UNREADABLE])
+# Read as a string, an unquoted fee would pass through a double. A variant keeps all its digits.
+_FEE_FIELDS = ("chargefee", "shouldfee")
+LOG_SCHEMA = ", ".join(
+    f"{name} {'variant' if name in _FEE_FIELDS else 'string'}"
+    for name in [*LOG_FIELDS, _UNREADABLE]
+)
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"}
 _SERVICE_FIRST = '{"serviceName":"'
 
@@ -50,7 +55,7 @@ def read_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
     return lines.select("*", _parsed(text)).selectExpr(
         "* EXCEPT (parsed)",
         f"parsed IS NOT NULL AND parsed.{_UNREADABLE} IS NULL AS is_object",
-        *(f"parsed.{name} AS {column}" for name, column in LOG_FIELDS.items()),
+        *(f"string(parsed.{name}) AS {column}" for name, column in LOG_FIELDS.items()),
     )
 
 

@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,5 +12,7 @@ from airtally.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``argv`` names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("airtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"airtally {args.job}", args.local)
     args.run(spark, args)

@@ -1,40 +1,60 @@
-"""Land the raw log as a table of its nine known fields."""
+"""Land the raw log as a table of its nine known fields, so that later jobs need not parse it."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import amount
+from airtally.functions.numbers import MONEY, amount
 from airtally.operators import events
+from airtally.sources.text import LOG_LINES
 
+_FIELDS = list(events.LOG_FIELDS.values())
+_FEES = [events.LOG_FIELDS[name] for name in events.FEE_FIELDS]
 
-class Landed(NamedTuple):
-    """The two tables that an ingest leaves, as stored."""
 
-    events: DataFrame
-    quarantine: DataFrame
+@dataclass(frozen=True)
+class LandedLog:
+    """The two tables that ``ingest`` leaves in a folder."""
 
+    spark: SparkSession
+    folder: str
 
-def ingest(lines: DataFrame, output: str) -> Landed:
+    def objects(self) -> DataFrame:
+        """Every line that is a JSON object, whatever its service, with the fees as amounts."""
+        return self._read("event").select("line_id", "file_name", *_FIELDS)
+
+    def quarantine(self) -> DataFrame:
+        """All other lines, unchanged."""
+        return self._read("quarantine").select("line_id", "file_name", "line_text")
+
+    def valid_events(self, *kinds: str) -> DataFrame:
+        """The valid events of the given kinds, as every operator takes them."""
+        as_text = {name: F.col(name).cast("string") for name in _FEES}
+        fields = self.objects().withColumns({**as_text, "is_object": F.lit(True)})
+        return events.valid_among(fields, *kinds)
+
+    def _read(self, outcome: str) -> DataFrame:
+        fields = ", ".join(f"{name} {MONEY if name in _FEES else 'string'}" for name in _FIELDS)
+        reader = self.spark.read.schema(f"{LOG_LINES}, {fields}, outcome string")
+        return reader.parquet(self.folder).where(F.col("outcome") == outcome)
+
+
+def ingest(lines: DataFrame, output: str) -> LandedLog:
     """Write JSON objects to ``output/outcome=event`` and all other lines to ``outcome=quarantine``.
 
-    One write fills both, so the log is parsed once and neither cached nor shuffled. ``output``
-    must not exist yet.
+    One write fills both, so the log is parsed once and not cached. ``output`` must not exist yet.
     """
-    fields = list(events.LOG_FIELDS.values())
     landed = (
         events.read_fields(lines)
-        .withColumns({name: amount(F.col(name)) for name in ("charge_fee", "should_fee")})
+        .withColumns({name: amount(F.col(name)) for name in _FEES})
         .selectExpr(
             "line_id",
             "file_name",
-            *fields,
+            *_FIELDS,
             "IF(is_object, NULL, line_text) AS line_text",
             "IF(is_object, 'event', 'quarantine') AS outcome",
         )
     )
     landed.write.partitionBy("outcome").parquet(output)
-    stored = lines.sparkSession.read.schema(landed.schema).parquet(output)
-    quarantine = stored.where("outcome = 'quarantine'").select("line_id", "file_name", "line_text")
-    return Landed(stored.where("outcome = 'event'").select("line_id", *fields), quarantine)
+    return LandedLog(lines.sparkSession, output)

@@ -41,9 +41,9 @@ REJECT_REASONS = (BAD_JSON, BAD_REQUEST_TIME, BAD_NOTIFY_TIME, BAD_FEE)
 
 _UNREADABLE = "_unreadable"
 # Read as a string, an unquoted fee would pass through a double. A variant keeps all its digits.
-_FEE_FIELDS = ("chargefee", "shouldfee")
+FEE_FIELDS = ("chargefee", "shouldfee")
 LOG_SCHEMA = ", ".join(
-    f"{name} {'variant' if name in _FEE_FIELDS else 'string'}"
+    f"{name} {'variant' if name in FEE_FIELDS else 'string'}"
     for name in [*LOG_FIELDS, _UNREADABLE]
 )
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"}
@@ -60,9 +60,11 @@ def read_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 
 def kind_of(service_name: Column) -> Column:
-    """``notify``, ``send`` or ``other``."""
-    named = (F.when(_names_kind(service_name, kind), kind) for kind in SERVICE_NAMES)
-    return F.coalesce(*named, F.lit(OTHER))
+    """``notify``, ``send`` or ``other``. Only unusual spellings cost a regular expression."""
+    services = SERVICE_NAMES.items()
+    as_usual = (F.when(service_name == name, kind) for kind, name in services)
+    in_any_case = (F.when(service_name.rlike(rf"(?i)^{name}\z"), kind) for kind, name in services)
+    return F.coalesce(*as_usual, *in_any_case, F.lit(OTHER))
 
 
 def is_notification() -> Column:
@@ -106,22 +108,21 @@ def sends(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 def sends_and_notifications(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """The valid events of both kinds, classified, from one pass over ``lines``."""
-    classified = classify(lines.where(_may_be(text, SEND, NOTIFY)), text)
-    return classified.where(f"kind != '{OTHER}' AND reason IS NULL")
+    return _valid(lines, text, SEND, NOTIFY)
 
 
-def _valid(lines: DataFrame, text: str, kind: str) -> DataFrame:
-    fields = read_fields(lines.where(_may_be(text, kind)), text)
-    return _checked(fields.where(_has_kind(kind)), kind).where("reason IS NULL")
+def valid_among(fields: DataFrame, *kinds: str) -> DataFrame:
+    """The valid events of the given kinds among rows that have the columns of ``read_fields``."""
+    known_kind = kinds[0] if len(kinds) == 1 else None
+    return _checked(fields.where(_has_kind(*kinds)), known_kind).where("reason IS NULL")
 
 
-def _checked(fields: DataFrame, known_kind: str | None) -> DataFrame:
-    return fields.select(*_typed_values(known_kind)).select(*_verdict_and_keys())
+def _valid(lines: DataFrame, text: str, *kinds: str) -> DataFrame:
+    return valid_among(read_fields(lines.where(_may_be(text, *kinds)), text), *kinds)
 
 
-def _names_kind(service_name: Column, kind: str) -> Column:
-    usual = SERVICE_NAMES[kind]
-    return (service_name == usual) | service_name.rlike(rf"(?i)^{usual}\z")
+def _checked(fields: DataFrame, known_kind: str | None) -> DataFrame:
+    return fields.select(*_typed_values(known_kind)).select(*_verdict_and_keys())
 
 
 def _computed_once(value: Column) -> Column:
@@ -143,8 +144,8 @@ def _parsed(text: str) -> Column:
 
 
 @cache
-def _has_kind(kind: str) -> Column:
-    return _names_kind(F.col("service_name"), kind)
+def _has_kind(*kinds: str) -> Column:
+    return kind_of(F.col("service_name")).isin(*kinds)
 
 
 @cache

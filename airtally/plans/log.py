@@ -14,7 +14,7 @@ from airtally.sinks.tables import REJECTED_LINES
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine known fields of every JSON object in the log, stored as a table."""
     landed = ingest(Dataset(spark, data_dir).log(), new_work_folder(spark, "ingest"))
-    return money_as_double(landed.events)
+    return money_as_double(landed.objects().drop("file_name"))
 
 
 def notify_parsed(spark: SparkSession, data_dir: str) -> DataFrame:

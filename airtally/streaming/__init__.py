@@ -2,8 +2,8 @@
 
 Notifications arrive days late and still count, so no job here has a watermark, and none depends on
 batch boundaries or arrival order. Sums need no state of their own: a batch is merged into the
-stored table, of which it touches only the days it brings. Spark's state store is used where a batch
-must look up single keys, as in recognising a line that was seen before.
+stored table, of which it touches only the months or days it brings. Spark's state store is used
+where a batch must look up single keys, as in recognising a line that was seen before.
 
 Every job returns its running query.
 """

@@ -31,6 +31,7 @@ DURATION_SKETCHES = Table(
     "duration_sketches",
     "hour string, sketch binary",
     dated_by="hour",
+    daily=True,
     merge=durations.merge_sketches,
 )
 

@@ -46,9 +46,10 @@ def keep_alerts(
 
     def apply_batch(changed: DataFrame, change: Change) -> None:
         changed = change.cache(changed)
-        days = ALERTS.periods_of(changed)
-        standing = change.before(ALERTS, days).join(changed, ["province", "window_start"], "anti")
-        change.replace(ALERTS, standing.unionByName(changed.where(failures.is_bad_spell())), days)
+        months = ALERTS.periods_of(changed)
+        standing = change.before(ALERTS, months).join(changed, ["province", "window_start"], "anti")
+        raised = changed.where(failures.is_bad_spell())
+        change.replace(ALERTS, standing.unionByName(raised), months)
 
     windows = failures.sliding_outcomes(notifications, names)
     return runner.start("alerts", windows, store, pace, apply_batch)

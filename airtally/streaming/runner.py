@@ -1,16 +1,20 @@
 """Applying each micro-batch to a store exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airtally.files import Files
 from airtally.operators import events, figures, provinces
 from airtally.session import settings
 from airtally.sinks.store import Change, Store
 from airtally.sources.text import read_province_lines
 from airtally.sources.topics import Pace
 
+logger = logging.getLogger(__name__)
+
 _STREAM_SETTINGS = {
     # State that no watermark ever trims belongs on disk, and a batch should upload only changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +26,10 @@ _STREAM_SETTINGS = {
 }
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's saved positions are not those from which its tables were written."""
+
+
 def start(
     name: str,
     rows: DataFrame,
@@ -38,17 +46,22 @@ def start(
     stops between the two, Spark delivers the same batch again; the store has noted its number
     together with its outputs, so it is not applied a second time.
     """
+    checkpoint = _checkpoint_of(name, store)
+    if store.last_batch(name) >= 0 and not Files(store.spark, checkpoint).exists(checkpoint):
+        raise CheckpointMismatch(f"{checkpoint} is missing, so all records would count again")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         last = store.last_batch(name)
         if number == last + 1:
             with store.change(name, number) as change:
                 apply_batch(batch, change)
+            logger.info("%s: stored batch %d", name, number)
         elif number == last:
             # Spark's own state advances only if the batch is run.
             batch.write.save(format="noop", mode="append")
+            logger.info("%s: batch %d was stored before the last stop", name, number)
         else:
-            raise RuntimeError(f"the checkpoint of {name} does not fit the tables in {store.root}")
+            raise CheckpointMismatch(f"{checkpoint} does not fit tables that end at batch {last}")
 
     with settings(rows.sparkSession, _STREAM_SETTINGS):
         return writer(name, rows, store, pace).outputMode("update").foreachBatch(apply_once).start()
@@ -56,7 +69,7 @@ def start(
 
 def writer(name: str, rows: DataFrame, store: Store, pace: Pace) -> DataStreamWriter:
     """A writer at ``pace``. Its checkpoint lies in the store: neither means anything alone."""
-    checkpoint = f"{store.root}/_checkpoints/{name}"
+    checkpoint = _checkpoint_of(name, store)
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**pace.trigger())
 
 
@@ -79,3 +92,7 @@ def current_lookup(batch: DataFrame, province_path: str) -> DataFrame:
 def lookup_at_start(records: DataFrame, province_path: str) -> DataFrame:
     """The province lookup for a join with the stream itself. Edits wait for the next start."""
     return provinces.pinned_lookup(read_province_lines(records.sparkSession, province_path))
+
+
+def _checkpoint_of(name: str, store: Store) -> str:
+    return f"{store.root}/_checkpoints/{name}"

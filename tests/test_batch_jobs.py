@@ -8,6 +8,8 @@ from airtally.jobs import compaction, feed
 from airtally.jobs.backfill import backfill
 from airtally.jobs.ingest import ingest
 from airtally.jobs.send_failures import UNKNOWN_SENDS, report_send_failures
+from airtally.operators import events, figures
+from airtally.plans.dataset import Dataset
 from airtally.sinks import tables
 from airtally.sinks.store import Change
 from airtally.sources.topics import RECORD_POSITION, FolderTopics
@@ -39,12 +41,30 @@ def test_the_send_report_loses_no_line_and_a_rerun_replaces_it(store, tmp_path,
 def test_ingest_quarantines_what_is_no_object_and_overwrites_nothing(spark, tmp_path):
     log, output = log_of(spark, [notify(NOON, requestId="odd"), "[1]", "{}"]), str(tmp_path / "out")
     landed = ingest(log, output)
-    assert rows_of(landed.events.select("line_id", "request_id")) == [(0, "odd"), (20, None)]
-    assert rows_of(landed.quarantine) == [(10, "gateway1.json", "[1]")]
+    assert rows_of(landed.objects().select("line_id", "request_id")) == [(0, "odd"), (20, None)]
+    assert rows_of(landed.quarantine()) == [(10, "gateway1.json", "[1]")]
     with pytest.raises(AnalysisException, match="already exists"):
         ingest(log, output)
 
 
+def test_the_landed_log_gives_the_same_events_as_the_raw_one(spark, awkward_dir, tmp_path):
+    log = Dataset(spark, awkward_dir).log()
+    landed = ingest(log, str(tmp_path / "out")).valid_events(events.SEND, events.NOTIFY)
+    facts = landed.drop("charge_fee", "should_fee").columns
+    raw = events.sends_and_notifications(log)
+    assert rows_of(landed.select(facts)) == rows_of(raw.select(facts))
+
+
+def test_the_stored_summary_gives_the_same_figures_as_the_log(store, awkward_dir):
+    data = Dataset(store.spark, awkward_dir)
+    summary = store.save(tables.MINUTE_SUMMARY, figures.minute_province_summary(data.tallies()))
+    for figure in (figures.daily_totals, figures.minute_successes, figures.hourly_successes):
+        assert rows_of(figure(summary)) == rows_of(figure(data.tallies()))
+    names = data.lookup()
+    for figure in (figures.hourly_outcomes, figures.province_totals):
+        assert rows_of(figure(summary, names)) == rows_of(figure(data.tallies(), names))
+
+
 def test_published_lines_come_back_unchanged_under_new_offsets(spark, tmp_path):
     lines = [notify(NOON), notify(NOON), "", "  padded\t", "{cut", "线路 ß 𝐀", "x" * 100_000]
     log_path, topics = write_text(tmp_path / "a.json", lines), FolderTopics(str(tmp_path / "out"))

@@ -1,11 +1,13 @@
-"""Checks on the data itself: broken and repeated lines, schema drift, and tables that disagree."""
+"""Checks on the data itself: broken lines, schema drift, wrong clocks and codes, faulty tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import steady_sum
+from airtally.functions.numbers import steady_sum, sum_if
 from airtally.functions.text import digest
-from airtally.operators import events
+from airtally.functions.times import DAY_SECONDS
+from airtally.operators import events, provinces
+from airtally.operators.orders import ORDER_KEY
 
 # The JSON type of a value, by how the name of its Spark type starts. Anything else is a number.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
@@ -56,6 +58,49 @@ def field_census(lines: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(notifications: DataFrame, longest_wait_days: int) -> DataFrame:
+    """Per log file, the notifications whose duration no real recharge has, and their effect.
+
+    The day's total time adds up every duration, so a single clock that is years off outweighs all
+    real waits. ``plausible_mean_ms`` leaves out the negative and the overlong ones.
+    """
+    duration, longest = F.col("duration_ms"), longest_wait_days * DAY_SECONDS * 1000
+    return notifications.groupBy("file_name").agg(
+        F.count("*").alias("notify_count"),
+        F.count_if(duration < 0).alias("too_early_count"),
+        F.count_if(duration > longest).alias("too_late_count"),
+        F.avg(duration).alias("mean_ms"),
+        F.avg(F.when(duration.between(0, longest), duration)).alias("plausible_mean_ms"),
+    )
+
+
+def suggest_provinces(valid_events: DataFrame, names: DataFrame) -> DataFrame:
+    """For each code that the lookup lacks, the province that its orders' other lines point to.
+
+    An order is *placed* if its lines with known codes all name one province. The ``suggestion`` is
+    the province of most of the code's placed orders, ties by name; ``agreeing_count`` counts those.
+    """
+    codes = valid_events.select(*ORDER_KEY, "province_code").distinct()
+    # The window sees an order's distinct codes, and not its lines.
+    order = Window.partitionBy(*ORDER_KEY)
+    lowest, highest = F.min("province").over(order), F.max("province").over(order)
+    votes = (
+        provinces.name_all(codes, names)
+        .withColumn("place", F.when(lowest == highest, lowest))
+        .where("province IS NULL")
+        .groupBy("province_code", "place")
+        .agg(F.count("*").alias("orders"))
+    )
+    is_placed = F.isnotnull("place")
+    most_first = F.when(is_placed, F.struct(F.negate("orders"), "place"))
+    return votes.groupBy("province_code").agg(
+        F.sum("orders").alias("order_count"),
+        sum_if(is_placed, "orders").alias("placed_count"),
+        F.min_by("place", most_first).alias("suggestion"),
+        F.max(F.when(is_placed, F.col("orders")).otherwise(0)).alias("agreeing_count"),
+    )
+
+
 def cross_check_failures(failure_rows: DataFrame, province_rows: DataFrame) -> DataFrame:
     """Each province's failures by the hourly table, against those that its order totals imply."""
     hourly = failure_rows.groupBy("province").agg(F.sum("fail_count").alias("hourly_failures"))

@@ -12,6 +12,7 @@ from airtally.functions.times import (
     day_of,
     epoch_seconds,
     floor_to,
+    stamp_of,
 )
 from airtally.operators import events
 from airtally.sizing import broadcast_if_small
@@ -92,6 +93,20 @@ def _stretches(records: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(records: DataFrame, batch_seconds: int, records_per_second: int) -> DataFrame:
+    """Each partition's busiest batch interval, how many exceed the rate limit, and its share."""
+    start = floor_to(F.unix_seconds("record_ts"), batch_seconds).alias("start")
+    batches = records.groupBy("topic_name", "partition_no", start).count()
+    partitions = batches.groupBy("topic_name", "partition_no").agg(
+        F.sum("count").alias("record_count"),
+        F.max("count").alias("peak_records"),
+        stamp_of(F.max_by("start", F.struct("count", F.negate("start")))).alias("peak_time"),
+        F.count_if(F.col("count") > batch_seconds * records_per_second).alias("overfull_batches"),
+    )
+    in_topic = F.sum("record_count").over(Window.partitionBy("topic_name"))
+    return partitions.withColumn("share", F.col("record_count") / in_topic)
+
+
 def truncation_loss(notifications: DataFrame, batch_seconds: int) -> DataFrame:
     """The money that a day loses if each batch's sum is cut to a whole number."""
     batch = floor_to(F.unix_seconds("record_ts"), batch_seconds)

@@ -48,6 +48,17 @@ def unknown_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown.select("line_id", "kind", "request_id", "province_code")
 
 
+def unknown_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unknown code with the province that its orders point to, for mending the lookup."""
+    data = Dataset(spark, data_dir)
+    return quality.suggest_provinces(data.events(), data.lookup())
+
+
+def clock_faults(spark: SparkSession, data_dir: str, longest_wait_days: int = 30) -> DataFrame:
+    """Each gateway's impossible recharge times, and how far they distort its mean."""
+    return quality.clock_faults(Dataset(spark, data_dir).notifications(), longest_wait_days)
+
+
 def log_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's lines, to find gateways that write broken or repeated ones."""
     return quality.lines_by_file(Dataset(spark, data_dir).log())

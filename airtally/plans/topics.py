@@ -22,6 +22,14 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.consumer_lag(records, offsets, LIVE.records_per_second)
 
 
+def partition_load(
+    spark: SparkSession, data_dir: str, rate_limit: int = LIVE.records_per_second
+) -> DataFrame:
+    """Each partition's share of its topic and its peak per batch, to choose the rate limit."""
+    records = Dataset(spark, data_dir).topics.read(spark)
+    return transport.partition_load(records, LIVE.batch_seconds, rate_limit)
+
+
 def batch_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact day money against old-style counters, which dropped each batch's fraction."""
     notifications = Dataset(spark, data_dir).published_notifications()

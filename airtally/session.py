@@ -25,6 +25,8 @@ def build_session(app_name: str = "airtally", local_cores: int | None = None) ->
         .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # A batch of the live job uses more generated classes than the default cache of 100 holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Otherwise each stream gets a class loader of its own, and compiles all of them afresh.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
     if local_cores:
         builder = (

@@ -74,6 +74,11 @@ def test_a_day_of_a_daily_table_is_read_from_its_own_files(store):
     assert (rows_of(day), len(day.inputFiles())) == ([("2024030212", 2)], 1)
 
 
+def test_the_files_of_a_daily_table_are_in_time_order(store):
+    hours = [(f"20240301{7 * n % 24:02d}", n) for n in range(24)]
+    assert store.save(LARGE_SUMS, frame(store, *hours)).collect() == sorted(hours)
+
+
 def test_small_appends_are_gathered_without_changing_a_total(store, monkeypatch):
     monkeypatch.setattr(store_module, "GATHER_AT", 2)
     for _ in range(7):

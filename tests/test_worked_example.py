@@ -3,7 +3,7 @@
 import pytest
 
 from airtally.plans.catalog import reports
-from tests.builders import ABSENT, notify, rows_of, send, write_dataset
+from tests.builders import ABSENT, instant, notify, rows_of, send, write_dataset
 from tests.sessions import side_by_side
 
 LINES = [
@@ -70,3 +70,11 @@ def example_dir(tmp_path_factory):
 @side_by_side
 def test_figure_equals_the_hand_count(spark, example_dir, name):
     assert rows_of(reports()[name](spark, example_dir)) == EXPECTED[name]
+
+
+def test_a_batch_is_overfull_only_beyond_the_rate_limit(spark, tmp_path):
+    seconds = enumerate([0, 1, 2.999, 3, 3, 4, 5.999, 6])
+    records = [("main", 0, n, instant("20240301120000", at), None, None) for n, at in seconds]
+    data_dir = write_dataset(tmp_path, topic_records=records)
+    load = reports()["partition_load"](spark, data_dir, rate_limit=1)
+    assert rows_of(load) == [("main", 0, 8, 4, "20240301120003", 1, 1.0)]

@@ -24,6 +24,7 @@ LOG_FIELDS = {
     "endReqTime": "end_req_time",
     "shouldfee": "should_fee",
 }
+FEE_FIELDS = ("chargefee", "shouldfee")
 
 NOTIFY = "notify"
 SEND = "send"
@@ -40,12 +41,7 @@ BAD_FEE = "fee"
 REJECT_REASONS = (BAD_JSON, BAD_REQUEST_TIME, BAD_NOTIFY_TIME, BAD_FEE)
 
 _UNREADABLE = "_unreadable"
-# Read as a string, an unquoted fee would pass through a double. A variant keeps all its digits.
-FEE_FIELDS = ("chargefee", "shouldfee")
-LOG_SCHEMA = ", ".join(
-    f"{name} {'variant' if name in FEE_FIELDS else 'string'}"
-    for name in [*LOG_FIELDS, _UNREADABLE]
-)
+LOG_SCHEMA = ", ".join(f"{name} string" for name in [*LOG_FIELDS, _UNREADABLE])
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"}
 _SERVICE_FIRST = '{"serviceName":"'
 
@@ -55,7 +51,7 @@ def read_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
     return lines.select("*", _parsed(text)).selectExpr(
         "* EXCEPT (parsed)",
         f"parsed IS NOT NULL AND parsed.{_UNREADABLE} IS NULL AS is_object",
-        *(f"string(parsed.{name}) AS {column}" for name, column in LOG_FIELDS.items()),
+        *(f"{_field_text(name, text)} AS {column}" for name, column in LOG_FIELDS.items()),
     )
 
 
@@ -121,6 +117,21 @@ def _valid(lines: DataFrame, text: str, *kinds: str) -> DataFrame:
     return valid_among(read_fields(lines.where(_may_be(text, *kinds)), text), *kinds)
 
 
+def _field_text(name: str, text: str) -> str:
+    """SQL for one parsed field.
+
+    ``from_json`` turns an unquoted fee into text by way of a double. That can change the amount
+    only if the result has an exponent or more than four decimals, so those few are read again as
+    variants, which keep every digit.
+    """
+    value = f"parsed.{name}"
+    if name not in FEE_FIELDS:
+        return value
+    doubtful = f"contains({value}, 'E') OR instr({value}, '.') BETWEEN 1 AND length({value}) - 5"
+    reread = f"try_variant_get(try_parse_json({text}), '$.{name}', 'string')"
+    return f"coalesce(IF({doubtful}, {reread}, NULL), {value})"
+
+
 def _checked(fields: DataFrame, known_kind: str | None) -> DataFrame:
     return fields.select(*_typed_values(known_kind)).select(*_verdict_and_keys())
 

@@ -7,7 +7,6 @@ the traffic is never gathered in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.session import materialize
 from airtally.sizing import broadcast_if_small, fit_in_broadcast
 
 ACCEPTED = "accepted"
@@ -41,11 +40,6 @@ def lookup(lines: DataFrame) -> DataFrame:
     return F.broadcast(_accepted(lines.coalesce(1)))
 
 
-def pinned_lookup(lines: DataFrame) -> DataFrame:
-    """The lookup as it is now, whatever happens to its file later."""
-    return broadcast_if_small(materialize(_accepted(lines)), lines)
-
-
 def name_known(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``province``, leaving out rows whose code is null or not in the lookup."""
     return rows.join(names, "province_code")

@@ -36,7 +36,7 @@ def keep_archive(
     """
     usable = F.isnull("reason")
     kept = events.classify(records, "record_value").where(events.is_notification() | ~usable)
-    rows = provinces.name_all(kept, runner.lookup_at_start(records, province_path)).select(
+    rows = provinces.name_all(kept, runner.lookup_at_start(store, province_path)).select(
         *RECORD_POSITION,
         *(F.when(usable, F.col(name)).alias(name) for name in _FACTS),
         *(F.when(~usable, F.col(name)).alias(name) for name in _COMPLAINT),

@@ -42,7 +42,7 @@ def keep_alerts(
     that a batch changes is judged afresh, so late successes withdraw an alert.
     """
     notifications = runner.notifications_of(records, "province_code", "request_second", "ok")
-    names = runner.lookup_at_start(records, province_path)
+    names = runner.lookup_at_start(store, province_path)
 
     def apply_batch(changed: DataFrame, change: Change) -> None:
         changed = change.cache(changed)

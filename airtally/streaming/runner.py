@@ -10,6 +10,8 @@ from airtally.files import Files
 from airtally.operators import events, figures, provinces
 from airtally.session import settings
 from airtally.sinks.store import Change, Store
+from airtally.sinks.table import Table
+from airtally.sizing import broadcast_if_small
 from airtally.sources.text import read_province_lines
 from airtally.sources.topics import Pace
 
@@ -24,6 +26,7 @@ _STREAM_SETTINGS = {
     # Lets a batch's cached summary shrink to as few partitions, and files, as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_LOOKUP_AT_START = Table("lookup_at_start", "province_code string, province string")
 
 
 class CheckpointMismatch(RuntimeError):
@@ -89,9 +92,14 @@ def current_lookup(batch: DataFrame, province_path: str) -> DataFrame:
     return provinces.lookup(read_province_lines(batch.sparkSession, province_path))
 
 
-def lookup_at_start(records: DataFrame, province_path: str) -> DataFrame:
-    """The province lookup for a join with the stream itself. Edits wait for the next start."""
-    return provinces.pinned_lookup(read_province_lines(records.sparkSession, province_path))
+def lookup_at_start(store: Store, province_path: str) -> DataFrame:
+    """A stored copy of the lookup, to join with the stream itself. Edits wait for the next start.
+
+    Such a join keeps the file sizes it first saw, so it must not read a file that can change.
+    """
+    names = provinces.lookup(read_province_lines(store.spark, province_path))
+    stored = store.save(_LOOKUP_AT_START, names)
+    return broadcast_if_small(stored, stored)
 
 
 def _checkpoint_of(name: str, store: Store) -> str:

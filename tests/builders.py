@@ -104,10 +104,11 @@ def lookup_of(spark: SparkSession, lines: Iterable[str] = PROVINCES) -> DataFram
 
 
 def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
-    """Add a Parquet file with rows of the table ``name`` to ``folder``."""
+    """Add a Parquet file with rows of the table ``name``. A stream never sees half of it."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), folder / f"part-{number:04d}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_draft")
+    (folder / "_draft").rename(folder / f"part-{number:04d}.parquet")
     return str(folder)
 
 

@@ -78,3 +78,11 @@ def test_a_batch_is_overfull_only_beyond_the_rate_limit(spark, tmp_path):
     data_dir = write_dataset(tmp_path, topic_records=records)
     load = reports()["partition_load"](spark, data_dir, rate_limit=1)
     assert rows_of(load) == [("main", 0, 8, 4, "20240301120003", 1, 1.0)]
+
+
+def test_an_hour_exactly_on_the_limit_is_no_anomaly(spark, tmp_path):
+    history = [notify("20240301120000", "100")] * 15 + [notify("20240301120000", "200")] * 16
+    failed = [notify("20240306120000", code, result="2107") for code in ("100", "200")]
+    hours = reports()["failure_anomalies"](spark, write_dataset(tmp_path, history + failed))
+    found = rows_of(hours.select("province", "baseline", "anomalous"))
+    assert found == [("Alder", 1 / 17, False), ("Birch", 1 / 18, True)]

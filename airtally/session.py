@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(app_name: str = "airtally", local_cores: int | None = None) -> SparkSession:
     """Start a session: on this machine if ``local_cores`` is given, else as submitted.
@@ -21,8 +24,6 @@ def build_session(app_name: str = "airtally", local_cores: int | None = None) ->
         .config("spark.ui.showConsoleProgress", "false")
         # Recording a Python call site for every column makes planning a micro-batch much slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Lets a cached batch summary shrink to as few partitions as its size calls for.
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # A batch of the live job uses more generated classes than the default cache of 100 holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Otherwise each stream gets a class loader of its own, and compiles all of them afresh.
@@ -40,17 +41,18 @@ def build_session(app_name: str = "airtally", local_cores: int | None = None) ->
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings within the block. A stream started there keeps them."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in values}
+        try:
+            for name, value in values.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,3 +81,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that losing an executor loses nothing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def cache_compactly(rows: DataFrame) -> DataFrame:
+    """Cache ``rows`` in as few partitions as their size calls for.
+
+    A plain cache keeps every shuffle partition, so each write of a small summary would run
+    thousands of tasks on a large cluster and leave as many files.
+    """
+    may_shrink = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, may_shrink):
+        return rows.persist()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.files import Files
 from airtally.functions.times import day_of
-from airtally.session import new_work_folder
+from airtally.session import cache_compactly, new_work_folder
 from airtally.sinks.table import Table
 
 # This many appends to one period are gathered into one folder, as are this many such folders, and
@@ -194,7 +194,7 @@ class Change:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for the length of this change, for use in several writes."""
         self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+        return cache_compactly(rows)
 
     def before(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its periods, as it stood when this change began."""

@@ -13,6 +13,8 @@ from airtally.streaming import runner
 
 # A burst ends when a province has had no failure for longer than this.
 QUIET_SECONDS = 300
+# Each task counts its own windows first, and their number does not grow with traffic.
+_WINDOW_PARTITIONS = 8
 
 
 def _join_within_days(spans: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def keep_alerts(
         change.replace(ALERTS, standing.unionByName(raised), months)
 
     windows = failures.sliding_outcomes(notifications, names)
-    return runner.start("alerts", windows, store, pace, apply_batch)
+    return runner.start("alerts", windows, store, pace, apply_batch, _WINDOW_PARTITIONS)
 
 
 def keep_bursts(

@@ -17,14 +17,12 @@ from airtally.sources.topics import Pace
 
 logger = logging.getLogger(__name__)
 
-_STREAM_SETTINGS = {
-    # State that no watermark ever trims belongs on disk, and a batch should upload only changes.
+# State that no watermark ever trims belongs on disk, and a batch should upload only its changes.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Lets a batch's cached summary shrink to as few partitions, and files, as its size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _LOOKUP_AT_START = Table("lookup_at_start", "province_code string, province string")
 
@@ -39,11 +37,13 @@ def start(
     store: Store,
     pace: Pace,
     apply_batch: Callable[[DataFrame, Change], None],
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream ``name``, or continue it, passing each batch of ``rows`` to ``apply_batch``.
 
     If ``rows`` is an aggregation, a batch is the groups that changed. Spark cannot prune columns
-    across a batch, so ``rows`` should have only those that are needed.
+    across a batch, so ``rows`` should have only those that are needed. It also keeps a state store
+    for each shuffle partition, so a stream with little state should ask for few.
 
     Spark saves the read positions after the batch's change to the store has succeeded. If the job
     stops between the two, Spark delivers the same batch again; the store has noted its number
@@ -66,7 +66,10 @@ def start(
         else:
             raise CheckpointMismatch(f"{checkpoint} does not fit tables that end at batch {last}")
 
-    with settings(rows.sparkSession, _STREAM_SETTINGS):
+    chosen = dict(_STATE_ON_DISK)
+    if shuffle_partitions:
+        chosen["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    with settings(rows.sparkSession, chosen):
         return writer(name, rows, store, pace).outputMode("update").foreachBatch(apply_once).start()
 
 

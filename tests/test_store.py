@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from airtally.sinks import store as store_module
 from airtally.sinks.store import Store, WriterConflict
@@ -90,6 +91,13 @@ def test_small_appends_are_gathered_without_changing_a_total(store, monkeypatch)
     assert len(store.state_of(NOTES)[UNDATED]) == 3
 
 
+def test_a_small_cached_summary_is_written_as_one_file(store):
+    summary = store.spark.range(1000).groupBy(F.expr("string(id) AS key")).agg(F.count("*"))
+    with store.change() as change:
+        change.append(NOTES, change.cache(summary.toDF("key", "total")))
+    assert len(store.read(NOTES).inputFiles()) == 1
+
+
 def test_a_reader_keeps_its_files_while_the_table_moves_on(store):
     earlier = store.save(NOTES, frame(store, ("a", 1)))
     store.save(NOTES, frame(store, ("b", 2)))

@@ -127,10 +127,11 @@ def _arrived_near(batch: DataFrame, change: Change, reach_seconds: int) -> DataF
     first, last = (floor_to(second + by, HOUR_SECONDS) for by in (-reach_seconds, reach_seconds))
     starts = batch.select(F.explode(F.sequence(first, last, F.lit(HOUR_SECONDS))).alias("start"))
     hours = [hour for (hour,) in starts.distinct().select(hour_of(stamp_of("start"))).collect()]
-    nearby = change.before(ARRIVALS, ARRIVALS.periods_with(hours))
+    in_reach = "published_hour IN ('{}')".format("', '".join(hours))
+    nearby = change.before(ARRIVALS, ARRIVALS.periods_with(hours)).where(in_reach)
     # Keyed by kind as well, these are shuffled anew for the join, so Spark can split a hot order.
     touched = batch.select("request_id", "kind").distinct()
-    return nearby.where(F.col("published_hour").isin(hours)).join(touched, "request_id", "semi")
+    return nearby.join(touched, "request_id", "semi")
 
 
 def current_send_matches(store: Store) -> DataFrame:

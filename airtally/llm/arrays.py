@@ -36,6 +36,13 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def row_counts(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct row and item, and how often it occurs. Only an item's lowest 40 bits count."""
+    bits = 40
+    found, counts = np.unique(rows << bits | items.astype(np.int64) & 2**bits - 1, return_counts=True)
+    return found >> bits, found & 2**bits - 1, counts
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes, apart from the last row's, add up to less than ``limit``."""
     starts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // limit))

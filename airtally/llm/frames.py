@@ -15,9 +15,9 @@ def settle(rows: DataFrame) -> DataFrame:
     return materialize(releasing)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle, which is how far a hot key is worth spreading."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def salt_count(spark: SparkSession) -> int:
+    """How many pieces to make of a hot key: a few for each task of a shuffle."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def identity() -> Column:
@@ -45,13 +45,13 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has one row for each of their keys.
 
     The rows of a key are dealt over many tasks by ``spread_by``. Its row of ``table`` is copied
     only to the tasks that need it, so rare keys cost no copies.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(salt_count(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    copies = salted.select(*keys, "salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "salt"]).drop("salt")

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.frames import shuffle_partitions
+from airtally.llm.frames import salt_count
 
 _PLACE = ["group", "stretch"]
 
 
 def stretch_of_hash(spark: SparkSession, hashed: Column) -> Column:
     """Equal ranges of a 64-bit hash, a few for each task. Hashes are even, so none is sampled."""
-    bits = (4 * shuffle_partitions(spark)).bit_length()
+    bits = salt_count(spark).bit_length()
     return F.shiftright(hashed, 64 - bits).alias("stretch")
 
 

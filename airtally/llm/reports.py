@@ -3,13 +3,21 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm import bpe, chat, mixing, sharding, simhash
+from airtally.llm import approximate_search, bpe, chat, exact_search, mixing, sharding, simhash
 from airtally.llm.frames import settle
+from airtally.llm.passages import remove_repeated_passages
+from airtally.llm.quality import fit_quality, length_class
+from airtally.llm.toxicity import fit_toxicity
+from airtally.llm.vectors import is_finite
 from airtally.session import new_work_folder
 
+NEIGHBOURS = 5
+QUERY_ID_STEP = 50
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
 SHARDS = 16
 SIMHASH = {"shingle_words": 3, "radius": 2}
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -28,6 +36,50 @@ def default_tokenizer(spark: SparkSession) -> bpe.Tokenizer:
     return bpe.load_tokenizer(spark, f"file://{folder / RANK_FILE}")
 
 
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The quality of ``text``, from a model of ``labels.quality`` that sees nothing but the text."""
+    metadata = [length_class("text")]
+    known = labels.select("doc_id", F.col("quality").alias("label"))
+    return fit_quality(docs, known, metadata).score("text", metadata)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th id, the five largest inner products among the embeddings, in 256ths."""
+    whole = F.transform("vector", lambda x: F.floor(256 * x.cast("double")))
+    vectors = _embeddings(spark, data_dir).where(is_finite("vector")).withColumn("vector", whole)
+    found = exact_search.top_k(exact_search.build_index(vectors), _queries(vectors), NEIGHBOURS)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th id, the five nearest embeddings by cosine that the index finds."""
+    vectors = _embeddings(spark, data_dir)
+    index, queries = approximate_search.build_index(vectors), _queries(vectors)
+    probes = approximate_search.probes_for_recall(index, queries, NEIGHBOURS)
+    found = approximate_search.nearest(index, queries, NEIGHBOURS, probes)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality. The labels of a fifth of the documents are held out."""
+    docs, held_out = table(spark, data_dir, "documents"), _fold(5) == 0
+    score = quality_score(docs, table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(docs, held_out, score, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third of the documents are held out."""
+    docs, held_out = table(spark, data_dir, "documents"), _fold(3) == 1
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return _verdicts(docs, held_out, model.score("text"), TOXICITY_THRESHOLD)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and what was cut."""
+    return remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, of 16 with near-equal bytes, and its ``slot`` in that shard's order."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -79,3 +131,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded("ids", tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    embeddings = table(spark, data_dir, "embeddings")
+    return embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+
+
+def _queries(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("id") % QUERY_ID_STEP == 0)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold. One without an id has no label either, and is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
+
+
+def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -38,7 +38,7 @@ def near_duplicate_classes(
     """
     signed = _signed(docs, shingle_words)
     classes = _classes(signed, radius, bucket_rows)
-    return salted_lookup(signed, classes, "fingerprint", spread_by="doc").select(
+    return salted_lookup(signed, classes, ["fingerprint"], spread_by="doc").select(
         F.col("doc.id").alias("doc_id"), "fingerprint", F.col("first.id").alias("component_id")
     )
 
@@ -120,7 +120,7 @@ def _classes(signed: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     links = close_fingerprints(distinct.select("fingerprint"), radius, bucket_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     firsts = distinct.join(roots, "fingerprint").groupBy("root").agg(F.min("doc").alias("first"))
-    linked = salted_lookup(roots, firsts, "root", spread_by="fingerprint")
+    linked = salted_lookup(roots, firsts, ["root"], spread_by="fingerprint")
     return distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first", "doc").alias("first")
     )

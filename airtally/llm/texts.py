@@ -53,11 +53,16 @@ def separated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" "))
 
 
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which words start, and those at which they end."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    return edges[0::2], edges[1::2]
+
+
 def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Find the words in ``separated_bytes``. Their hashes ignore the case of A to Z."""
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
+    starts, ends = word_edges(data)
     lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
     return Words(starts, ends, span_hashes(lowered, starts, ends), np.searchsorted(starts, bounds))
 

@@ -1,10 +1,14 @@
 """Money, rates and sums that come out the same however the rows are split or ordered."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = "decimal(18,4)"
+# Half of the smallest amount of money: totals closer than this agree.
+MONEY_TOLERANCE = 0.00005
 
 _MANTISSA = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _PLAIN_NUMBER = _MANTISSA + r" *\z"
@@ -42,7 +46,18 @@ def steady_sum(column: str) -> Column:
     return F.expr(f"coalesce({exact_sum}, sum({column}))")
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array. Unlike single constants, it can change without Spark compiling new code."""
+    listed = ",".join(repr(float(value)) for value in values)
+    return F.expr(f"CAST(split('{listed}', ',') AS array<double>)")
+
+
 def money_as_double(rows: DataFrame) -> DataFrame:
-    """Hand out every decimal column as a double. This is the last step, after all sums."""
-    money = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in money})
+    """Hand out decimal columns as doubles. This is the last step, after all sums.
+
+    Whole numbers that were summed as decimals become bigints, and null where they outgrow that.
+    """
+    scales = {f.name: f.dataType.scale for f in rows.schema if isinstance(f.dataType, DecimalType)}
+    return rows.withColumns(
+        {name: F.col(name).try_cast("double" if scales[name] else "bigint") for name in scales}
+    )

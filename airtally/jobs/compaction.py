@@ -1,6 +1,6 @@
-"""Shrink the tables of per-batch sums to one row per key."""
+"""Shrink the tables that batches add to, until they have one row per key."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ def compact(store: Store, sources: Mapping[Table, DataFrame] | None = None) -> D
     return store.read(COMPACTION_REPORT)
 
 
+def fold_days(store: Store, merged_on_read: Iterable[Table]) -> None:
+    """Rewrite each day that several batches wrote to, so that reading it needs no merge any more."""
+    with store.change() as change:
+        for table in merged_on_read:
+            if days := {day for day, folders in store.state_of(table).items() if len(folders) > 1}:
+                change.replace(table, change.before(table, days), days)
+
+
 def _verify(change: Change, sources: Mapping[Table, DataFrame]) -> None:
     old = as_totals({table: table.merge(rows) for table, rows in sources.items()})
     new = as_totals({table: change.after(table) for table in sources})

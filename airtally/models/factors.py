@@ -1,55 +1,56 @@
 """The separate effects of province, hour of day and day on the failure rate."""
 
-from functools import partial
+from math import prod
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.numbers import doubles
 from airtally.functions.times import day_of, hour_of_day
-from airtally.models.cells import LOCAL_ROWS, Cells
+from airtally.session import cached
 
 FACTORS = ("province", "hour", "day")
 
 
-def fit_failure_factors(
-    hourly_outcomes: DataFrame, iterations: int = 20, local_rows: int = LOCAL_ROWS
-) -> DataFrame:
+def fit_failure_factors(hourly_outcomes: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit one multiplier per level of each factor by iterative proportional fitting.
 
-    A notification is expected to fail at the overall rate times its three multipliers. The fit
-    needs only the counts per province and hour, and the model has one number per level.
+    A notification is expected to fail at the overall rate times its three multipliers. Each step is
+    an aggregate over the cached counts per province and hour, and returns one number per level.
     """
+    spark = hourly_outcomes.sparkSession
     keys = "province", hour_of_day("hour").alias("hour"), day_of("hour")
-    cells = Cells(hourly_outcomes.select(*keys, "order_count", "fail_count"), local_rows)
-    margins = (
-        cells.rows.unpivot(["order_count", "fail_count"], list(FACTORS), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("order_count").alias("order_count"), F.sum("fail_count").alias("fail_count"))
-        .withColumn("multiplier", F.lit(1.0))
-    )
-    if not cells.size:
-        return margins
-    model = margins.toArrow().to_pandas().set_index("level", drop=False)
-    overall_rate = model["fail_count"].sum() / model["order_count"].sum()
-    levels = {factor: model[model["factor"] == factor] for factor in FACTORS}
-    multipliers = {factor: levels[factor]["multiplier"] for factor in FACTORS}
-    for _ in range(iterations):
-        for factor in FACTORS:
-            expected = overall_rate * cells.total(partial(_exposure, multipliers, factor))
-            observed = levels[factor]["fail_count"].to_numpy()
-            ratio = np.divide(observed, expected, out=np.ones_like(expected), where=expected > 0)
-            multipliers[factor] = multipliers[factor] * ratio
-    fitted = pd.concat(levels[factor].assign(multiplier=multipliers[factor]) for factor in FACTORS)
-    return margins.sparkSession.createDataFrame(pa.Table.from_pandas(fitted, preserve_index=False))
-
-
-def _exposure(multipliers: dict[str, pd.Series], factor: str, cells: pd.DataFrame) -> np.ndarray:
-    """For each level of ``factor``, its notifications weighted by all their multipliers."""
-    level_no = {name: multipliers[name].index.get_indexer(cells[name]) for name in FACTORS}
-    weighted = cells["order_count"].to_numpy(float)
-    for name in FACTORS:
-        weighted = weighted * multipliers[name].to_numpy()[level_no[name]]
-    return np.bincount(level_no[factor], weighted, minlength=len(multipliers[factor]))
+    with cached(hourly_outcomes.select(*keys, "order_count", "fail_count")) as counts:
+        levels = (
+            counts.unpivot(["order_count", "fail_count"], list(FACTORS), "factor", "level")
+            .groupBy("factor", "level")
+            .agg(F.sum("order_count").alias("order_count"), F.sum("fail_count").alias("fail_count"))
+            .toArrow()
+        )
+        with cached(_with_level_numbers(counts, levels)) as cells:
+            multipliers = _fitted(cells, levels, iterations if levels.num_rows else 0)
+    return spark.createDataFrame(levels.append_column("multiplier", pa.array(multipliers)))
+
+
+def _with_level_numbers(counts: DataFrame, levels: pa.Table) -> DataFrame:
+    """``counts`` with each level replaced by its row number in ``levels``."""
+    numbered = levels.append_column("number", pa.array(range(levels.num_rows), pa.int32()))
+    numbers = counts.sparkSession.createDataFrame(numbered)
+    for factor in FACTORS:
+        own = numbers.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "number")
+        counts = counts.join(own, factor).drop(factor).withColumnRenamed("number", factor)
+    return counts
+
+
+def _fitted(cells: DataFrame, levels: pa.Table, iterations: int) -> np.ndarray:
+    orders, observed = (levels[name].to_numpy() for name in ("order_count", "fail_count"))
+    multipliers = np.ones(levels.num_rows)
+    for factor in FACTORS * iterations:
+        current = doubles(multipliers)
+        weighted = F.col("order_count") * prod(current[F.col(name)] for name in FACTORS)
+        for level, exposure in cells.groupBy(factor).agg(F.sum(weighted)).collect():
+            if expected := exposure * observed.sum() / orders.sum():
+                multipliers[level] *= observed[level] / expected
+    return multipliers

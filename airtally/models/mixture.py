@@ -1,54 +1,56 @@
 """Fast and slow recharges, as two log-normal components of the waiting time."""
 
-from functools import partial
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airtally.models.cells import LOCAL_ROWS, Cells
+from airtally.functions.numbers import doubles
+from airtally.session import cached
 
 # The components and the waiting time, in seconds, at which each one starts.
 START_SECONDS = {"fast": 5, "slow": 200}
 MIN_VARIANCE = 0.01
 
+_LOG_DENSITY = "(height[{0}] - pow(x - mean[{0}], 2) / (2 * variance[{0}]))"
+_MEMBERS = f"count / (1 + exp({_LOG_DENSITY.format('1 - part')} - {_LOG_DENSITY.format('part')}))"
+_MOMENTS = ", ".join(f"sum({_MEMBERS} * pow(x - mean[part], {power}))" for power in range(3))
+
 
-def fit_duration_mixture(
-    orders: DataFrame, iterations: int = 30, local_rows: int = LOCAL_ROWS
-) -> DataFrame:
+def fit_duration_mixture(orders: DataFrame, iterations: int = 30) -> DataFrame:
     """Fit the components to the orders' positive durations by expectation-maximisation.
 
-    Orders with the same duration have the same memberships, so the fit runs on a count per
-    duration and gives exactly what it would give on the orders.
+    Orders with the same duration have the same memberships. Each step is therefore an aggregate
+    over a cached count per duration, and gives exactly what it would give on the orders.
     """
-    histogram = Cells(orders.where("duration_ms > 0").groupBy("duration_ms").count(), local_rows)
+    counts = orders.where("duration_ms > 0").groupBy("duration_ms").count()
+    cells = counts.selectExpr("ln(duration_ms / 1000) AS x", "count", "explode(array(0, 1)) AS part")
     weight = np.full(len(START_SECONDS), 1 / len(START_SECONDS))
     mean = np.log(list(START_SECONDS.values()))
     variance = np.ones_like(mean)
-    for _ in range(iterations if histogram.size else 0):
-        moments = histogram.total(partial(_moments, weight, mean, variance))
-        mass, first, second = np.split(moments, 3)
-        has_members = mass > 0
-        divisor = np.where(has_members, mass, 1)
-        shift = first / divisor
-        spread = np.maximum(second / divisor - shift**2, MIN_VARIANCE)
-        weight, mean = mass / mass.sum(), mean + shift
-        variance = np.where(has_members, spread, variance)
+    with cached(cells) as histogram:
+        has_orders = not histogram.isEmpty()
+        for _ in range(iterations if has_orders else 0):
+            mass, first, second = _moments(histogram, weight, mean, variance)
+            has_members = mass > 0
+            divisor = np.where(has_members, mass, 1)
+            shift = first / divisor
+            spread = np.maximum(second / divisor - shift**2, MIN_VARIANCE)
+            weight, mean = mass / mass.sum(), mean + shift
+            variance = np.where(has_members, spread, variance)
     fitted = {"weight": weight, "log_mean": mean, "log_variance": variance}
     components = orders.sparkSession.createDataFrame(
         pa.table({"component": list(START_SECONDS), **fitted})
     )
-    return components if histogram.size else components.limit(0)
+    return components if has_orders else components.limit(0)
 
 
 def _moments(
-    weight: np.ndarray, mean: np.ndarray, variance: np.ndarray, histogram: pd.DataFrame
+    histogram: DataFrame, weight: np.ndarray, mean: np.ndarray, variance: np.ndarray
 ) -> np.ndarray:
     """Each component's membership, and its first and second moments around the current mean."""
-    offset = np.log(histogram["duration_ms"].to_numpy() / 1000)[:, None] - mean
     with np.errstate(divide="ignore"):
-        log_density = np.log(weight) - (np.log(variance) + offset**2 / variance) / 2
-    membership = np.exp(log_density - np.logaddexp.reduce(log_density, axis=1, keepdims=True))
-    members = membership * histogram["count"].to_numpy()[:, None]
-    return np.concatenate([(members * offset**power).sum(axis=0) for power in range(3)])
+        height = np.log(weight) - np.log(variance) / 2
+    model = {"height": doubles(height), "mean": doubles(mean), "variance": doubles(variance)}
+    parts = histogram.withColumns(model).groupBy("part").agg(F.expr(f"array({_MOMENTS})"))
+    return np.transpose([moments for _, moments in sorted(parts.collect())])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import sum_if
+from airtally.functions.numbers import MONEY_TOLERANCE, sum_if
 from airtally.functions.times import day_of
 from airtally.operators import figures
 
@@ -21,9 +21,6 @@ _DAY_HASH = "map({})".format(", ".join(f"'{n}', double({m})" for n, m in DAY_FIE
 _MINUTE_KEY = f"day || '{MINUTE_KEY_SUFFIX}'"
 _MINUTE_HASH = "map(minute, double(success_count))"
 
-# Half of the smallest amount of money: counters closer than this agree.
-_TOLERANCE = 0.00005
-
 
 def is_dashboard_key() -> Column:
     """True for a day's two keys. Other programs may keep theirs in the same place."""
@@ -85,7 +82,7 @@ def compare_with_recount(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("log_value"), "only_stored")
         .when(F.isnull("stored_value"), "only_log")
-        .when(F.abs(F.col("stored_value") - F.col("log_value")) < _TOLERANCE, "equal")
+        .when(F.abs(F.col("stored_value") - F.col("log_value")) < MONEY_TOLERANCE, "equal")
         .otherwise("differs")
     )
     return both.withColumn("status", status)

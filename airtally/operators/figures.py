@@ -17,9 +17,15 @@ MEASURES = ("order_count", "success_count", "money", "total_ms")
 
 
 def tally(notifications: DataFrame) -> DataFrame:
-    """Let every notification stand as a tally of one."""
+    """Let every notification stand as a tally of one.
+
+    Durations are summed as decimals: those from wrong clocks would overflow a bigint.
+    """
     return notifications.selectExpr(
-        "*", "1L AS order_count", "bigint(ok) AS success_count", "duration_ms AS total_ms"
+        "*",
+        "1L AS order_count",
+        "bigint(ok) AS success_count",
+        "CAST(duration_ms AS decimal(18,0)) AS total_ms",
     )
 
 

@@ -83,12 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def cache_compactly(rows: DataFrame) -> DataFrame:
-    """Cache ``rows`` in as few partitions as their size calls for.
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` within the block, in as few partitions as their size calls for.
 
-    A plain cache keeps every shuffle partition, so each write of a small summary would run
-    thousands of tasks on a large cluster and leave as many files.
+    A plain cache keeps every shuffle partition, so each pass over a small summary would run
+    thousands of tasks on a large cluster, and each write leave as many files.
     """
     may_shrink = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with settings(rows.sparkSession, may_shrink):
-        return rows.persist()
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -10,7 +10,7 @@ a change or none of it. Nothing is overwritten. A store takes one writer at a ti
 import json
 import time
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -21,8 +21,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.files import Files
-from airtally.functions.times import day_of
-from airtally.session import cache_compactly, new_work_folder
+from airtally.functions.times import MONTH_LENGTH, day_of
+from airtally.session import cached, new_work_folder
 from airtally.sinks.table import Table
 
 # This many appends to one period are gathered into one folder, as are this many such folders, and
@@ -47,8 +47,10 @@ class _Version:
     batches: dict[str, int] = field(default_factory=dict)
 
     def select(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        """The folders of ``periods``. A day may still lie in a folder that was filed by month."""
         folders = self.folders.get(table.name, {})
-        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
+        wanted = {part for period in periods or () for part in (period, period[:MONTH_LENGTH])}
+        return [folder for folder in folders if periods is None or _period_of(folder) in wanted]
 
 
 class _Outcome(NamedTuple):
@@ -139,12 +141,19 @@ class Store:
         return _Version(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))
 
     def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """Only periods with several folders can have a key twice, so only those are merged."""
+        counts = Counter(map(_period_of, folders))
+        overlapping = {folder for folder in folders if counts[_period_of(folder)] > 1}
+        if not (table.merge_on_read and overlapping):
+            return self._scan(table, folders)
+        merged = table.conform(table.merge(self._scan(table, overlapping)))
+        return merged.union(self._scan(table, set(folders) - overlapping))
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        overlapping = len(folders) > len({_period_of(folder) for folder in folders})
-        return table.conform(table.merge(rows)) if table.merge_on_read and overlapping else rows
+        paths = [f"{self.root}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"{table.name}/write={uuid.uuid4().hex}"
@@ -193,8 +202,7 @@ class Change:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for the length of this change, for use in several writes."""
-        self._cleanup.callback(rows.unpersist)
-        return cache_compactly(rows)
+        return self._cleanup.enter_context(cached(rows))
 
     def before(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its periods, as it stood when this change began."""
@@ -220,9 +228,12 @@ class Change:
         """Add ``rows`` as they are. For a table merged on read, they must have distinct keys."""
         self._start(self._append, table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table by key. Periods that they do not touch are not read."""
-        self._start(self._upsert, table, rows)
+    def upsert(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+        """Merge ``rows`` into the table by key. Periods that they do not touch are not read.
+
+        A caller that knows those ``periods`` saves the pass that finds them.
+        """
+        self._start(self._upsert, table, rows, periods)
 
     def _start(self, write: Callable[..., _Outcome], table: Table, *arguments: object) -> None:
         if table.name in self._writes:
@@ -235,12 +246,11 @@ class Change:
         added = dict.fromkeys(self._store._write(table, rows), 0)
         return _Outcome(added, self._before.select(table, periods))
 
-    def _upsert(self, table: Table, rows: DataFrame) -> _Outcome:
+    def _upsert(self, table: Table, rows: DataFrame, periods: Collection[str] | None) -> _Outcome:
         rows = table.conform(rows)
         if table.merge_on_read or not self._before.select(table):
             return self._append(table, table.merge(rows))
-        periods = None
-        if table.dated_by:
+        if table.dated_by and periods is None:
             rows = self.cache(rows)
             periods = table.periods_of(rows)
         merged = table.merge(rows.unionByName(self.before(table, periods)))

@@ -22,6 +22,7 @@ COUNTERS = Table(
     "counter_store",
     "hash_key string, field_name string, field_value double",
     dated_by="hash_key",
+    daily=True,
     merge=summed_by("hash_key", "field_name"),
 )
 
@@ -51,7 +52,7 @@ FIGURE_TABLES = (COUNTERS, *PARTIAL_SUM_TABLES)
 MINUTE_SUMMARY = Table(
     "minute_summary",
     "minute string, province_code string, order_count bigint, success_count bigint, "
-    "money decimal(38,4), total_ms bigint",
+    "money decimal(38,4), total_ms decimal(38,0)",
     dated_by="minute",
     daily=True,
     merge=summed_by("minute", "province_code"),

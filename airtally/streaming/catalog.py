@@ -59,6 +59,8 @@ SINGLE_JOBS = {
     "bursts": SingleJob(incidents.keep_bursts, incidents.current_bursts, _LOOKUP),
 }
 
+MERGED_ON_READ = (tables.MINUTE_SUMMARY, orders.ORDER_STATES, orders.SEND_MATCHES)
+
 VIEWS = {
     "totals": tables.stored_totals,
     "counters": tables.stored_counters,

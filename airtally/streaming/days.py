@@ -34,7 +34,7 @@ CORRECTIONS = Table(
 DISTINCT_DAY_TOTALS = Table(
     "distinct_day_totals",
     "day string, order_count bigint, money decimal(38,4), success_count bigint, "
-    "total_ms bigint, copies bigint",
+    "total_ms decimal(38,0), copies bigint",
     merge=_merge_distinct_totals,
 )
 

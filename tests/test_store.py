@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from airtally.jobs.compaction import fold_days
 from airtally.sinks import store as store_module
 from airtally.sinks.store import Store, WriterConflict
 from airtally.sinks.table import UNDATED, Table, summed_by
@@ -75,6 +76,27 @@ def test_a_day_of_a_daily_table_is_read_from_its_own_files(store):
     assert (rows_of(day), len(day.inputFiles())) == ([("2024030212", 2)], 1)
 
 
+def test_only_days_with_several_folders_are_merged_and_folding_ends_that(store):
+    def merged_rows(rows):
+        seen.extend(rows_of(rows))
+        return LARGE_SUMS.merge(rows)
+
+    seen, watched = [], replace(LARGE_SUMS, merge=merged_rows)
+    upsert(store, LARGE_SUMS, ("20240301", 1), ("20240302", 2))
+    upsert(store, LARGE_SUMS, ("20240302", 4))
+    totals = rows_of(store.read(watched))
+    fold_days(store, [LARGE_SUMS])
+    assert rows_of(store.read(watched)) == totals == [("20240301", 1), ("20240302", 6)]
+    assert seen == [("20240302", 2), ("20240302", 4)]
+
+
+def test_a_table_that_was_filed_by_month_can_go_on_by_day(store):
+    upsert(store, SUMS, ("20240301", 1), ("20240302", 2))
+    upsert(store, replace(SUMS, daily=True), ("20240302", 4))
+    assert rows_of(store.read(SUMS)) == [("20240301", 1), ("20240302", 6)]
+    assert store.state_of(SUMS).keys() == {"20240301", "20240302"}
+
+
 def test_the_files_of_a_daily_table_are_in_time_order(store):
     hours = [(f"20240301{7 * n % 24:02d}", n) for n in range(24)]
     assert store.save(LARGE_SUMS, frame(store, *hours)).collect() == sorted(hours)

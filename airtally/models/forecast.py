@@ -1,105 +1,119 @@
-"""Next week's recharge volume per province and hour."""
+"""Next week's recharge volume per province and hour.
+
+Every estimate is a median over days, so a flood of repeats moves none of them, and all of them scale
+with the traffic. The whole history counts. A day weighs less as it ages, and less if it is thin,
+like the stray days of wrong clocks.
+"""
 
 from datetime import UTC, datetime
-from statistics import mean, median
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import sum_if
 from airtally.functions.times import HOUR_SECONDS, hour_of, period_start, stamp_of
 from airtally.session import materialize
 
 WEEK_DAYS = 7
 DAY_HOURS = 24
+# A day that is this much older than the forecast weighs a quarter as much.
+AGEING_DAYS = 28
 # A province's own daily rhythm is blended with the network's, which counts as this many orders.
-RHYTHM_PRIOR_ORDERS = 48
-# A day below this share of the mean day is taken for stray clocks or a gap in the log.
+RHYTHM_PRIOR_ORDERS = 480
+# A day below this share of the typical day is taken for stray clocks or a gap in the log.
 THIN_DAY_SHARE = 0.2
 # A few weeks tell little about growth, so it is limited, and only this part of it is carried on.
 MAX_WEEKLY_GROWTH = 1.15
 TREND_DAMPING = 0.5
 
 
-def forecast_week(hourly_outcomes: DataFrame, from_day: str, history_days: int = 56) -> DataFrame:
+class _Network(NamedTuple):
+    """Each past day's orders and weight, each coming day's orders, and the shares of the hours."""
+
+    orders: pd.Series
+    weights: pd.Series
+    coming: np.ndarray
+    rhythm: np.ndarray
+
+
+def forecast_week(hourly_outcomes: DataFrame, from_day: str) -> DataFrame:
     """Forecast the 168 hours from ``from_day`` for each province seen before it.
 
     forecast = the network's volume on that weekday, with its growth, x the province's share of the
-    network x the share of that hour in the province's day. All three come from the
-    ``history_days`` before ``from_day``. ``actual_count`` is what has been seen of the hour so far;
-    it is only reported.
+    network x the share of that hour in the province's day. ``actual_count`` is what has been seen
+    of the hour so far; it is only reported. The calendar bounds the counts that meet in one place.
     """
     start = int(datetime.strptime(from_day, "%Y%m%d").replace(tzinfo=UTC).timestamp())
     ahead = ((period_start("hour") - start) / HOUR_SECONDS).cast("int")
     hours = materialize(hourly_outcomes.select("province", ahead.alias("ahead"), "order_count"))
-    history = _without_spikes(hours.where("ahead < 0"), history_days)
-    weekday_volume, network_rhythm, network_orders = _network_pattern(history)
-
-    slot = F.col("ahead") % DAY_HOURS
-    own = F.col("orders")
-    rhythm = (F.col("by_slot")[slot] + RHYTHM_PRIOR_ORDERS * F.lit(network_rhythm)[slot]) / (
-        own + RHYTHM_PRIOR_ORDERS
-    )
-    volume = F.lit(weekday_volume)[F.floor(F.col("ahead") / DAY_HOURS)]
-    by_slot = F.array(*(sum_if(F.expr(f"slot = {n}"), "orders") for n in range(DAY_HOURS)))
+    past = hours.where("ahead < 0")
+    totals = past.groupBy("ahead").agg(F.sum("order_count").alias("order_count")).toArrow()
+    network = _network(_by_day(totals.to_pandas())) if totals.num_rows else None
+    schema = "province string, ahead int, forecast double"
     return (
-        history.groupBy("province")
-        .agg(F.sum("orders").alias("orders"), by_slot.alias("by_slot"))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS * DAY_HOURS - 1))))
+        past.groupBy("province")
+        .applyInPandas(lambda own: _province_week(network, own), schema)
         .join(hours, ["province", "ahead"], "left")
         .select(
             "province",
             hour_of(stamp_of(F.col("ahead").cast("bigint") * HOUR_SECONDS + start)),
             F.zeroifnull("order_count").alias("actual_count"),
-            (volume * own / network_orders * rhythm).alias("forecast"),
+            "forecast",
         )
     )
 
 
-def _without_spikes(past: DataFrame, history_days: int) -> DataFrame:
-    """Add each hour's ``slot`` in its day and the ``orders`` to learn from: none if it is too old.
-
-    Floods of repeats do not recur, so an hour counts for little more than the second-busiest hour
-    at the same time of day in its province.
-    """
-    recent = F.when(F.col("ahead") >= -history_days * DAY_HOURS, F.col("order_count")).otherwise(0)
-    by_size = (
-        Window.partitionBy("province", "slot")
-        .orderBy(F.desc("orders"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _by_day(hours: pd.DataFrame) -> pd.DataFrame:
+    """One row for each day with orders, counting back from -1, and a column for each of its hours."""
+    counts = hours["order_count"].set_axis(list(divmod(hours["ahead"].to_numpy(), DAY_HOURS)))
+    return counts.unstack(fill_value=0).reindex(columns=range(DAY_HOURS), fill_value=0)
+
+
+def _network(days: pd.DataFrame) -> _Network:
+    orders = days.sum(axis=1)
+    freshness = (1 - orders.index.to_series() / AGEING_DAYS) ** -2
+    # With the square root, neither many stray days nor one flooded day decide what is typical.
+    typical = _median(orders, freshness * np.sqrt(orders))
+    weights, even = freshness * orders.clip(upper=typical), np.full(DAY_HOURS, 1 / DAY_HOURS)
+    full = orders[orders >= THIN_DAY_SHARE * typical]
+    return _Network(orders, weights, _coming_days(full, freshness), _rhythm(days, weights, even))
+
+
+def _coming_days(orders: pd.Series, freshness: pd.Series) -> np.ndarray:
+    """The volume of days 0 to 6. The typical day counts as one more observation of every weekday."""
+    ratios = (orders / orders.set_axis(orders.index + WEEK_DAYS)).dropna()
+    growth = _median(ratios, freshness) if len(ratios) else 1
+    trusted = np.clip(growth, 1 / MAX_WEEKLY_GROWTH, MAX_WEEKLY_GROWTH) ** TREND_DAMPING
+    weeks_back = _median(orders.index.max() - orders.index.to_series(), freshness) / WEEK_DAYS
+    typical = pd.Series(_median(orders, freshness), range(WEEK_DAYS))
+    weights = pd.concat([freshness, pd.Series(freshness[orders.index].max(), typical.index)])
+    weekdays = pd.concat([orders, typical]).groupby(lambda day: day % WEEK_DAYS)
+    return weekdays.apply(_median, weights).to_numpy() * trusted ** (weeks_back + 0.5)
+
+
+def _province_week(network: _Network, hours: pd.DataFrame) -> pd.DataFrame:
+    """Days before a province first appeared say nothing of it. Later days without it do."""
+    days = _by_day(hours)
+    orders = days.sum(axis=1)
+    presence = network.weights[days.index].sum() / network.weights.loc[days.index.min() :].sum()
+    share = presence * _median(orders / network.orders[days.index], network.weights)
+    rhythms = _rhythm(days, network.weights, network.rhythm), network.rhythm
+    rhythm = np.average(rhythms, axis=0, weights=(orders.sum(), RHYTHM_PRIOR_ORDERS))
+    forecast = share * np.outer(network.coming, rhythm).ravel()
+    return pd.DataFrame(
+        {"province": hours["province"].iloc[0], "ahead": range(len(forecast)), "forecast": forecast}
     )
-    ceiling = 1.5 * F.zeroifnull(F.nth_value("orders", 2).over(by_size)) + 3
-    slotted = past.withColumns({"slot": F.pmod("ahead", F.lit(DAY_HOURS)), "orders": recent})
-    return slotted.withColumn("orders", F.least("orders", ceiling))
 
 
-def _network_pattern(history: DataFrame) -> tuple[list[float], list[float], float]:
-    """The volume of each coming day, the share of each hour of the day, and the total volume.
+def _rhythm(days: pd.DataFrame, weights: pd.Series, otherwise: np.ndarray) -> np.ndarray:
+    """Each hour's median share of the day. What sparse counts leave over goes by ``otherwise``."""
+    shares = days.div(days.sum(axis=1), axis=0).apply(_median, args=(weights,)).to_numpy()
+    return shares / max(shares.sum(), 1) + max(1 - shares.sum(), 0) * otherwise
 
-    They come from one sum per hour of the history, 1,344 numbers for eight weeks.
-    """
-    by_day, by_slot = {}, [0.0] * DAY_HOURS
-    network_hours = history.where("orders > 0").groupBy("ahead").sum("orders")
-    for ahead, orders in sorted(network_hours.collect()):
-        day, slot = divmod(ahead, DAY_HOURS)
-        by_day[day] = by_day.get(day, 0) + orders
-        by_slot[slot] += orders
-    total = sum(by_slot)
-    if not total:
-        return [0.0] * WEEK_DAYS, by_slot, 1.0
-    return _coming_days(by_day), [orders / total for orders in by_slot], total
-
-
-def _coming_days(by_day: dict[int, float]) -> list[float]:
-    """The volume of days 0 to 6, from that of the days before them, which count back from -1."""
-    thin = THIN_DAY_SHARE * mean(by_day.values())
-    full = {day: orders for day, orders in by_day.items() if orders >= thin}
-    ratios = [full[day] / full[day - WEEK_DAYS] for day in full if day - WEEK_DAYS in full]
-    growth = min(max(median(ratios or [1]), 1 / MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH)
-    trusted = growth**TREND_DAMPING
-    grown = {day: orders * trusted ** -(day // WEEK_DAYS) for day, orders in full.items()}
-    # The typical day counts as one more observation of every weekday.
-    seen = [[median(grown.values())] for _ in range(WEEK_DAYS)]
-    for day, orders in grown.items():
-        seen[day % WEEK_DAYS].append(orders)
-    return [mean(days) for days in seen]
+
+def _median(by_day: pd.Series, weights: pd.Series) -> float:
+    ordered = by_day.sort_values()
+    own = weights[ordered.index].to_numpy()
+    return float(np.interp(own.sum() / 2, own.cumsum() - own / 2, ordered))

@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from airtally.models import send_time
+from airtally.models.forecast import forecast_week
 from airtally.plans import models
 from airtally.plans.catalog import reports
 from tests import awkward
@@ -74,6 +76,41 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     assert error(week.forecast) < 0.95 * error(counted(week_before.dt.strftime("%Y%m%d%H")))
 
 
+@pytest.mark.parametrize("volume", [1, 100])
+def test_one_day_of_history_gives_the_total_of_the_week_at_any_volume(spark, sample_dir, volume):
+    counts = facts(f"SELECT province, hour, {volume} * order_count FROM province_hours", sample_dir)
+    hours = spark.createDataFrame(counts, "province string, hour string, order_count bigint")
+    actual, forecast = forecast_week(hours, "20240221").groupBy().sum().first()
+    assert forecast == pytest.approx(actual, rel=0.25)
+
+
+def test_forecasts_of_a_flooded_a_new_and_a_long_silent_province(spark):
+    def steady(province, first_day, last_day, orders):
+        hours = pd.date_range(first_day, f"{last_day} 23:00", freq="h").strftime("%Y%m%d%H")
+        return [(province, hour, orders) for hour in hours]
+
+    rows = steady("flooded", "2023-11-01", "2024-03-04", 1000)
+    rows[-30] = (*rows[-30][:2], 1_500_000)
+    rows += steady("new", "2024-03-04", "2024-03-04", 50) + [("stray", "20000101", 3)]
+    rows += steady("silent", "2023-11-01", "2023-11-30", 50)
+    hours = spark.createDataFrame(rows, "province string, hour string, order_count bigint")
+    week = forecast_week(hours, "20240305").toPandas().groupby("province").forecast
+    assert [week.min().flooded, week.max().flooded] == pytest.approx([1000, 1000], rel=0.1)
+    assert week.mean().new == pytest.approx(50, rel=0.1)
+    assert 0 < week.max().stray < week.min().silent < 5
+
+
+def test_thousands_of_garbled_codes_leave_a_busy_code_its_effect(spark, tmp_path):
+    codes = "IF(id < 3000, 'garbled ' || id % 1500, IF(id < 4000, 'busy', 'usual'))"
+    history = spark.range(9000).selectExpr(
+        f"array('code=' || {codes}) AS traits", "id >= 1500 AND id < 4000 AS failed"
+    )
+    send_time.train_failure_risk(history, str(tmp_path / "model"))
+    sent = spark.createDataFrame([([f"code={code}"],) for code in ("busy", "new", "usual")], ["traits"])
+    risks = [risk for _, risk in rows_of(send_time.score_failure_risk(sent, str(tmp_path / "model")))]
+    assert risks == pytest.approx([1, 0.5, 0], abs=0.05)
+
+
 @pytest.mark.parametrize("name", PREDICTIONS)
 @side_by_side
 def test_later_outcomes_change_no_prediction(spark, tmp_path_factory, name):

@@ -1,14 +1,15 @@
-"""The few slices of the traffic that account for each surge of failures.
+"""The slices of the traffic that account for each surge of failures.
 
 Each order of an incident is expected to fail as its province does in calm hours, code by code.
 Every combination of province, gateway, amount and result code is scored by how unlikely its
 failures are given those expected (the expectation-based Poisson scan statistic; Neill et al.,
-2005). The best one is a cause, its orders are set aside, and the search is repeated on the rest.
+2005). The best one whose excess is spread evenly over its parts is a cause. Its orders are set aside,
+and the search is repeated on the rest until no combination has enough evidence.
 """
 
-from functools import reduce
-from itertools import combinations
+from itertools import combinations, count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,36 +19,42 @@ from airtally.session import materialize
 
 DIMENSIONS = (*EXPOSURES, "result_code")
 
+_SUMS = ("order_count", "fail_count", "expected_failures")
 _MIN_EVIDENCE = surges.MIN_EVIDENCE / 2
-# Naming a province, gateway or amount must add this much evidence, so that chance blames none.
+# Naming a province, gateway or amount must add this much evidence, so that chance blames none, and
+# none is blamed that all orders share.
 _EVIDENCE_PER_EXPOSURE = 2
-# A further cause must have at least this share of the first one's excess failures.
-_MIN_SHARE_OF_FIRST = 0.1
+# Any order is expected to fail this much more often than calm hours say, so that a code which they
+# never saw is not infinitely unlikely.
+_DOUBT = 0.005
+# A slice is even if the dispersion of its parts is within chance, plus this share of its excess.
+_UNEVENNESS_ALLOWED = 0.05
+_CHANCE_DEVIATIONS = 3
 
 
-def explain_surges(events: DataFrame, names: DataFrame, causes: int = 3) -> DataFrame:
-    """Up to ``causes`` rows per incident, which share no order, the strongest first.
+def explain_surges(events: DataFrame, names: DataFrame) -> DataFrame:
+    """Each incident's causes, which share no order, the strongest first, and then its rest.
 
-    In a cause, a null dimension means "any". ``fail_count`` is its failed orders and
-    ``expected_failures`` what calm hours would give. ``excess_share`` is their difference as a
-    share of that difference in the whole incident.
+    In a cause, a null dimension means "any". The last row of an incident has ``is_cause`` false and
+    holds what no cause explains. ``fail_count`` is a row's failed orders and ``expected_failures``
+    what calm hours would give. ``excess_share`` is its part of the incident's excess failures.
     """
     counts = materialize(surges.count_orders(events, names))
-    # One row per surging hour, so the calendar bounds what is broadcast.
-    incidents = F.broadcast(materialize(surges.incident_hours(counts)))
+    incidents = materialize(surges.incident_hours(counts))
     unexplained = leaves = materialize(_against_calm_hours(counts.join(incidents, "hour", "left")))
     found = []
-    for place in range(1, causes + 1):
-        best = materialize(_best_slices(unexplained))
-        found.append(best.withColumn("place", F.lit(place)))
-        if best.isEmpty():
-            break
-        unexplained = _outside(unexplained, best)
-    return _report(reduce(DataFrame.unionByName, found), leaves)
+    for place in count(1):
+        # At most one row per incident, so the calendar bounds what a pass collects.
+        found.append(_best_slices(unexplained).withColumn("place", F.lit(place)).toArrow())
+        causes = events.sparkSession.createDataFrame(pa.concat_tables(found))
+        rest = _outside(leaves, causes)
+        if not found[-1].num_rows:
+            return _report(causes, rest)
+        unexplained = rest.join(causes.where(F.col("place") == place), "incident", "left_semi")
 
 
 def _against_calm_hours(counts: DataFrame) -> DataFrame:
-    """Observed and expected failures for every incident and full combination of dimensions."""
+    """Orders, failures and expected failures for every incident and full combination."""
     orders_of_province = F.sum(F.sum("order_count")).over(Window.partitionBy("province"))
     calm_rates = (
         counts.where("incident IS NULL")
@@ -57,77 +64,99 @@ def _against_calm_hours(counts: DataFrame) -> DataFrame:
     )
     during = counts.where("incident IS NOT NULL")
     keys = "incident", *DIMENSIONS
-    observed = during.where("result_code IS NOT NULL").selectExpr(
-        *keys, "order_count AS fail_count", "0D AS expected_failures"
-    )
+    observed = during.selectExpr(*keys, "order_count", "nvl2(result_code, order_count, 0)", "0D")
     expected = (
         during.groupBy("incident", *EXPOSURES)
         .agg(F.sum("order_count").alias("exposed"))
         .join(calm_rates, "province")
-        .selectExpr(*keys, "0L AS fail_count", "exposed * rate AS expected_failures")
+        .selectExpr(*keys, "0L", "0L", "exposed * rate")
     )
-    return observed.unionByName(expected).groupBy(*keys).agg(*_failure_sums())
+    return observed.union(expected).toDF(*keys, *_SUMS).groupBy(*keys).agg(*_sums())
 
 
-def _best_slices(leaves: DataFrame) -> DataFrame:
-    """Each incident's combination with the most evidence of too many failures, if it has enough."""
+def _slices(leaves: DataFrame) -> DataFrame:
+    """The sums of every combination with failures. Its orders are those of all result codes."""
     subsets = [
         ["incident", *subset]
         for size in range(len(DIMENSIONS) + 1)
         for subset in combinations(DIMENSIONS, size)
     ]
-    # Some doubt, less for narrower slices, keeps a code that calm hours never saw from being
-    # infinitely unlikely.
-    doubt = F.pow(0.5, _named(DIMENSIONS))
-    observed, expected = F.col("fail_count"), F.col("expected_failures") + doubt
-    score = surges.deviance(observed, expected) - _EVIDENCE_PER_EXPOSURE * _named(EXPOSURES)
-    by_score = Window.partitionBy("incident").orderBy(F.desc("score"), *DIMENSIONS)
+    of_any_code = F.max("order_count").over(Window.partitionBy("incident", *EXPOSURES))
     return (
         leaves.groupingSets(subsets, "incident", *DIMENSIONS)
-        .agg(*_failure_sums())
-        .where(observed > expected)
-        .withColumn("score", F.round(score, 6))
-        .where(f"score >= {_MIN_EVIDENCE}")
-        .withColumn("rank", F.row_number().over(by_score))
-        .where("rank = 1")
-        .drop("rank", "score")
+        .agg(*_sums())
+        .withColumn("order_count", of_any_code)
+        .where("fail_count > 0")
+        .select("incident", F.struct(*DIMENSIONS).alias("cause"), *_SUMS)
     )
 
 
-def _outside(leaves: DataFrame, slices: DataFrame) -> DataFrame:
-    """The leaves of the incidents in ``slices`` that lie outside their incident's slice."""
-    chosen = slices.select("incident", F.struct(*DIMENSIONS).alias("cause"))
-    differs = F.expr(" OR ".join(f"cause.{name} != {name}" for name in DIMENSIONS))
-    return leaves.join(chosen, "incident").where(differs).drop("cause")
+def _best_slices(leaves: DataFrame) -> DataFrame:
+    """Each incident's even slice with the most evidence of too many failures, if it has enough."""
+    slices = materialize(_slices(leaves))
+    observed, expected = F.col("fail_count"), F.expr(f"expected_failures + {_DOUBT} * order_count")
+    named = F.expr(" + ".join(f"int(cause.{name} IS NOT NULL)" for name in EXPOSURES))
+    score = F.round(surges.deviance(observed, expected) - _EVIDENCE_PER_EXPOSURE * named, 6)
+    suspects = slices.where((observed > expected) & (score >= _MIN_EVIDENCE))
+    best_first = F.struct(-score, F.isnull("cause.result_code"), "cause")
+    return (
+        suspects.join(_uneven(suspects, slices), ["incident", "cause"], "left_anti")
+        .groupBy("incident")
+        .agg(F.min_by(F.struct("cause", *_SUMS), best_first).alias("best"))
+        .select("incident", "best.*")
+    )
 
 
-def _report(causes: DataFrame, leaves: DataFrame) -> DataFrame:
-    excess = F.expr("fail_count - expected_failures")
-    incidents = leaves.groupBy("incident").agg(
-        F.sum("fail_count").alias("incident_failures"), F.sum(excess).alias("incident_excess")
+def _uneven(suspects: DataFrame, slices: DataFrame) -> DataFrame:
+    """The suspects whose excess lies in only some of their provinces, gateways or amounts.
+
+    The dispersion is Pearson's statistic against an even spread, less what chance adds to it.
+    """
+    parents = (
+        F.when(
+            F.isnotnull(f"cause.{name}"), F.col("cause").withField(name, F.lit(None).cast("string"))
+        )
+        for name in EXPOSURES
+    )
+    parts = slices.select(
+        "incident", F.struct(*_SUMS).alias("part"), F.posexplode(F.array(*parents)).alias("by", "cause")
     )
-    of_incident = Window.partitionBy("incident")
-    whole_excess = F.greatest("incident_excess", F.sum(excess).over(of_incident))
+    excess = F.expr("fail_count - expected_failures")
+    if_even = F.col("part.expected_failures") + excess * F.expr("part.order_count / order_count")
+    dispersion = F.sum(F.col("part.fail_count") / if_even * (F.col("part.fail_count") - 1))
+    allowed = _CHANCE_DEVIATIONS * F.sqrt(2 * F.count("*")) + _UNEVENNESS_ALLOWED * F.max(excess)
     return (
-        causes.withColumn("first_excess", F.min_by(excess, "place").over(of_incident))
-        .where(excess >= _MIN_SHARE_OF_FIRST * F.col("first_excess"))
-        .join(incidents, "incident")
-        .select(
-            "incident.first_hour",
-            "incident.last_hour",
-            "incident_failures",
-            F.row_number().over(of_incident.orderBy("place")).alias("place"),
-            *DIMENSIONS,
-            "fail_count",
-            F.round("expected_failures", 3).alias("expected_failures"),
-            F.round(excess / whole_excess, 4).alias("excess_share"),
-        )
+        parts.join(suspects, ["incident", "cause"])
+        .groupBy("incident", "cause", "by")
+        .agg((dispersion - F.max("fail_count") > allowed).alias("is_uneven"))
+        .where("is_uneven")
     )
 
 
-def _named(dimensions: tuple[str, ...]) -> Column:
-    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in dimensions))
+def _outside(leaves: DataFrame, causes: DataFrame) -> DataFrame:
+    """The leaves that lie in none of their incident's causes."""
+    chosen = causes.select(F.col("incident").alias("explained"), "cause")
+    inside = " AND ".join(f"(cause.{name} IS NULL OR cause.{name} = {name})" for name in DIMENSIONS)
+    return leaves.join(chosen, F.expr(f"incident = explained AND {inside}"), "left_anti")
+
+
+def _report(causes: DataFrame, rest: DataFrame) -> DataFrame:
+    of_incident, is_cause = Window.partitionBy("incident"), F.isnotnull("cause")
+    nothing_left = causes.select("incident", *(F.lit(0).alias(name) for name in _SUMS))
+    rests = rest.select("incident", *_SUMS).union(nothing_left).groupBy("incident").agg(*_sums())
+    excess = F.expr("greatest(fail_count - expected_failures, 0)")
+    share = F.coalesce(F.try_divide(excess, F.sum(excess).over(of_incident)), F.lit(1))
+    return causes.unionByName(rests, allowMissingColumns=True).select(
+        "incident.*",
+        F.sum("fail_count").over(of_incident).alias("incident_failures"),
+        F.row_number().over(of_incident.orderBy(F.asc_nulls_last("place"))).alias("place"),
+        is_cause.alias("is_cause"),
+        "cause.*",
+        "fail_count",
+        F.round("expected_failures", 3).alias("expected_failures"),
+        F.round(share, 4).alias("excess_share"),
+    )
 
 
-def _failure_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("fail_count", "expected_failures")]
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]

@@ -1,39 +1,62 @@
-"""Matching sends with the notifications that answer them."""
+"""Matching sends with the notifications that answer them.
+
+A range join would pair every send of a stuck order with every answer. Here the distinct instants of
+an order are sorted and swept once instead. They are cut into slots as long as the allowed span, each
+answer also serving the slot before its own. So the clock bounds what one slot holds, whatever share
+of the traffic an order has.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import floor_to
 
+_MICROSECONDS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Matcher:
+    """An answer counts from ``early_seconds`` before a send to ``late_seconds`` after it."""
+
+    early_seconds: int
+    late_seconds: int
+
+    def slots(self, events: DataFrame) -> DataFrame:
+        """The ``instants`` of each order and slot. In a stream, this is Spark's keyed state.
+
+        ``events`` have ``request_id``, ``at_us`` in microseconds, and ``is_answer``.
+        """
+        span = (self.early_seconds + self.late_seconds) * _MICROSECONDS
+        instant, is_answer = F.col("instant"), F.col("is_answer")
+        own_slot = floor_to(instant, span)
+        slots = F.when(is_answer, F.array(own_slot, own_slot - span)).otherwise(F.array(own_slot))
+        # In a stream, the current time is the batch's own and stays the same when it is repeated.
+        batch_time = F.current_timestamp()
+        return (
+            events.withColumn("instant", F.expr(f"at_us - IF(is_answer, 0, {self._early_us})"))
+            .select("*", F.explode(slots).alias("slot"), batch_time.alias("read_at"))
+            .groupBy("request_id", "slot")
+            .agg(F.collect_set(F.struct(instant, "read_at", is_answer)).alias("instants"))
+            .withColumn("now", batch_time)
+        )
+
+    def new_waits(self, slots: DataFrame) -> DataFrame:
+        """``request_id``, ``at_us`` and ``wait_us``, the time to the earliest answer, of sends.
+
+        A wait is reported only if the send or that answer has just been read.
+        """
+        latest_first = Window.partitionBy("request_id", "slot").orderBy(F.desc("instant"))
+        answer = F.min(F.when(F.col("is_answer"), F.struct("instant", "read_at"))).over(latest_first)
+        return (
+            slots.select("request_id", "slot", "now", F.inline("instants"))
+            .withColumns({"answer": answer, "at_us": F.col("instant") + self._early_us})
+            .where("NOT is_answer AND now IN (read_at, answer.read_at)")
+            .selectExpr("request_id", "at_us", "answer.instant - at_us AS wait_us")
+            .where(F.col("wait_us") <= self.late_seconds * _MICROSECONDS)
+        )
 
-def earliest_answer(
-    sends: DataFrame, answers: DataFrame, early_seconds: int, late_seconds: int
-) -> DataFrame:
-    """Add ``wait_us`` to each send: the time to its order's earliest answer within the limits.
-
-    Both sides have ``request_id`` and ``at_us``, in microseconds. An answer counts from
-    ``early_seconds`` before to ``late_seconds`` after the send; without one the wait is null.
-
-    A range join would pair every send of a stuck order with every answer. Here the distinct
-    instants of an order are sorted and swept once instead. They are cut into slots as long as the
-    allowed span, each answer also serving the slot before its own, so the clock bounds what one
-    task sorts, whatever share of the traffic an order has.
-    """
-    early = early_seconds * 1_000_000
-    span = early + late_seconds * 1_000_000
-    instants = (
-        sends.selectExpr("request_id", f"at_us - {early} AS instant", "false AS is_answer")
-        .unionByName(answers.selectExpr("request_id", "at_us AS instant", "true AS is_answer"))
-        .distinct()
-    )
-    instant, is_answer = F.col("instant"), F.col("is_answer")
-    own_slot = floor_to(instant, span)
-    slots = F.when(is_answer, F.array(own_slot, own_slot - span)).otherwise(F.array(own_slot))
-    latest_first = Window.partitionBy("slot", "request_id").orderBy(instant.desc())
-    waits = (
-        instants.withColumn("slot", F.explode(slots))
-        .withColumn("gap", F.min(F.when(is_answer, instant)).over(latest_first) - instant)
-        .where(f"NOT is_answer AND gap <= {span}")
-        .selectExpr("request_id", f"instant + {early} AS at_us", f"gap - {early} AS wait_us")
-    )
-    return sends.join(waits, ["request_id", "at_us"], "left")
+    @property
+    def _early_us(self) -> int:
+        return self.early_seconds * _MICROSECONDS

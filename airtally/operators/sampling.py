@@ -1,24 +1,54 @@
 """Repeatable random samples for manual audits."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_DRAW_ORDER = ("lot", "line_id")
+
 
 def stratified_sample(lines: DataFrame, strata: list[str], size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` lines from each stratum, or all of a smaller one, and weigh them.
 
     Those with the lowest hash of seed and ``line_id`` are drawn, so the sample does not depend on
-    how the input is split. Each task passes on only its own ``size`` lowest and its counts; the
-    lines of a stratum never meet in one place.
+    how the input is split. The lines are read once. Each task passes on only its own ``size`` lowest
+    and its counts; the lines of a stratum never meet in one place.
     """
+    lots = lines.withColumns({"lot": F.xxhash64(F.lit(seed), "line_id"), "stands_for": F.expr("1L")})
     stratum = Window.partitionBy(*strata)
-    by_lot = stratum.orderBy(F.xxhash64(F.lit(seed), "line_id"), "line_id")
-    drawn = lines.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
-    sizes = lines.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     return (
-        drawn.unionByName(sizes, allowMissingColumns=True)
-        .withColumn("stratum_size", F.max("stratum_size").over(stratum))
-        .where("draw IS NOT NULL")
+        lots.mapInArrow(partial(_draw_in_task, strata=strata, size=size), lots.schema)
+        .withColumn("stratum_size", F.sum("stands_for").over(stratum))
+        .withColumn("draw", F.row_number().over(stratum.orderBy(*_DRAW_ORDER)))
+        .where(F.col("draw") <= size)
         .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
-        .drop("draw")
+        .drop("lot", "stands_for", "draw")
+    )
+
+
+def _draw_in_task(
+    batches: Iterator[pa.RecordBatch], strata: list[str], size: int
+) -> Iterator[pa.RecordBatch]:
+    drawn = []
+    for batch in batches:
+        drawn = _lowest(pa.Table.from_batches([*drawn, batch]), strata, size).to_batches()
+    yield from drawn
+
+
+def _lowest(lots: pa.Table, strata: list[str], size: int) -> pa.Table:
+    """The lowest lots of each stratum. The first of them stands for all of the stratum's lines."""
+    lots = lots.sort_by([(name, "ascending") for name in _DRAW_ORDER])
+    numbered = lots.append_column("row", pa.array(np.arange(lots.num_rows)))
+    sums = numbered.group_by(strata, use_threads=False).aggregate(
+        [("row", "list"), ("row", "min"), ("stands_for", "sum")]
     )
+    stands_for = np.zeros(lots.num_rows, np.int64)
+    stands_for[sums["row_min"]] = sums["stands_for_sum"]
+    place = lots.schema.get_field_index("stands_for")
+    counted = lots.set_column(place, lots.field(place), pa.array(stands_for))
+    return counted.take(pc.list_flatten(pc.list_slice(sums["row_list"], 0, size)))

@@ -1,16 +1,21 @@
 """Questions about request ids, answered from summaries far smaller than the ids themselves."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators import provinces
-from airtally.session import materialize
+from airtally.sizing import broadcast_if_small
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
 DISTINCT_LOG2_REGISTERS = 14
 # With two ids per 64-bit word and eight bits each, about 1 in 3,000 unsent ids passes as sent.
 IDS_PER_WORD = 2
 BITS_PER_ID = 8
+# Each six of a hash's upper bits choose one position in the word.
+_BIT_SHIFTS = range(64 - 6 * BITS_PER_ID, 64, 6)
+_SPLITS_PER_SHARD = 16
 # A frequent-items sketch with C counters miscounts by less than 3 N / C among N events.
 _COUNTERS_PER_FREQUENT_ID = 12
 # The tasks' sketches are first merged in this many groups, so no task receives them all.
@@ -69,48 +74,53 @@ def frequent_ids(events: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def sent_id_filter(sends: DataFrame) -> DataFrame:
-    """A Bloom filter of the sent ids as a table: (day, day_words, word_no, bits).
+def sent_id_filter(sends: DataFrame, shards: int = 1) -> DataFrame:
+    """Bloom filters of the sent ids, ``shards`` per hour: (hour, shard, shards, words).
 
-    Each day has a filter sized to its own orders, and all bits of an id lie in one 64-bit word.
-    Building it is an aggregate and probing it a join, so no task ever holds a whole filter.
+    Each filter is sized to its own ids, and all bits of an id lie in one of its 64-bit words.
     """
-    hashes = materialize(sends.select("day", _id_hash()))
-    words = F.ceil(F.approx_count_distinct("id_hash") / IDS_PER_WORD).alias("day_words")
-    return (
-        _with_word_no(hashes, hashes.groupBy("day").agg(words))
-        .groupBy("day", "day_words", "word_no")
-        .agg(F.bit_or(_bits_of_id()).alias("bits"))
-    )
+
+    @F.arrow_udf("array<bigint>")
+    def bloom_words(hash_sets: pa.Array) -> pa.Array:
+        return pa.array([_words(hashes.values.to_numpy()) for hashes in hash_sets], hash_sets.type)
+
+    hash_sets = sends.groupBy("hour", _shard(shards)).agg(F.collect_set(_id_hash()).alias("hashes"))
+    words = bloom_words("hashes").alias("words")
+    return hash_sets.select("hour", "shard", F.lit(shards).alias("shards"), words)
 
 
 def never_sent(notifications: DataFrame, sent_filter: DataFrame) -> DataFrame:
     """The notifications whose id is certainly not in a ``sent_id_filter``.
 
-    The lines of a stuck order all ask for the same word. Both sides of the join are plain
-    shuffles, so Spark splits such a key over as many tasks as it needs.
+    Filters that are small enough are broadcast. Otherwise both sides of the join are plain
+    shuffles, so Spark splits the lines of a stuck order over as many tasks as it needs.
     """
-    sizes = sent_filter.select("day", "day_words").distinct()
-    wanted = _bits_of_id()
-    return (
-        _with_word_no(notifications.select("*", _id_hash()), sizes)
-        .join(sent_filter.drop("day_words"), ["day", "word_no"], "left")
-        .where(F.zeroifnull("bits").bitwiseAND(wanted) != wanted)
-        .select(*notifications.columns)
-    )
+    (shards,) = sent_filter.select("shards").first() or [1]
+    hashed = notifications.select("*", _id_hash().alias("id_hash"), _shard(shards))
+    bits = " | ".join(f"shiftleft(1L, int((id_hash >> {shift}) & 63))" for shift in _BIT_SHIFTS)
+    may_be_sent = F.expr(f"(~words[pmod(id_hash, size(words))] & ({bits})) = 0")
+    filters = sent_filter.selectExpr("hour AS filter_hour", "shard AS filter_shard", "words")
+    matching = F.expr("hour = filter_hour AND shard = filter_shard") & may_be_sent
+    unsent = hashed.join(broadcast_if_small(filters, sent_filter), matching, "left_anti")
+    return unsent.select(*notifications.columns)
+
+
+def filter_shards(log: DataFrame) -> int:
+    """So many shards that each has the ids of a few splits of ``log``, even if all are of one hour."""
+    return 1 + log.rdd.getNumPartitions() // _SPLITS_PER_SHARD
 
 
 def _id_hash() -> Column:
-    return F.xxhash64("request_id").alias("id_hash")
+    return F.xxhash64("request_id")
 
 
-def _with_word_no(hashes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``sizes`` has one number per day, so the calendar bounds what is broadcast."""
-    sized = hashes.join(F.broadcast(sizes), "day", "left")
-    return sized.withColumn("word_no", F.pmod("id_hash", "day_words"))
+def _shard(shards: int) -> Column:
+    return F.pmod(F.hash("request_id"), F.lit(shards)).alias("shard")
 
 
-def _bits_of_id() -> Column:
-    """The word with an id's bits set. Each six bits of a second hash choose one position."""
-    positions = (f"int((xxhash64(id_hash) >> {6 * n}) & 63)" for n in range(BITS_PER_ID))
-    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+def _words(hashes: np.ndarray) -> np.ndarray:
+    """The number of words is odd, so that all bits of a hash take part in choosing one."""
+    words = np.zeros(len(hashes) // IDS_PER_WORD | 1, np.int64)
+    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
+    np.bitwise_or.at(words, hashes % len(words), bits)
+    return words

@@ -19,7 +19,7 @@ ORDER_SKETCHES = Table(
     "order_sketches", "day string, province string, notify_count bigint, sketch binary"
 )
 SENT_ID_FILTER = Table(
-    "sent_id_filter", "day string, day_words bigint, word_no bigint, bits bigint", dated_by="day"
+    "sent_id_filter", "hour string, shard int, shards int, words array<bigint>", dated_by="hour"
 )
 
 
@@ -73,7 +73,7 @@ def frequent_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsent_notification_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications whose order was never sent, found with a stored filter of the sent ids."""
     data = Dataset(spark, data_dir)
-    built = sketches.sent_id_filter(data.sends())
+    built = sketches.sent_id_filter(data.sends(), sketches.filter_shards(data.log()))
     stored = Store.scratch(spark, "screen").save(SENT_ID_FILTER, built)
     unsent = sketches.never_sent(data.notifications(), stored)
     return money_as_double(unsent.select("line_id", "request_id", "ok", "money"))

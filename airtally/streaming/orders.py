@@ -4,13 +4,14 @@ Their tables grow with traffic, so they are merged on read: a batch writes only
 changes, and never rewrites the days they belong to.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import MONEY
-from airtally.functions.times import HOUR_SECONDS, floor_to, hour_of, stamp_of
-from airtally.operators import events, matching, orders
+from airtally.functions.times import floor_to, hour_of, stamp_of
+from airtally.operators import events, orders
+from airtally.operators.matching import Matcher
 from airtally.sinks.store import Change, Store
 from airtally.sinks.table import Table
 from airtally.sources.topics import LIVE, POSITION_SCHEMA, RECORD_POSITION, Pace
@@ -27,9 +28,14 @@ def _latest_outcomes(states: DataFrame) -> DataFrame:
     return merged.select("*", "latest.*")
 
 
-def _shortest_waits(sends: DataFrame) -> DataFrame:
-    by_record = sends.groupBy(*RECORD_POSITION, "request_id", "at_us", "published_hour")
-    return by_record.agg(F.min("wait_us").alias("wait_us"))
+def _shortest_waits(rows: DataFrame) -> DataFrame:
+    """Sends of the same order and instant share their wait. A row without a record only brings one.
+
+    Such a row is dropped as soon as it is merged with a send that carries its wait on.
+    """
+    instant = Window.partitionBy("request_id", "at_us")
+    shared = {"wait_us": F.min("wait_us").over(instant), "sends": F.count("topic_name").over(instant)}
+    return rows.withColumns(shared).where("topic_name IS NOT NULL OR sends = 0")
 
 
 ORDER_STATES = Table(
@@ -41,12 +47,9 @@ ORDER_STATES = Table(
     merge=_latest_outcomes,
     merge_on_read=True,
 )
-_PUBLISHED = f"{POSITION_SCHEMA}, request_id string, at_us bigint, published_hour string"
-# Every accepted send and every notification, for those that are read later to be matched with.
-ARRIVALS = Table("arrivals", f"{_PUBLISHED}, kind string", dated_by="published_hour", daily=True)
 SEND_MATCHES = Table(
     "send_matches",
-    f"{_PUBLISHED}, wait_us bigint",
+    f"{POSITION_SCHEMA}, request_id string, at_us bigint, published_hour string, wait_us bigint",
     dated_by="published_hour",
     daily=True,
     merge=_shortest_waits,
@@ -95,43 +98,27 @@ def keep_send_matches(
     """Match each accepted send with the earliest notification published close enough to it.
 
     Clocks differ, so a notification counts from ``early_seconds`` before the send. Either side may
-    be read first, or much later than the other. Each batch is therefore matched together with the
-    stored records of its own orders, of which it reads only the hours within reach of its records.
+    be read first, or much later than the other. Spark's state store keeps the instants of each order
+    and time slot, so a batch looks up its own orders, reads no history, and writes only what changed.
     """
-    published = (
-        F.unix_micros("record_ts").alias("at_us"),
-        hour_of(stamp_of(F.unix_seconds("record_ts"))).alias("published_hour"),
-    )
+    matcher, at_us = Matcher(early_seconds, timeout_seconds), F.unix_micros("record_ts").alias("at_us")
     relevant = (
         events.sends_and_notifications(records, "record_value")
         .where(events.is_notification() | F.col("ok"))
-        .select(*RECORD_POSITION, "request_id", *published, "kind")
+        .select("request_id", at_us, events.is_notification().alias("is_answer"))
     )
+    accepted = events.sends(records, "record_value").where("ok")
+    sends = accepted.select(*RECORD_POSITION, "request_id", at_us)
+    published_hour = hour_of(stamp_of(F.expr("at_us DIV 1000000")))
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         batch = change.cache(batch)
-        earlier = _arrived_near(batch, change, max(early_seconds, timeout_seconds))
-        change.append(ARRIVALS, batch)
-        fresh = batch.withColumn("is_new", F.lit(True))
-        both = fresh.unionByName(earlier, allowMissingColumns=True)
-        sends, answers = both.where(events.is_send()), both.where(events.is_notification())
-        matched = matching.earliest_answer(sends, answers, early_seconds, timeout_seconds)
-        change.append(SEND_MATCHES, matched.where("is_new OR wait_us IS NOT NULL"))
-
-    return runner.start("send_matches", relevant, store, pace, apply_batch)
-
-
-def _arrived_near(batch: DataFrame, change: Change, reach_seconds: int) -> DataFrame:
-    """The stored arrivals of the batch's orders, from the hours within reach of its records."""
-    second = F.expr("at_us DIV 1000000")
-    first, last = (floor_to(second + by, HOUR_SECONDS) for by in (-reach_seconds, reach_seconds))
-    starts = batch.select(F.explode(F.sequence(first, last, F.lit(HOUR_SECONDS))).alias("start"))
-    hours = [hour for (hour,) in starts.distinct().select(hour_of(stamp_of("start"))).collect()]
-    in_reach = "published_hour IN ('{}')".format("', '".join(hours))
-    nearby = change.before(ARRIVALS, ARRIVALS.periods_with(hours)).where(in_reach)
-    # Keyed by kind as well, these are shuffled anew for the join, so Spark can split a hot order.
-    touched = batch.select("request_id", "kind").distinct()
-    return nearby.join(touched, "request_id", "semi")
+        new_sends = batch.where("instants IS NULL").select(sends.columns)
+        changed = new_sends.unionByName(matcher.new_waits(batch), allowMissingColumns=True)
+        change.upsert(SEND_MATCHES, changed.withColumn("published_hour", published_hour))
+
+    slots_and_sends = matcher.slots(relevant).unionByName(sends, allowMissingColumns=True)
+    return runner.start("send_matches", slots_and_sends, store, pace, apply_batch)
 
 
 def current_send_matches(store: Store) -> DataFrame:

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from airtally.operators import matching, orders, sends
+from airtally.operators import orders, sends
 from airtally.operators.events import sends_and_notifications
+from airtally.operators.matching import Matcher
 from airtally.plans.catalog import reports
 from tests.awkward import NOON
-from tests.builders import log_of, notify, send
+from tests.builders import instant, log_of, notify, send, write_dataset
 from tests.sessions import side_by_side
 
 # Reports that are a single plan over the log, and the most shuffles that each may take.
@@ -94,10 +95,45 @@ def test_only_the_first_attempts_of_a_stuck_order_are_ranked(static_spark):
 
 
 def test_matching_a_stuck_order_forms_no_pairs(static_spark):
-    each_second = static_spark.range(200_000).selectExpr(
-        "'stuck' AS request_id", "id % 1000 * 1000000 AS at_us"
+    each_second = static_spark.range(400_000).selectExpr(
+        "'stuck' AS request_id", "id % 1000 * 1000000 AS at_us", "id >= 200000 AS is_answer"
     )
-    matched = matching.earliest_answer(each_second, each_second, 60, 600)
+    matcher = Matcher(early_seconds=60, late_seconds=600)
+    matched = matcher.new_waits(matcher.slots(each_second))
     waits = matched.selectExpr("count(*)", "count_if(wait_us = greatest(-at_us, -60000000))")
     assert rows_into(waits, "Window") <= 3000
-    assert waits.first() == (200_000, 200_000)
+    assert waits.first() == (1000, 1000)
+
+
+@pytest.mark.parametrize("name", ["audit_sample", "unsent_notification_screen"])
+def test_sampling_and_screening_parse_once_and_shuffle_no_join(spark, sample_dir, name):
+    plan = plan_of(reports()[name](spark, sample_dir)).toString()
+    assert plan.count("from_json(") == 1 and "SortMergeJoin" not in plan
+
+
+@pytest.fixture(scope="module")
+def wrong_clocks_dir(tmp_path_factory):
+    """So many waits of 9,000 years that their milliseconds outgrow a bigint."""
+    line = notify("10000101000000", receiveNotifyTime="99990101000000000")
+    return write_dataset(tmp_path_factory.mktemp("clocks"), [line] * 33_000)
+
+
+@pytest.mark.parametrize(
+    ("name", "total"),
+    [
+        ("kpi_rollup", "mean_ms * order_count"),
+        ("daily_kv", "value"),
+        ("counter_store_audit", "log_value"),
+        ("kpi_backfill_job", "total"),
+    ],
+)
+@side_by_side
+def test_the_total_time_does_not_overflow(spark, wrong_clocks_dir, name, total):
+    expected = 33_000 * (instant("99990101000000") - instant("10000101000000")).total_seconds() * 1000
+    (found,) = reports()[name](spark, wrong_clocks_dir).selectExpr(f"max({total})").first()
+    assert found == pytest.approx(expected, rel=1e-12) and expected > 2**63
+
+
+def test_a_total_time_that_no_bigint_holds_is_null_and_spoils_no_other_figure(spark, wrong_clocks_dir):
+    days = reports()["daily_kpi"](spark, wrong_clocks_dir)
+    assert days.collect() == [("10000101", 33_000, 330_000, 33_000, None)]

@@ -14,15 +14,15 @@ from airtally.servers import Database, Redis
 from airtally.sinks import tables
 from airtally.sinks.store import Store
 from airtally.sources.text import read_log, read_province_lines, stream_log
-from airtally.sources.topics import FolderTopics, KafkaTopics, Pace, Topics
+from airtally.sources.topics import CATCH_UP, FolderTopics, KafkaTopics, Pace, Topics
 from airtally.streaming import figures, live
-from airtally.streaming.catalog import SINGLE_JOBS, VIEWS
+from airtally.streaming.catalog import MERGED_ON_READ, SINGLE_JOBS, VIEWS
 
 
 def run_live(spark: SparkSession, args: Namespace) -> None:
     """Keep all five dashboard figures current from the topics."""
-    store = Store(spark, args.store)
-    query = live.start_live_job(_topics(args), args.provinces, store, _pace(args), args.group)
+    store, pace = Store(spark, args.store), _pace(args)
+    query = live.start_live_job(_topics(args, pace), args.provinces, store, pace, args.group)
     query.awaitTermination()
 
 
@@ -32,7 +32,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     paths = [getattr(args, name) for name in job.inputs]
     if None in paths:
         raise SystemExit(f"{args.name} needs " + " and ".join(f"--{name}" for name in job.inputs))
-    records = _topics(args).stream(spark, pace)
+    records = _topics(args, pace).stream(spark, pace)
     job.start(records, *paths, Store(spark, args.store), pace).awaitTermination()
 
 
@@ -45,13 +45,13 @@ def run_watch_sends(spark: SparkSession, args: Namespace) -> None:
 
 def run_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every line of the log files to the first topic."""
-    feed.publish_files(spark, args.logs, _topics(args), _first_topic(args))
+    feed.publish_files(spark, args.logs, _topics(args, _pace(args)), _first_topic(args))
 
 
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the log files and run the live job until it has caught up."""
-    store = Store(spark, args.store)
-    feed.replay_files(args.logs, args.provinces, _topics(args), store, _first_topic(args))
+    store, topics = Store(spark, args.store), _topics(args, CATCH_UP)
+    feed.replay_files(args.logs, args.provinces, topics, store, _first_topic(args))
 
 
 def run_send_fail_rate(spark: SparkSession, args: Namespace) -> None:
@@ -73,8 +73,10 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Shrink the tables of per-batch sums to one row per key."""
-    compaction.compact(Store(spark, args.store))
+    """Shrink the tables that batches add to, until they have one row per key."""
+    store = Store(spark, args.store)
+    compaction.compact(store)
+    compaction.fold_days(store, MERGED_ON_READ)
 
 
 def run_take_over(spark: SparkSession, args: Namespace) -> None:
@@ -95,7 +97,11 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
     """Copy the stored figures to a database, a Redis server or both."""
     if not (args.jdbc_url or args.redis_url):
         raise SystemExit("export needs --jdbc-url, --redis-url or both")
-    export = dashboard_sync.Export(Store(spark, args.store), _database(args), _redis(args))
+    store = Store(spark, args.store)
+    try:
+        export = dashboard_sync.Export(store, _database(args), _redis(args), args.replace_history)
+    except dashboard_sync.HistoryAtRisk as error:
+        raise SystemExit(f"{error}; give --replace-history to export all the same") from error
     export.refresh()
     while args.every:
         time.sleep(args.every)
@@ -125,11 +131,12 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.orderBy(*rows.columns).show(args.rows, truncate=False)
 
 
-def _topics(args: Namespace) -> Topics:
+def _topics(args: Namespace, pace: Pace) -> Topics:
     partitions = dict(args.topic)
     if args.brokers:
         return KafkaTopics(args.brokers, partitions, dict(args.kafka_option), args.skip_expired)
-    return FolderTopics(args.topic_folder, sum(partitions.values()), args.records_per_file)
+    total = sum(count or FolderTopics.partitions for count in partitions.values())
+    return FolderTopics(args.topic_folder, total, args.records_per_file).sized_for(pace)
 
 
 def _first_topic(args: Namespace) -> str:

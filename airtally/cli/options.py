@@ -6,7 +6,7 @@ from collections.abc import Callable
 from airtally.cli import commands
 from airtally.jobs.feed import MAIN_TOPIC
 from airtally.plans.catalog import reports
-from airtally.sources.topics import LIVE, FolderTopics
+from airtally.sources.topics import LIVE
 from airtally.streaming.catalog import SINGLE_JOBS, VIEWS
 from airtally.streaming.live import MAIN_GROUP
 
@@ -33,14 +33,14 @@ def build_parser() -> ArgumentParser:
     add("live", commands.run_live, _topics, _provinces, _store, _batches, _rate, _group)
     add("stream", commands.run_stream, _single_job, _topics, _store, _batches, _rate)
     add("watch-sends", commands.run_watch_sends, _logs, _provinces, _store, _batches)
-    add("publish", commands.run_publish, _logs, _topics)
+    add("publish", commands.run_publish, _logs, _topics, _readers, _rate)
     add("replay", commands.run_replay, _logs, _topics, _provinces, _store)
     add("send-fail-rate", commands.run_send_fail_rate, _logs, _provinces, _store, _delivery)
     add("ingest", commands.run_ingest, _logs, _new_folder)
     add("backfill", commands.run_backfill, _logs, _provinces, _store)
     add("compact", commands.run_compact, _store)
     add("take-over", commands.run_take_over, _store, _earlier_tables, _servers, _group)
-    add("export", commands.run_export, _store, _servers, _repetition)
+    add("export", commands.run_export, _store, _servers, _export)
     add("show", commands.run_show, _view, _store, _delivery)
     add("report", commands.run_report, _report, _delivery)
     return parser
@@ -74,10 +74,10 @@ def _topics(job: ArgumentParser) -> None:
         "--topic",
         nargs="+",
         type=_topic,
-        default=[(MAIN_TOPIC, FolderTopics.partitions)],
-        metavar="NAME:PARTITIONS",
+        default=[(MAIN_TOPIC, None)],
+        metavar="NAME[:PARTITIONS]",
     )
-    job.add_argument("--records-per-file", type=int, default=FolderTopics.records_per_file)
+    job.add_argument("--records-per-file", type=int, help="in a folder; by default, one batch")
     job.add_argument("--skip-expired", action="store_true", help="go on if Kafka lost records")
     _add_settings(job, "--kafka-option", "a Kafka client setting")
 
@@ -87,6 +87,11 @@ def _batches(job: ArgumentParser) -> None:
     job.add_argument("--until-caught-up", action="store_true", help="read what is there and stop")
 
 
+def _readers(job: ArgumentParser) -> None:
+    job.add_argument("--batch-seconds", type=float, default=LIVE.batch_seconds, help="of the readers")
+    job.set_defaults(until_caught_up=False)
+
+
 def _rate(job: ArgumentParser) -> None:
     job.add_argument(
         "--rate-limit",
@@ -106,8 +111,9 @@ def _earlier_tables(job: ArgumentParser) -> None:
     job.add_argument("--data", metavar="FOLDER", help="Parquet copies, in place of the servers")
 
 
-def _repetition(job: ArgumentParser) -> None:
+def _export(job: ArgumentParser) -> None:
     job.add_argument("--every", type=float, metavar="SECONDS", help="keep copying changes")
+    job.add_argument("--replace-history", action="store_true", help="even without a take-over")
 
 
 def _single_job(job: ArgumentParser) -> None:
@@ -137,11 +143,11 @@ def _add_settings(job: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
-def _topic(text: str) -> tuple[str, int]:
-    name, _, partitions = text.rpartition(":")
-    if not (name and partitions.isdigit()):
-        raise ArgumentTypeError("expected NAME:PARTITIONS")
-    return name, int(partitions)
+def _topic(text: str) -> tuple[str, int | None]:
+    name, colon, partitions = text.partition(":")
+    if not name or (colon and not partitions.isdigit()):
+        raise ArgumentTypeError("expected NAME or NAME:PARTITIONS")
+    return name, int(partitions) if colon else None
 
 
 def _setting(text: str) -> tuple[str, str]:

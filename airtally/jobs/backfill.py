@@ -18,7 +18,7 @@ def backfill(lines: DataFrame, names: DataFrame, store: Store) -> list[str]:
     """
     with store.change() as change:
         sifted = change.cache(sifting.sift(events.classify(lines), names, events.NOTIFY))
-        days, tallies = sifting.days(sifted), sifting.tallies(sifted)
+        days, tallies = sifting.contents(sifted).days, sifting.tallies(sifted)
         change.replace_days(tables.COUNTERS, counters.all_counters(tallies), days)
         change.replace_days(tables.FAILURES, tables.failure_rows(tallies), days)
         change.replace_days(tables.HOURLY_MONEY, tables.money_rows(tallies), days)

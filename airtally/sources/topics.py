@@ -4,8 +4,10 @@ Both give the same columns, so every streaming job runs on either.
 """
 
 import json
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ POSITION_SCHEMA = "topic_name string, partition_no int, record_offset bigint"
 RECORDS = f"{POSITION_SCHEMA}, record_ts timestamp, record_key string, record_value string"
 
 _KAFKA_EARLIEST = -2
+_UNLIMITED_FILE_RECORDS = 1_000_000
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -59,14 +64,15 @@ class KafkaTopics:
 
     Attributes:
         brokers: the bootstrap servers, separated by commas.
-        partitions: the topics to read, each with its number of partitions.
+        partitions: the topics to read, each with its number of partitions. The brokers are asked
+            for any number that is ``None``.
         client_options: further Kafka client settings, such as those for authentication.
         skip_expired: go on where unread records have expired or an offset is out of range. By
             default the stream fails there, so that a loss is noticed.
     """
 
     brokers: str
-    partitions: Mapping[str, int] = field(default_factory=dict)
+    partitions: Mapping[str, int | None] = field(default_factory=dict)
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     skip_expired: bool = False
 
@@ -74,7 +80,9 @@ class KafkaTopics:
         self, spark: SparkSession, pace: Pace = LIVE, start_at: DataFrame | None = None
     ) -> DataFrame:
         """The records from the earliest, or from ``start_at`` (topic_partition, until_offset)."""
-        options = self.reader_options(pace, spark.sparkContext.defaultParallelism, start_at)
+        counts = {name: n or self._partition_count(spark, name) for name, n in self.partitions.items()}
+        counted = replace(self, partitions=counts)
+        options = counted.reader_options(pace, spark.sparkContext.defaultParallelism, start_at)
         return self.as_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, lines: DataFrame, topic: str) -> None:
@@ -113,6 +121,12 @@ class KafkaTopics:
         settings = {"bootstrap.servers": self.brokers, **self.client_options}
         return {f"kafka.{name}": value for name, value in settings.items()}
 
+    def _partition_count(self, spark: SparkSession, topic: str) -> int:
+        settings = {"bootstrap.servers": self.brokers, **self.client_options}
+        admin = getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)
+        with closing(admin):
+            return admin.describeTopics([topic]).allTopicNames().get()[topic].partitions().size()
+
     def _starting_offsets(self, start_at: DataFrame | None) -> str:
         if start_at is None:
             return "earliest"
@@ -131,15 +145,15 @@ class FolderTopics:
     Attributes:
         path: the folder, or a single file.
         partitions: how many partitions a published topic has.
-        records_per_file: the size of published files. A batch takes whole files, so this is also
-            the step in which the rate limit works.
+        records_per_file: the most that a published file holds. A batch takes whole files, so by
+            default this is what the live job's rate limit allows for one batch.
         files_per_batch: the size of a batch where there is no rate limit. By default it follows
             from the size of the cluster.
     """
 
     path: str
     partitions: int = 24
-    records_per_file: int = 1_000_000
+    records_per_file: int | None = None
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -151,7 +165,7 @@ class FolderTopics:
     ) -> DataFrame:
         """The records from the earliest, or from ``start_at`` (topic_partition, until_offset)."""
         limit = pace.records_per_batch(self.partitions)
-        files = max(1, limit // self.records_per_file) if limit else self.files_per_batch
+        files = self._files_within(spark, limit) if limit else self.files_per_batch
         reader = spark.readStream.schema(RECORDS).options(**batch_size_options(spark, files))
         records = reader.parquet(watchable(spark, self.path))
         if start_at is not None:
@@ -175,9 +189,28 @@ class FolderTopics:
             F.lit(None).cast("string").alias("record_key"),
             F.col("line_text").alias("record_value"),
         )
-        writer = records.write.option("maxRecordsPerFile", self.records_per_file)
+        writer = records.write.option("maxRecordsPerFile", self._file_records)
         writer.parquet(self.path, mode="append")
 
+    def sized_for(self, pace: Pace) -> "FolderTopics":
+        """These topics with files that suit readers at ``pace``, unless their size is given."""
+        fitting = pace.records_per_batch(self.partitions) or _UNLIMITED_FILE_RECORDS
+        return replace(self, records_per_file=self.records_per_file or fitting)
+
+    @property
+    def _file_records(self) -> int:
+        return self.sized_for(LIVE).records_per_file
+
+    def _files_within(self, spark: SparkSession, limit: int) -> int:
+        """How many files keep a batch within ``limit``, judged by the largest that is or may come."""
+        sizes = self.read(spark).groupBy("_metadata.file_path").count()
+        largest = max(sizes.agg(F.max("count")).first()[0] or 0, self._file_records)
+        if largest > limit:
+            logger.warning(
+                "%s has files of %d records: batches will exceed %d", self.path, largest, limit
+            )
+        return max(1, limit // largest)
+
     def _end_offset(self, spark: SparkSession, topic: str) -> int:
         if not Files(spark, self.path).exists(self.path):
             return 0

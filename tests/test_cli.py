@@ -3,6 +3,7 @@
 import pytest
 
 from airtally.cli import main
+from airtally.operators import sifting
 from airtally.streaming.catalog import VIEWS
 from tests.awkward import NOON
 from tests.builders import notify, send, write_text
@@ -35,6 +36,19 @@ def test_from_log_files_to_the_ranking(run):
     assert run("show offsets --store {tmp}/all") == ["kpi_main edge-2-0 4"]
 
 
+def test_with_default_settings_no_batch_exceeds_the_rate_limit(run, tmp_path, monkeypatch):
+    def counting_contents(sifted):
+        sizes.append(sifted.groupBy().sum("line_count").first()[0])
+        return contents(sifted)
+
+    contents, sizes = sifting.contents, []
+    monkeypatch.setattr(sifting, "contents", counting_contents)
+    write_text(tmp_path / "logs/a.json", [notify(NOON)] * 15_000)
+    run("publish --logs {tmp}/logs --topic-folder {tmp}/topics")
+    run("live --topic-folder {tmp}/topics --provinces {tmp}/provinces.txt --store {tmp}/s --until-caught-up")
+    assert max(sizes) <= 7200 and sum(sizes) == 15_000
+
+
 def test_a_backfill_gives_what_a_replay_gives(run):
     run("replay @{tmp}/inputs.args --topic-folder {tmp}/topics --store {tmp}/replayed")
     run("backfill @{tmp}/inputs.args --store {tmp}/rebuilt")
@@ -68,6 +82,7 @@ def test_only_a_new_store_can_take_over(run, awkward_dir):
     [
         ("stream totals-as-named --topic-folder x --store x", "--provinces and --edits"),
         ("export --store {tmp}/store", "--jdbc-url, --redis-url or both"),
+        ("export --store {tmp}/store --redis-url x", "never took over.*--replace-history"),
         ("take-over --store {tmp}/store", "needs --data"),
         ("report audit_sample --data x --set colour=red", "size, seed"),
     ],

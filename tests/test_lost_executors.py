@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.operators import sifting
 from airtally.plans import models, sql
 from airtally.plans.catalog import reports
-from airtally.sinks.store import Change
+from airtally.sinks.store import Store
 from airtally.sinks.table import Table
 from tests.comparison import assert_same_table, run_sql
 
@@ -14,8 +14,8 @@ from tests.comparison import assert_same_table, run_sql
 MIDWAY = {
     "stream_daily_counters": (Table, "periods_of"),
     "stream_failure_alerts": (Table, "periods_of"),
-    "stream_send_notify_match": (Change, "before"),
-    "kpi_backfill_job": (sifting, "days"),
+    "stream_send_notify_match": (Store, "_write"),
+    "kpi_backfill_job": (sifting, "contents"),
     "failure_anomalies": (models, "materialize"),
 }
 

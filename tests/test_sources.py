@@ -3,6 +3,7 @@
 import gzip
 import json
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,21 @@ def test_a_folder_is_read_within_the_rate_limit(spark, tmp_path):
     assert [batch.numInputRows for batch in query.recentProgress] == [6, 6, 3]
 
 
+def test_files_that_are_too_large_for_the_rate_limit_are_reported(spark, tmp_path, caplog):
+    folder = add_file(tmp_path / "topics", "topic_records", as_records("x" * 7201))
+    FolderTopics(folder).stream(spark, LIVE)
+    assert "files of 7201 records: batches will exceed 7200" in caplog.text
+
+
+def test_the_rate_limit_follows_the_partitions_that_the_brokers_report():
+    spark = MagicMock()
+    admin = getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create()
+    admin.describeTopics().allTopicNames().get()["main"].partitions().size.return_value = 5
+    KafkaTopics("broker.invalid:9092", {"main": None, "edge-2": 1}).stream(spark, LIVE)
+    assert spark.readStream.format().options.call_args.kwargs["maxOffsetsPerTrigger"] == "1800"
+    admin.close.assert_called_once()
+
+
 def test_compressed_log_files_keep_their_names_and_line_order(spark, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(b"first\r\n\r\nthird"))
     lines = read_log(spark, str(tmp_path)).orderBy("line_id").select("file_name", "line_text")

@@ -51,6 +51,9 @@ def similar_spans(
     own, other = (shingle_hashes(side, likeness.shingle_words) for side in (words, source_words))
     least = likeness.similarity
     for chain in _chains(own, other, likeness.max_gap):
+        (first_start, _, _), (last_start, _, last_length) = chain[0], chain[-1]
+        if last_start + last_length - first_start < likeness.width:
+            continue
         start, source_start, length = np.array(chain).T
         end, source_end, shared = start + length, source_start + length, bounds_of(length)
         # "shared >= least * (both lengths - shared)" has one term for each end of a span.
@@ -63,18 +66,23 @@ def similar_spans(
 
 
 def _chains(own: np.ndarray, other: np.ndarray, max_gap: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Common runs, as start, start in ``other`` and length, grouped while they follow closely."""
+    """Common runs, as start, start in ``other`` and length, grouped while they follow closely.
+
+    A shingle that cannot continue a chain starts a new one, at its first place in ``other``.
+    """
     order = np.argsort(other, kind="stable")
     low, high = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
     common = np.flatnonzero(low < high)
     chain, end, other_end = [], 0, 0
-    while (following := np.searchsorted(common, end)) < len(common):
-        start = common[following]
+    while (following := common.searchsorted(end)) < len(common):
+        start = int(common[following])
         places = order[low[start] : high[start]]
-        other_start = places[np.abs(places - (other_end + start - end)).argmin()]
-        if chain and not (start - end <= max_gap and 0 <= other_start - other_end <= max_gap):
+        near = places[slice(*places.searchsorted([other_end, other_end + max_gap + 1]))].tolist()
+        if chain and not (near and start - end <= max_gap):
             yield chain
             chain = []
+        in_step = other_end + start - end
+        other_start = min(near, key=lambda place: abs(place - in_step)) if chain else int(places[0])
         length = _common_prefix(own[start:], other[other_start:])
         chain.append((start, other_start, length))
         end, other_end = start + length, other_start + length
@@ -87,7 +95,7 @@ def _common_prefix(own: np.ndarray, other: np.ndarray) -> int:
     most, size = min(len(own), len(other)), 0
     while size < most:
         size = min(4 * size + 256, most)
-        differences = np.flatnonzero(own[:size] != other[:size])
+        (differences,) = (own[:size] != other[:size]).nonzero()
         if len(differences):
-            return differences[0]
+            return int(differences[0])
     return most

@@ -11,6 +11,7 @@ import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_INVERSE_GOLDEN = pow(_GOLDEN, -1, 2**64)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -79,7 +80,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     powers = np.cumprod(np.full(count + 1, _GOLDEN, np.uint64))
     prefixes = np.zeros(count + 1, np.uint64)
     np.cumsum((values + np.uint64(1)) * powers[:count], out=prefixes[1:])
-    unshift = powers[count - starts] * np.uint64(pow(_GOLDEN, -count, 2**64))
+    unshift = powers[count - starts] * np.uint64(pow(_INVERSE_GOLDEN, count, 2**64))
     return scramble((prefixes[ends] - prefixes[starts]) * unshift)
 
 

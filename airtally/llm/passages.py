@@ -13,6 +13,7 @@
 A document is keyed by ``doc`` and ``version``: its id, and a digest of its text.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally.llm.alignment import Likeness, similar_spans
-from airtally.llm.arrays import changes, list_sizes, owners, ranges, scramble, shingle_hashes
+from airtally.llm.arrays import changes, list_sizes, owners, scramble, shingle_hashes
 from airtally.llm.compact_windows import (
     Intervals,
     candidates,
@@ -271,7 +272,8 @@ def _verify(words: np.ndarray, leads: list[dict], likeness: Likeness) -> Iterato
             doubtful[starts] = True
             continue
         source_words = np.frombuffer(lead["excerpt"], np.uint32)
-        verbatim = np.isin(passages[starts], shingle_hashes(source_words, size), kind="sort")
+        known = np.sort(shingle_hashes(source_words, size))
+        verbatim = known.take(known.searchsorted(passages[starts]), mode="clip") == passages[starts]
         explained[starts] |= verbatim
         runs = np.flatnonzero(np.diff(verbatim, prepend=False, append=False)).reshape(-1, 2)
         spans = (runs + [0, size - 1]).tolist()
@@ -279,8 +281,11 @@ def _verify(words: np.ndarray, leads: list[dict], likeness: Likeness) -> Iterato
             spans += similar_spans(words[first : lead["end"] + size - 1], source_words, likeness)
         for start, end in _merged(sorted(map(tuple, spans))):
             yield first + start, first + end, lead["source"], None
+    places = defaultdict(list)
     for start in np.flatnonzero(doubtful & ~explained).tolist():
-        yield start, start + size, None, xxhash.xxh3_128_digest(words[start : start + size])
+        places[xxhash.xxh3_128_digest(words[start : start + size])].append((start, start + size))
+    for digest, spans in places.items():
+        yield from ((start, end, None, digest) for start, end in _merged(spans))
 
 
 def _merged(spans: list[tuple]) -> list[tuple]:

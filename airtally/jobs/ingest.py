@@ -15,46 +15,56 @@ _FEES = [events.LOG_FIELDS[name] for name in events.FEE_FIELDS]
 
 @dataclass(frozen=True)
 class LandedLog:
-    """The two tables that ``ingest`` leaves in a folder."""
+    """What ``ingest`` leaves in a folder."""
 
     spark: SparkSession
     folder: str
 
     def objects(self) -> DataFrame:
         """Every line that is a JSON object, whatever its service, with the fees as amounts."""
-        return self._read("event").select("line_id", "file_name", *_FIELDS)
+        return self._objects(events.NOTIFY, events.SEND, events.OTHER)
 
     def quarantine(self) -> DataFrame:
         """All other lines, unchanged."""
         return self._read("quarantine").select("line_id", "file_name", "line_text")
 
-    def valid_events(self, *kinds: str) -> DataFrame:
-        """The valid events of the given kinds, as every operator takes them."""
+    def valid_events(self, *kinds: str, period: str = "") -> DataFrame:
+        """The valid events of the given kinds, as every operator takes them.
+
+        Other kinds are not read. Given the stamp of a month, day or hour as ``period``, neither are
+        most events that were requested outside it.
+        """
         as_text = {name: F.col(name).cast("string") for name in _FEES}
-        fields = self.objects().withColumns({**as_text, "is_object": F.lit(True)})
+        wanted = self._objects(*kinds).where(F.col("request_id").startswith(period))
+        fields = wanted.withColumns({**as_text, "is_object": F.lit(True)})
         return events.valid_among(fields, *kinds)
 
-    def _read(self, outcome: str) -> DataFrame:
+    def _objects(self, *kinds: str) -> DataFrame:
+        return self._read(*kinds).select("line_id", "file_name", *_FIELDS)
+
+    def _read(self, *outcomes: str) -> DataFrame:
         fields = ", ".join(f"{name} {MONEY if name in _FEES else 'string'}" for name in _FIELDS)
         reader = self.spark.read.schema(f"{LOG_LINES}, {fields}, outcome string")
-        return reader.parquet(self.folder).where(F.col("outcome") == outcome)
+        return reader.parquet(self.folder).where(F.col("outcome").isin(*outcomes))
 
 
 def ingest(lines: DataFrame, output: str) -> LandedLog:
-    """Write JSON objects to ``output/outcome=event`` and all other lines to ``outcome=quarantine``.
+    """Write JSON objects to ``output/outcome=<kind>`` and other lines to ``outcome=quarantine``.
 
-    One write fills both, so the log is parsed once and not cached. ``output`` must not exist yet.
+    One write fills all folders, so the log is parsed once and not cached. Each file is in the order
+    of the request times. ``output`` must not exist yet.
     """
     landed = (
         events.read_fields(lines)
         .withColumns({name: amount(F.col(name)) for name in _FEES})
+        .withColumn("kind", events.kind_of(F.col("service_name")))
         .selectExpr(
             "line_id",
             "file_name",
             *_FIELDS,
             "IF(is_object, NULL, line_text) AS line_text",
-            "IF(is_object, 'event', 'quarantine') AS outcome",
+            "IF(is_object, kind, 'quarantine') AS outcome",
         )
     )
-    landed.write.partitionBy("outcome").parquet(output)
+    landed.sortWithinPartitions("outcome", "request_id").write.partitionBy("outcome").parquet(output)
     return LandedLog(lines.sparkSession, output)

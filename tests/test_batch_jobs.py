@@ -55,6 +55,15 @@ def test_the_landed_log_gives_the_same_events_as_the_raw_one(spark, awkward_dir,
     assert rows_of(landed.select(facts)) == rows_of(raw.select(facts))
 
 
+def test_one_kind_and_day_of_the_landed_log_are_read_without_the_rest(spark, tmp_path):
+    log = log_of(spark, [notify("20240302120000"), notify(NOON), send(NOON)])
+    wanted = ingest(log, str(tmp_path / "out")).valid_events(events.NOTIFY, period="20240301")
+    scan = wanted._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    assert rows_of(wanted.select("line_id")) == [(10,)]
+    assert "= notify" in scan.apply("PartitionFilters")
+    assert "StringStartsWith(request_id,20240301)" in scan.apply("PushedFilters")
+
+
 def test_the_stored_summary_gives_the_same_figures_as_the_log(store, awkward_dir):
     data = Dataset(store.spark, awkward_dir)
     summary = store.save(tables.MINUTE_SUMMARY, figures.minute_province_summary(data.tallies()))

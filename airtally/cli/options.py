@@ -88,7 +88,7 @@ def _batches(job: ArgumentParser) -> None:
 
 
 def _readers(job: ArgumentParser) -> None:
-    job.add_argument("--batch-seconds", type=float, default=LIVE.batch_seconds, help="of the readers")
+    job.add_argument("--batch-seconds", type=float, default=LIVE.batch_seconds, help="of readers")
     job.set_defaults(until_caught_up=False)
 
 

@@ -39,7 +39,7 @@ def compact(store: Store, sources: Mapping[Table, DataFrame] | None = None) -> D
 
 
 def fold_days(store: Store, merged_on_read: Iterable[Table]) -> None:
-    """Rewrite each day that several batches wrote to, so that reading it needs no merge any more."""
+    """Rewrite each day that several batches wrote to, so that reading it needs no merge."""
     with store.change() as change:
         for table in merged_on_read:
             if days := {day for day, folders in store.state_of(table).items() if len(folders) > 1}:

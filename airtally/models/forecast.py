@@ -1,8 +1,8 @@
 """Next week's recharge volume per province and hour.
 
-Every estimate is a median over days, so a flood of repeats moves none of them, and all of them scale
-with the traffic. The whole history counts. A day weighs less as it ages, and less if it is thin,
-like the stray days of wrong clocks.
+Every estimate is a median over days, so a flood of repeats moves none of them, and all of them
+scale with the traffic. The whole history counts. A day weighs less as it ages, and less if it is
+thin, like the stray days of wrong clocks.
 """
 
 from datetime import UTC, datetime
@@ -66,7 +66,7 @@ def forecast_week(hourly_outcomes: DataFrame, from_day: str) -> DataFrame:
 
 
 def _by_day(hours: pd.DataFrame) -> pd.DataFrame:
-    """One row for each day with orders, counting back from -1, and a column for each of its hours."""
+    """One row for each day with orders, counting back from -1, and one column for each hour."""
     counts = hours["order_count"].set_axis(list(divmod(hours["ahead"].to_numpy(), DAY_HOURS)))
     return counts.unstack(fill_value=0).reindex(columns=range(DAY_HOURS), fill_value=0)
 
@@ -82,7 +82,7 @@ def _network(days: pd.DataFrame) -> _Network:
 
 
 def _coming_days(orders: pd.Series, freshness: pd.Series) -> np.ndarray:
-    """The volume of days 0 to 6. The typical day counts as one more observation of every weekday."""
+    """The volume of days 0 to 6. The typical day is one more observation of every weekday."""
     ratios = (orders / orders.set_axis(orders.index + WEEK_DAYS)).dropna()
     growth = _median(ratios, freshness) if len(ratios) else 1
     trusted = np.clip(growth, 1 / MAX_WEEKLY_GROWTH, MAX_WEEKLY_GROWTH) ** TREND_DAMPING

@@ -24,7 +24,8 @@ def fit_duration_mixture(orders: DataFrame, iterations: int = 30) -> DataFrame:
     over a cached count per duration, and gives exactly what it would give on the orders.
     """
     counts = orders.where("duration_ms > 0").groupBy("duration_ms").count()
-    cells = counts.selectExpr("ln(duration_ms / 1000) AS x", "count", "explode(array(0, 1)) AS part")
+    parts = "explode(array(0, 1)) AS part"
+    cells = counts.selectExpr("ln(duration_ms / 1000) AS x", "count", parts)
     weight = np.full(len(START_SECONDS), 1 / len(START_SECONDS))
     mean = np.log(list(START_SECONDS.values()))
     variance = np.ones_like(mean)

@@ -3,8 +3,8 @@
 Each order of an incident is expected to fail as its province does in calm hours, code by code.
 Every combination of province, gateway, amount and result code is scored by how unlikely its
 failures are given those expected (the expectation-based Poisson scan statistic; Neill et al.,
-2005). The best one whose excess is spread evenly over its parts is a cause. Its orders are set aside,
-and the search is repeated on the rest until no combination has enough evidence.
+2005). The best one whose excess is spread evenly over its parts is a cause. Its orders are set
+aside, and the search is repeated on the rest until no combination has enough evidence.
 """
 
 from itertools import combinations, count
@@ -119,7 +119,9 @@ def _uneven(suspects: DataFrame, slices: DataFrame) -> DataFrame:
         for name in EXPOSURES
     )
     parts = slices.select(
-        "incident", F.struct(*_SUMS).alias("part"), F.posexplode(F.array(*parents)).alias("by", "cause")
+        "incident",
+        F.struct(*_SUMS).alias("part"),
+        F.posexplode(F.array(*parents)).alias("by", "cause"),
     )
     excess = F.expr("fail_count - expected_failures")
     if_even = F.col("part.expected_failures") + excess * F.expr("part.order_count / order_count")

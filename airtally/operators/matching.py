@@ -1,9 +1,9 @@
 """Matching sends with the notifications that answer them.
 
 A range join would pair every send of a stuck order with every answer. Here the distinct instants of
-an order are sorted and swept once instead. They are cut into slots as long as the allowed span, each
-answer also serving the slot before its own. So the clock bounds what one slot holds, whatever share
-of the traffic an order has.
+an order are sorted and swept once instead. They are cut into slots as long as the allowed span,
+each answer also serving the slot before its own. So the clock bounds what one slot holds, whatever
+share of the traffic an order has.
 """
 
 from dataclasses import dataclass
@@ -48,7 +48,8 @@ class Matcher:
         A wait is reported only if the send or that answer has just been read.
         """
         latest_first = Window.partitionBy("request_id", "slot").orderBy(F.desc("instant"))
-        answer = F.min(F.when(F.col("is_answer"), F.struct("instant", "read_at"))).over(latest_first)
+        if_answer = F.when(F.col("is_answer"), F.struct("instant", "read_at"))
+        answer = F.min(if_answer).over(latest_first)
         return (
             slots.select("request_id", "slot", "now", F.inline("instants"))
             .withColumns({"answer": answer, "at_us": F.col("instant") + self._early_us})

@@ -16,10 +16,11 @@ def stratified_sample(lines: DataFrame, strata: list[str], size: int, seed: int
     """Draw ``size`` lines from each stratum, or all of a smaller one, and weigh them.
 
     Those with the lowest hash of seed and ``line_id`` are drawn, so the sample does not depend on
-    how the input is split. The lines are read once. Each task passes on only its own ``size`` lowest
-    and its counts; the lines of a stratum never meet in one place.
+    how the input is split. The lines are read once. Each task passes on only its own ``size``
+    lowest and its counts; the lines of a stratum never meet in one place.
     """
-    lots = lines.withColumns({"lot": F.xxhash64(F.lit(seed), "line_id"), "stands_for": F.expr("1L")})
+    lot = F.xxhash64(F.lit(seed), "line_id")
+    lots = lines.withColumns({"lot": lot, "stands_for": F.expr("1L")})
     stratum = Window.partitionBy(*strata)
     return (
         lots.mapInArrow(partial(_draw_in_task, strata=strata, size=size), lots.schema)

@@ -106,7 +106,7 @@ def never_sent(notifications: DataFrame, sent_filter: DataFrame) -> DataFrame:
 
 
 def filter_shards(log: DataFrame) -> int:
-    """So many shards that each has the ids of a few splits of ``log``, even if all are of one hour."""
+    """So many shards that each has the ids of a few splits, even if all are of one hour."""
     return 1 + log.rdd.getNumPartitions() // _SPLITS_PER_SHARD
 
 

@@ -80,7 +80,8 @@ class KafkaTopics:
         self, spark: SparkSession, pace: Pace = LIVE, start_at: DataFrame | None = None
     ) -> DataFrame:
         """The records from the earliest, or from ``start_at`` (topic_partition, until_offset)."""
-        counts = {name: n or self._partition_count(spark, name) for name, n in self.partitions.items()}
+        given = self.partitions.items()
+        counts = {topic: count or self._partition_count(spark, topic) for topic, count in given}
         counted = replace(self, partitions=counts)
         options = counted.reader_options(pace, spark.sparkContext.defaultParallelism, start_at)
         return self.as_records(spark.readStream.format("kafka").options(**options).load())
@@ -202,7 +203,7 @@ class FolderTopics:
         return self.sized_for(LIVE).records_per_file
 
     def _files_within(self, spark: SparkSession, limit: int) -> int:
-        """How many files keep a batch within ``limit``, judged by the largest that is or may come."""
+        """How many files keep a batch within ``limit``, even the largest that may come."""
         sizes = self.read(spark).groupBy("_metadata.file_path").count()
         largest = max(sizes.agg(F.max("count")).first()[0] or 0, self._file_records)
         if largest > limit:

@@ -34,7 +34,10 @@ def _shortest_waits(rows: DataFrame) -> DataFrame:
     Such a row is dropped as soon as it is merged with a send that carries its wait on.
     """
     instant = Window.partitionBy("request_id", "at_us")
-    shared = {"wait_us": F.min("wait_us").over(instant), "sends": F.count("topic_name").over(instant)}
+    shared = {
+        "wait_us": F.min("wait_us").over(instant),
+        "sends": F.count("topic_name").over(instant),
+    }
     return rows.withColumns(shared).where("topic_name IS NOT NULL OR sends = 0")
 
 
@@ -98,10 +101,12 @@ def keep_send_matches(
     """Match each accepted send with the earliest notification published close enough to it.
 
     Clocks differ, so a notification counts from ``early_seconds`` before the send. Either side may
-    be read first, or much later than the other. Spark's state store keeps the instants of each order
-    and time slot, so a batch looks up its own orders, reads no history, and writes only what changed.
+    be read first, or much later than the other. Spark's state store keeps the instants of each
+    order and time slot, so a batch looks up its own orders, reads no history, and writes only what
+    changed.
     """
-    matcher, at_us = Matcher(early_seconds, timeout_seconds), F.unix_micros("record_ts").alias("at_us")
+    matcher = Matcher(early_seconds, timeout_seconds)
+    at_us = F.unix_micros("record_ts").alias("at_us")
     relevant = (
         events.sends_and_notifications(records, "record_value")
         .where(events.is_notification() | F.col("ok"))

@@ -45,7 +45,8 @@ def test_with_default_settings_no_batch_exceeds_the_rate_limit(run, tmp_path, mo
     monkeypatch.setattr(sifting, "contents", counting_contents)
     write_text(tmp_path / "logs/a.json", [notify(NOON)] * 15_000)
     run("publish --logs {tmp}/logs --topic-folder {tmp}/topics")
-    run("live --topic-folder {tmp}/topics --provinces {tmp}/provinces.txt --store {tmp}/s --until-caught-up")
+    reading = "--topic-folder {tmp}/topics --provinces {tmp}/provinces.txt --until-caught-up"
+    run("live --store {tmp}/store " + reading)
     assert max(sizes) <= 7200 and sum(sizes) == 15_000
 
 

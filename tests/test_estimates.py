@@ -72,7 +72,8 @@ def test_the_screen_returns_whole_unsent_orders_and_nearly_all(spark, datasets,
 
 
 def test_a_full_filter_lets_few_unsent_ids_pass(spark):
-    ids = spark.range(120_000).selectExpr("string(id % 2) AS hour", "string(id) AS request_id", "id")
+    columns = "string(id % 2) AS hour", "string(id) AS request_id", "id"
+    ids = spark.range(120_000).selectExpr(*columns)
     found = sketches.never_sent(ids, sketches.sent_id_filter(ids.where("id < 100000"), shards=3))
     count, lowest = found.selectExpr("count(*)", "min(id)").first()
     assert lowest >= 100_000

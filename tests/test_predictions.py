@@ -106,8 +106,9 @@ def test_thousands_of_garbled_codes_leave_a_busy_code_its_effect(spark, tmp_path
         f"array('code=' || {codes}) AS traits", "id >= 1500 AND id < 4000 AS failed"
     )
     send_time.train_failure_risk(history, str(tmp_path / "model"))
-    sent = spark.createDataFrame([([f"code={code}"],) for code in ("busy", "new", "usual")], ["traits"])
-    risks = [risk for _, risk in rows_of(send_time.score_failure_risk(sent, str(tmp_path / "model")))]
+    traits = [([f"code={code}"],) for code in ("busy", "new", "usual")]
+    sent = spark.createDataFrame(traits, ["traits"])
+    _, risks = zip(*rows_of(send_time.score_failure_risk(sent, str(tmp_path / "model"))))
     assert risks == pytest.approx([1, 0.5, 0], abs=0.05)
 
 

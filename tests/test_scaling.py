@@ -129,11 +129,12 @@ def wrong_clocks_dir(tmp_path_factory):
 )
 @side_by_side
 def test_the_total_time_does_not_overflow(spark, wrong_clocks_dir, name, total):
-    expected = 33_000 * (instant("99990101000000") - instant("10000101000000")).total_seconds() * 1000
+    wait = instant("99990101000000") - instant("10000101000000")
+    expected = 33_000 * wait.total_seconds() * 1000
     (found,) = reports()[name](spark, wrong_clocks_dir).selectExpr(f"max({total})").first()
     assert found == pytest.approx(expected, rel=1e-12) and expected > 2**63
 
 
-def test_a_total_time_that_no_bigint_holds_is_null_and_spoils_no_other_figure(spark, wrong_clocks_dir):
+def test_a_total_time_that_no_bigint_holds_is_null_and_spoils_nothing(spark, wrong_clocks_dir):
     days = reports()["daily_kpi"](spark, wrong_clocks_dir)
     assert days.collect() == [("10000101", 33_000, 330_000, 33_000, None)]

@@ -2,8 +2,8 @@
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Every stage takes the documents that
-the one before it kept, and all but the last return documents with the same columns.
+``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Every stage takes the documents
+that the one before it kept, and all but the last return documents with the same columns.
 """
 
 import argparse
@@ -66,13 +66,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """``text`` and the ``needed`` columns, with the rest of each row where no result can replace it."""
+    """``text`` and the ``needed`` columns, with the rest where no result can replace it."""
     rest = whole_row().withField("text", F.lit(None).cast("string"))
     return docs.select(rest.alias("row"), "text", *needed)
 
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
-    """The original rows with the new ``text``, and ``n_chars`` to match if they have that column."""
+    """The original rows with the new ``text``, and ``n_chars`` to match if they have it."""
     changed = {"text": F.col("text")}
     if "n_chars" in rows.schema["row"].dataType.names:
         changed["n_chars"] = F.coalesce(F.length("text"), "row.n_chars")

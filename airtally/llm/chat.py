@@ -18,9 +18,11 @@ from airtally.functions.text import digest
 from airtally.llm.frames import settle
 from airtally.llm.prefix_sums import running_totals
 
+_PART = ["group", "stretch"]
 _TURN_ORDER = ["turn", "role", "digest"]
 _LANES = ("first_hash", "second_hash")
 _LAST_TURN = 2**63 - 1
+_BROADCAST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -40,28 +42,38 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_turns``, the number of equal ``copies``, the ``text``, and
     ``learned_spans``: the characters, from ``start`` up to ``end``, on which to take the loss.
-    A conversation is one row, part 0, unless it has over ``part_turns`` turns. Then it continues in
-    further rows, so that even a runaway conversation never has to fit in one task.
+    A conversation is one row, part 0, unless it has over ``part_turns`` turns. Its range of turn
+    numbers is then cut into equal parts, so that a runaway conversation need not fit in one task.
+    Only digests take part in the collapse; the texts are shuffled once.
     """
-    turns = _turns(log, part_turns)
+    turns = _turns(log.where(F.isnotnull("conv_id")), part_turns)
     prefixes = _prefixes(turns)
-    kept = prefixes.select("group", "stretch").distinct().join(_maximal(prefixes), "group")
-    places = prefixes.join(kept, ["group", "stretch"]).drop("stretch", "prefix")
-    texts = turns.drop("stretch").dropDuplicates(["group", *_TURN_ORDER])
-    return _rendered(texts.join(places, ["group", *_TURN_ORDER]), template, part_turns)
+    part = F.row_number().over(Window.partitionBy("group").orderBy("stretch")) - 1
+    kept = prefixes.select(_PART).distinct().join(_maximal(prefixes), "group").withColumn("part", part)
+    texts = turns.join(kept, _PART).select("*", digest("text"))
+    return _rendered(texts.dropDuplicates([*_PART, *_TURN_ORDER]), template)
 
 
-def _turns(log: DataFrame, stretch_turns: int) -> DataFrame:
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    text = F.coalesce("text", F.lit(""))
-    return log.where(F.isnotnull("conv_id")).select(
+def _turns(log: DataFrame, part_turns: int) -> DataFrame:
+    """The turns of each conversation, or ``group``, with the ``stretch`` that they fall into."""
+    turns = log.select(
         F.col("conv_id").alias("group"),
-        F.call_function("div", turn, F.lit(stretch_turns)).alias("stretch"),
-        turn.alias("turn"),
+        F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
-        digest(text),
-        text.alias("text"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
+    number = F.col("turn").cast("double")
+    extents = turns.groupBy("group").agg(
+        F.ceil(F.count("*") / part_turns).alias("parts"),
+        F.min(number).alias("lowest"),
+        (F.max(number) - F.min(number) + 1).alias("extent"),
+    )
+    long = settle(extents.where(F.col("parts") > 1))
+    long = F.broadcast(long) if long.count() <= _BROADCAST_ROWS else long
+    share = F.floor((number - F.col("lowest")) / F.col("extent") * F.col("parts"))
+    stretch = F.coalesce(F.least(share, F.col("parts") - 1), F.lit(0)).alias("stretch")
+    placed = turns.join(long, "group", "left").select(*turns.columns, stretch)
+    return placed.withColumn("turn", F.coalesce("turn", F.lit(_LAST_TURN)))
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -70,8 +82,8 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     The hash rolls by adding a 128-bit hash of each turn and its depth. Being a sum, it can be taken
     over the stretches of a long conversation side by side.
     """
-    distinct = settle(turns.drop("text").distinct()).withColumn("turns", F.lit(1))
-    counted = running_totals(distinct, _TURN_ORDER, "turns")
+    distinct = settle(turns.select(*_PART, "turn", "role", digest("text")).distinct())
+    counted = running_totals(distinct.withColumn("turns", F.lit(1)), _TURN_ORDER, "turns")
     terms = {
         lane: F.xxhash64(F.lit(lane), "running_turns", "role", "digest").cast("decimal(20, 0)")
         for lane in _LANES
@@ -79,7 +91,7 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     rolled = running_totals(settle(counted.withColumns(terms)), _TURN_ORDER, *_LANES)
     depth = F.col("running_turns").alias("depth")
     prefix = F.struct(depth, *(f"running_{lane}" for lane in _LANES)).alias("prefix")
-    return settle(rolled.select("group", "stretch", *_TURN_ORDER, depth, prefix))
+    return settle(rolled.select(*_PART, *_TURN_ORDER, depth, prefix))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -104,27 +116,23 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return contents.join(continued, "prefix", "left_anti").drop("prefix")
 
 
-def _rendered(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
     header = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.after_text))
-    pieces = turns.select(
-        F.col("group").alias("conv_id"),
-        F.call_function("div", F.col("depth") - 1, F.lit(part_turns)).cast("int").alias("part"),
-        "depth",
-        "copies",
-        F.concat(header, body).alias("piece"),
-        F.when(F.col("role") == template.learned_role, F.length(body)).alias("learned"),
-    )
-    end = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "part").orderBy("depth"))
-    span = F.struct((F.col("end") - F.col("learned")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "piece")))
+    piece = F.concat(header, body).alias("piece")
+    end = F.sum(F.length(piece)).over(Window.partitionBy(*_PART).orderBy(*_TURN_ORDER))
+    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
+    learned = F.collect_list(F.when(F.col("role") == template.learned_role, span))
+    pieces = F.sort_array(F.collect_list(F.struct("end", piece)))["piece"]
     return (
-        pieces.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        turns.withColumn("end", end)
+        .groupBy(*_PART, "part")
         .agg(
             F.count("*").alias("n_turns"),
             F.max("copies").alias("copies"),
-            F.array_join(in_order["piece"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("learned"), span))).alias("learned_spans"),
+            F.array_join(pieces, "").alias("text"),
+            F.sort_array(learned).alias("learned_spans"),
         )
+        .withColumnRenamed("group", "conv_id")
+        .drop("stretch")
     )

@@ -70,7 +70,7 @@ def test_odd_turns(spark):
 
 
 def test_a_runaway_conversation_is_rendered_whole_in_parts_and_absorbs_its_snapshot(spark):
-    turns = [("ua"[place % 2], str(place)) for place in range(250)]
+    turns = [("ua"[place % 2], str(place)) for place in range(300)]
     rows = [(1, place, *turn) for place, turn in enumerate(turns[:230])]
     rows += [(2, 3 * place + 50, *turn) for place, turn in enumerate(turns)]
     found = format_chats(spark.createDataFrame(rows, SCHEMA), BRIEF, part_turns=100)

@@ -14,10 +14,10 @@ _ROUNDING = 1e-6
 class Likeness:
     """What counts as a repeated passage, and how hard it is looked for.
 
-    Two passages match if both have ``min_words`` words, they begin and end alike, and their shingles
-    have a Jaccard similarity of at least ``similarity``. Passages are compared if ``agreeing`` of
-    their ``hashes`` min-hashes are equal. By default, that is 98% of the shortest and least similar
-    matches, and more of all others.
+    Two passages match if both have ``min_words`` words, they begin and end alike, and their
+    shingles have a Jaccard similarity of at least ``similarity``. Passages are compared if
+    ``agreeing`` of their ``hashes`` min-hashes are equal. By default, that is 98% of the shortest
+    and least similar matches, and more of all others.
     """
 
     min_words: int = 50
@@ -27,8 +27,10 @@ class Likeness:
     agreeing: int = 3
 
     def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.agreeing <= self.hashes):
-            raise ValueError("a shingle must fit in a passage, and enough hashes be there to agree")
+        if not 0 < self.shingle_words <= self.min_words:
+            raise ValueError("a shingle must fit in the shortest passage")
+        if not 0 < self.agreeing <= self.hashes <= 256:
+            raise ValueError("there must be as many hashes as are to agree, and at most 256")
 
     @property
     def width(self) -> int:
@@ -37,7 +39,7 @@ class Likeness:
 
     @property
     def max_gap(self) -> int:
-        """How many shingles in a row may differ, so that a long match swallows no text of its own."""
+        """How many shingles in a row may differ, lest a long match swallow original text."""
         return round((1 - self.similarity) * self.min_words) + self.shingle_words - 1
 
 
@@ -62,10 +64,11 @@ def similar_spans(
         best_from_the_end = np.maximum.accumulate(closing[::-1])
         last = len(chain) - 1 - np.searchsorted(best_from_the_end, opening - _ROUNDING)
         long = np.minimum(end[last] - start, source_end[last] - source_start) >= likeness.width
-        yield from zip(start[long].tolist(), (end[last][long] + likeness.shingle_words - 1).tolist())
+        word_ends = end[last] + likeness.shingle_words - 1
+        yield from zip(start[long].tolist(), word_ends[long].tolist())
 
 
-def _chains(own: np.ndarray, other: np.ndarray, max_gap: int) -> Iterator[list[tuple[int, int, int]]]:
+def _chains(own: np.ndarray, other: np.ndarray, max_gap: int) -> Iterator[list[tuple[int, ...]]]:
     """Common runs, as start, start in ``other`` and length, grouped while they follow closely.
 
     A shingle that cannot continue a chain starts a new one, at its first place in ``other``.

@@ -40,17 +40,19 @@ from airtally.llm.texts import as_binary, separated_bytes, split_words, text_por
 _DOC = ["doc", "version"]
 _SOURCE = ["source", "source_version"]
 _UNNAMED = 2**63 - 1
+# The lowest bits of a signature say which hash function it is from.
+_SEED_BITS = 8
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Every row, with the passages cut from ``text`` that a document with a smaller id also has.
 
-    Adds ``removed_words`` and ``passages``: for each cut its ``start`` and ``end``, counted in words
-    of the original text, and the ``source_id`` of an earlier document that has it. The case of A to
-    Z and the kind of white space do not matter. A text without such a passage, be it null or empty,
-    comes back unchanged; one that is all repeats comes back empty. Repeats within one document stay.
-    Repeated rows are one document and get the same result. Different texts under one id are
-    different documents.
+    Adds ``removed_words`` and ``passages``: for each cut its ``start`` and ``end``, counted in
+    words of the original text, and the ``source_id`` of an earlier document that has it. The case
+    of A to Z and the kind of white space do not matter. A text without such a passage, be it null
+    or empty, comes back unchanged; one that is all repeats comes back empty. Repeats within one
+    document stay. Repeated rows are one document and get the same result. Different texts under one
+    id are different documents.
     """
     keyed = docs.select(whole_row(), *_keys())
     texts = docs.select(*_keys(), "text")
@@ -59,8 +61,9 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     cuts = spans.groupBy(*_DOC).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", source_id))).alias("spans")
     )
+    marked = keyed.join(settle(cuts), _DOC, "left")
     touched = F.when(F.isnotnull("spans"), F.col("row.text").cast("binary"))
-    cut = keyed.join(cuts, _DOC, "left").select("row", F.inline(F.array(_cut(touched, "spans"))))
+    cut = marked.select("row", F.inline(F.array(_cut(touched, "spans"))))
     return unpacked(
         cut,
         text=F.coalesce(F.col("rest").cast("string"), "row.text"),
@@ -75,7 +78,7 @@ def _keys() -> list[Column]:
 
 
 def _repeated_spans(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Ranges of words, ``start`` to ``end``, that the document ``source`` has too. They may overlap."""
+    """Ranges of words, ``start`` to ``end``, that the document ``source`` has too."""
     leads = settle(_leads(settle(_shared_windows(texts, likeness)), likeness))
     findings = settle(_verified(leads, texts, likeness))
     doubtful = findings.where(F.isnull("source")).drop("source")
@@ -104,16 +107,17 @@ def _shared_windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _leads(windows: DataFrame, likeness: Likeness) -> DataFrame:
-    """Ranges of passage starts to compare with a range in a source; without a source if doubtful."""
+    """Ranges of passage starts, each with a range in a source, or without one if doubtful."""
     leaders = (
         windows.groupBy("signature", "salt")
         .agg(F.min(F.struct(*_DOC, "first", "end")).alias("leader"))
         .withColumn("leader", F.min("leader").over(Window.partitionBy("signature")))
     )
+    seed = F.col("signature").bitwiseAND(2**_SEED_BITS - 1).alias("seed")
     collisions = (
         windows.join(leaders, ["signature", "salt"])
         .groupBy(*_DOC)
-        .agg(F.collect_list(F.struct("first", "end", "leader")).alias("collisions"))
+        .agg(F.collect_set(F.struct("first", "end", "leader", seed)).alias("collisions"))
         .where(F.size("collisions") >= likeness.agreeing)
     )
     return _each_batch(
@@ -125,12 +129,12 @@ def _leads(windows: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _verified(leads: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The spans that their ``source`` confirms, and a ``digest`` of each one that stays doubtful."""
+    """The spans that a ``source`` confirms, and a ``digest`` of each that stays doubtful."""
     sourced = leads.where(F.isnotnull("source"))
     involved = leads.select(*_DOC).union(sourced.select(*_SOURCE)).distinct()
     words = settle(
         _each_batch(
-            texts.join(involved, _DOC, "left_semi"),
+            texts.dropDuplicates(_DOC).join(involved, _DOC, "left_semi"),
             _hashed_words,
             "doc long, version long, words binary",
         )
@@ -161,7 +165,8 @@ def _each_batch(
         for batch in batches:
             for columns in work(batch):
                 blank = pa.nulls(len(columns["doc"]))
-                yield pa.record_batch({f.name: columns.get(f.name, blank) for f in fields}).cast(fields)
+                filled = {name: columns.get(name, blank) for name in fields.names}
+                yield pa.record_batch(filled).cast(fields)
 
     return rows.mapInArrow(run, schema)
 
@@ -171,6 +176,7 @@ def _salted_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> It
 
     The rest are ``known`` to be shared and are salted, so no task gets all of a common signature.
     """
+    batch = batch.filter(changes(*(batch[name].to_numpy() for name in _DOC)))
     texts = batch["text"]
     found = [_windows(texts[part], part.start, likeness) for part in text_portions(texts)]
     signature, row, first, end = np.concatenate(found, axis=1)
@@ -203,7 +209,8 @@ def _windows(texts: pa.Array, first_row: int, likeness: Likeness) -> np.ndarray:
         left, centre, right = compact_windows(hashes, places, extents, likeness.width)
         starts = np.array(passage_starts(left, centre, right, likeness.width))
         row = rows[centre]
-        found.append([hashes[centre].view(np.int64), first_row + row, *(starts - words.bounds[row])])
+        signature = (hashes[centre] >> _SEED_BITS << _SEED_BITS).view(np.int64) | seed
+        found.append([signature, first_row + row, *(starts - words.bounds[row])])
     windows = np.concatenate(found, axis=1)
     return windows[:, np.argsort(windows[1])]
 
@@ -212,7 +219,7 @@ def _joined_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[dic
     """The candidates of a batch of documents, and then their doubtful ranges."""
     row = owners(list_sizes(batch["collisions"]))
     doc, version = (batch[name].to_numpy() for name in _DOC)
-    *own, leader = batch["collisions"].flatten().flatten()
+    *own, leader, _ = batch["collisions"].flatten().flatten()
     own = Intervals(*(column.to_numpy() for column in own))
     source, source_version, *other = (column.to_numpy() for column in leader.flatten())
     other = Intervals(*other)
@@ -300,10 +307,11 @@ def _merged(spans: list[tuple]) -> list[tuple]:
 
 
 def _cut(text: Column, spans: Column | str) -> Column:
-    """The ``rest`` of a text without the spans, and what was cut. Without spans, the rest is null."""
+    """The ``rest`` of a text, which is null if there are no spans, and what was cut."""
 
     @F.arrow_udf(
-        "rest binary, removed_words long, passages array<struct<start int, end int, source_id long>>"
+        "rest binary, removed_words long, "
+        "passages array<struct<start int, end int, source_id long>>"
     )
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         found = [_merged([tuple(s.values()) for s in own.as_py() or []]) for own in span_lists]

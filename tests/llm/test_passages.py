@@ -6,9 +6,11 @@ import re
 import numpy as np
 import pytest
 
+from airtally.llm import passages
 from airtally.llm.alignment import Likeness, similar_spans
 from airtally.llm.arrays import scramble
 from airtally.llm.compact_windows import Intervals, compact_windows
+from airtally.llm.frames import settle
 from airtally.llm.passages import remove_repeated_passages
 from tests.llm.corpora import (
     documents,
@@ -59,7 +61,9 @@ def test_every_long_subsequence_lies_in_one_window_which_has_its_min_hash(kinds)
             assert hashes[centre[window]] == hashes[a:b].min()
 
 
-@pytest.mark.parametrize("size, edits, matches", [(50, [25], True), (50, [15, 35], False), (49, [], False)])
+@pytest.mark.parametrize(
+    "size, edits, matches", [(50, [25], True), (50, [15, 35], False), (49, [], False)]
+)
 def test_verification_needs_fifty_words_and_four_fifths_of_the_shingles(size, edits, matches):
     source = np.arange(1000, 1200, dtype=np.uint32)
     own = np.concatenate([np.arange(30), source[70 : 70 + size], np.arange(30)]).astype(np.uint32)
@@ -77,16 +81,18 @@ def test_exact_and_near_repeats_go_and_nothing_else_does(spark):
         shared[:45] + shared[46:90] + ["inserted"] + shared[90:135],
         edited(shared, 12),
     ]
-    found = cut(spark, [words(n, 80) + insert + words(-n - 1, 80) for n, insert in enumerate(inserts)])
+    texts = [words(n, 80) + insert + words(-n - 1, 80) for n, insert in enumerate(inserts)]
+    found = cut(spark, texts)
     assert [row.removed_words for row in found] == [0, 50, 0, 200, 135, 0]
-    assert found[3].passages == [(80, 280, 0)] and found[3].text == f"{prose(3, 80)} {prose(-4, 80)}"
+    assert found[3].passages == [(80, 280, 0)]
+    assert found[3].text == f"{prose(3, 80)} {prose(-4, 80)}"
 
 
 def test_a_repeat_is_found_though_each_of_its_shingles_first_occurs_elsewhere(spark):
     shared = words("shared", 60)
-    scraps = [words(n, 50) + shared[n : n + 5] + words(-n - 1, 50) for n in range(56)] * 3
-    scraps = [words(("start", n), 25) + scrap[45:60] + words(("end", n), 25) for n, scrap in enumerate(scraps)]
-    found = cut(spark, [*scraps, shared[:45] + words("a", 50), words("b", 50) + shared[15:], shared, shared])
+    scraps = [words(n, 30) + shared[n % 56 :][:5] + words(-n - 1, 30) for n in range(3 * 56)]
+    halves = [shared[:45] + words("a", 50), words("b", 50) + shared[15:]]
+    found = cut(spark, [*scraps, *halves, shared, shared])
     assert [row.removed_words for row in found] == [0] * (len(found) - 1) + [60]
     assert found[-1].text == ""
 
@@ -107,10 +113,10 @@ def test_no_word_for_word_repeat_survives_in_a_patchwork(spark):
     assert sorted(remove_repeated_passages(docs.repartition(9)).collect()) == found
 
 
-def test_the_sample_corpus_loses_all_its_repeats_and_only_passages_that_were_there_before(spark, sample_dir):
+def test_the_sample_corpus_loses_all_its_repeats_and_no_new_passage(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     texts = [row.text.encode().lower().split() for row in sorted(docs.collect())]
-    found, expected = sorted(remove_repeated_passages(docs).collect()), list(verbatim_repeats(texts))
+    found, expected = sorted(remove_repeated_passages(docs).collect()), verbatim_repeats(texts)
     assert all(places <= removed(row) for row, places in zip(found, expected, strict=True))
     seen = set()
     for row, text in zip(found, texts):
@@ -121,6 +127,20 @@ def test_the_sample_corpus_loses_all_its_repeats_and_only_passages_that_were_the
         seen.update(shingles)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_compared_once(spark, monkeypatch):
+    def counting_settle(rows):
+        settled = settle(rows)
+        if {"source", "words"} & set(rows.columns):
+            sizes.append(settled.count())
+        return settled
+
+    sizes, shared = [], prose("shared", 60)
+    monkeypatch.setattr(passages, "settle", counting_settle)
+    rows = [(0, shared), (1, shared)] * 300 + [(n, prose(n, 60)) for n in range(2, 302)]
+    found = remove_repeated_passages(documents(spark, rows)).groupBy("removed_words").count()
+    assert tuples(found) == [(0, 600), (60, 300)] and max(sizes) <= 2
+
+
 def test_odd_rows(spark):
     copies = [
         (9100, f"Keep\nthis.  {re.sub(' ', '\t', prose('long', 150_000))}\n", "web"),

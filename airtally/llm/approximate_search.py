@@ -128,7 +128,7 @@ def nearest(
     significance: float = 0.002,
     batch_rows: int = 8192,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``id`` and exact cosine ``score`` of the ``k`` nearest that are found.
+    """``query_id``, ``rank``, ``id`` and exact cosine ``score`` of the ``k`` nearest found.
 
     A query probes at least ``probes`` lists, and more until they hold ``k`` other rows. It never
     finds its own id, and ties go to the smaller id. Each test abandons a true neighbour with a
@@ -169,7 +169,7 @@ def _nearest(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _centroids(sample: np.ndarray, lists: int) -> np.ndarray:
-    """Spherical k-means from the first rows. A centroid that loses all members stays where it is."""
+    """Spherical k-means from the first rows. A centroid without members stays where it is."""
     centroids = sample[:lists]
     for _ in range(_CLUSTERING_PASSES):
         sums = _ROUNDING * centroids
@@ -201,7 +201,8 @@ def _route(
     """Each query once for every shard it needs, with its ``reach``: the last centroid's cosine."""
     sizes = np.diff(layout.bounds)
     first_shard = layout.bounds[:-1] // layout.shard_rows
-    shard_counts = np.where(sizes, (layout.bounds[1:] - 1) // layout.shard_rows - first_shard + 1, 0)
+    last_shard = (layout.bounds[1:] - 1) // layout.shard_rows
+    shard_counts = np.where(sizes, last_shard - first_shard + 1, 0)
     for batch in batches:
         for part in map(batch.take, _slabs(np.arange(len(batch)))):
             cosines = layout.directions(part["vector"]) @ layout.centroids.T
@@ -236,7 +237,8 @@ def _search(
             others = query_ids[asking[query]] != ids[asked[member]]
             query, member = asking[query[others]], asked[member[others]]
             products = (vectors[query] * members[member]).sum(axis=1)
-            shortlists.offer(query, ids[member], products / (lengths[query] * member_lengths[member]))
+            cosines = products / (lengths[query] * member_lengths[member])
+            shortlists.offer(query, ids[member], cosines)
     query, place = np.nonzero(shortlists.scores > -np.inf)
     found = query_ids[query], shortlists.ids[query, place], shortlists.scores[query, place]
     return pa.table(found, ["query_id", "id", "score"])

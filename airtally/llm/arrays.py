@@ -40,7 +40,8 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 def row_counts(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct row and item, and how often it occurs. Only an item's lowest 40 bits count."""
     bits = 40
-    found, counts = np.unique(rows << bits | items.astype(np.int64) & 2**bits - 1, return_counts=True)
+    keys = rows << bits | items.astype(np.int64) & 2**bits - 1
+    found, counts = np.unique(keys, return_counts=True)
     return found >> bits, found & 2**bits - 1, counts
 
 

@@ -121,7 +121,8 @@ class Tokenizer:
 
         def offer(start: int) -> None:
             end = following[following[start]]
-            merges[start] = self._ranks.get(piece[start:end], _NO_MERGE) if end <= size else _NO_MERGE
+            pair = piece[start:end] if end <= size else None
+            merges[start] = self._ranks.get(pair, _NO_MERGE)
             if merges[start] != _NO_MERGE:
                 heapq.heappush(heap, merges[start] << _PLACE_BITS | start)
 

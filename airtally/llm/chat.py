@@ -49,7 +49,8 @@ def format_chats(
     turns = _turns(log.where(F.isnotnull("conv_id")), part_turns)
     prefixes = _prefixes(turns)
     part = F.row_number().over(Window.partitionBy("group").orderBy("stretch")) - 1
-    kept = prefixes.select(_PART).distinct().join(_maximal(prefixes), "group").withColumn("part", part)
+    stretches = prefixes.select(_PART).distinct()
+    kept = stretches.join(_maximal(prefixes), "group").withColumn("part", part)
     texts = turns.join(kept, _PART).select("*", digest("text"))
     return _rendered(texts.dropDuplicates([*_PART, *_TURN_ORDER]), template)
 

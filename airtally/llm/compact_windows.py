@@ -1,9 +1,9 @@
 """Compact windows, and the interval joins that turn their collisions into candidate passages.
 
 In the Cartesian tree of a text's token hashes, a node is the smallest hash between its ``left`` and
-``right`` ends. Every subsequence in there that holds the node's ``centre`` has that min-hash, so one
-compact window stands for all of them. Only nodes that are as wide as a passage matter, and a text
-has about two of them for each passage length.
+``right`` ends. Every subsequence in there that holds the node's ``centre`` has that min-hash, so
+one compact window stands for all of them. Only nodes that are as wide as a passage matter, and a
+text has about two of them for each passage length.
 """
 
 from typing import NamedTuple
@@ -34,7 +34,8 @@ class Intervals(NamedTuple):
 
     def hulls(self, starts: np.ndarray) -> "Intervals":
         """The smallest interval around each run of intervals."""
-        return Intervals(np.minimum.reduceat(self.first, starts), np.maximum.reduceat(self.end, starts))
+        first, end = np.minimum.reduceat(self.first, starts), np.maximum.reduceat(self.end, starts)
+        return Intervals(first, end)
 
 
 def compact_windows(
@@ -58,7 +59,9 @@ def compact_windows(
     return tuple(np.concatenate(levels).T)
 
 
-def passage_starts(left: np.ndarray, centre: np.ndarray, right: np.ndarray, width: int) -> Intervals:
+def passage_starts(
+    left: np.ndarray, centre: np.ndarray, right: np.ndarray, width: int
+) -> Intervals:
     """Where those subsequences of a compact window start that have exactly ``width`` tokens."""
     return Intervals(np.maximum(left, centre - width + 1), np.minimum(centre, right - width) + 1)
 

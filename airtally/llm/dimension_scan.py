@@ -22,7 +22,7 @@ def column_blocks(rotated: np.ndarray) -> np.ndarray:
 
 
 def critical_shares(dimensions: int, significance: float) -> list[float]:
-    """After each block, the share of a distance that is exceeded with probability ``significance``."""
+    """After each block, the share of a distance that is exceeded by chance ``significance``."""
     grid, shares = (np.arange(_GRID) + 0.5) / _GRID, []
     for seen in range(BLOCK_WIDTH, dimensions, BLOCK_WIDTH):
         density = (seen / 2 - 1) * np.log(grid) + ((dimensions - seen) / 2 - 1) * np.log1p(-grid)

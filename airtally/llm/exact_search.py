@@ -69,7 +69,7 @@ class ApproximationFile:
         self._vectors = components.reshape(len(self._ids), -1)
         self.width, self.reads = self._vectors.shape[1], 0
         bits, packed = shard["bits"][0].as_py(), np.frombuffer(shard["cells"][0].as_py(), np.uint8)
-        digits = np.unpackbits(packed, count=self._vectors.size * bits).reshape(-1, self.width, bits)
+        digits = np.unpackbits(packed)[: self._vectors.size * bits].reshape(-1, self.width, bits)
         cells = np.packbits(digits, axis=2, bitorder="little")[:, :, 0]
         low, high = (ends.reshape(self.width, -1)[range(self.width), cells] for ends in (low, high))
         self._centres = (low + high) / 2
@@ -89,7 +89,9 @@ class ApproximationFile:
             others = others[lower[others] <= np.partition(upper[others], k - 1)[k - 1]]
         unread = others[np.argsort(lower[others], kind="stable")]
         best, scores, step = unread[:0], query[:0], k
-        while len(unread) and (len(best) < k or (lower[unread[0]], unread[0]) < (-scores[-1], best[-1])):
+        while len(unread):
+            if len(best) == k and (-scores[-1], best[-1]) < (lower[unread[0]], unread[0]):
+                break
             read, unread = unread[:step], unread[step:]
             best, scores = np.append(best, read), np.append(scores, self._read(read, query))
             order = np.lexsort((best, -scores))[:k]
@@ -107,8 +109,8 @@ class ApproximationFile:
 def _approximated(members: pa.Table, bits: int) -> pa.Table:
     """A shard's row of the index. Members are in the order of their ids, which settles ties.
 
-    Half of the marks between cells are quantiles and half are evenly spaced, so that neither a dense
-    cluster nor an outlier leaves most vectors in wide cells.
+    Half of the marks between cells are quantiles and half are evenly spaced, so that neither a
+    dense cluster nor an outlier leaves most vectors in wide cells.
     """
     members = members.sort_by("id")
     vectors = as_matrix(members["vector"])
@@ -134,7 +136,8 @@ def _search(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         file = ApproximationFile(shard)
         for batch in queries.to_batches(_QUERIES_AT_ONCE):
             matrix = as_matrix(batch["vector"], file.width)
-            for own_id, *query in zip(batch["id"].to_pylist(), matrix, *file.distance_bounds(matrix)):
+            bounds = file.distance_bounds(matrix)
+            for own_id, *query in zip(batch["id"].to_pylist(), matrix, *bounds):
                 ids, scores = file.nearest(own_id, *query, k)
                 rows += [(own_id, *found) for found in zip(ids.tolist(), scores.tolist())]
     kinds = {"query_id": pa.int64(), "id": pa.int64(), "score": queries["vector"].type.value_type}

@@ -66,7 +66,8 @@ def plan_mix(
 def mixed_documents(plan: DataFrame) -> DataFrame:
     """The mix that ``plan_mix`` planned in words: each row once for every ``epoch`` that takes it.
 
-    The one document at which a source's budget runs out ends there. Rows without words are left out.
+    The one document at which a source's budget runs out ends there. Rows without words are left
+    out.
     """
     epochs = F.sequence(F.lit(0), F.expr("(taken - 1) div size").cast("int"))
     repeated = plan.where(F.col("taken") > 0).withColumn("epoch", F.explode(epochs))
@@ -101,7 +102,8 @@ def _targets(totals: DataFrame, weights: DataFrame, share: float, max_epochs: fl
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     budget = F.sum("source_size").over(everyone) * float(share)
     budget_left = budget - F.coalesce(F.sum("most").over(before), F.lit(0))
-    weight_left = F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(before), F.lit(0))
+    weight_before = F.coalesce(F.sum("weight").over(before), F.lit(0))
+    weight_left = F.sum("weight").over(everyone) - weight_before
     offer = F.when(F.col("weight") > 0, F.try_divide(budget_left, weight_left))
     per_weight = F.coalesce(F.max("offer").over(everyone), F.lit(0))
     return sources.withColumn("offer", offer).select(

@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 
-from airtally.llm.texts import LETTER, NUMBER, OTHER, SPACE, character_classes, code_points
+from airtally.llm.texts import OTHER, SPACE, character_classes, code_points
 
 # Classes that depend on what follows: the last white space before something else, if it is a blank
 # and if it is not; an apostrophe before one or two letters of a contraction; the end of a text.

@@ -96,7 +96,8 @@ def fit_quality(
     chance = np.random.default_rng(seed)
     parameters[:, 1:] = chance.normal(0, _INITIAL_FACTOR, (len(parameters), rank))
     statistics = bags.values[bags.features < STATISTICS].reshape(-1, STATISTICS)
-    model = QualityModel(parameters, statistics.mean(axis=0), statistics.std(axis=0) + _LEAST_SPREAD)
+    means, spreads = statistics.mean(axis=0), statistics.std(axis=0) + _LEAST_SPREAD
+    model = QualityModel(parameters, means, spreads)
     optimiser = Adagrad(parameters, _RATE)
     for batch, truth in minibatches(bags, targets, steps, chance):
         optimiser.step(batch.features, _gradients(model, model.standardised(batch), truth))

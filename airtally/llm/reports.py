@@ -31,13 +31,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def default_tokenizer(spark: SparkSession) -> bpe.Tokenizer:
-    """The vocabulary ``RANK_FILE``, from the folder that ``TOKENIZER_DIR`` names on this machine."""
+    """The vocabulary ``RANK_FILE``, from the local folder that ``TOKENIZER_DIR`` names."""
     folder = Path(os.environ["TOKENIZER_DIR"]).absolute()
     return bpe.load_tokenizer(spark, f"file://{folder / RANK_FILE}")
 
 
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
-    """The quality of ``text``, from a model of ``labels.quality`` that sees nothing but the text."""
+    """The quality of ``text``, from a model of ``labels.quality`` that sees only the text."""
     metadata = [length_class("text")]
     known = labels.select("doc_id", F.col("quality").alias("label"))
     return fit_quality(docs, known, metadata).score("text", metadata)
@@ -81,9 +81,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard, of 16 with near-equal bytes, and its ``slot`` in that shard's order."""
+    """Every document's shard, of 16 with near-equal bytes, and its position in it as ``slot``."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    checksum = F.crc32(F.col("text").cast("binary"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     records = settle(sharding.measured(docs).withColumn("text_crc32", checksum).drop("text"))
     maps = new_work_folder(spark, "slot-maps")
     sharding.rebalance(records, sharding.SlotMap.initial(SHARDS)).save(spark, maps)

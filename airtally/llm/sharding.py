@@ -22,7 +22,8 @@ class SlotMap:
     """Which shard holds each slot.
 
     Equal texts share a slot, and so a shard. The exception is a slot that alone outweighs a shard's
-    fair share: it is listed as ``scattered``, and its records are dealt over all slots by their ids.
+    fair share: it is listed as ``scattered``, and its records are dealt over all slots by their
+    ids.
     """
 
     version: int
@@ -114,7 +115,7 @@ def numbered(assigned: DataFrame) -> DataFrame:
 
 
 def moved(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
-    """The ``measured`` records that change shards between two versions, with their ``old_shard``."""
+    """The ``measured`` records that change shards between two versions, with ``old_shard``."""
     leaving = records.where(old.shard() != new.shard())
     return assign(leaving.withColumn("old_shard", old.shard()), new)
 

@@ -135,7 +135,7 @@ def _bucketed(fingerprints: DataFrame, radius: int, bucket_rows: int) -> Iterato
         raise ValueError("the radius must be 0 to 63 bits, and a bucket hold 2 ** radius rows")
     entries, masks = fingerprints.withColumn("mask", F.lit(0)), [0]
     while masks:
-        finer = F.create_map(*(F.lit(item) for mask in masks for item in (mask, _cut(mask, radius))))
+        finer = F.create_map(*(F.lit(x) for mask in masks for x in (mask, _cut(mask, radius))))
         entries = entries.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
         entries = entries.select("mask", F.expr("fingerprint & mask").alias("key"), "fingerprint")
         sizes = entries.groupBy("mask", "key").count()

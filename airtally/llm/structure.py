@@ -67,4 +67,5 @@ def _byte_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     kinds = kind_of.take(data)
     counted = np.flatnonzero(kinds >= 0)
     cells = owners(np.diff(np.searchsorted(counted, bounds))) * len(_BYTE_KINDS) + kinds[counted]
-    return np.bincount(cells, None, (len(bounds) - 1) * len(_BYTE_KINDS)).reshape(len(bounds) - 1, -1)
+    shape = len(bounds) - 1, len(_BYTE_KINDS)
+    return np.bincount(cells, minlength=np.prod(shape)).reshape(shape)

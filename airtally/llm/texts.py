@@ -50,7 +50,8 @@ def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def separated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``texts`` with one blank after each, so that no word spans two of them."""
-    return flat_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" "))
+    present = texts.cast(pa.binary()).fill_null(b"")
+    return flat_bytes(pc.binary_join_element_wise(present, b"", b" "))
 
 
 def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,8 @@ class Subwords:
         rows = owners(np.diff(np.searchsorted(places, bounds)))
         points = np.pad(points * self.in_word.take(points), (1, _LONGEST_NGRAM))
         count, found = len(rows), []
-        hashes = ((points[:count] + np.uint64(1)) * _MULTIPLIER + points[1 : count + 1]) * _MULTIPLIER
+        hashes = (points[:count] + np.uint64(1)) * _MULTIPLIER
+        hashes = (hashes + points[1 : count + 1]) * _MULTIPLIER
         unbroken = np.ones(count, bool)
         for last in range(2, _LONGEST_NGRAM):
             unbroken &= points[last - 1 : last - 1 + count] != 0
@@ -84,7 +85,7 @@ class Subwords:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary, a vector for the blank and for each of its entries, and the softmax weights."""
+    """The vocabulary, a vector for the blank and for each entry, and the softmax's weights."""
 
     subwords: Subwords
     vocabulary: np.ndarray
@@ -96,7 +97,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            bags = (self.subwords.bags(texts[part], self.vocabulary) for part in text_portions(texts))
+            parts = (texts[part] for part in text_portions(texts))
+            bags = (self.subwords.bags(part, self.vocabulary) for part in parts)
             return pa.array(np.concatenate([self.forward(own)[0][:, 1] for own in bags]))
 
         return toxicity(F.make_valid_utf8(text))
@@ -119,10 +121,11 @@ def fit_toxicity(
     steps: int = 1500,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Fit vectors and softmax to a ``labelled_sample`` by log loss. Without any label, it scores 0.5.
+    """Fit vectors and softmax to a ``labelled_sample`` by log loss. Without labels, it scores 0.5.
 
     An n-gram enters the vocabulary if toxic texts have it ``lift`` times as often as others, with a
-    likelihood-ratio statistic of at least ``evidence``. Chance reaches 10 about once in 1,000 times.
+    likelihood-ratio statistic of at least ``evidence``. Chance reaches 10 about once in 1,000
+    times.
     """
     inputs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     sample = labelled_sample(inputs, labels, limits)

@@ -80,7 +80,7 @@ class Adagrad:
 
 
 def labelled_sample(inputs: DataFrame, labels: DataFrame, limits: SampleLimits) -> DataFrame:
-    """The columns of ``inputs`` other than ``doc_id``, and ``label``, for a sample of the documents.
+    """A sample of the documents, with their ``label`` and all columns but ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``label``, which is 0 or 1. Null labels are ignored. Equal inputs
     count once, and labels that disagree count as their mean.
@@ -94,7 +94,8 @@ def labelled_sample(inputs: DataFrame, labels: DataFrame, limits: SampleLimits)
         .limit(limits.documents)
     )
     labelled = inputs.join(F.broadcast(chosen), "doc_id")
-    sample = settle(labelled.groupBy(inputs.drop("doc_id").columns).agg(F.avg("label").alias("label")))
+    features = inputs.drop("doc_id").columns
+    sample = settle(labelled.groupBy(features).agg(F.avg("label").alias("label")))
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     counts = sorted(sample.groupBy(size).count().collect())
     fitting = np.searchsorted(np.cumsum([a * b for a, b in counts]), limits.text_bytes, "right")
@@ -119,13 +120,14 @@ def collect_bags(
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
     flat = (column.flatten().to_numpy() for column in (features, values))
     order = np.argsort(table["key"].to_numpy())
-    return Bags(bounds_of(list_sizes(features)), *flat).take(order), table["label"].to_numpy()[order]
+    bags = Bags(bounds_of(list_sizes(features)), *flat)
+    return bags.take(order), table["label"].to_numpy()[order]
 
 
 def minibatches(
     bags: Bags, labels: np.ndarray, steps: int, chance: np.random.Generator, size: int = 64
 ) -> Iterator[tuple[Bags, np.ndarray]]:
-    """``steps`` batches, which go through the rows in a shuffled order; none if there are no rows."""
+    """``steps`` batches, which go through the rows in a shuffled order; none without rows."""
     if len(labels):
         epochs = [chance.permutation(len(labels)) for _ in range(steps * size // len(labels) + 1)]
         for rows in np.concatenate(epochs)[: steps * size].reshape(steps, size):

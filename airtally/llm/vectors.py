@@ -49,7 +49,7 @@ def search_shards(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
 ) -> DataFrame:
-    """Call ``search`` with the rows of each ``shard`` and each batch of the queries routed to it."""
+    """Call ``search`` with the rows of each ``shard`` and each batch of queries routed to it."""
     copies = shards.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
     batched = routed.withColumn("batch", F.pmod(F.xxhash64("id", F.lit(1)), batches).cast("int"))
     tiles = copies.groupBy("shard", "batch").cogroup(batched.groupBy("shard", "batch"))

@@ -45,7 +45,7 @@ def assert_same_ids(tokenizer, library, texts):
 
 
 def test_the_automaton_cuts_every_short_string_as_the_pattern_does():
-    texts = ["".join(letters) for size in range(6) for letters in product("'srel7! \n", repeat=size)]
+    texts = ["".join(text) for size in range(6) for text in product("'srel7! \n", repeat=size)]
     data, bounds = separated_bytes(pa.array(texts))
     starts, joined = Splitter.build().piece_starts(data, bounds), data.tobytes().decode()
     pieces = [joined[start:end] for start, end in pairwise([*starts, len(data)])]
@@ -87,10 +87,11 @@ def test_offsets_place_every_token_in_its_text(tokenizer, library):
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer, library):
     encoded = bpe.encode(with_clashing_columns(documents(spark, odd_rows())), tokenizer)
-    found = encoded.select("doc_id", "n_tokens", "ids", bpe.decoded("ids", tokenizer).cast("string"))
+    decoded = bpe.decoded("ids", tokenizer).cast("string")
+    found = encoded.select("doc_id", "n_tokens", "ids", decoded)
     texts = [(doc_id, text or "") for doc_id, text, _ in odd_rows()]
     expected = [(doc_id, library.encode_ordinary(text), text) for doc_id, text in texts]
-    assert tuples(found) == in_order((doc_id, len(ids), ids, text) for doc_id, ids, text in expected)
+    assert tuples(found) == in_order((own, len(ids), ids, text) for own, ids, text in expected)
     assert "Exchange" not in plan_of(found)
 
 
@@ -98,7 +99,8 @@ def test_broken_bytes_and_null_ids(spark, tokenizer):
     # The text is corrupted on purpose: FF never occurs in UTF-8.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("string(x'61FF') AS text"))
     nothing = F.lit(None).cast("array<int>")
-    found = bpe.encode(docs, tokenizer).select(*(bpe.decoded(c, tokenizer) for c in ("ids", nothing)))
+    decoded = (bpe.decoded(ids, tokenizer) for ids in ("ids", nothing))
+    found = bpe.encode(docs, tokenizer).select(*decoded)
     assert tuples(found) == [("a�".encode(), b"")]
 
 

@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from airtally.llm.quality import QualityModel, fit_quality
 from airtally.llm.toxicity import fit_toxicity

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from airtally.llm import reports
+from airtally.llm.__main__ import main
 from airtally.llm.statements import EXACT_NEIGHBOURS_SQL
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.test_bpe import library_encoding
@@ -44,7 +45,10 @@ def test_approximate_neighbours_reach_their_recall(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "report, label, folds, held_out, accuracy",
-    [(reports.quality_scores, "quality", 5, 0, 0.98), (reports.toxicity_scores, "toxic", 3, 1, 0.95)],
+    [
+        (reports.quality_scores, "quality", 5, 0, 0.98),
+        (reports.toxicity_scores, "toxic", 3, 1, 0.95),
+    ],
 )
 def test_classifiers_are_right_on_labels_that_they_never_see(
     spark, sample_dir, docs, tmp_path, report, label, folds, held_out, accuracy
@@ -71,7 +75,7 @@ def test_shards_are_even_and_numbered_without_gaps(spark, sample_dir, docs):
 
 def test_simhash_classes_equal_brute_force(spark, sample_dir, docs):
     classes = plain_classes(list(docs.text.items()))
-    expected = [(doc_id, f"{signature % 2**64:016x}", first) for doc_id, signature, first in classes]
+    expected = [(doc_id, f"{bits % 2**64:016x}", first) for doc_id, bits, first in classes]
     assert sorted(reports.simhash_classes(spark, sample_dir).collect()) == expected
 
 
@@ -89,3 +93,11 @@ def test_tokens_equal_the_librarys_and_decode_to_the_text(spark, sample_dir, doc
         for packed in [struct.pack(f"<{len(ids)}I", *ids)]
     ]
     assert sorted(reports.token_round_trip(spark, sample_dir).collect()) == expected
+
+
+def test_the_command_line_writes_every_turn_of_the_sample_chats(spark, sample_dir, tmp_path):
+    main(["rendered_chats", "--data", sample_dir, "--output", str(tmp_path / "chats")])
+    turns = pd.read_parquet(f"{sample_dir}/conversations.parquet").sort_values("turn")
+    pieces = "<|im_start|>" + turns.role + "\n" + turns.text + "<|im_end|>\n"
+    found = pd.read_parquet(tmp_path / "chats").set_index("conv_id").text
+    assert found.to_dict() == pieces.groupby(turns.conv_id).sum().to_dict()

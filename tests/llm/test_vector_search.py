@@ -62,7 +62,8 @@ def test_exact_search_over_many_shards_and_batches(spark, bits):
 
 def test_the_bounds_hold_and_spare_most_exact_reads(spark, tmp_path):
     vectors = skewed_vectors(3000, 32)
-    exact_search.build_index(table(spark, enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/i")
+    index = exact_search.build_index(table(spark, enumerate(vectors.tolist())))
+    index.write.parquet(f"{tmp_path}/i")
     file = exact_search.ApproximationFile(spark.read.parquet(f"{tmp_path}/i").toArrow())
     queries = vectors[2:300:30]
     lower, upper = file.distance_bounds(queries)

@@ -1,9 +1,11 @@
 """Verifying a candidate passage against the words of its source."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 
 from airtally.llm.arrays import bounds_of, shingle_hashes
 
@@ -43,6 +45,49 @@ class Likeness:
         return round((1 - self.similarity) * self.min_words) + self.shingle_words - 1
 
 
+def verify(words: np.ndarray, leads: list[dict], likeness: Likeness) -> Iterator[tuple]:
+    """Start, end, and either source or digest, for each span that one document's leads give.
+
+    A lead is a range of starts, ``first`` to ``end``. With a ``source`` and its ``excerpt``, it
+    gives the spans that match. Without, it is doubtful and gives a digest of each passage in it
+    that no source has word for word.
+    """
+    size = likeness.min_words
+    passages = shingle_hashes(words, size)
+    doubtful, explained = np.zeros((2, len(passages)), bool)
+    for lead in leads:
+        first, starts = lead["first"], slice(lead["first"], lead["end"])
+        if lead["source"] is None:
+            doubtful[starts] = True
+            continue
+        source_words = np.frombuffer(lead["excerpt"], np.uint32)
+        known = np.sort(shingle_hashes(source_words, size))
+        verbatim = known.take(known.searchsorted(passages[starts]), mode="clip") == passages[starts]
+        explained[starts] |= verbatim
+        runs = np.flatnonzero(np.diff(verbatim, prepend=False, append=False)).reshape(-1, 2)
+        spans = (runs + [0, size - 1]).tolist()
+        if not verbatim.all():
+            spans += similar_spans(words[first : lead["end"] + size - 1], source_words, likeness)
+        for start, end in merged(sorted(map(tuple, spans))):
+            yield first + start, first + end, lead["source"], None
+    places = defaultdict(list)
+    for start in np.flatnonzero(doubtful & ~explained).tolist():
+        places[xxhash.xxh3_128_digest(words[start : start + size])].append((start, start + size))
+    for digest, spans in places.items():
+        yield from ((start, end, None, digest) for start, end in merged(spans))
+
+
+def merged(spans: list[tuple]) -> list[tuple]:
+    """Sorted spans with those joined that overlap or touch. The first one's other fields stay."""
+    joined = []
+    for start, end, *rest in spans:
+        if joined and start <= joined[-1][1]:
+            start, earlier_end, *rest = joined.pop()
+            end = max(end, earlier_end)
+        joined.append((start, end, *rest))
+    return joined
+
+
 def similar_spans(
     words: np.ndarray, source_words: np.ndarray, likeness: Likeness
 ) -> Iterator[tuple[int, int]]:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from airtally.llm.arrays import changes
+from airtally.llm.arrays import changes, ranges
 
 _LOW_BITS = 32
 _LOW_MASK = 2**_LOW_BITS - 1
@@ -77,21 +77,36 @@ def overlaps(
     return turns[::2] >> _LOW_BITS, Intervals(turns[::2] & _LOW_MASK, turns[1::2] & _LOW_MASK)
 
 
-def candidates(
+def overlapping_pairs(
+    groups: np.ndarray, intervals: Intervals
+) -> tuple[np.ndarray, np.ndarray, Intervals]:
+    """Every two intervals of a group that overlap, and what they have in common.
+
+    A position lies in one window per hash function, so a window has only a few partners.
+    """
+    line = intervals.set_apart(groups)
+    order = np.argsort(line.first)
+    after = np.arange(len(order)) + 1
+    partners = np.searchsorted(line.first[order], line.end[order]) - after
+    one, other = np.repeat(order, partners), order[ranges(after, partners)]
+    end = np.minimum(intervals.end[one], intervals.end[other])
+    return one, other, Intervals(intervals.first[other], end)
+
+
+def agreeing_collisions(
     pairs: np.ndarray, own: Intervals, other: Intervals, agreeing: int, width: int
-) -> tuple[np.ndarray, Intervals, Intervals]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Join the colliding windows of each pair of texts where ``agreeing`` of them overlap in both.
 
-    Returns one collision of each candidate, and the candidate's range of starts in either text.
-    The last pass parts candidates that only the other text's intervals had kept together.
+    Returns the collisions of one candidate after another, and where each candidate starts. The last
+    pass parts candidates that only the other text's intervals had kept together.
     """
     kept, groups = np.arange(len(pairs)), pairs
     for side in (own, other, own):
         survivors, groups = _clusters(groups, side.at(kept), agreeing, width)
         kept = kept[survivors]
     order = np.argsort(groups)
-    kept, starts = kept[order], np.flatnonzero(changes(groups[order]))
-    return kept[starts], own.at(kept).hulls(starts), other.at(kept).hulls(starts)
+    return kept[order], np.flatnonzero(changes(groups[order]))
 
 
 def _clusters(

@@ -4,44 +4,40 @@
    document go further.
 2. Each such window collides with the first one of its min-hash, its leader. A passage in a million
    documents thus makes a million comparisons, and not their square.
-3. Interval joins find the places where enough hashes lead to the same earlier text. Those
-   candidates are verified against that text's words.
-4. A passage can slip through if its windows' leaders lie in several texts that each have only a bit
-   of it. The few places where that is possible are matched by digests of all their words. So every
-   word-for-word repeat is found, whatever the hashes do.
+3. Interval joins find the places where enough hashes lead to the same earlier text.
+4. The larger the corpus, the more often a leader shares no more than a common phrase. The windows
+   that led nowhere therefore go through steps 2 and 3 again in pairs, which chance seldom repeats.
+5. All candidates are verified against the words of their source.
+6. The few places where a word-for-word repeat could still have slipped through are matched by
+   digests of all their words. So every such repeat is found, whatever the hashes do.
 
 A document is keyed by ``doc`` and ``version``: its id, and a digest of its text.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airtally.llm.alignment import Likeness, similar_spans
-from airtally.llm.arrays import changes, list_sizes, owners, scramble, shingle_hashes
-from airtally.llm.compact_windows import (
-    Intervals,
-    candidates,
-    compact_windows,
-    overlaps,
-    passage_starts,
-)
+from airtally.llm import collisions
+from airtally.llm.alignment import Likeness, merged, verify
 from airtally.llm.frames import salt_count, salted_lookup, settle, unpacked, whole_row
 from airtally.llm.texts import as_binary, separated_bytes, split_words, text_portions, word_edges
 
 _DOC = ["doc", "version"]
 _SOURCE = ["source", "source_version"]
 _UNNAMED = 2**63 - 1
-# The lowest bits of a signature say which hash function it is from.
-_SEED_BITS = 8
+_WINDOWS = "signature long, salt int, known boolean, doc long, version long, first int, end int"
+_LEADS = (
+    "doc long, version long, first int, end int, "
+    "source long, source_version long, source_first int, source_end int"
+)
+_WORD_BYTES = 4
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -79,7 +75,7 @@ def _keys() -> list[Column]:
 
 def _repeated_spans(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Ranges of words, ``start`` to ``end``, that the document ``source`` has too."""
-    leads = settle(_leads(settle(_shared_windows(texts, likeness)), likeness))
+    leads = settle(_leads(texts, likeness))
     findings = settle(_verified(leads, texts, likeness))
     doubtful = findings.where(F.isnull("source")).drop("source")
     firsts = doubtful.groupBy("digest").agg(F.min(F.struct(*_DOC)).alias("first"))
@@ -90,41 +86,40 @@ def _repeated_spans(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return verified.union(repeats.select(*_DOC, "start", "end", "first.doc"))
 
 
-def _shared_windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The compact windows whose ``signature`` occurs in more than one document.
+def _leads(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Ranges of passage starts, each with a range in a source, or without one if doubtful.
 
-    Sorting makes a repeated task see the same batches, and so choose the same salts.
+    Windows are made from sorted or stored rows, so that a repeated task chooses the same salts.
     """
-    windows = _each_batch(
-        texts.sortWithinPartitions(*_DOC),
-        partial(_salted_windows, likeness=likeness, salts=salt_count(texts.sparkSession)),
-        "signature long, salt int, known boolean, doc long, version long, first int, end int",
+
+    def mapped(rows: DataFrame, work: Callable, schema: str, **options: int) -> DataFrame:
+        return _each_batch(rows, partial(work, likeness=likeness, **options), schema)
+
+    salts, agreeing = salt_count(texts.sparkSession), likeness.agreeing
+    in_order = texts.sortWithinPartitions(*_DOC)
+    singles = settle(_collided(mapped(in_order, collisions.single_windows, _WINDOWS, salts=salts)))
+    pairs = _collided(mapped(singles, collisions.paired_windows, _WINDOWS, salts=salts))
+    return (
+        mapped(singles, collisions.candidates, _LEADS, agreeing=agreeing)
+        .union(mapped(pairs, collisions.candidates, _LEADS, agreeing=max(agreeing - 1, 1)))
+        .union(mapped(singles, collisions.doubtful_ranges, _LEADS))
     )
-    meeting = Window.partitionBy("signature", "salt")
-    owner = F.xxhash64(*_DOC)
-    shared = F.col("known") | (F.min(owner).over(meeting) != F.max(owner).over(meeting))
-    return windows.withColumn("known", shared).where("known").drop("known")
 
 
-def _leads(windows: DataFrame, likeness: Likeness) -> DataFrame:
-    """Ranges of passage starts, each with a range in a source, or without one if doubtful."""
+def _collided(windows: DataFrame) -> DataFrame:
+    """Each document's ``collisions``: the windows whose signature another has too, with leaders."""
+    meeting, owner = Window.partitionBy("signature", "salt"), F.xxhash64(*_DOC)
+    is_shared = F.col("known") | (F.min(owner).over(meeting) != F.max(owner).over(meeting))
+    shared = settle(windows.withColumn("known", is_shared).where("known").drop("known"))
     leaders = (
-        windows.groupBy("signature", "salt")
+        shared.groupBy("signature", "salt")
         .agg(F.min(F.struct(*_DOC, "first", "end")).alias("leader"))
         .withColumn("leader", F.min("leader").over(Window.partitionBy("signature")))
     )
-    seed = F.col("signature").bitwiseAND(2**_SEED_BITS - 1).alias("seed")
-    collisions = (
-        windows.join(leaders, ["signature", "salt"])
+    return (
+        shared.join(leaders, ["signature", "salt"])
         .groupBy(*_DOC)
-        .agg(F.collect_set(F.struct("first", "end", "leader", seed)).alias("collisions"))
-        .where(F.size("collisions") >= likeness.agreeing)
-    )
-    return _each_batch(
-        collisions,
-        partial(_joined_intervals, likeness=likeness),
-        "doc long, version long, first int, end int, "
-        "source long, source_version long, source_first int, source_end int",
+        .agg(F.collect_set(F.struct("signature", "first", "end", "leader")).alias("collisions"))
     )
 
 
@@ -139,8 +134,8 @@ def _verified(leads: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
             "doc long, version long, words binary",
         )
     )
-    word_count = F.col("source_end") - F.col("source_first") + likeness.min_words - 1
-    excerpt = F.substring("words", 4 * F.col("source_first") + 1, 4 * word_count)
+    count = F.col("source_end") - F.col("source_first") + likeness.min_words - 1
+    excerpt = F.substring("words", F.col("source_first") * _WORD_BYTES + 1, count * _WORD_BYTES)
     requests = (
         salted_lookup(sourced, words.toDF(*_SOURCE, "words"), _SOURCE, spread_by="doc")
         .withColumn("excerpt", excerpt)
@@ -171,86 +166,6 @@ def _each_batch(
     return rows.mapInArrow(run, schema)
 
 
-def _salted_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Iterator[dict]:
-    """The windows of a batch. Of a signature's documents, only the first meets other batches.
-
-    The rest are ``known`` to be shared and are salted, so no task gets all of a common signature.
-    """
-    batch = batch.filter(changes(*(batch[name].to_numpy() for name in _DOC)))
-    texts = batch["text"]
-    found = [_windows(texts[part], part.start, likeness) for part in text_portions(texts)]
-    signature, row, first, end = np.concatenate(found, axis=1)
-    distinct, kind = np.unique(signature, return_inverse=True)
-    earliest = np.full(len(distinct), len(batch))
-    np.minimum.at(earliest, kind, row)
-    follows = row > earliest[kind]
-    doc, version = (batch[name].to_numpy()[row] for name in _DOC)
-    yield {
-        "signature": signature,
-        "salt": np.where(follows, 1 + (doc ^ version) % salts, 0),
-        "known": np.bincount(kind, follows)[kind] > 0,
-        "doc": doc,
-        "version": version,
-        "first": first,
-        "end": end,
-    }
-
-
-def _windows(texts: pa.Array, first_row: int, likeness: Likeness) -> np.ndarray:
-    """Signature, row, and first and end of the passage starts, for each window of ``texts``."""
-    words = split_words(*separated_bytes(texts))
-    shingles = shingle_hashes(words.hashes.astype(np.uint32), likeness.shingle_words)
-    extents = Intervals(words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1)
-    rows = owners(np.diff(words.bounds))[: len(shingles)]
-    places = np.arange(len(shingles)) - words.bounds[rows]
-    found = []
-    for seed in range(likeness.hashes):
-        hashes = scramble(shingles, seed)
-        left, centre, right = compact_windows(hashes, places, extents, likeness.width)
-        starts = np.array(passage_starts(left, centre, right, likeness.width))
-        row = rows[centre]
-        signature = (hashes[centre] >> _SEED_BITS << _SEED_BITS).view(np.int64) | seed
-        found.append([signature, first_row + row, *(starts - words.bounds[row])])
-    windows = np.concatenate(found, axis=1)
-    return windows[:, np.argsort(windows[1])]
-
-
-def _joined_intervals(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[dict]:
-    """The candidates of a batch of documents, and then their doubtful ranges."""
-    row = owners(list_sizes(batch["collisions"]))
-    doc, version = (batch[name].to_numpy() for name in _DOC)
-    *own, leader, _ = batch["collisions"].flatten().flatten()
-    own = Intervals(*(column.to_numpy() for column in own))
-    source, source_version, *other = (column.to_numpy() for column in leader.flatten())
-    other = Intervals(*other)
-    foreign = (source != doc[row]) | (source_version != version[row])
-
-    order = np.lexsort((source_version, source, row))
-    order = order[foreign[order]]
-    pairs = np.cumsum(changes(row[order], source[order], source_version[order]))
-    found, here, there = candidates(
-        pairs, own.at(order), other.at(order), likeness.agreeing, likeness.width
-    )
-    found, margin = order[found], likeness.min_words
-    yield {
-        "doc": doc[row[found]],
-        "version": version[row[found]],
-        "first": np.maximum(here.first - margin, 0),
-        "end": here.end + margin,
-        "source": source[found],
-        "source_version": source_version[found],
-        "source_first": np.maximum(there.first - margin, 0),
-        "source_end": there.end + margin,
-    }
-
-    # A start is doubtful if all of its windows are shared, and too few of them are leaders for its
-    # repeats to find it. With these weights, that is one bound on their sum.
-    following = foreign | (own.first != other.first)
-    least = likeness.hashes**2 + likeness.hashes - likeness.agreeing + 1
-    rows, doubtful = overlaps(row, own, likeness.hashes + following, least)
-    yield {"doc": doc[rows], "version": version[rows], **doubtful._asdict()}
-
-
 def _hashed_words(batch: pa.RecordBatch) -> Iterator[dict]:
     for part in text_portions(batch["text"]):
         words = split_words(*separated_bytes(batch["text"][part]))
@@ -262,50 +177,12 @@ def _findings(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[dict]:
     rows = [
         (doc.as_py(), version.as_py(), *finding)
         for doc, version, leads, words in zip(*(batch[name] for name in (*_DOC, "leads", "words")))
-        for finding in _verify(np.frombuffer(words.as_py(), np.uint32), leads.as_py(), likeness)
+        for finding in verify(np.frombuffer(words.as_py(), np.uint32), leads.as_py(), likeness)
     ]
     if rows:
         yield dict(zip((*_DOC, "start", "end", "source", "digest"), zip(*rows)))
 
 
-def _verify(words: np.ndarray, leads: list[dict], likeness: Likeness) -> Iterator[tuple]:
-    """Start, end, and either source or digest, for each finding in one document."""
-    size = likeness.min_words
-    passages = shingle_hashes(words, size)
-    doubtful, explained = np.zeros((2, len(passages)), bool)
-    for lead in leads:
-        first, starts = lead["first"], slice(lead["first"], lead["end"])
-        if lead["source"] is None:
-            doubtful[starts] = True
-            continue
-        source_words = np.frombuffer(lead["excerpt"], np.uint32)
-        known = np.sort(shingle_hashes(source_words, size))
-        verbatim = known.take(known.searchsorted(passages[starts]), mode="clip") == passages[starts]
-        explained[starts] |= verbatim
-        runs = np.flatnonzero(np.diff(verbatim, prepend=False, append=False)).reshape(-1, 2)
-        spans = (runs + [0, size - 1]).tolist()
-        if not verbatim.all():
-            spans += similar_spans(words[first : lead["end"] + size - 1], source_words, likeness)
-        for start, end in _merged(sorted(map(tuple, spans))):
-            yield first + start, first + end, lead["source"], None
-    places = defaultdict(list)
-    for start in np.flatnonzero(doubtful & ~explained).tolist():
-        places[xxhash.xxh3_128_digest(words[start : start + size])].append((start, start + size))
-    for digest, spans in places.items():
-        yield from ((start, end, None, digest) for start, end in _merged(spans))
-
-
-def _merged(spans: list[tuple]) -> list[tuple]:
-    """Sorted spans with those joined that overlap or touch. The first one's other fields stay."""
-    merged = []
-    for start, end, *rest in spans:
-        if merged and start <= merged[-1][1]:
-            start, earlier_end, *rest = merged.pop()
-            end = max(end, earlier_end)
-        merged.append((start, end, *rest))
-    return merged
-
-
 def _cut(text: Column, spans: Column | str) -> Column:
     """The ``rest`` of a text, which is null if there are no spans, and what was cut."""
 
@@ -314,7 +191,7 @@ def _cut(text: Column, spans: Column | str) -> Column:
         "passages array<struct<start int, end int, source_id long>>"
     )
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        found = [_merged([tuple(s.values()) for s in own.as_py() or []]) for own in span_lists]
+        found = [merged([tuple(s.values()) for s in own.as_py() or []]) for own in span_lists]
         rests = [_without(text.as_py(), own) if own else None for text, own in zip(texts, found)]
         removed = [sum(end - start for start, end, _ in own) for own in found]
         columns = pa.array(rests, pa.binary()), pa.array(removed), pa.array(found, span_lists.type)

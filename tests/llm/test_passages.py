@@ -97,6 +97,18 @@ def test_a_repeat_is_found_though_each_of_its_shingles_first_occurs_elsewhere(sp
     assert found[-1].text == ""
 
 
+@pytest.mark.parametrize("every_shingle_is_common", [False, True])
+def test_nearly_all_of_the_shortest_and_least_similar_repeats_go(spark, every_shingle_is_common):
+    originals = [words(("original", n), 50) for n in range(120)]
+    # Said eleven times over, a shingle with a small hash is the min-hash of an earlier window.
+    scraps = [
+        [word for original in originals for word in original[start : start + 5] * 11]
+        for start in range(46 * every_shingle_is_common)
+    ]
+    found = cut(spark, [*scraps, *originals, *(edited(original, 50) for original in originals)])
+    assert sum(row.removed_words == 50 for row in found[-120:]) >= 0.95 * 120
+
+
 def test_no_word_for_word_repeat_survives_in_a_patchwork(spark):
     chance = random.Random(9)
     stock = words("stock", 900) + ["la"] * 120 + ["tick", "tock"] * 60 + words("line", 17) * 6

@@ -66,5 +66,6 @@ def ingest(lines: DataFrame, output: str) -> LandedLog:
             "IF(is_object, kind, 'quarantine') AS outcome",
         )
     )
-    landed.sortWithinPartitions("outcome", "request_id").write.partitionBy("outcome").parquet(output)
+    in_order = landed.sortWithinPartitions("outcome", "request_id")
+    in_order.write.partitionBy("outcome").parquet(output)
     return LandedLog(lines.sparkSession, output)

@@ -6,7 +6,7 @@ remembers the result for the rest of the task.
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -157,19 +157,24 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     empty text has no tokens. Bytes that are not valid UTF-8 become replacement characters.
     """
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = {}
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                ids, offsets = tokenizer.encode(batch["text"][part], cache)
-                columns = [batch["doc_id"][part], list_sizes(ids).astype(np.int64), ids, offsets]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids", "offsets"])
+    def columns(ids: pa.Array, offsets: pa.Array) -> dict[str, pa.Array]:
+        return {"ids": ids, "offsets": offsets}
 
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text")
-    )
-    schema = "doc_id long, n_tokens long, ids array<int>, offsets array<int>"
-    return texts.mapInArrow(encode_batches, schema)
+    return _from_tokens(docs, tokenizer, columns, "ids array<int>, offsets array<int>")
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Encode every row as ``encode`` does and decode it again, in the same task.
+
+    Returns ``doc_id``, ``n_tokens``, the ``decoded`` bytes, and ``packed_ids``: the ids as
+    little-endian 32-bit integers, the form that token files hold.
+    """
+
+    def columns(ids: pa.Array, _: pa.Array) -> dict[str, pa.Array]:
+        packed = as_binary(np.asarray(ids.flatten(), _ID), bounds_of(list_sizes(ids)))
+        return {"packed_ids": packed, "decoded": tokenizer.decode(ids)}
+
+    return _from_tokens(docs, tokenizer, columns, "packed_ids binary, decoded binary")
 
 
 def decoded(ids: Column | str, tokenizer: Tokenizer) -> Column:
@@ -183,11 +188,21 @@ def decoded(ids: Column | str, tokenizer: Tokenizer) -> Column:
     return decode(ids)
 
 
-def packed(ids: Column | str) -> Column:
-    """A list of token ids as little-endian 32-bit integers, the form that token files hold."""
+def _from_tokens(
+    docs: DataFrame, tokenizer: Tokenizer, columns: Callable[..., dict], schema: str
+) -> DataFrame:
+    """Each row's id and number of tokens, and the ``columns`` made from its ids and offsets."""
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return as_binary(np.asarray(lists.flatten(), _ID), bounds_of(list_sizes(lists)))
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = {}
+        for batch in batches:
+            for part in text_portions(batch["text"]):
+                ids, offsets = tokenizer.encode(batch["text"][part], cache)
+                counts = list_sizes(ids).astype(np.int64)
+                keys = {"doc_id": batch["doc_id"][part], "n_tokens": counts}
+                yield pa.record_batch(keys | columns(ids, offsets))
 
-    return pack(ids)
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text")
+    )
+    return texts.mapInArrow(encode_batches, f"doc_id long, n_tokens long, {schema}")

@@ -124,12 +124,11 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
-    tokenizer = default_tokenizer(spark)
-    return bpe.encode(table(spark, data_dir, "documents"), tokenizer).select(
+    return bpe.round_trip(table(spark, data_dir, "documents"), default_tokenizer(spark)).select(
         "doc_id",
         "n_tokens",
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import struct
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -93,6 +94,10 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer, librar
     expected = [(doc_id, library.encode_ordinary(text), text) for doc_id, text in texts]
     assert tuples(found) == in_order((own, len(ids), ids, text) for own, ids, text in expected)
     assert "Exchange" not in plan_of(found)
+    assert tuples(bpe.round_trip(documents(spark, odd_rows()), tokenizer)) == in_order(
+        (own, len(ids), struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        for own, ids, text in expected
+    )
 
 
 def test_broken_bytes_and_null_ids(spark, tokenizer):
@@ -106,4 +111,4 @@ def test_broken_bytes_and_null_ids(spark, tokenizer):
 
 def test_an_empty_table_has_no_tokens(spark, tokenizer):
     encoded = bpe.encode(documents(spark, []), tokenizer)
-    assert encoded.select(bpe.decoded("ids", tokenizer), bpe.packed("ids")).collect() == []
+    assert encoded.select(bpe.decoded("ids", tokenizer)).collect() == []

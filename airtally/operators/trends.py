@@ -46,7 +46,7 @@ def rollup(tallies: DataFrame, names: DataFrame) -> DataFrame:
             "order_count",
             "success_count",
             "money",
-            (F.col("total_ms") / F.col("order_count")).alias("mean_ms"),
+            (F.col("total_ms").cast("double") / F.col("order_count")).alias("mean_ms"),
         )
     )
 

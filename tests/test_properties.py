@@ -3,7 +3,8 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airtally.operators import failures, matching, orders
+from airtally.operators import failures, orders
+from airtally.operators.matching import Matcher
 from tests.builders import later, rows_of
 
 EPOCH = "19700101000000"
@@ -19,15 +20,17 @@ def keyed_numbers(low, high):
 @few_examples
 @given(keyed_numbers(-60, 60), keyed_numbers(-60, 60))
 def test_the_sweep_finds_the_answer_that_all_pairs_would(spark, sends, answers):
-    def frame(rows):
-        in_micros = [(order, second * 10**6) for order, second in rows]
-        return spark.createDataFrame(in_micros, "request_id string, at_us bigint")
+    def frame(rows, is_answer):
+        in_micros = [(order, second * 10**6, is_answer) for order, second in rows]
+        return spark.createDataFrame(in_micros, "request_id string, at_us long, is_answer boolean")
 
     def wait(order, sent):
         waits = (at - sent for own, at in answers if own == order and -2 <= at - sent <= 5)
         return min((seconds * 10**6 for seconds in waits), default=None)
 
-    found = matching.earliest_answer(frame(sends), frame(answers), early_seconds=2, late_seconds=5)
+    matcher, sent = Matcher(early_seconds=2, late_seconds=5), frame(sends, False)
+    waits = matcher.new_waits(matcher.slots(sent.union(frame(answers, True))))
+    found = sent.drop("is_answer").join(waits, ["request_id", "at_us"], "left")
     assert rows_of(found) == [(order, at * 10**6, wait(order, at)) for order, at in sorted(sends)]
 
 

@@ -3,6 +3,7 @@
 Tasks turn the sample into bags. Only the bags are brought together for fitting.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from airtally.llm.arrays import as_lists, bounds_of, changes, list_sizes, owners
 from airtally.llm.frames import settle
 from airtally.llm.texts import text_portions
 
+_ENTRY_VISITS = 2**24
+
 
 @dataclass(frozen=True)
 class SampleLimits:
@@ -127,8 +130,12 @@ def collect_bags(
 def minibatches(
     bags: Bags, labels: np.ndarray, steps: int, chance: np.random.Generator, size: int = 64
 ) -> Iterator[tuple[Bags, np.ndarray]]:
-    """``steps`` batches, which go through the rows in a shuffled order; none without rows."""
+    """Whole shuffled epochs over the rows: as many as make ``steps`` batches, and at least one.
+
+    Very long texts get fewer epochs, so that they do not multiply the time of a fit.
+    """
     if len(labels):
-        epochs = [chance.permutation(len(labels)) for _ in range(steps * size // len(labels) + 1)]
-        for rows in np.concatenate(epochs)[: steps * size].reshape(steps, size):
-            yield bags.take(rows), labels[rows].astype(np.float32)
+        batches = math.ceil(len(labels) / size)
+        for _ in range(math.ceil(min(steps / batches, _ENTRY_VISITS / len(bags.features)))):
+            for rows in np.array_split(chance.permutation(len(labels)), batches):
+                yield bags.take(rows), labels[rows].astype(np.float32)

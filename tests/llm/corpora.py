@@ -3,6 +3,7 @@
 import random
 import string
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ def words(seed: object, count: int) -> list[str]:
     return ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
 
 
+@cache
 def prose(seed: object, count: int) -> str:
     return " ".join(words(seed, count))
 

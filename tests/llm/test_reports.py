@@ -1,4 +1,4 @@
-"""The reports on the sample tables."""
+"""The reports on the sample tables, and on odd and empty ones that are made up."""
 
 import hashlib
 import struct
@@ -7,14 +7,19 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.llm import reports
-from airtally.llm.__main__ import main
+from airtally.llm.__main__ import REPORTS, main
 from airtally.llm.statements import EXACT_NEIGHBOURS_SQL
 from tests.comparison import assert_same_table, run_sql
+from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.llm.test_bpe import library_encoding
+from tests.llm.test_chat import SCHEMA as TURNS
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_simhash import plain_classes
+from tests.llm.test_vector_search import ODD, UNUSABLE
+from tests.sessions import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +106,32 @@ def test_the_command_line_writes_every_turn_of_the_sample_chats(spark, sample_di
     pieces = "<|im_start|>" + turns.role + "\n" + turns.text + "<|im_end|>\n"
     found = pd.read_parquet(tmp_path / "chats").set_index("conv_id").text
     assert found.to_dict() == pieces.groupby(turns.conv_id).sum().to_dict()
+
+
+@pytest.fixture(scope="module")
+def unusual_dirs(spark, tmp_path_factory):
+    """A folder of odd tables, whose extra columns are named like results, and one of empty ones."""
+    vectors = [(0, [1.0, 0.5]), *ODD, *UNUSABLE]
+    labels = [(9001, 0, None), (9004, None, 1), (9005, 1, 0), (None, 1, 1)]
+    tables = {
+        "documents": documents(spark, odd_rows()),
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
+        "embeddings": spark.createDataFrame(vectors, "vec_id long, embedding array<float>"),
+        "conversations": spark.createDataFrame([(1, None, None, None), (None,) * 4], TURNS),
+    }
+    results = "score held_out size shard slot position fingerprint target taken ids passages part"
+    namesakes, folder = dict.fromkeys(results.split(), F.lit("mine")), tmp_path_factory.mktemp("in")
+    for name, rows in tables.items():
+        rows = with_clashing_columns(rows).withColumns(namesakes)
+        rows.write.parquet(f"{folder}/odd/{name}.parquet")
+        rows.limit(0).write.parquet(f"{folder}/empty/{name}.parquet")
+    return f"{folder}/odd", f"{folder}/empty"
+
+
+@pytest.mark.parametrize("report", REPORTS)
+@side_by_side
+def test_odd_tables_give_all_rows_and_empty_ones_none(spark, unusual_dirs, report):
+    odd, empty = (report(spark, folder) for folder in unusual_dirs)
+    rows = {"exact_neighbours": 5, "approximate_neighbours": 4, "rendered_chats": 1}
+    assert len(odd.collect()) == rows.get(report.__name__, len(odd_rows()))
+    assert empty.collect() == [] and empty.dtypes == odd.dtypes

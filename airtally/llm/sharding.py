@@ -78,7 +78,7 @@ def rebalance(
     """The next version of the map, which evens out ``measured`` records over ``shards`` shards.
 
     Slots move until all shards are within ``tolerance`` times the fair share of each other, or
-    until no slot is small enough to help. Only one number per slot reaches the driver.
+    until no slot is small enough to help. Only one number per slot is collected.
     """
     shards = current.shards if shards is None else shards
     if not 0 < shards <= len(current.shard_of_slot):

@@ -76,6 +76,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._grace_seconds = grace_seconds
+        self._pinned: _Version | None = None
         self._own_writes: set[str] = set()
         self._own_versions: list[str] = []
         self._retired_at: dict[str, float] = {}
@@ -89,10 +90,11 @@ class Store:
         """The table as it stands now, or some of its periods. An unwritten table is empty."""
         return self._read(table, self._newest().select(table, periods))
 
-    def read_together(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
-        """Several tables as of the same change, even while a job is writing."""
-        version = self._newest()
-        return {table: self._read(table, version.select(table)) for table in tables}
+    def pinned(self) -> "Store":
+        """A reader of all tables as of the same change, the latest, even while a job is writing."""
+        reader = Store(self.spark, self.root)
+        reader._pinned = self._newest()
+        return reader
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` and return it as stored."""
@@ -134,6 +136,8 @@ class Store:
         self._publish(_Version(version.number + 1, folders, batches))
 
     def _newest(self) -> _Version:
+        if self._pinned:
+            return self._pinned
         folder = f"{self.root}/_versions"
         names = [name for name in self._files.names(folder) if name.endswith(".json")]
         if not names:

@@ -63,6 +63,10 @@ class Table:
         """``rows`` with exactly this table's columns and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types))
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with nulls in those of this table's columns that they lack."""
+        return rows.withColumns({n: F.lit(None) for n in self.columns if n not in rows.columns})
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets the optimizer drop joins with it."""
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types)

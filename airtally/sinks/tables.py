@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import hour_of
-from airtally.operators import figures
+from airtally.operators import counters, figures
 from airtally.sinks.store import Store
 from airtally.sinks.table import Table, summed_by
 from airtally.sources.topics import POSITION_SCHEMA
@@ -48,11 +48,14 @@ HOURLY_MONEY = Table(
 PARTIAL_SUM_TABLES = (FAILURES, PROVINCES, HOURLY_MONEY)
 FIGURE_TABLES = (COUNTERS, *PARTIAL_SUM_TABLES)
 
+MEASURES_SCHEMA = (
+    "order_count bigint, success_count bigint, money decimal(38,4), total_ms decimal(38,0)"
+)
+
 # The coarsest sums from which all five figures can still be read.
 MINUTE_SUMMARY = Table(
     "minute_summary",
-    "minute string, province_code string, order_count bigint, success_count bigint, "
-    "money decimal(38,4), total_ms decimal(38,0)",
+    f"minute string, province_code string, {MEASURES_SCHEMA}",
     dated_by="minute",
     daily=True,
     merge=summed_by("minute", "province_code"),
@@ -109,21 +112,29 @@ def as_totals(merged: Mapping[Table, DataFrame], *kept: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def totals_of(named_tallies: DataFrame, tables: tuple[Table, ...] = FIGURE_TABLES) -> DataFrame:
+    """What tallies with a ``province`` add to ``tables``, as (target, entry, field, total)."""
+    rows_for = {
+        COUNTERS: counters.all_counters,
+        FAILURES: failure_rows,
+        PROVINCES: province_rows,
+        HOURLY_MONEY: money_rows,
+    }
+    return as_totals({table: table.conform(rows_for[table](named_tallies)) for table in tables})
+
+
 def cumulative(store: Store, table: Table) -> DataFrame:
     """A figure table with one row per key: its totals over all batches so far."""
-    return _one_row_per_key(table, store.read(table))
+    rows = store.read(table)
+    return table.merge(rows) if table in PARTIAL_SUM_TABLES else rows
 
 
 def stored_totals(store: Store, tables: tuple[Table, ...] = FIGURE_TABLES) -> DataFrame:
     """Everything the dashboard shows, as (target, entry, field, total), after the same batch."""
-    stored = store.read_together(tables)
-    return as_totals({table: _one_row_per_key(table, rows) for table, rows in stored.items()})
+    store = store.pinned()
+    return as_totals({table: cumulative(store, table) for table in tables})
 
 
 def stored_counters(store: Store) -> DataFrame:
     """The counters as a key-value server shows them: (hash_key, field, value)."""
     return store.read(COUNTERS).toDF("hash_key", "field", "value")
-
-
-def _one_row_per_key(table: Table, rows: DataFrame) -> DataFrame:
-    return table.merge(rows) if table in PARTIAL_SUM_TABLES else rows

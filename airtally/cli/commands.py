@@ -6,15 +6,26 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.jobs import backfill, compaction, dashboard_sync, feed, ingest, send_failures
+from airtally.jobs import (
+    backfill,
+    compaction,
+    dashboard_sync,
+    feed,
+    handover,
+    ingest,
+    paced_inserts,
+    parked,
+    send_failures,
+)
 from airtally.operators import provinces
 from airtally.plans.catalog import reports
 from airtally.plans.dataset import Dataset
 from airtally.servers import Database, Redis
 from airtally.sinks import tables
 from airtally.sinks.store import Store
-from airtally.sources.text import read_log, read_province_lines, stream_log
+from airtally.sources.text import read_log, read_province_edits, read_province_lines, stream_log
 from airtally.sources.topics import CATCH_UP, FolderTopics, KafkaTopics, Pace, Topics
+from airtally.stand_ins import StoredDatabase
 from airtally.streaming import figures, live
 from airtally.streaming.catalog import MERGED_ON_READ, SINGLE_JOBS, VIEWS
 
@@ -26,6 +37,38 @@ def run_live(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def run_hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Build the five figures from the log files, then add what only the topics have."""
+    store, pace = Store(spark, args.store), _pace(args)
+    names = provinces.lookup(read_province_lines(spark, args.provinces))
+    try:
+        handover.load_history(read_log(spark, args.logs), names, store)
+    except handover.StoreInUse as error:
+        raise SystemExit(str(error)) from error
+    query = handover.start_after_history(_topics(args, pace), args.provinces, store, pace)
+    query.awaitTermination()
+
+
+def run_paced_inserts(spark: SparkSession, args: Namespace) -> None:
+    """Work off the topics' backlog into the database, within a rate limit for each partition."""
+    if not args.rate_limit:
+        raise SystemExit("paced-inserts needs a --rate-limit")
+    store, pace = Store(spark, args.store), _pace(args)
+    database = _database(args) or StoredDatabase(spark, args.database_folder)
+    topics = _topics(args, pace)
+    paced_inserts.work_off_backlog(topics, args.provinces, store, database, pace, args.group)
+
+
+def run_replay_parked(spark: SparkSession, args: Namespace) -> None:
+    """Add the notifications of once unknown codes that now have a name to the province figures."""
+    lines = read_province_lines(spark, args.provinces)
+    if args.edits:
+        names = provinces.mended_lookup(lines, read_province_edits(spark, args.edits))
+    else:
+        names = provinces.lookup(lines)
+    print("replayed:", parked.replay(Store(spark, args.store), names))
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep one figure or table current from the topics."""
     job, pace = SINGLE_JOBS[args.name], _pace(args)

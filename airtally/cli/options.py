@@ -31,6 +31,9 @@ def build_parser() -> ArgumentParser:
             add_options(job)
 
     add("live", commands.run_live, _topics, _provinces, _store, _batches, _rate, _group)
+    add("hand-over", commands.run_hand_over, _logs, _topics, _provinces, _store, _batches, _rate)
+    add("paced-inserts", commands.run_paced_inserts, _topics, _provinces, _store, _inserts, _group)
+    add("replay-parked", commands.run_replay_parked, _provinces, _edits, _store)
     add("stream", commands.run_stream, _single_job, _topics, _store, _batches, _rate)
     add("watch-sends", commands.run_watch_sends, _logs, _provinces, _store, _batches)
     add("publish", commands.run_publish, _logs, _topics, _readers, _rate)
@@ -54,6 +57,10 @@ def _provinces(job: ArgumentParser) -> None:
     job.add_argument("--provinces", required=True, metavar="FILE", help="lines of code and name")
 
 
+def _edits(job: ArgumentParser) -> None:
+    job.add_argument("--edits", metavar="TABLE", help="dated changes to those lines")
+
+
 def _store(job: ArgumentParser) -> None:
     job.add_argument("--store", required=True, metavar="FOLDER", help="where the tables are kept")
 
@@ -107,6 +114,18 @@ def _servers(job: ArgumentParser) -> None:
     _add_settings(job, "--jdbc-option", "a JDBC option, such as user or password")
 
 
+def _inserts(job: ArgumentParser) -> None:
+    where = job.add_mutually_exclusive_group(required=True)
+    where.add_argument("--jdbc-url", help="the dashboard's database")
+    where.add_argument("--database-folder", metavar="FOLDER", help="a folder that stands in for it")
+    _add_settings(job, "--jdbc-option", "a JDBC option, such as user or password")
+    _rate(job)
+    job.add_argument("--batch-seconds", type=float, default=LIVE.batch_seconds)
+    job.add_argument(
+        "--no-pauses", dest="until_caught_up", action="store_true", help="do not wait for the clock"
+    )
+
+
 def _earlier_tables(job: ArgumentParser) -> None:
     job.add_argument("--data", metavar="FOLDER", help="Parquet copies, in place of the servers")
 
@@ -119,7 +138,7 @@ def _export(job: ArgumentParser) -> None:
 def _single_job(job: ArgumentParser) -> None:
     job.add_argument("name", choices=SINGLE_JOBS, metavar="NAME", help="one of %(choices)s")
     job.add_argument("--provinces", metavar="FILE", help="lines of code and name")
-    job.add_argument("--edits", metavar="TABLE", help="dated changes to those lines")
+    _edits(job)
 
 
 def _view(job: ArgumentParser) -> None:

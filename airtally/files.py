@@ -43,6 +43,15 @@ class Files:
             stream.close()
         return not self.exists(path) and self._system.rename(draft, self._path(path))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not yet taken."""
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def set_modified(self, path: str, epoch_ms: int) -> None:
+        self._system.setTimes(self._path(path), epoch_ms, -1)
+
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 

@@ -40,6 +40,17 @@ def lookup(lines: DataFrame) -> DataFrame:
     return F.broadcast(_accepted(lines.coalesce(1)))
 
 
+def mended_lookup(lines: DataFrame, edits: DataFrame) -> DataFrame:
+    """The lookup, and for each code that it lacks the name in that code's latest well-formed edit.
+
+    Of edits at the same instant the highest numbered wins. Listed codes keep their names.
+    """
+    listed = _accepted(lines)
+    latest = F.max_by("province", F.struct("edited_at", "edit_no")).alias("province")
+    edited = _split(edits).where(_WELL_FORMED).groupBy("province_code").agg(latest)
+    return broadcast_if_small(listed.unionByName(unknown(edited, listed)), lines, edits)
+
+
 def name_known(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``province``, leaving out rows whose code is null or not in the lookup."""
     return rows.join(names, "province_code")

@@ -103,10 +103,9 @@ counted_notifications AS (
           AND record_offset < until_offset
     )
 ),
-figure_totals AS (
-    SELECT origin, target, entry, field, sum(term)::DOUBLE AS total
+figure_terms AS (
     FROM (
-        SELECT origin, unnest([
+        SELECT origin, topic_name, partition_no, record_offset, line_text, unnest([
             {target: 'counters', entry: day, field: 'count', term: 1::DECIMAL(38, 4)},
             {target: 'counters', entry: day, field: 'countMonry', term: money},
             {target: 'counters', entry: day, field: 'successCount', term: ok::INT},
@@ -121,6 +120,10 @@ figure_totals AS (
         FROM counted_notifications LEFT JOIN lookup USING (province_code)
     )
     WHERE entry IS NOT NULL AND field IS NOT NULL
+),
+figure_totals AS (
+    SELECT origin, target, entry, field, sum(term)::DOUBLE AS total
+    FROM figure_terms
     GROUP BY origin, target, entry, field
 ),
 stored_totals AS (

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.numbers import money_as_double
+from airtally.jobs import handover, paced_inserts, parked
 from airtally.operators.figures import daily_totals, minute_successes
+from airtally.operators.provinces import mended_lookup
 from airtally.plans.dataset import Dataset
+from airtally.session import new_work_folder
 from airtally.sinks import tables
 from airtally.sinks.store import Store
 from airtally.sinks.table import Table
-from airtally.sources.topics import CATCH_UP
+from airtally.sources.text import read_province_edits
+from airtally.sources.topics import CATCH_UP, Pace
+from airtally.stand_ins import StoredDatabase
 from airtally.streaming import archive, days, figures, incidents, live, orders
 
 
@@ -30,6 +35,35 @@ def recharge_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored_totals(store)
 
 
+def history_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five figures of the log and then the topics, with the lines that both hold taken once."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark, "handover")
+    handover.load_history(data.log(), data.lookup(), store)
+    query = handover.start_after_history(data.topics, data.province_path, store, CATCH_UP)
+    query.awaitTermination()
+    return handover.totals_by_origin(store)
+
+
+def unknown_province_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's province figures after edits have given names to codes that it had parked."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark, "parked")
+    live.start_live_job(data.topics, data.province_path, store, CATCH_UP).awaitTermination()
+    edits = read_province_edits(spark, data.path("province_edits"))
+    parked.replay(store, mended_lookup(data.province_lines(), edits))
+    return parked.recovery_totals(store)
+
+
+def stream_paced_inserts(
+    spark: SparkSession, data_dir: str, batch_seconds: float = 3.0, records_per_second: int = 100
+) -> DataFrame:
+    """What each batch reads and inserts when every partition is worked off within a rate limit."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark, "paced")
+    database = StoredDatabase(spark, new_work_folder(spark, "database"))
+    pace = Pace(batch_seconds, records_per_second, until_caught_up=True)
+    paced_inserts.work_off_backlog(data.topics, data.province_path, store, database, pace)
+    return paced_inserts.batch_totals(store, database)
+
+
 def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day totals of the topics, read from the minute summary that the stream keeps."""
     store = _catch_up(Dataset(spark, data_dir), figures.keep_minute_summary)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.files import Files, watchable
 from airtally.functions.text import topic_partition
+from airtally.session import materialize
 from airtally.sizing import broadcast_if_small, spread_if_few_splits
 from airtally.sources.text import batch_size_options
 
@@ -76,6 +77,14 @@ class KafkaTopics:
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     skip_expired: bool = False
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that are there now, as a batch.
+
+        They are copied to the shared folder, since every further pass would find newer ones.
+        """
+        options = self.reader_options(CATCH_UP, spark.sparkContext.defaultParallelism)
+        return materialize(self.as_records(spark.read.load(format="kafka", **options)))
+
     def stream(
         self, spark: SparkSession, pace: Pace = LIVE, start_at: DataFrame | None = None
     ) -> DataFrame:
@@ -102,7 +111,8 @@ class KafkaTopics:
             "minPartitions": str(cores),
             "failOnDataLoss": str(not self.skip_expired).lower(),
         }
-        if limit := pace.records_per_batch(sum(self.partitions.values())):
+        if pace.records_per_second is not None:
+            limit = pace.records_per_batch(sum(self.partitions.values()))
             options["maxOffsetsPerTrigger"] = str(limit)
         return options
 

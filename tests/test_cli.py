@@ -4,9 +4,10 @@ import pytest
 
 from airtally.cli import main
 from airtally.operators import sifting
+from airtally.stand_ins import StoredDatabase
 from airtally.streaming.catalog import VIEWS
 from tests.awkward import NOON
-from tests.builders import notify, send, write_text
+from tests.builders import notify, rows_of, send, write_text
 
 
 @pytest.fixture
@@ -50,6 +51,25 @@ def test_with_default_settings_no_batch_exceeds_the_rate_limit(run, tmp_path, mo
     assert max(sizes) <= 7200 and sum(sizes) == 15_000
 
 
+def test_a_hand_over_and_then_a_mended_lookup(run, tmp_path):
+    write_text(tmp_path / "short.txt", ["100 Alder"])
+    sources = "--logs {tmp}/logs --topic-folder {tmp}/topics"
+    run("publish " + sources)
+    run("hand-over --provinces {tmp}/short.txt --store {tmp}/store --until-caught-up " + sources)
+    run("replay-parked --provinces {tmp}/provinces.txt --store {tmp}/store")
+    assert run("show top-provinces --store {tmp}/store") == ["1 Alder 1 2 0.5", "2 Birch 1 1 1.0"]
+
+
+def test_paced_inserts_by_the_clock_end_with_the_backlog(spark, run, tmp_path):
+    run("publish --logs {tmp}/logs --topic-folder {tmp}/topics")
+    run(
+        "paced-inserts --topic-folder {tmp}/topics --provinces {tmp}/provinces.txt "
+        "--store {tmp}/store --database-folder {tmp}/database --batch-seconds 1 --rate-limit 2"
+    )
+    inserted = StoredDatabase(spark, f"{tmp_path}/database").read(spark, "countbyprovinceTop10")
+    assert rows_of(inserted) == [("Alder", 1, 2, 1), ("Birch", 1, 1, 2)]
+
+
 def test_a_backfill_gives_what_a_replay_gives(run):
     run("replay @{tmp}/inputs.args --topic-folder {tmp}/topics --store {tmp}/replayed")
     run("backfill @{tmp}/inputs.args --store {tmp}/rebuilt")

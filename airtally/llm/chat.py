@@ -78,21 +78,20 @@ def _turns(log: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
-    """Each turn without its text, with its ``depth`` from 1 and the hash of its ``prefix``.
+    """For each turn, the ``prefix`` that ends with it: its depth from 1 and its hash.
 
     The hash rolls by adding a 128-bit hash of each turn and its depth. Being a sum, it can be taken
-    over the stretches of a long conversation side by side.
+    over the stretches of a long conversation side by side. Once a turn has its depth, only numbers
+    are stored and shuffled for it.
     """
     distinct = settle(turns.select(*_PART, "turn", "role", digest("text")).distinct())
     counted = running_totals(distinct.withColumn("turns", F.lit(1)), _TURN_ORDER, "turns")
-    terms = {
-        lane: F.xxhash64(F.lit(lane), "running_turns", "role", "digest").cast("decimal(20, 0)")
-        for lane in _LANES
-    }
-    rolled = running_totals(settle(counted.withColumns(terms)), _TURN_ORDER, *_LANES)
-    depth = F.col("running_turns").alias("depth")
-    prefix = F.struct(depth, *(f"running_{lane}" for lane in _LANES)).alias("prefix")
-    return settle(rolled.select(*_PART, *_TURN_ORDER, depth, prefix))
+    depth = F.col("running_turns")
+    terms = (F.xxhash64(F.lit(lane), depth, "role", "digest").alias(lane) for lane in _LANES)
+    hashed = settle(counted.select(*_PART, depth.alias("depth"), *terms))
+    widened = hashed.withColumns({lane: F.col(lane).cast("decimal(20, 0)") for lane in _LANES})
+    prefix = F.struct("depth", *(f"running_{lane}" for lane in _LANES)).alias("prefix")
+    return settle(running_totals(widened, ["depth"], *_LANES).select(*_PART, prefix))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

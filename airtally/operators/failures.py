@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import HOUR_SECONDS, minute_of, period_start, stamp_of
 from airtally.operators import provinces
+from airtally.session import materialize
 
 
 def is_bad_spell(min_orders: int = 5) -> Column:
@@ -21,14 +22,37 @@ def code_pareto(events: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("kind", "province", "result_code")
         .agg(F.sum("count").alias("fail_count"))
     )
-    group = Window.partitionBy("kind", "province")
-    by_size = group.orderBy(F.desc("fail_count"), F.asc_nulls_last("result_code"))
-    total = F.sum("fail_count").over(group)
-    return codes.select(
+    order = F.desc("fail_count"), F.asc_nulls_last("result_code")
+    return _ranked(codes, ["kind", "province"], *order).select(
+        *codes.columns,
+        "place",
+        (F.col("fail_count") / F.col("group_total")).alias("share"),
+        (F.col("running_total") / F.col("group_total")).alias("cumulative_share"),
+    )
+
+
+def _ranked(codes: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """Add each row's ``place`` in its group, and the group's failures so far and in all.
+
+    Result codes are free text, so one province may have as many as it has lines. The order is
+    therefore cut into ranges, and only the totals of those meet in one task.
+    """
+    in_ranges = codes.repartitionByRange(*keys, *order)
+    ranged = materialize(in_ranges.withColumn("stretch", F.spark_partition_id()))
+    stretch, group = [*keys, "stretch"], Window.partitionBy(*keys)
+    sizes = ranged.groupBy(stretch).agg(
+        F.count("*").alias("codes"), F.sum("fail_count").alias("failures")
+    )
+    earlier = (
+        (F.sum(name).over(group.orderBy("stretch")) - F.col(name)).alias(f"earlier_{name}")
+        for name in ("codes", "failures")
+    )
+    openings = sizes.select(*stretch, *earlier, F.sum("failures").over(group).alias("group_total"))
+    within = Window.partitionBy(stretch).orderBy(*order)
+    return ranged.join(openings, stretch).select(
         "*",
-        F.row_number().over(by_size).alias("place"),
-        (F.col("fail_count") / total).alias("share"),
-        (F.sum("fail_count").over(by_size) / total).alias("cumulative_share"),
+        (F.col("earlier_codes") + F.row_number().over(within)).cast("int").alias("place"),
+        (F.col("earlier_failures") + F.sum("fail_count").over(within)).alias("running_total"),
     )
 
 

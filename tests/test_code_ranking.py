@@ -1,0 +1,16 @@
+"""Ranking result codes over several tasks. The garbled codes are made up."""
+
+from airtally.plans import dashboard, sql
+from airtally.session import settings
+from tests.awkward import NOON
+from tests.builders import notify, write_dataset
+from tests.comparison import assert_same_table, run_sql
+
+
+def test_places_and_shares_run_on_across_the_ranges_of_one_province(spark, tmp_path):
+    garbled = [notify(NOON, result=f"x{n}") for n in range(300) for _ in range(1 + n % 3)]
+    others = [notify(NOON, result=None), notify(NOON, result=""), notify(NOON, "200", result="x1")]
+    data_dir = write_dataset(tmp_path, garbled + others)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = dashboard.failure_code_pareto(spark, data_dir)
+    assert_same_table(ranked, run_sql(sql.statement("failure_code_pareto"), data_dir))

@@ -50,7 +50,7 @@ class Layout:
 
     def directions(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """``vectors`` as a matrix of the index's width, scaled to length 1."""
-        return _unit(as_matrix(vectors, len(self.rotation)))
+        return _unit(_doubles(vectors, len(self.rotation)))
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,13 @@ def build_index(
     rows = _with_direction(vectors)
     count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = BLOCK_WIDTH * parts_needed(longest or 0, BLOCK_WIDTH)
-    sample = _unit(as_matrix(_sample(rows, sample_rows, seed)["vector"], width))
+    sample = _unit(_doubles(_sample(rows, sample_rows, seed)["vector"], width))
     lists = max(min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
     centroids = _centroids(sample, lists) if count else np.zeros((1, width))
 
     @F.arrow_udf("long")
     def nearest_list(batch: pa.Array) -> pa.Array:
-        return pa.array(_nearest(_unit(as_matrix(batch, width)), centroids))
+        return pa.array(_nearest(_unit(_doubles(batch, width)), centroids))
 
     filed = settle(rows.withColumn("list", nearest_list("vector")))
     sizes = dict(filed.groupBy("list").count().collect())
@@ -99,8 +99,7 @@ def probes_for_recall(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch.to_struct_array()):
-            ids = page["ids"].values.to_numpy()
-            members = page["components"].values.to_numpy().reshape(len(ids), -1)
+            ids, members = _members(page)
             scores = directions @ _unit(members).T
             member = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             query, place = np.nonzero(ids[member] != query_ids[:, None])
@@ -135,7 +134,7 @@ def nearest(
     probability of at most ``significance``. Components beyond the index's width are ignored.
     """
     layout, queries = index.layout, _with_direction(queries)
-    schema = "id long, vector array<double>, reach double, shard int"
+    schema = f"id long, vector {_vector_type(queries)}, reach double, shard int"
     routed = queries.mapInArrow(partial(_route, layout=layout, k=k, probes=probes), schema)
     shares = critical_shares(len(layout.rotation), significance)
     search = partial(_search, layout=layout, k=k, shares=shares)
@@ -144,8 +143,24 @@ def nearest(
 
 
 def _with_direction(vectors: DataFrame) -> DataFrame:
-    doubles = vectors.select("id", F.col("vector").cast("array<double>"))
-    return usable(doubles.where(F.exists("vector", lambda x: x != 0)))
+    """Single-precision vectors are stored and shuffled as they are, and widened only in tasks."""
+    kind = "array<float>" if _vector_type(vectors) == "array<float>" else "array<double>"
+    typed = vectors.select("id", F.col("vector").cast(kind))
+    return usable(typed.where(F.exists("vector", lambda x: x != 0)))
+
+
+def _vector_type(vectors: DataFrame) -> str:
+    return dict(vectors.dtypes)["vector"]
+
+
+def _doubles(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return as_matrix(vectors, width).astype(float, copy=False)
+
+
+def _members(page: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """A page's ids, and their original vectors in double precision."""
+    ids, components = (page[name].values.to_numpy() for name in ("ids", "components"))
+    return ids, components.astype(float, copy=False).reshape(len(ids), -1)
 
 
 def _sample(rows: DataFrame, count: int, seed: int) -> pa.Table:
@@ -182,7 +197,7 @@ def _pages(filed: DataFrame, layout: Layout) -> DataFrame:
     def page(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         vectors = as_matrix(members["vector"], len(layout.rotation))
-        blocks = column_blocks(_unit(vectors) @ layout.rotation)
+        blocks = column_blocks(_unit(vectors.astype(float)) @ layout.rotation)
         arrays = {"ids": members["id"].to_numpy(), "blocks": blocks, "components": vectors}
         lists = {name: as_lists(array.ravel(), [0, array.size]) for name, array in arrays.items()}
         return pa.table({"shard": members["shard"][:1], "list": members["list"][:1], **lists})
@@ -191,7 +206,8 @@ def _pages(filed: DataFrame, layout: Layout) -> DataFrame:
     start, end = bounds[F.col("list")], bounds[F.col("list") + 1]
     place = start + F.pmod(F.xxhash64("id"), end - start)
     shard = F.call_function("div", place, F.lit(layout.shard_rows)).cast("int")
-    schema = "shard int, list long, ids array<long>, blocks array<float>, components array<double>"
+    kind = _vector_type(filed)
+    schema = f"shard int, list long, ids array<long>, blocks array<float>, components {kind}"
     return filed.withColumn("shard", shard).groupBy("shard", "list").applyInArrow(page, schema)
 
 
@@ -221,14 +237,13 @@ def _search(
     pages: pa.Table, queries: pa.Table, layout: Layout, k: int, shares: list[float]
 ) -> pa.Table:
     query_ids, reach = queries["id"].to_numpy(), queries["reach"].to_numpy()
-    vectors = as_matrix(queries["vector"], len(layout.rotation))
+    vectors = _doubles(queries["vector"], len(layout.rotation))
     directions, lengths = _unit(vectors), _lengths(vectors)
     query_blocks = column_blocks(directions @ layout.rotation)
     shortlists = Shortlists(len(query_ids), k)
     for page in pages.sort_by("list").to_struct_array():
-        ids = page["ids"].values.to_numpy()
+        ids, members = _members(page)
         blocks = page["blocks"].values.to_numpy().reshape(-1, len(ids), BLOCK_WIDTH)
-        members = page["components"].values.to_numpy().reshape(len(ids), -1)
         member_lengths = _lengths(members)
         probing = directions @ layout.centroids[page["list"].as_py()] >= reach - _ROUNDING
         for asking, asked in product(_slabs(np.flatnonzero(probing)), _slabs(np.arange(len(ids)))):

@@ -113,6 +113,16 @@ def test_approximate_search_finds_nine_in_ten_with_exact_scores(spark):
     assert sum(page_sizes) == 2400 and max(page_sizes) < 400
 
 
+def test_single_precision_vectors_stay_so_in_the_index_and_score_in_double(spark):
+    vectors = skewed_vectors(200, 40).astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, enumerate(vectors.tolist()), "float")
+    index = approximate_search.build_index(rows)
+    found = approximate_search.nearest(index, rows, 5, probes=3).collect()
+    assert dict(index.pages.dtypes)["components"] == "array<float>" and len(found) == 1000
+    assert all(abs(row.score - units[row.query_id] @ units[row.id]) < 1e-14 for row in found)
+
+
 def test_approximate_search_on_odd_rows_returns_all_candidates_if_they_are_few(spark):
     rows = table(spark, ODD + UNUSABLE).selectExpr("*", "1 AS shard", "1 AS list", "1 AS reach")
     ids, vectors = zip(*((own, vector) for own, vector in dict(ODD[:-1]).items() if any(vector)))

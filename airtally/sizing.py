@@ -40,6 +40,14 @@ def spread_if_few_splits(lines: DataFrame, source: DataFrame, *unique_key: str)
     return lines
 
 
+def unshuffled_if_one_split(rows: DataFrame) -> DataFrame:
+    """Tell the planner if ``rows`` lie in one task anyway, so that it groups them in place.
+
+    Otherwise every sum over a small batch is a shuffle, whose stages are most of the cost.
+    """
+    return rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows
+
+
 def _take_at_most(limit: int, *sources: DataFrame) -> bool:
     total = 0
     for source in sources:

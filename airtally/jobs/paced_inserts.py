@@ -18,7 +18,7 @@ from airtally.sinks import tables
 from airtally.sinks.store import Change, Store
 from airtally.sinks.table import Table
 from airtally.sources.backlog import Backlog
-from airtally.sources.topics import LIVE, Pace, Topics, unread
+from airtally.sources.topics import LIVE, Pace, Topics
 from airtally.streaming import live, runner
 
 READS = Table("batch_reads", "batch_no bigint, topic_partition string, record_count bigint")
@@ -70,7 +70,7 @@ def work_off_backlog(
     if not backlog.is_empty():
         drain()
     saved = live.saved_offsets(store).where(F.col("group_id") == group)
-    if backlog.add(unread(topics.read(store.spark), saved), limit):
+    if backlog.add(topics.read(store.spark, saved), limit):
         drain()
 
 

@@ -77,22 +77,19 @@ class KafkaTopics:
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     skip_expired: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records that are there now, as a batch.
+    def read(self, spark: SparkSession, start_at: DataFrame | None = None) -> DataFrame:
+        """The records that are there now, from the earliest or from ``start_at``, as a batch.
 
         They are copied to the shared folder, since every further pass would find newer ones.
         """
-        options = self.reader_options(CATCH_UP, spark.sparkContext.defaultParallelism)
+        options = self._options_in(spark, CATCH_UP, start_at)
         return materialize(self.as_records(spark.read.load(format="kafka", **options)))
 
     def stream(
         self, spark: SparkSession, pace: Pace = LIVE, start_at: DataFrame | None = None
     ) -> DataFrame:
         """The records from the earliest, or from ``start_at`` (topic_partition, until_offset)."""
-        given = self.partitions.items()
-        counts = {topic: count or self._partition_count(spark, topic) for topic, count in given}
-        counted = replace(self, partitions=counts)
-        options = counted.reader_options(pace, spark.sparkContext.defaultParallelism, start_at)
+        options = self._options_in(spark, pace, start_at)
         return self.as_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, lines: DataFrame, topic: str) -> None:
@@ -111,8 +108,7 @@ class KafkaTopics:
             "minPartitions": str(cores),
             "failOnDataLoss": str(not self.skip_expired).lower(),
         }
-        if pace.records_per_second is not None:
-            limit = pace.records_per_batch(sum(self.partitions.values()))
+        if limit := pace.records_per_batch(sum(self.partitions.values())):
             options["maxOffsetsPerTrigger"] = str(limit)
         return options
 
@@ -128,6 +124,14 @@ class KafkaTopics:
             "CAST(value AS string) AS record_value",
         )
 
+    def _options_in(
+        self, spark: SparkSession, pace: Pace, start_at: DataFrame | None
+    ) -> dict[str, str]:
+        given = self.partitions.items()
+        counts = {topic: count or self._partition_count(spark, topic) for topic, count in given}
+        counted = replace(self, partitions=counts)
+        return counted.reader_options(pace, spark.sparkContext.defaultParallelism, start_at)
+
     def _connection(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.brokers, **self.client_options}
         return {f"kafka.{name}": value for name, value in settings.items()}
@@ -167,9 +171,10 @@ class FolderTopics:
     records_per_file: int | None = None
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records, as a batch."""
-        return spark.read.schema(RECORDS).parquet(self.path)
+    def read(self, spark: SparkSession, start_at: DataFrame | None = None) -> DataFrame:
+        """All records, or those from ``start_at``, as a batch."""
+        records = spark.read.schema(RECORDS).parquet(self.path)
+        return records if start_at is None else unread(records, start_at)
 
     def stream(
         self, spark: SparkSession, pace: Pace = LIVE, start_at: DataFrame | None = None

@@ -49,6 +49,18 @@ def test_kafka_messages_become_the_same_records_as_a_folder_holds(spark):
     assert rows_of(records.drop("record_ts")) == [("main", 1, 5, None, "线")]
 
 
+def test_a_kafka_backlog_is_read_from_the_saved_offsets_without_a_limit(spark, monkeypatch):
+    position = "topic string, partition int, offset bigint"
+    columns = f"key binary, value binary, {position}, timestamp timestamp"
+    messages = spark.createDataFrame([(None, b"a", "main", 1, 5, None)], columns)
+    load = MagicMock(return_value=messages)
+    start_at = spark.createDataFrame([("main-1", 5)], "topic_partition string, until_offset bigint")
+    monkeypatch.setattr(type(spark.read), "load", load)
+    assert rows_of(KAFKA.read(spark, start_at)) == [("main", 1, 5, None, None, "a")]
+    assert json.loads(load.call_args.kwargs["startingOffsets"])["main"] == {"0": -2, "1": 5}
+    assert "maxOffsetsPerTrigger" not in load.call_args.kwargs
+
+
 def test_a_folder_is_read_within_the_rate_limit(spark, tmp_path):
     for first in range(0, 15, 3):
         folder = add_file(tmp_path / "topics", "topic_records", as_records("abc", first))

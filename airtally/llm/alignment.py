@@ -1,15 +1,15 @@
 """Verifying a candidate passage against the words of its source."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import xxhash
 
-from airtally.llm.arrays import bounds_of, shingle_hashes
+from airtally.llm.arrays import bounds_of, runs, shingle_hashes
+from airtally.llm.compact_windows import Intervals
 
 _ROUNDING = 1e-6
+_SLACK = 0.01
 
 
 @dataclass(frozen=True)
@@ -45,36 +45,52 @@ class Likeness:
         return round((1 - self.similarity) * self.min_words) + self.shingle_words - 1
 
 
-def verify(words: np.ndarray, leads: list[dict], likeness: Likeness) -> Iterator[tuple]:
-    """Start, end, and either source or digest, for each span that one document's leads give.
-
-    A lead is a range of starts, ``first`` to ``end``. With a ``source`` and its ``excerpt``, it
-    gives the spans that match. Without, it is doubtful and gives a digest of each passage in it
-    that no source has word for word.
-    """
+def matching_spans(words: np.ndarray, source_words: np.ndarray, likeness: Likeness) -> list[tuple]:
+    """The ranges of ``words`` that ``source_words`` has too, word for word or nearly."""
     size = likeness.min_words
-    passages = shingle_hashes(words, size)
-    doubtful, explained = np.zeros((2, len(passages)), bool)
-    for lead in leads:
-        first, starts = lead["first"], slice(lead["first"], lead["end"])
-        if lead["source"] is None:
-            doubtful[starts] = True
-            continue
-        source_words = np.frombuffer(lead["excerpt"], np.uint32)
-        known = np.sort(shingle_hashes(source_words, size))
-        verbatim = known.take(known.searchsorted(passages[starts]), mode="clip") == passages[starts]
-        explained[starts] |= verbatim
-        runs = np.flatnonzero(np.diff(verbatim, prepend=False, append=False)).reshape(-1, 2)
-        spans = (runs + [0, size - 1]).tolist()
-        if not verbatim.all():
-            spans += similar_spans(words[first : lead["end"] + size - 1], source_words, likeness)
-        for start, end in merged(sorted(map(tuple, spans))):
-            yield first + start, first + end, lead["source"], None
-    places = defaultdict(list)
-    for start in np.flatnonzero(doubtful & ~explained).tolist():
-        places[xxhash.xxh3_128_digest(words[start : start + size])].append((start, start + size))
-    for digest, spans in places.items():
-        yield from ((start, end, None, digest) for start, end in merged(spans))
+    if min(len(words), len(source_words)) < size:
+        return []
+    if np.array_equal(words, source_words):
+        return [(0, len(words))]
+    passages, known = shingle_hashes(words, size), np.sort(shingle_hashes(source_words, size))
+    verbatim = known.take(known.searchsorted(passages), mode="clip") == passages
+    spans = (runs(verbatim) + [0, size - 1]).tolist()
+    if not verbatim.all():
+        spans += similar_spans(words, source_words, likeness)
+    return merged(sorted(map(tuple, spans)))
+
+
+def within_reach(
+    held: np.ndarray, likeness: Likeness, places: Intervals | None = None
+) -> np.ndarray:
+    """The shingles that a match could span, given a row per source of those that it holds.
+
+    This is the bound of ``similar_spans`` at its most generous: every held shingle is paired, and
+    the source's span is as short as the ``places`` of the shingles in it allow. Without places, it
+    consists of the held shingles alone.
+    """
+
+    def lowest_so_far(terms: np.ndarray) -> np.ndarray:
+        return np.minimum.accumulate(terms, axis=1)
+
+    def highest_to_come(terms: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(terms[:, ::-1], axis=1)[:, ::-1]
+
+    least, lag = likeness.similarity, likeness.width - 1
+    own, shared = np.arange(held.shape[1]), np.cumsum(held, axis=1)
+    first, end = places or (shared - 1, shared)
+    gaps = own - np.maximum.accumulate(held * own, axis=1)
+    # Each gap that is too long costs more than any span can make up for.
+    toll = np.cumsum(gaps == likeness.max_gap + 1, axis=1) * (2 * len(own) + end.max())
+    opening = (1 + least) * (shared - 1) - least * (own + end - 1) - toll - _SLACK
+    closing = (1 + least) * shared - least * (own + first + 2) - toll
+    starts = max(len(own) - lag, 0)
+    opening = np.where(held, opening, np.inf)[:, :starts]
+    closing = np.where(held, closing, -np.inf)[:, lag:]
+    opens, closes = np.full(held.shape, np.inf), np.full(held.shape, -np.inf)
+    opens[:, :starts] = np.where(opening <= highest_to_come(closing), opening, np.inf)
+    closes[:, lag:] = np.where(lowest_so_far(opening) <= closing, closing, -np.inf)
+    return lowest_so_far(opens) <= highest_to_come(closes)
 
 
 def merged(spans: list[tuple]) -> list[tuple]:
@@ -116,26 +132,38 @@ def similar_spans(
 def _chains(own: np.ndarray, other: np.ndarray, max_gap: int) -> Iterator[list[tuple[int, ...]]]:
     """Common runs, as start, start in ``other`` and length, grouped while they follow closely.
 
-    A shingle that cannot continue a chain starts a new one, at its first place in ``other``.
+    A shingle that cannot continue a chain starts a new one, with the whole run around its first
+    place in ``other``. Earlier chains stay open, so a phrase that occurs elsewhere too breaks none.
     """
     order = np.argsort(other, kind="stable")
     low, high = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
     common = np.flatnonzero(low < high)
-    chain, end, other_end = [], 0, 0
+    chains, end = [], 0
     while (following := common.searchsorted(end)) < len(common):
         start = int(common[following])
         places = order[low[start] : high[start]]
-        near = places[slice(*places.searchsorted([other_end, other_end + max_gap + 1]))].tolist()
-        if chain and not (near and start - end <= max_gap):
-            yield chain
-            chain = []
-        in_step = other_end + start - end
-        other_start = min(near, key=lambda place: abs(place - in_step)) if chain else int(places[0])
+        while chains and start - _ends(chains[0])[0] > max_gap:
+            yield chains.pop(0)
+        for number in reversed(range(len(chains))):
+            end, other_end = _ends(chains[number])
+            near = places[slice(*places.searchsorted([other_end, other_end + max_gap + 1]))]
+            if len(near):
+                in_step = other_end + start - end
+                chain, other_start = chains.pop(number), int(near[abs(near - in_step).argmin()])
+                break
+        else:
+            before = _common_prefix(own[:start][::-1], other[: places[0]][::-1])
+            chain, start, other_start = [], start - before, int(places[0]) - before
         length = _common_prefix(own[start:], other[other_start:])
         chain.append((start, other_start, length))
-        end, other_end = start + length, other_start + length
-    if chain:
-        yield chain
+        chains.append(chain)
+        end = start + length
+    yield from chains
+
+
+def _ends(chain: list[tuple[int, ...]]) -> tuple[int, int]:
+    start, other_start, length = chain[-1]
+    return start + length, other_start + length
 
 
 def _common_prefix(own: np.ndarray, other: np.ndarray) -> int:

@@ -37,6 +37,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def runs(flags: np.ndarray) -> np.ndarray:
+    """The start and end of each run of true flags, one run to a row."""
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
 def row_counts(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct row and item, and how often it occurs. Only an item's lowest 40 bits count."""
     bits = 40

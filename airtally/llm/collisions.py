@@ -1,7 +1,7 @@
 """Finding candidate passages in batches of documents: their windows, and what collisions imply.
 
 Each function takes an Arrow batch whose documents are keyed by ``doc`` and ``version``, and yields
-sets of columns. Positions are those of the words at which a passage can start.
+sets of columns. A window's positions are those of the words at which a passage can start.
 """
 
 from collections.abc import Iterator
@@ -10,38 +10,44 @@ import numpy as np
 import pyarrow as pa
 
 from airtally.llm.alignment import Likeness
-from airtally.llm.arrays import changes, list_sizes, owners, scramble, shingle_hashes
+from airtally.llm.arrays import changes, list_sizes, owners, portions, scramble, shingle_hashes
 from airtally.llm.compact_windows import (
     Intervals,
-    agreeing_collisions,
     compact_windows,
-    overlapping_pairs,
+    overlapping_sets,
     overlaps,
     passage_starts,
 )
 from airtally.llm.texts import separated_bytes, split_words, text_portions
 
+# Passages that agree in more min-hashes agree in three too, and larger sets are far more numerous.
+_LARGEST_SET = 3
+_WINDOWS_AT_ONCE = 2**16
+
 
 class _Collisions:
-    """The ``own`` windows of a batch of documents, each with the ``other`` window that leads it."""
+    """The ``own`` windows of a batch of documents, each with the ``source`` that leads it."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.row = owners(list_sizes(batch["collisions"]))
         self.doc, self.version = (batch[name].to_numpy()[self.row] for name in ("doc", "version"))
         *window, leader = batch["collisions"].flatten().flatten()
         self.signature, *own = (column.to_numpy() for column in window)
-        self.source, self.source_version, *other = (part.to_numpy() for part in leader.flatten())
-        self.own, self.other = Intervals(*own), Intervals(*other)
-        self.foreign = (self.source != self.doc) | (self.source_version != self.version)
+        self.source, self.source_version = (part.to_numpy() for part in leader.flatten())
+        self.own = Intervals(*own)
 
-    def joined(self, agreeing: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The collisions that make up candidates, and where among them each candidate starts."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each window's pair of document and source, and one window of each pair."""
         order = np.lexsort((self.source_version, self.source, self.row))
-        order = order[self.foreign[order]]
-        pairs = np.cumsum(changes(self.row[order], self.source[order], self.source_version[order]))
-        sides = self.own.at(order), self.other.at(order)
-        members, starts = agreeing_collisions(pairs, *sides, agreeing, width)
-        return order[members], starts
+        new = changes(self.row[order], self.source[order], self.source_version[order])
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.cumsum(new) - 1
+        return numbers, order[new]
+
+
+def set_size(likeness: Likeness) -> int:
+    """How many equal min-hashes put two passages in one family."""
+    return min(likeness.agreeing, _LARGEST_SET)
 
 
 def single_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Iterator[dict]:
@@ -53,50 +59,38 @@ def single_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Ite
     yield _salted(batch, row, signature, Intervals(*starts), salts)
 
 
-def paired_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Iterator[dict]:
-    """The overlaps of two windows that are in no candidate, signed with both of their min-hashes.
+def combined_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Iterator[dict]:
+    """The overlaps of windows with different leaders, signed with all of their min-hashes.
 
-    Two leaders need no pairing: whoever has their min-hashes collides with them anyway.
+    Windows with one leader need no combining: whoever has their min-hashes joins its family anyway.
     """
-    found = _Collisions(batch)
-    loose = np.delete(np.arange(len(found.row)), found.joined(likeness.agreeing, likeness.width)[0])
-    one, other, common = overlapping_pairs(found.row[loose], found.own.at(loose))
-    one, other = loose[one], loose[other]
-    misled = found.foreign[one] | found.foreign[other]
-    signature = found.signature[one] + found.signature[other]
-    yield _salted(batch, found.row[one[misled]], signature[misled], common.at(misled), salts)
+    for part in portions(list_sizes(batch["collisions"]), _WINDOWS_AT_ONCE):
+        found = _Collisions(batch[part])
+        sets, common = overlapping_sets(found.row, found.own, set_size(likeness))
+        leaders = found.pairs()[0][sets]
+        mixed = (leaders != leaders[0]).any(axis=0)
+        signature = found.signature[sets[:, mixed]].sum(axis=0)
+        yield _salted(batch[part], found.row[sets[0, mixed]], signature, common.at(mixed), salts)
 
 
 def candidates(batch: pa.RecordBatch, likeness: Likeness, agreeing: int) -> Iterator[dict]:
-    """The ranges where ``agreeing`` windows lead to the same place in a source, with a margin."""
+    """The ranges of words where ``agreeing`` windows have the same leader, with a margin."""
     found, margin = _Collisions(batch), likeness.min_words
-    members, starts = found.joined(agreeing, likeness.width)
-    here, there = found.own.at(members).hulls(starts), found.other.at(members).hulls(starts)
-    first = members[starts]
+    numbers, examples = found.pairs()
+    pairs, starts = overlaps(numbers, found.own, np.ones(len(numbers)), agreeing)
+    ends = starts.end + likeness.min_words - 1
+    widened = Intervals(np.maximum(starts.first - margin, 0), ends + margin)
+    pairs, joined = overlaps(pairs, widened, np.ones(len(pairs)), 1)
+    window = examples[pairs]
     yield {
-        "doc": found.doc[first],
-        "version": found.version[first],
-        "first": np.maximum(here.first - margin, 0),
-        "end": here.end + margin,
-        "source": found.source[first],
-        "source_version": found.source_version[first],
-        "source_first": np.maximum(there.first - margin, 0),
-        "source_end": there.end + margin,
+        "doc": found.doc[window],
+        "version": found.version[window],
+        "source": found.source[window],
+        "source_version": found.source_version[window],
+        **joined._asdict(),
     }
 
 
-def doubtful_ranges(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[dict]:
-    """The ranges where all windows are shared, and too few are leaders for repeats to find them.
-
-    With the weights below, both conditions are one bound on the sum.
-    """
-    found, hashes = _Collisions(batch), likeness.hashes
-    following = found.foreign | (found.own.first != found.other.first)
-    least = hashes**2 + hashes - likeness.agreeing + 1
-    rows, doubtful = overlaps(found.row, found.own, hashes + following, least)
-    yield {name: batch[name].take(rows) for name in ("doc", "version")} | doubtful._asdict()
-
-
 def _windows(texts: pa.Array, first_row: int, likeness: Likeness) -> np.ndarray:
     """Signature, row, and first and end of the passage starts, for each window of ``texts``."""
     words = split_words(*separated_bytes(texts))

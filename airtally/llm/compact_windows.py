@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from airtally.llm.arrays import changes, ranges
+from airtally.llm.arrays import ranges
 
 _LOW_BITS = 32
 _LOW_MASK = 2**_LOW_BITS - 1
@@ -32,11 +32,6 @@ class Intervals(NamedTuple):
         """The intervals moved to one line, on which each group has a section of its own."""
         return Intervals(groups << _LOW_BITS | self.first, groups << _LOW_BITS | self.end)
 
-    def hulls(self, starts: np.ndarray) -> "Intervals":
-        """The smallest interval around each run of intervals."""
-        first, end = np.minimum.reduceat(self.first, starts), np.maximum.reduceat(self.end, starts)
-        return Intervals(first, end)
-
 
 def compact_windows(
     hashes: np.ndarray, places: np.ndarray, texts: Intervals, width: int
@@ -77,45 +72,20 @@ def overlaps(
     return turns[::2] >> _LOW_BITS, Intervals(turns[::2] & _LOW_MASK, turns[1::2] & _LOW_MASK)
 
 
-def overlapping_pairs(
-    groups: np.ndarray, intervals: Intervals
-) -> tuple[np.ndarray, np.ndarray, Intervals]:
-    """Every two intervals of a group that overlap, and what they have in common.
+def overlapping_sets(
+    groups: np.ndarray, intervals: Intervals, size: int
+) -> tuple[np.ndarray, Intervals]:
+    """Every ``size`` intervals of a group that overlap, as a column, and what they have in common.
 
     A position lies in one window per hash function, so a window has only a few partners.
     """
     line = intervals.set_apart(groups)
     order = np.argsort(line.first)
-    after = np.arange(len(order)) + 1
-    partners = np.searchsorted(line.first[order], line.end[order]) - after
-    one, other = np.repeat(order, partners), order[ranges(after, partners)]
-    end = np.minimum(intervals.end[one], intervals.end[other])
-    return one, other, Intervals(intervals.first[other], end)
-
-
-def agreeing_collisions(
-    pairs: np.ndarray, own: Intervals, other: Intervals, agreeing: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Join the colliding windows of each pair of texts where ``agreeing`` of them overlap in both.
-
-    Returns the collisions of one candidate after another, and where each candidate starts. The last
-    pass parts candidates that only the other text's intervals had kept together.
-    """
-    kept, groups = np.arange(len(pairs)), pairs
-    for side in (own, other, own):
-        survivors, groups = _clusters(groups, side.at(kept), agreeing, width)
-        kept = kept[survivors]
-    order = np.argsort(groups)
-    return kept[order], np.flatnonzero(changes(groups[order]))
-
-
-def _clusters(
-    groups: np.ndarray, intervals: Intervals, agreeing: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The intervals that take part in a deep overlap, and a number that nearby overlaps share."""
-    deep_groups, deep = overlaps(groups, intervals, np.ones(len(groups)), agreeing)
-    deep, intervals = deep.set_apart(deep_groups), intervals.set_apart(groups)
-    nearest = np.searchsorted(deep.end, intervals.first, side="right")
-    taking_part = np.flatnonzero(nearest < np.searchsorted(deep.first, intervals.end))
-    numbers = np.cumsum(np.append(False, deep.first[1:] - deep.end[:-1] > width))
-    return taking_part, numbers[nearest[taking_part]]
+    line = line.at(order)
+    sets, end = np.arange(len(order))[None], line.end
+    for _ in range(size - 1):
+        after = sets[-1] + 1
+        partners = np.searchsorted(line.first, end) - after
+        sets = np.vstack([np.repeat(sets, partners, axis=1), ranges(after, partners)])
+        end = np.minimum(np.repeat(end, partners), line.end[sets[-1]])
+    return order[sets], Intervals(line.first[sets[-1]] & _LOW_MASK, end & _LOW_MASK)

@@ -2,20 +2,22 @@
 
 1. Every text is reduced to its compact windows. Only those whose min-hash also occurs in another
    document go further.
-2. Each such window collides with the first one of its min-hash, its leader. A passage in a million
-   documents thus makes a million comparisons, and not their square.
-3. Interval joins find the places where enough hashes lead to the same earlier text.
-4. The larger the corpus, the more often a leader shares no more than a common phrase. The windows
-   that led nowhere therefore go through steps 2 and 3 again in pairs, which chance seldom repeats.
-5. All candidates are verified against the words of their source.
-6. The few places where a word-for-word repeat could still have slipped through are matched by
-   digests of all their words. So every such repeat is found, whatever the hashes do.
+2. Each such window learns the first document with its min-hash, its leader. Interval joins find the
+   places where enough windows have the same leader. These join the leader's family.
+3. Overlapping windows with different leaders go through step 2 again under a combined signature.
+   So any two passages with enough equal min-hashes are in one family, whoever leads it. That
+   includes every word-for-word repeat, since all of its min-hashes are equal.
+4. Each member of a family is verified against the words of all earlier members that could add to
+   its cut. The leader only names the family, and need not match any of them.
+5. A large family is dealt into blocks, and every two blocks meet in a task. So the size of a task
+   does not grow with the family, but the number of tasks grows with its square.
 
 A document is keyed by ``doc`` and ``version``: its id, and a digest of its text.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +27,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally.llm import collisions
-from airtally.llm.alignment import Likeness, merged, verify
+from airtally.llm.alignment import Likeness, merged
+from airtally.llm.families import Family
 from airtally.llm.frames import salt_count, salted_lookup, settle, unpacked, whole_row
-from airtally.llm.texts import as_binary, separated_bytes, split_words, text_portions, word_edges
+from airtally.llm.texts import separated_bytes, split_words, text_portions, word_edges
 
 _DOC = ["doc", "version"]
 _SOURCE = ["source", "source_version"]
 _UNNAMED = 2**63 - 1
 _WINDOWS = "signature long, salt int, known boolean, doc long, version long, first int, end int"
-_LEADS = (
-    "doc long, version long, first int, end int, "
-    "source long, source_version long, source_first int, source_end int"
-)
-_WORD_BYTES = 4
+_MEMBER = "doc long, version long, source long, source_version long, first int"
+_BLOCK_WORDS = 2**19
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -75,19 +75,16 @@ def _keys() -> list[Column]:
 
 def _repeated_spans(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Ranges of words, ``start`` to ``end``, that the document ``source`` has too."""
-    leads = settle(_leads(texts, likeness))
-    findings = settle(_verified(leads, texts, likeness))
-    doubtful = findings.where(F.isnull("source")).drop("source")
-    firsts = doubtful.groupBy("digest").agg(F.min(F.struct(*_DOC)).alias("first"))
-    repeats = salted_lookup(doubtful, firsts, ["digest"], spread_by="version").where(
-        F.struct(*_DOC) > F.col("first")
+    members = settle(_members(texts, likeness))
+    return _each_batch(
+        _meetings(members, texts),
+        partial(_findings, likeness=likeness),
+        "doc long, version long, start int, end int, source long",
     )
-    verified = findings.where(F.isnotnull("source")).select(*_DOC, "start", "end", "source")
-    return verified.union(repeats.select(*_DOC, "start", "end", "first.doc"))
 
 
-def _leads(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Ranges of passage starts, each with a range in a source, or without one if doubtful.
+def _members(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Ranges of words, ``first`` to ``end``, each with the ``source`` whose family it joins.
 
     Windows are made from sorted or stored rows, so that a repeated task chooses the same salts.
     """
@@ -95,14 +92,12 @@ def _leads(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def mapped(rows: DataFrame, work: Callable, schema: str, **options: int) -> DataFrame:
         return _each_batch(rows, partial(work, likeness=likeness, **options), schema)
 
-    salts, agreeing = salt_count(texts.sparkSession), likeness.agreeing
-    in_order = texts.sortWithinPartitions(*_DOC)
+    salts, agreeing = salt_count(texts.sparkSession), collisions.set_size(likeness)
+    in_order, ranges = texts.sortWithinPartitions(*_DOC), f"{_MEMBER}, end int"
     singles = settle(_collided(mapped(in_order, collisions.single_windows, _WINDOWS, salts=salts)))
-    pairs = _collided(mapped(singles, collisions.paired_windows, _WINDOWS, salts=salts))
-    return (
-        mapped(singles, collisions.candidates, _LEADS, agreeing=agreeing)
-        .union(mapped(pairs, collisions.candidates, _LEADS, agreeing=max(agreeing - 1, 1)))
-        .union(mapped(singles, collisions.doubtful_ranges, _LEADS))
+    combined = _collided(mapped(singles, collisions.combined_windows, _WINDOWS, salts=salts))
+    return mapped(singles, collisions.candidates, ranges, agreeing=agreeing).union(
+        mapped(combined, collisions.candidates, ranges, agreeing=1)
     )
 
 
@@ -113,7 +108,7 @@ def _collided(windows: DataFrame) -> DataFrame:
     shared = settle(windows.withColumn("known", is_shared).where("known").drop("known"))
     leaders = (
         shared.groupBy("signature", "salt")
-        .agg(F.min(F.struct(*_DOC, "first", "end")).alias("leader"))
+        .agg(F.min(F.struct(*_DOC)).alias("leader"))
         .withColumn("leader", F.min("leader").over(Window.partitionBy("signature")))
     )
     return (
@@ -123,30 +118,35 @@ def _collided(windows: DataFrame) -> DataFrame:
     )
 
 
-def _verified(leads: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The spans that a ``source`` confirms, and a ``digest`` of each that stays doubtful."""
-    sourced = leads.where(F.isnotnull("source"))
-    involved = leads.select(*_DOC).union(sourced.select(*_SOURCE)).distinct()
-    words = settle(
-        _each_batch(
-            texts.dropDuplicates(_DOC).join(involved, _DOC, "left_semi"),
-            _hashed_words,
-            "doc long, version long, words binary",
+def _meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``members`` of each family with their words; of a large one, of every two blocks."""
+    families = (
+        members.groupBy(*_SOURCE)
+        .agg(
+            F.ceil(F.sum(F.col("end") - F.col("first")) / _BLOCK_WORDS).alias("blocks"),
+            F.bool_or(F.xxhash64(*_DOC) != F.xxhash64(*_SOURCE)).alias("followed"),
         )
+        .where("followed")
     )
-    count = F.col("source_end") - F.col("source_first") + likeness.min_words - 1
-    excerpt = F.substring("words", F.col("source_first") * _WORD_BYTES + 1, count * _WORD_BYTES)
-    requests = (
-        salted_lookup(sourced, words.toDF(*_SOURCE, "words"), _SOURCE, spread_by="doc")
-        .withColumn("excerpt", excerpt)
-        .unionByName(leads.where(F.isnull("source")), allowMissingColumns=True)
+    wanted = (
+        salted_lookup(members, families, _SOURCE, spread_by="doc")
         .groupBy(*_DOC)
-        .agg(F.collect_list(F.struct("first", "end", "source", "excerpt")).alias("leads"))
+        .agg(F.collect_list(F.struct(*_SOURCE, "blocks", "first", "end")).alias("ranges"))
     )
-    return _each_batch(
-        requests.join(words, _DOC),
-        partial(_findings, likeness=likeness),
-        "doc long, version long, start int, end int, source long, digest binary",
+    excerpts = _each_batch(
+        texts.dropDuplicates(_DOC).join(wanted.hint("merge"), _DOC),
+        _excerpts,
+        f"{_MEMBER}, blocks long, words binary",
+    )
+    own, other = F.pmod(F.xxhash64(*_DOC), "blocks"), F.col("other")
+    return (
+        settle(excerpts)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where((own != other) | (F.col("blocks") == 1))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .repartition(*_SOURCE, "low", "high")
+        .groupBy(*_SOURCE, "low", "high")
+        .agg(F.sort_array(F.collect_list(F.struct(*_DOC, "first", "words"))).alias("members"))
     )
 
 
@@ -166,21 +166,32 @@ def _each_batch(
     return rows.mapInArrow(run, schema)
 
 
-def _hashed_words(batch: pa.RecordBatch) -> Iterator[dict]:
-    for part in text_portions(batch["text"]):
-        words = split_words(*separated_bytes(batch["text"][part]))
-        hashed = as_binary(words.hashes.astype(np.uint32), words.bounds)
-        yield {"doc": batch["doc"][part], "version": batch["version"][part], "words": hashed}
+def _excerpts(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The hashed words of each document's ``ranges``. Those that overlap in a family are joined."""
+    for part in (batch[part] for part in text_portions(batch["text"])):
+        words, rows = split_words(*separated_bytes(part["text"])), []
+        hashes = np.split(words.hashes.astype(np.uint32), words.bounds[1:-1])
+        columns = (part[name].to_pylist() for name in (*_DOC, "ranges"))
+        for own, doc, version, ranges in zip(hashes, *columns):
+            in_order = sorted(tuple(wanted.values()) for wanted in ranges)
+            for family, alike in groupby(in_order, key=lambda wanted: wanted[:-2]):
+                for first, end in merged([wanted[-2:] for wanted in alike]):
+                    rows.append((doc, version, *family, first, own[first:end].tobytes()))
+        if rows:
+            yield dict(zip((*_DOC, *_SOURCE, "blocks", "first", "words"), zip(*rows)))
 
 
 def _findings(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[dict]:
-    rows = [
-        (doc.as_py(), version.as_py(), *finding)
-        for doc, version, leads, words in zip(*(batch[name] for name in (*_DOC, "leads", "words")))
-        for finding in verify(np.frombuffer(words.as_py(), np.uint32), leads.as_py(), likeness)
-    ]
+    rows = []
+    for members in batch["members"]:
+        docs, versions, firsts, words = (field.to_pylist() for field in members.values.flatten())
+        family, places = Family([np.frombuffer(own, np.uint32) for own in words], likeness), {}
+        for member, (doc, version, first) in enumerate(zip(docs, versions, firsts)):
+            if earlier := places.setdefault((doc, version), member):
+                for start, end, source in family.repeats(member, earlier):
+                    rows.append((doc, version, first + start, first + end, docs[source]))
     if rows:
-        yield dict(zip((*_DOC, "start", "end", "source", "digest"), zip(*rows)))
+        yield dict(zip((*_DOC, "start", "end", "source"), zip(*rows)))
 
 
 def _cut(text: Column, spans: Column | str) -> Column:

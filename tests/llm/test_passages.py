@@ -4,14 +4,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airtally.llm import passages
 from airtally.llm.alignment import Likeness, similar_spans
-from airtally.llm.arrays import scramble
+from airtally.llm.arrays import scramble, shingle_hashes
 from airtally.llm.compact_windows import Intervals, compact_windows
+from airtally.llm.families import Family
 from airtally.llm.frames import settle
 from airtally.llm.passages import remove_repeated_passages
+from airtally.llm.texts import separated_bytes, split_words
 from tests.llm.corpora import (
     documents,
     in_order,
@@ -40,6 +43,47 @@ def verbatim_repeats(texts):
         seen.update(runs)
 
 
+def hashed(text):
+    return split_words(*separated_bytes(pa.array([" ".join(text)]))).hashes.astype(np.uint32)
+
+
+def min_hashes(text):
+    """The six min-hashes of every 50 words."""
+    hashes = [scramble(shingle_hashes(hashed(text), 5), seed) for seed in range(6)]
+    return np.lib.stride_tricks.sliding_window_view(hashes, 46, axis=1).min(axis=2).T
+
+
+def near_repeats(texts, agreeing=0):
+    """For each text in turn, the places of the words that match in any one earlier text.
+
+    Only those count in which some 50 words have ``agreeing`` of the same min-hashes.
+    """
+    coded = [(hashed(text), min_hashes(text)) for text in texts]
+    for count, (own, signs) in enumerate(coded):
+        yield {
+            place
+            for other, other_signs in coded[:count]
+            if (signs[:, None] == other_signs).sum(axis=2).max() >= agreeing
+            for span in similar_spans(own, other, Likeness())
+            for place in range(*span)
+        }
+
+
+def variants(seed, count):
+    """Texts made up for the tests: one passage, copied on and on with a word or two changed."""
+    chance = random.Random(seed)
+    family = [words(("passage", seed), chance.choice([60, 80, 120]))]
+    while len(family) < count:
+        variant = list(chance.choice(family))
+        for edit in range(chance.randint(1, 2)):
+            place = chance.randrange(len(variant))
+            new = [f"edit{len(family)}x{edit}"] * chance.choice([0, 1, 1, 2])
+            variant[place : place + 1] = new
+        family.append(variant)
+    chance.shuffle(family)
+    return [words((seed, n), 30) + own + words((n, seed, 0), 30) for n, own in enumerate(family)]
+
+
 def removed(row):
     return {place for start, end, _ in row.passages for place in range(start, end)}
 
@@ -109,6 +153,49 @@ def test_nearly_all_of_the_shortest_and_least_similar_repeats_go(spark, every_sh
     assert sum(row.removed_words == 50 for row in found[-120:]) >= 0.95 * 120
 
 
+@pytest.mark.parametrize("looser", [1, 12])
+def test_earlier_looser_variants_do_not_hide_a_near_repeat(spark, looser):
+    # The passages and their edits are made up for the test.
+    def changed(text, places, mark):
+        return [f"edit{mark}" if place in places else word for place, word in enumerate(text)]
+
+    originals = [words(("original", n), 60) for n in range(40)]
+    loose = [changed(text, (15, 45), n) for n in range(looser) for text in originals]
+    found = cut(spark, [*loose, *originals, *(changed(text, (30,), "") for text in originals)])
+    assert [row.passages for row in found[-40:]] == [[(0, 60, len(loose) + n)] for n in range(40)]
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_search_in_a_family_finds_what_aligning_every_pair_does(seed):
+    texts = variants(seed, 40)
+    family = Family([hashed(text) for text in texts], Likeness())
+    for member, expected in enumerate(near_repeats(texts)):
+        spans = family.repeats(member, member)
+        assert {place for start, end, _ in spans for place in range(start, end)} == expected
+
+
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_families_of_variants_lose_what_aligning_every_pair_finds(spark, monkeypatch, in_blocks):
+    if in_blocks:
+        monkeypatch.setattr(passages, "_BLOCK_WORDS", 1000)
+    families = [variants(seed, 25) for seed in range(20)]
+    found = cut(spark, [text for family in families for text in family])
+    colliding, matching = (
+        [places for family in families for places in near_repeats(family, agreeing)]
+        for agreeing in (3, 0)
+    )
+    for row, least, most in zip(found, colliding, matching, strict=True):
+        assert least <= removed(row) <= most
+    assert sum(row.removed_words for row in found) >= 0.99 * sum(map(len, matching))
+
+
+def test_a_phrase_that_the_source_has_elsewhere_too_does_not_break_a_match():
+    passage = words("passage", 60)
+    own = edited(passage, 60)
+    source = own[28:33] + words("a", 20) + passage[:20] + words("b", 20) + passage
+    assert list(similar_spans(hashed(own), hashed(source), Likeness())) == [(0, 60)]
+
+
 def test_no_word_for_word_repeat_survives_in_a_patchwork(spark):
     chance = random.Random(9)
     stock = words("stock", 900) + ["la"] * 120 + ["tick", "tock"] * 60 + words("line", 17) * 6

@@ -3,15 +3,19 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airtally.jobs.paced_inserts import READS, work_off_backlog
+from airtally.jobs import paced_inserts
+from airtally.jobs.paced_inserts import READS, batch_totals, work_off_backlog
+from airtally.operators import provinces
+from airtally.sinks import tables
 from airtally.sinks.store import Store
+from airtally.sources import backlog
 from airtally.sources.backlog import with_batch_numbers
 from airtally.sources.topics import POSITION_SCHEMA, FolderTopics, Pace
 from airtally.stand_ins import StoredDatabase
-from airtally.streaming import live
+from airtally.streaming import live, runner
 from airtally.streaming.runner import CheckpointMismatch
 from tests.awkward import NOON
-from tests.builders import add_file, as_records, forget_last_commit, notify, rows_of
+from tests.builders import add_file, as_records, forget_last_commit, notify, rows_of, write_text
 
 TWO_A_BATCH = Pace(batch_seconds=1, records_per_second=2, until_caught_up=True)
 
@@ -65,3 +69,65 @@ def test_no_insert_is_lost_doubled_or_empty(spark, store, tmp_path, province_pat
     assert rows_of(live.saved_offsets(store)) == [("kpi_main", "main-0", 11)]
     with pytest.raises(CheckpointMismatch):
         run(str(tmp_path / "another store"))
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    return StoredDatabase(spark, str(tmp_path / "database"))
+
+
+@pytest.fixture
+def two_batches(tmp_path):
+    lines = [notify(NOON), "{broken", notify(NOON), notify(NOON, "999")]
+    add_file(tmp_path / "topics", "topic_records", as_records(lines))
+    return FolderTopics(str(tmp_path / "topics"))
+
+
+def test_a_batch_takes_one_task_to_read_and_one_for_each_write(
+    spark, store, database, two_batches, province_path, monkeypatch
+):
+    def start_and_note(*arguments, start=runner.start):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    queries, tracker = [], spark.sparkContext.statusTracker()
+    monkeypatch.setattr(runner, "start", start_and_note)
+    work_off_backlog(two_batches, province_path, store, database, TWO_A_BATCH)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(queries[0].runId))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    lookup, read, inserts, journal = [1], [1], [1, 1, 1], [1]
+    assert tasks == lookup + 2 * (read + inserts + journal)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+@pytest.mark.parametrize("one_task_bytes", [0, 2**20])
+def test_the_books_of_a_killed_run_are_completed_once(
+    store, database, two_batches, province_path, monkeypatch, one_task_bytes
+):
+    monkeypatch.setattr(backlog, "_ONE_TASK_BYTES", one_task_bytes)
+    with monkeypatch.context() as killed:
+        killed.setattr(paced_inserts, "_post_journal", lambda store: None)
+        work_off_backlog(two_batches, province_path, store, database, TWO_A_BATCH)
+    assert rows_of(live.saved_offsets(store)) == [("kpi_main", "main-0", 4)]
+    totals = rows_of(batch_totals(store, database))
+
+    work_off_backlog(two_batches, province_path, store, database, TWO_A_BATCH)
+    assert rows_of(batch_totals(store, database)) == totals
+    assert rows_of(store.read(live.LEDGER)) == [("kpi_main", "main", 0, 4, 4, 1, 3, 3, 30)]
+    assert rows_of(store.read(tables.REJECTED_RECORDS)) == [("main", 0, 1, "bad_json", "{broken")]
+    assert rows_of(store.read(live.UNKNOWN_RECORDS).select("province_code")) == [("999",)]
+    assert store.read(live.JOURNAL).isEmpty()
+
+
+@pytest.mark.parametrize("others", [0, 300])
+def test_a_watched_lookup_is_read_again_only_after_an_edit(spark, tmp_path, others):
+    def named():
+        return dict(provinces.name_all(codes, lookup.current(codes)).collect())
+
+    filler = [f"x{n} Elsewhere" for n in range(others)]
+    codes = spark.createDataFrame([("100",), ("200",), (None,)], "province_code string")
+    lookup = runner.WatchedLookup(spark, write_text(tmp_path / "names.txt", [*filler, "100 Xi'an"]))
+    assert named() == {"100": "Xi'an", "200": None, None: None}
+    assert lookup.current(codes) is lookup.current(codes)
+    write_text(tmp_path / "names.txt", [*filler, "100 Alder", "200 Birch"])
+    assert named() == {"100": "Alder", "200": "Birch", None: None}

@@ -1,7 +1,10 @@
 """Verifying a candidate passage against the words of its source."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -45,52 +48,70 @@ class Likeness:
         return round((1 - self.similarity) * self.min_words) + self.shingle_words - 1
 
 
-def matching_spans(words: np.ndarray, source_words: np.ndarray, likeness: Likeness) -> list[tuple]:
-    """The ranges of ``words`` that ``source_words`` has too, word for word or nearly."""
-    size = likeness.min_words
-    if min(len(words), len(source_words)) < size:
-        return []
-    if np.array_equal(words, source_words):
-        return [(0, len(words))]
-    passages, known = shingle_hashes(words, size), np.sort(shingle_hashes(source_words, size))
-    verbatim = known.take(known.searchsorted(passages), mode="clip") == passages
-    spans = (runs(verbatim) + [0, size - 1]).tolist()
-    if not verbatim.all():
-        spans += similar_spans(words, source_words, likeness)
-    return merged(sorted(map(tuple, spans)))
+class Pairing(NamedTuple):
+    """The shingles of two texts. Shingle ``own[i]`` is in ``other`` at ``places[low[i]:high[i]]``.
+
+    The places of one shingle ascend.
+    """
 
+    own: np.ndarray
+    other: np.ndarray
+    places: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-def within_reach(
-    held: np.ndarray, likeness: Likeness, places: Intervals | None = None
-) -> np.ndarray:
-    """The shingles that a match could span, given a row per source of those that it holds.
+
+def matching_spans(pairing: Pairing, likeness: Likeness) -> list[tuple]:
+    """The ranges of words of one text that the other has too, word for word or nearly."""
+    own, other, places, low, high = pairing
+    if min(len(own), len(other)) < likeness.width:
+        return []
+    if low[0] < high[0] and _common_prefix(own, other[places[low[0]] :]) == len(own):
+        return [(0, len(own) + likeness.shingle_words - 1)]
+    spans = []
+    # A chain can only miss a word-for-word repeat where it has a choice of places.
+    if (high - low).max() > 1:
+        passages, known = (
+            shingle_hashes(side.astype(np.uint64), likeness.width) for side in (own, other)
+        )
+        known.sort()
+        verbatim = known.take(known.searchsorted(passages), mode="clip") == passages
+        spans = [(start, end + likeness.min_words - 1) for start, end in runs(verbatim).tolist()]
+        if verbatim.all():
+            return spans
+    return merged(sorted([*spans, *_chained_spans(pairing, likeness)]))
+
+
+def within_reach(held: Intervals, likeness: Likeness, places: Intervals | None = None) -> Intervals:
+    """The stretches of shingles that a match could span, given the runs that a source holds.
 
     This is the bound of ``similar_spans`` at its most generous: every held shingle is paired, and
-    the source's span is as short as the ``places`` of the shingles in it allow. Without places, it
-    consists of the held shingles alone.
+    the source's span is as short as the ``places`` of the runs in it allow. Without places, it
+    consists of the held shingles alone. A match only gains from taking the whole of a run, so
+    nothing but the ends of runs need be tried.
     """
 
-    def lowest_so_far(terms: np.ndarray) -> np.ndarray:
-        return np.minimum.accumulate(terms, axis=1)
-
     def highest_to_come(terms: np.ndarray) -> np.ndarray:
-        return np.maximum.accumulate(terms[:, ::-1], axis=1)[:, ::-1]
-
-    least, lag = likeness.similarity, likeness.width - 1
-    own, shared = np.arange(held.shape[1]), np.cumsum(held, axis=1)
-    first, end = places or (shared - 1, shared)
-    gaps = own - np.maximum.accumulate(held * own, axis=1)
+        return np.maximum.accumulate(terms[::-1])[::-1]
+
+    least, width, sizes = likeness.similarity, likeness.width, held.end - held.first
+    apart = held.first[1:] - held.end[:-1] > likeness.max_gap
+    if apart.all():
+        return held.at(sizes >= width)
+    shared = bounds_of(sizes)
+    first, end = places or (shared[:-1], shared[1:])
     # Each gap that is too long costs more than any span can make up for.
-    toll = np.cumsum(gaps == likeness.max_gap + 1, axis=1) * (2 * len(own) + end.max())
-    opening = (1 + least) * (shared - 1) - least * (own + end - 1) - toll - _SLACK
-    closing = (1 + least) * shared - least * (own + first + 2) - toll
-    starts = max(len(own) - lag, 0)
-    opening = np.where(held, opening, np.inf)[:, :starts]
-    closing = np.where(held, closing, -np.inf)[:, lag:]
-    opens, closes = np.full(held.shape, np.inf), np.full(held.shape, -np.inf)
-    opens[:, :starts] = np.where(opening <= highest_to_come(closing), opening, np.inf)
-    closes[:, lag:] = np.where(lowest_so_far(opening) <= closing, closing, -np.inf)
-    return lowest_so_far(opens) <= highest_to_come(closes)
+    toll = bounds_of(apart) * (2 * shared[-1] + first.max())
+    opening = (1 + least) * shared[:-1] - least * (held.first + first) - toll - _SLACK
+    closing = (1 + least) * shared[1:] - least * (held.end + end) - toll
+    lowest = np.minimum.accumulate(np.concatenate([[np.inf], opening]))
+    highest = highest_to_come(np.concatenate([closing, [-np.inf]]))
+    opening[opening > highest[held.end.searchsorted(held.first + width)]] = np.inf
+    closing[closing < lowest[held.first.searchsorted(held.end - width, "right")]] = -np.inf
+    opens, closes = np.minimum.accumulate(opening), highest_to_come(closing)
+    ends = held.end.copy()
+    np.copyto(ends[:-1], held.first[1:], where=opens[:-1] <= closes[1:])
+    return Intervals(held.first, ends).at(opens <= closes)
 
 
 def merged(spans: list[tuple]) -> list[tuple]:
@@ -112,48 +133,56 @@ def similar_spans(
     Shingles are paired one to one and in order, so the similarity is never overstated.
     """
     own, other = (shingle_hashes(side, likeness.shingle_words) for side in (words, source_words))
-    least = likeness.similarity
-    for chain in _chains(own, other, likeness.max_gap):
-        (first_start, _, _), (last_start, _, last_length) = chain[0], chain[-1]
-        if last_start + last_length - first_start < likeness.width:
-            continue
-        start, source_start, length = np.array(chain).T
-        end, source_end, shared = start + length, source_start + length, bounds_of(length)
-        # "shared >= least * (both lengths - shared)" has one term for each end of a span.
-        opening = (1 + least) * shared[:-1] - least * (start + source_start)
-        closing = (1 + least) * shared[1:] - least * (end + source_end)
-        best_from_the_end = np.maximum.accumulate(closing[::-1])
-        last = len(chain) - 1 - np.searchsorted(best_from_the_end, opening - _ROUNDING)
-        long = np.minimum(end[last] - start, source_end[last] - source_start) >= likeness.width
-        word_ends = end[last] + likeness.shingle_words - 1
-        yield from zip(start[long].tolist(), word_ends[long].tolist())
+    places = np.argsort(other, kind="stable")
+    low, high = (np.searchsorted(other[places], own, side) for side in ("left", "right"))
+    return _chained_spans(Pairing(own, other, places, low, high), likeness)
 
 
-def _chains(own: np.ndarray, other: np.ndarray, max_gap: int) -> Iterator[list[tuple[int, ...]]]:
+def _chained_spans(pairing: Pairing, likeness: Likeness) -> Iterator[tuple[int, int]]:
+    """From each run of each chain, the longest range of words that is similar enough."""
+    least, width = likeness.similarity, likeness.width
+    for chain in _chains(pairing, likeness.max_gap):
+        if _ends(chain[-1])[0] - chain[0][0] < width:
+            continue
+        openings, closings, shared = [], [], 0
+        # "shared >= least * (both lengths - shared)" has one term for each end of a span.
+        for start, other_start, length in chain:
+            openings.append((1 + least) * shared - least * (start + other_start))
+            shared += length
+            closings.append((1 + least) * shared - least * (start + other_start + 2 * length))
+        best_from_the_end = list(accumulate(reversed(closings), max))
+        for (start, other_start, _), opening in zip(chain, openings):
+            end, other_end = _ends(chain[-1 - bisect_left(best_from_the_end, opening - _ROUNDING)])
+            if min(end - start, other_end - other_start) >= width:
+                yield start, end + likeness.shingle_words - 1
+
+
+def _chains(pairing: Pairing, max_gap: int) -> Iterator[list[tuple[int, ...]]]:
     """Common runs, as start, start in ``other`` and length, grouped while they follow closely.
 
     A shingle that cannot continue a chain starts a new one, with the whole run around its first
     place in ``other``. Earlier chains stay open, so a phrase that occurs elsewhere too breaks none.
     """
-    order = np.argsort(other, kind="stable")
-    low, high = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
-    common = np.flatnonzero(low < high)
+    own, other, places, low, high = pairing
+    # Single numbers are read several times faster through a memory view.
+    common, places, low, high = map(memoryview, (*(low < high).nonzero(), places, low, high))
     chains, end = [], 0
-    while (following := common.searchsorted(end)) < len(common):
-        start = int(common[following])
-        places = order[low[start] : high[start]]
-        while chains and start - _ends(chains[0])[0] > max_gap:
+    while (following := bisect_left(common, end)) < len(common):
+        start = common[following]
+        choices = places[low[start] : high[start]]
+        while chains and start - _ends(chains[0][-1])[0] > max_gap:
             yield chains.pop(0)
         for number in reversed(range(len(chains))):
-            end, other_end = _ends(chains[number])
-            near = places[slice(*places.searchsorted([other_end, other_end + max_gap + 1]))]
-            if len(near):
+            end, other_end = _ends(chains[number][-1])
+            too_far = bisect_left(choices, other_end + max_gap + 1)
+            if near := choices[bisect_left(choices, other_end) : too_far]:
                 in_step = other_end + start - end
-                chain, other_start = chains.pop(number), int(near[abs(near - in_step).argmin()])
+                _, other_start = min((abs(place - in_step), place) for place in near)
+                chain = chains.pop(number)
                 break
         else:
-            before = _common_prefix(own[:start][::-1], other[: places[0]][::-1])
-            chain, start, other_start = [], start - before, int(places[0]) - before
+            before = _common_prefix(own[:start][::-1], other[: choices[0]][::-1])
+            chain, start, other_start = [], start - before, choices[0] - before
         length = _common_prefix(own[start:], other[other_start:])
         chain.append((start, other_start, length))
         chains.append(chain)
@@ -161,8 +190,8 @@ def _chains(own: np.ndarray, other: np.ndarray, max_gap: int) -> Iterator[list[t
     yield from chains
 
 
-def _ends(chain: list[tuple[int, ...]]) -> tuple[int, int]:
-    start, other_start, length = chain[-1]
+def _ends(run: tuple[int, ...]) -> tuple[int, int]:
+    start, other_start, length = run
     return start + length, other_start + length
 
 

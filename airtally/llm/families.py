@@ -1,16 +1,17 @@
 """Matching each excerpt of a family against the excerpts of all earlier documents in it.
 
 Aligning every pair would be slow, so an index of shingles rules out the sources that cannot add a
-word to what is already cut. Every other source is tried.
+word to what is already cut. Every other source is tried, and aligned through the same index.
 """
 
-import math
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
-from airtally.llm.alignment import Likeness, matching_spans, within_reach
-from airtally.llm.arrays import bounds_of, changes, owners, ranges, runs, shingle_hashes
+from airtally.llm.alignment import Likeness, Pairing, matching_spans, within_reach
+from airtally.llm.arrays import bounds_of, changes, owners, portions, ranges, runs, span_hashes
 from airtally.llm.compact_windows import Intervals
 
 _FLAGS_AT_ONCE = 2**15
@@ -18,20 +19,34 @@ _DEEPENING = 8
 
 
 class Family:
-    """Excerpts, as hashed words in the order of their documents, and who holds each shingle."""
+    """Excerpts, as hashed words in the order of their documents, and who holds each shingle.
+
+    Equal shingles are of one kind. A holding is a kind together with an excerpt that has it.
+    """
 
     def __init__(self, excerpts: list[np.ndarray], likeness: Likeness):
-        self._excerpts, self._likeness = excerpts, likeness
-        shingles = [shingle_hashes(words, likeness.shingle_words) for words in excerpts]
-        sizes = np.array([len(own) for own in shingles])
-        distinct, kinds = np.unique(np.concatenate(shingles), return_inverse=True)
-        self._kinds = np.split(kinds, bounds_of(sizes)[1:-1])
-        holdings = kinds * len(excerpts) + owners(sizes)
-        order = np.argsort(holdings, kind="stable")
-        places, new = ranges(np.zeros_like(sizes), sizes)[order], changes(holdings[order])
-        self._holdings = holdings[order[new]]
-        self._places = Intervals(places[new], places[np.roll(new, -1)] + 1)
-        self._starts = self._holdings.searchsorted(np.arange(len(distinct)) * len(excerpts))
+        self._likeness, lengths = likeness, np.array([len(words) for words in excerpts])
+        self._sizes = np.maximum(lengths - likeness.shingle_words + 1, 0)
+        bounds, owner = bounds_of(self._sizes), owners(self._sizes)
+        places = np.arange(bounds[-1]) - bounds[owner]
+        starts = bounds_of(lengths)[owner] + places
+        shingles = span_hashes(np.concatenate(excerpts), starts, starts + likeness.shingle_words)
+        order = shingles.argsort()
+        new_kind = changes(shingles[order])
+        kinds, bits = new_kind.cumsum() - 1, len(order).bit_length()
+        # Putting equal shingles in order afterwards is much faster than a stable sort.
+        order = np.sort(kinds << bits | order) & 2**bits - 1
+        holdings = kinds * len(excerpts) + owner[order]
+        (firsts,) = changes(holdings).nonzero()
+        self._holdings, (self._starts,) = holdings[firsts], new_kind[firsts].nonzero()
+        # Each holding's range of places. The last range is empty, for the holding -1: none.
+        edges = np.concatenate([firsts, [len(order)] * 2])
+        self._places, self._ranges = places[order], Intervals(edges[:-1], edges[1:])
+        holding_at, kind_at = np.empty_like(order), np.empty_like(order)
+        holding_at[order], kind_at[order] = owners(edges[1:] - edges[:-1]), kinds
+        parts = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
+        self._held, self._kinds = ([flat[part] for part in parts] for flat in (holding_at, kind_at))
+        self._columns = np.full(len(self._starts), -1)
 
     def repeats(self, member: int, earlier: int) -> Iterator[tuple[int, int, int]]:
         """Start, end and source of spans that cover all matches with the first ``earlier`` ones.
@@ -39,28 +54,46 @@ class Family:
         The holders of a shingle are tried in growing numbers, until it is cut or none is left.
         """
         kinds, count, likeness = self._kinds[member], len(self._kinds), self._likeness
-        starts = self._starts[kinds]
-        holders = self._holdings.searchsorted(kinds * count + earlier) - starts
-        if np.count_nonzero(holders) < int(likeness.similarity * likeness.width):
-            return
-        [possible] = within_reach(holders[None] > 0, likeness)
-        kept, uncut = np.ones(len(self._excerpts[member]), bool), np.ones(len(kinds), bool)
-        tried, depth = np.zeros(earlier, bool), 0
-        while len(probes := np.flatnonzero(self._telling(possible, uncut) & (holders > depth))):
+        starts, ends = self._starts[kinds], self._held[member]
+        if earlier != member:
+            ends = self._holdings.searchsorted(kinds * count + earlier)
+        holders = ends - starts
+        reach = within_reach(Intervals(*runs(holders > 0).T), likeness)
+        possible, uncut = np.zeros(len(kinds), bool), np.ones(len(kinds), bool)
+        for start, end in zip(reach.first.tolist(), reach.end.tolist()):
+            possible[start:end] = True
+        kept = np.ones(len(kinds) + likeness.shingle_words - 1, bool)
+        tried, depth, telling = np.zeros(earlier, bool), 0, possible
+        while len(probes := np.flatnonzero(telling & (holders > depth))):
+            if depth > 1:
+                rare = holders <= depth
+                hopeless = self._overlay.hopeless(kinds, ~rare, depth, uncut)[:earlier]
+                hopeless[self._holdings[ranges(starts[rare], holders[rare])] % count] = False
+                tried |= hopeless
+                if tried.all():
+                    return
             deeper = _DEEPENING * depth + 1
             places = ranges(starts[probes] + depth, np.minimum(holders[probes], deeper) - depth)
             votes = np.bincount(self._holdings[places] % count, minlength=earlier)
-            sources = np.flatnonzero((votes > 0) & ~tried)
+            (sources,) = ((votes > 0) & ~tried).nonzero()
             tried[sources], depth = True, deeper
-            sources = sources[np.argsort(-votes[sources], kind="stable")]
-            for source, reach in self._reaches(kinds, sources):
-                if not (reach & uncut).any():
-                    continue
-                for start, end in self._aligned(member, source, reach):
-                    if kept[start:end].any():
-                        kept[start:end] = False
-                        yield start, end, source
-                uncut = np.convolve(kept, np.ones(likeness.shingle_words, bool), "valid")
+            sources = sources[(-votes[sources]).argsort(kind="stable")]
+            for source, first, pairing in self._pairings(kinds, sources, uncut):
+                for start, end in matching_spans(pairing, likeness):
+                    if kept[first + start : first + end].any():
+                        kept[first + start : first + end] = False
+                        yield first + start, first + end, source
+                uncut[:] = kept[: len(kinds)]
+                for word in range(1, likeness.shingle_words):
+                    uncut |= kept[word : word + len(kinds)]
+                if not (possible & uncut).any():
+                    return
+            telling = self._telling(possible, uncut)
+
+    @cached_property
+    def _overlay(self) -> "_Overlay":
+        holders = np.diff(self._starts, append=len(self._holdings))
+        return _Overlay(self._kinds, holders, self._likeness)
 
     def _telling(self, possible: np.ndarray, uncut: np.ndarray) -> np.ndarray:
         """The shingles of which a source must hold one to add to the cut.
@@ -74,23 +107,108 @@ class Family:
                     telling[max(end - gap - 1, 0) : start] = True
         return telling
 
-    def _reaches(self, kinds: np.ndarray, sources: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The sources that hold enough of ``kinds`` for a match, and where it could lie."""
-        step = math.ceil(_FLAGS_AT_ONCE / len(kinds))
-        for some in (sources[at : at + step] for at in range(0, len(sources), step)):
-            wanted = kinds[:, None] * len(self._kinds) + some
-            found = np.minimum(self._holdings.searchsorted(wanted), len(self._holdings) - 1).T
-            held = self._holdings[found] == wanted.T
-            reach = within_reach(held, self._likeness, self._places.at(found))
-            promising = reach.any(axis=1)
-            yield from zip(some[promising].tolist(), reach[promising])
-
-    def _aligned(self, member: int, source: int, reach: np.ndarray) -> list[tuple[int, int]]:
-        """The spans of ``member`` that ``source`` confirms. Only their common part is aligned."""
-        size = self._likeness.shingle_words
-        first, last = np.flatnonzero(reach)[[0, -1]].tolist()
-        common = np.isin(self._kinds[source], self._kinds[member][first : last + 1], kind="table")
-        source_first, source_last = np.flatnonzero(common)[[0, -1]]
-        own = self._excerpts[member][first : last + size]
-        other = self._excerpts[source][source_first : source_last + size]
-        return [(first + a, first + b) for a, b in matching_spans(own, other, self._likeness)]
+    def _pairings(
+        self, kinds: np.ndarray, sources: np.ndarray, uncut: np.ndarray
+    ) -> Iterator[tuple[int, int, Pairing]]:
+        """Each source that could match an ``uncut`` shingle, and the start and part to align.
+
+        The caller may cut more shingles between two sources.
+        """
+        sizes = self._sizes[sources] + len(kinds)
+        parts = portions(sizes, _FLAGS_AT_ONCE) if sizes.sum() > _FLAGS_AT_ONCE else [slice(None)]
+        for some in (sources[part].tolist() for part in parts):
+            found = self._looked_up(kinds, some)
+            rows, reach = self._reaches(found)
+            while len(rows) and len(promising := rows[_touching(reach, uncut)]):
+                row = int(promising[0])
+                low, high = rows.searchsorted([row, row + 1]).tolist()
+                part = slice(int(reach.first[low]), int(reach.end[high - 1]))
+                other, choices = self._kinds[some[row]], self._ranges.at(found[row, part])
+                yield some[row], part.start, Pairing(kinds[part], other, self._places, *choices)
+                rows, reach = rows[high:], reach.at(slice(high, None))
+
+    def _looked_up(self, kinds: np.ndarray, sources: list[int]) -> np.ndarray:
+        """A row per source with its holding of each of ``kinds``, or -1.
+
+        Each row ends in a gap too long for a match, so that all can be searched as one line.
+        """
+        found = np.full((len(sources), len(kinds) + self._likeness.max_gap + 1), -1)
+        self._columns[kinds] = own = np.arange(len(kinds))
+        for row, source in zip(found, sources):
+            row[self._columns[self._kinds[source]]] = self._held[source]
+        columns = self._columns[kinds]
+        self._columns[kinds] = found[:, -1] = -1
+        (twice,) = (columns != own).nonzero()
+        if len(twice):
+            found[:, twice] = found[:, columns[twice]]
+        return found
+
+    def _reaches(self, found: np.ndarray) -> tuple[np.ndarray, Intervals]:
+        """The stretches where a row of holdings has enough for a match, each with its row."""
+        (cells,) = (found.ravel() >= 0).nonzero()
+        low, high = self._ranges.at(found.ravel()[cells])
+        earliest, latest = self._places[low], self._places[high - 1]
+        first, last = _in_step(cells, earliest, latest)
+        held = Intervals(cells[first], cells[last] + 1)
+        reach = within_reach(held, self._likeness, Intervals(latest[first], earliest[last] + 1))
+        rows, starts = np.divmod(reach.first, found.shape[1])
+        return rows, Intervals(starts, starts + reach.end - reach.first)
+
+
+class _Overlay:
+    """Excerpts laid over each other, so that each kind of shingle has a position on one line.
+
+    An excerpt's drift is how much its places vary against these positions. No span of it is shorter
+    than on the line by more than that, so one bound serves for all sources with the same drift.
+    """
+
+    def __init__(self, excerpts: list[np.ndarray], holders: np.ndarray, likeness: Likeness):
+        self._excerpts, self._holders, self._likeness = excerpts, holders, likeness
+        self._drifts, self._positions, weights = {}, np.zeros_like(holders), np.zeros_like(holders)
+        for kinds in filter(len, excerpts):
+            anchor, (new,) = weights[kinds].argmax(), (weights[kinds] == 0).nonzero()
+            self._positions[kinds[new]] = self._positions[kinds[anchor]] - anchor + new
+            weights[kinds] = holders[kinds]
+
+    def hopeless(
+        self, kinds: np.ndarray, common: np.ndarray, depth: int, uncut: np.ndarray
+    ) -> np.ndarray:
+        """The excerpts that cannot match an ``uncut`` one of ``kinds`` by ``common`` ones alone.
+
+        More than ``depth`` excerpts must hold each common kind.
+        """
+
+        def is_enough(drift: int) -> bool:
+            places = Intervals(positions[first] + drift, positions[last] + 1)
+            return _touching(within_reach(held, self._likeness, places), uncut).any()
+
+        if depth not in self._drifts:
+            drifts = [self._drift(own, depth) for own in self._excerpts]
+            self._drifts[depth] = np.unique(drifts, return_inverse=True)
+        drifts, ranks = self._drifts[depth]
+        (cells,) = common.nonzero()
+        positions = self._positions[kinds[cells]]
+        first, last = _in_step(cells, positions)
+        held = Intervals(cells[first], cells[last] + 1)
+        return ranks < bisect_left(drifts, True, key=is_enough)
+
+    def _drift(self, kinds: np.ndarray, depth: int) -> int:
+        """An excerpt's drift, over the shingles that more than ``depth`` excerpts hold."""
+        (places,) = (self._holders[kinds] > depth).nonzero()
+        return np.ptp(self._positions[kinds[places]] - places) if len(places) else 0
+
+
+def _in_step(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last row of each run in which all columns count up by one."""
+    breaks = np.zeros(len(columns[0]) + 1, bool)
+    breaks[0] = breaks[-1] = True
+    for column in columns:
+        breaks[1:-1] |= column[1:] - column[:-1] != 1
+    (edges,) = breaks.nonzero()
+    return edges[:-1], edges[1:] - 1
+
+
+def _touching(stretches: Intervals, flags: np.ndarray) -> np.ndarray:
+    """Whether each stretch has a true flag."""
+    (places,) = flags.nonzero()
+    return places.searchsorted(stretches.first) < places.searchsorted(stretches.end)

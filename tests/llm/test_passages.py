@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtally.llm import passages
+from airtally.llm import arrays, passages
 from airtally.llm.alignment import Likeness, similar_spans
 from airtally.llm.arrays import scramble, shingle_hashes
 from airtally.llm.compact_windows import Intervals, compact_windows
@@ -84,6 +84,25 @@ def variants(seed, count):
     return [words((seed, n), 30) + own + words((n, seed, 0), 30) for n, own in enumerate(family)]
 
 
+def near_copies(seed, count, lengths):
+    """Texts made up for the tests: one text, with six words each replaced by ``lengths`` words."""
+    chance, copies = random.Random(seed), []
+    for number in range(count):
+        copies.append(words(("template", seed), 150))
+        for place in chance.sample(range(140), 6):
+            copies[-1][place : place + 1] = [f"edit{number}x{place}"] * chance.choice(lengths)
+    return [words((seed, n), n % 7) + copy for n, copy in enumerate(copies)]
+
+
+def family_repeats(texts):
+    """For each text in turn, the places of the words that the search in one family cuts."""
+    family = Family([hashed(text) for text in texts], Likeness())
+    return [
+        {place for start, end, _ in family.repeats(member, member) for place in range(start, end)}
+        for member in range(len(texts))
+    ]
+
+
 def removed(row):
     return {place for start, end, _ in row.passages for place in range(start, end)}
 
@@ -174,6 +193,42 @@ def test_the_search_in_a_family_finds_what_aligning_every_pair_does(seed):
         assert {place for start, end, _ in spans for place in range(start, end)} == expected
 
 
+@pytest.mark.parametrize("lengths", [[1], [0, 1, 1, 1, 1, 2], [0, 1, 4]])
+def test_ruling_out_near_copies_together_loses_no_match(lengths):
+    texts = near_copies(3, 150, lengths)
+    assert family_repeats(texts) == list(near_repeats(texts))
+
+
+def test_the_sources_looked_up_grow_in_proportion_to_the_near_copies_of_an_original(monkeypatch):
+    def counting_reaches(family, *arguments):
+        sources[-1] += len(arguments[-1])
+        return reaches(family, *arguments)
+
+    sources, reaches = [], Family._reaches
+    monkeypatch.setattr(Family, "_reaches", counting_reaches)
+    for count in (100, 400):
+        sources.append(0)
+        assert any(family_repeats([words(("template", 4), 150), *near_copies(4, count, [1])]))
+    assert 0 < sources[1] < 5 * sources[0]
+
+
+def test_a_source_shorter_than_a_passage_matches_nothing_though_it_has_every_shingle():
+    passage = words("passage", 38) + ["la"] * 12
+    assert family_repeats([passage[:-1], passage]) == [set(), set()]
+
+
+def test_aligning_a_pair_does_not_hash_its_words_again(monkeypatch):
+    def counting_scramble(values, seed=0):
+        sizes.append(len(values))
+        return scramble(values, seed)
+
+    sizes, excerpts = [], [hashed(text) for text in variants(5, 40)]
+    monkeypatch.setattr(arrays, "scramble", counting_scramble)
+    family = Family(excerpts, Likeness())
+    assert [span for member in range(40) for span in family.repeats(member, member)]
+    assert 0 < sum(sizes) <= sum(map(len, excerpts))
+
+
 @pytest.mark.parametrize("in_blocks", [False, True])
 def test_families_of_variants_lose_what_aligning_every_pair_finds(spark, monkeypatch, in_blocks):
     if in_blocks:

@@ -2,15 +2,19 @@
 
 Each function takes an Arrow batch whose documents are keyed by ``doc`` and ``version``, and yields
 sets of columns. A window's positions are those of the words at which a passage can start.
+
+There is a window for about every four words, too many for a row each. So a row holds an array of
+them: those of one ``lot`` of documents that fall in one ``bucket`` of signatures.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from airtally.llm.alignment import Likeness
-from airtally.llm.arrays import changes, list_sizes, owners, portions, scramble, shingle_hashes
+from airtally.llm.arrays import changes, owners, portions, scramble, shingle_hashes
 from airtally.llm.compact_windows import (
     Intervals,
     compact_windows,
@@ -18,23 +22,31 @@ from airtally.llm.compact_windows import (
     overlaps,
     passage_starts,
 )
-from airtally.llm.texts import separated_bytes, split_words, text_portions
+from airtally.llm.texts import as_binary, flat_bytes, separated_bytes, split_words, text_portions
 
 # Passages that agree in more min-hashes agree in three too, and larger sets are far more numerous.
 _LARGEST_SET = 3
 _WINDOWS_AT_ONCE = 2**16
+_LOT_WINDOWS = 2**19
+_LAST = 2**63 - 1
+
+_WINDOW = [("signature", "<i8"), ("first", "<i4"), ("end", "<i4")]
+_OWNER = [("doc", "<i8"), ("version", "<i8")]
+_LEADER = [("source", "<i8"), ("source_version", "<i8")]
+_DEALT = np.dtype([*_WINDOW, ("known", "?"), *_OWNER])
+_SHARED = np.dtype([*_WINDOW, *_OWNER, *_LEADER])
+_COLLISION = np.dtype([*_WINDOW, *_LEADER])
 
 
 class _Collisions:
     """The ``own`` windows of a batch of documents, each with the ``source`` that leads it."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.row = owners(list_sizes(batch["collisions"]))
+        windows, sizes = _records(batch["collisions"], _COLLISION)
+        self.row = owners(sizes)
         self.doc, self.version = (batch[name].to_numpy()[self.row] for name in ("doc", "version"))
-        *window, leader = batch["collisions"].flatten().flatten()
-        self.signature, *own = (column.to_numpy() for column in window)
-        self.source, self.source_version = (part.to_numpy() for part in leader.flatten())
-        self.own = Intervals(*own)
+        self.source, self.source_version = windows["source"], windows["source_version"]
+        self.signature, self.own = windows["signature"], Intervals(windows["first"], windows["end"])
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for each window's pair of document and source, and one window of each pair."""
@@ -50,27 +62,54 @@ def set_size(likeness: Likeness) -> int:
     return min(likeness.agreeing, _LARGEST_SET)
 
 
-def single_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Iterator[dict]:
-    """The compact windows of a sorted batch of texts, under every hash function."""
-    batch = batch.filter(changes(batch["doc"].to_numpy(), batch["version"].to_numpy()))
+def single_windows(batch: pa.RecordBatch, likeness: Likeness, buckets: int) -> Iterator[dict]:
+    """The compact windows of a sorted, numbered batch of texts, under every hash function."""
+    batch = _distinct(batch)
     texts = batch["text"]
-    found = [_windows(texts[part], part.start, likeness) for part in text_portions(texts)]
-    signature, row, *starts = np.concatenate(found, axis=1)
-    yield _salted(batch, row, signature, Intervals(*starts), salts)
+    found = (_windows(texts[part], part.start, likeness) for part in text_portions(texts))
+    return (_dealt(batch, lot, buckets) for lot in _lots(found))
 
 
-def combined_windows(batch: pa.RecordBatch, likeness: Likeness, salts: int) -> Iterator[dict]:
+def combined_windows(batch: pa.RecordBatch, likeness: Likeness, buckets: int) -> Iterator[dict]:
     """The overlaps of windows with different leaders, signed with all of their min-hashes.
 
     Windows with one leader need no combining: whoever has their min-hashes joins its family anyway.
+    The batch must be sorted and numbered.
+    """
+    batch = _distinct(batch)
+    parts = portions(_records(batch["collisions"], _COLLISION)[1], _WINDOWS_AT_ONCE)
+    found = (_combined(batch[part], part.start, likeness) for part in parts)
+    return (_dealt(batch, lot, buckets) for lot in _lots(found))
+
+
+def shared_windows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Of whole buckets, the windows whose signature another document has too, by their lots."""
+    windows, sizes = _records(batch["windows"], _DEALT)
+    kind, source, version = _leaders(windows["signature"], windows["doc"], windows["version"])
+    follows = (windows["doc"] != source[kind]) | (windows["version"] != version[kind])
+    is_shared = np.zeros(len(source), bool)
+    is_shared[kind[follows | windows["known"]]] = True
+    (chosen,) = is_shared[kind].nonzero()
+    lots = np.repeat(batch["lot"].to_numpy(), sizes)
+    chosen = chosen[lots[chosen].argsort(kind="stable")]
+    lots, kind = lots[chosen], kind[chosen]
+    firsts, packed = _packed(_led(windows.take(chosen), source[kind], version[kind], _SHARED), lots)
+    yield {"lot": lots[firsts], "windows": packed}
+
+
+def by_document(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Of whole lots, each document's ``collisions``: its shared windows with their leaders.
+
+    A lot's first document with a signature has met the leader, and passes it on to the others.
     """
-    for part in portions(list_sizes(batch["collisions"]), _WINDOWS_AT_ONCE):
-        found = _Collisions(batch[part])
-        sets, common = overlapping_sets(found.row, found.own, set_size(likeness))
-        leaders = found.pairs()[0][sets]
-        mixed = (leaders != leaders[0]).any(axis=0)
-        signature = found.signature[sets[:, mixed]].sum(axis=0)
-        yield _salted(batch[part], found.row[sets[0, mixed]], signature, common.at(mixed), salts)
+    starts = np.flatnonzero(changes(batch["lot"].to_numpy())).tolist()
+    for start, end in pairwise([*starts, len(batch)]):
+        lot, _ = _records(batch["windows"][start:end], _SHARED)
+        lot = lot.take(np.lexsort((lot["version"], lot["doc"])))
+        kind, source, version = _leaders(lot["signature"], lot["source"], lot["source_version"])
+        led = _led(lot, source[kind], version[kind], _COLLISION)
+        firsts, packed = _packed(led, lot["doc"], lot["version"])
+        yield {"doc": lot["doc"][firsts], "version": lot["version"][firsts], "collisions": packed}
 
 
 def candidates(batch: pa.RecordBatch, likeness: Likeness, agreeing: int) -> Iterator[dict]:
@@ -105,27 +144,82 @@ def _windows(texts: pa.Array, first_row: int, likeness: Likeness) -> np.ndarray:
         row = rows[centre]
         starts = np.array(passage_starts(left, centre, right, likeness.width)) - words.bounds[row]
         found.append([hashes[centre].view(np.int64), first_row + row, *starts])
-    windows = np.concatenate(found, axis=1)
-    return windows[:, np.argsort(windows[1])]
+    return np.concatenate(found, axis=1)
+
+
+def _combined(batch: pa.RecordBatch, first_row: int, likeness: Likeness) -> np.ndarray:
+    """Signature, row, and first and end of the passage starts, for each overlap of ``batch``."""
+    found = _Collisions(batch)
+    sets, common = overlapping_sets(found.row, found.own, set_size(likeness))
+    leaders = found.pairs()[0][sets]
+    mixed = (leaders != leaders[0]).any(axis=0)
+    signature = found.signature[sets[:, mixed]].sum(axis=0)
+    return np.array([signature, first_row + found.row[sets[0, mixed]], *common.at(mixed)])
+
+
+def _distinct(batch: pa.RecordBatch) -> pa.RecordBatch:
+    new = changes(batch["doc"].to_numpy(), batch["version"].to_numpy())
+    return batch if new.all() else batch.filter(new)
+
+
+def _lots(found: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Sets of windows joined until they hold ``_LOT_WINDOWS``. No lot is empty."""
+    held, size = [], 0
+    for windows in found:
+        held.append(windows)
+        size += windows.shape[1]
+        if size >= _LOT_WINDOWS:
+            lot, held, size = np.concatenate(held, axis=1), [], 0
+            yield lot
+    if size:
+        yield np.concatenate(held, axis=1)
 
 
-def _salted(
-    batch: pa.RecordBatch, row: np.ndarray, signature: np.ndarray, starts: Intervals, salts: int
-) -> dict:
-    """Windows as columns. Of a signature's documents, only the first meets other batches.
+def _dealt(batch: pa.RecordBatch, lot: np.ndarray, buckets: int) -> dict:
+    """A lot's windows by bucket. Of a signature's documents, only the first meets other lots.
 
     The rest are ``known`` to be shared and are salted, so no task gets all of a common signature.
+    The lot goes by the ``number`` of one of its rows.
     """
+    signature, row, first, end = lot
+    doc, version, number = (batch[name].to_numpy() for name in ("doc", "version", "number"))
     distinct, kind = np.unique(signature, return_inverse=True)
     earliest = np.full(len(distinct), len(batch))
     np.minimum.at(earliest, kind, row)
     follows = row > earliest[kind]
-    doc, version = (batch[name].to_numpy()[row] for name in ("doc", "version"))
-    return {
-        "signature": signature,
-        "salt": np.where(follows, 1 + (doc ^ version) % salts, 0),
-        "known": np.bincount(kind, follows)[kind] > 0,
-        "doc": doc,
-        "version": version,
-        **starts._asdict(),
-    }
+    salt = scramble((doc ^ version).view(np.uint64))[row] * follows
+    bucket = ((signature.view(np.uint64) + salt) % buckets).astype(np.min_scalar_type(buckets))
+    known = np.bincount(kind, follows)[kind] > 0
+    windows = np.rec.fromarrays([signature, first, end, known, doc[row], version[row]], _DEALT)
+    order = bucket.argsort(kind="stable")
+    bucket = bucket[order]
+    firsts, packed = _packed(windows.take(order), bucket)
+    lots = np.full(len(firsts), number[row[0]])
+    return {"bucket": bucket[firsts], "lot": lots, "windows": packed}
+
+
+def _leaders(signature: np.ndarray, doc: np.ndarray, version: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A number for each window's signature, and for each number the first doc and its version."""
+    distinct, kind = np.unique(signature, return_inverse=True)
+    first_doc, first_version = np.full((2, len(distinct)), _LAST)
+    np.minimum.at(first_doc, kind, doc.copy())
+    np.minimum.at(first_version, kind, np.where(doc == first_doc[kind], version, _LAST))
+    return kind, first_doc, first_version
+
+
+def _led(windows: np.ndarray, source: np.ndarray, version: np.ndarray, to: np.dtype) -> np.ndarray:
+    """The ``windows`` as records of a type that ends in their leaders."""
+    own = (windows[name] for name in to.names[: -len(_LEADER)])
+    return np.rec.fromarrays([*own, source, version], to)
+
+
+def _packed(records: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Where each run of equal ``keys`` starts, and its records as one binary value."""
+    (firsts,) = changes(*keys).nonzero()
+    return firsts, as_binary(records, np.append(firsts, len(records)))
+
+
+def _records(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records in binary values, end to end, and how many each value has."""
+    data, bounds = flat_bytes(packed)
+    return data.view(dtype), np.diff(bounds) // dtype.itemsize

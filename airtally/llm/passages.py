@@ -17,7 +17,7 @@ A document is keyed by ``doc`` and ``version``: its id, and a digest of its text
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from airtally.llm import collisions
 from airtally.llm.alignment import Likeness, merged
+from airtally.llm.arrays import changes
 from airtally.llm.families import Family
 from airtally.llm.frames import salt_count, salted_lookup, settle, unpacked, whole_row
 from airtally.llm.texts import separated_bytes, split_words, text_portions, word_edges
@@ -35,9 +36,13 @@ from airtally.llm.texts import separated_bytes, split_words, text_portions, word
 _DOC = ["doc", "version"]
 _SOURCE = ["source", "source_version"]
 _UNNAMED = 2**63 - 1
-_WINDOWS = "signature long, salt int, known boolean, doc long, version long, first int, end int"
+_WINDOWS = "lot long, windows binary"
+_COLLISIONS = "doc long, version long, collisions binary"
 _MEMBER = "doc long, version long, source long, source_version long, first int"
 _BLOCK_WORDS = 2**19
+# A bucket is taken whole, so there are many even if the session has few shuffle partitions.
+_FEWEST_BUCKETS = 2**10
+_GROUPED_BYTES = 2**24
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -84,38 +89,28 @@ def _repeated_spans(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _members(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Ranges of words, ``first`` to ``end``, each with the ``source`` whose family it joins.
+    """Ranges of words, ``first`` to ``end``, each with the ``source`` whose family it joins."""
 
-    Windows are made from sorted or stored rows, so that a repeated task chooses the same salts.
-    """
+    def candidates(collided: DataFrame, agreeing: int) -> DataFrame:
+        work = partial(collisions.candidates, likeness=likeness, agreeing=agreeing)
+        return _each_batch(collided, work, f"{_MEMBER}, end int").distinct()
 
-    def mapped(rows: DataFrame, work: Callable, schema: str, **options: int) -> DataFrame:
-        return _each_batch(rows, partial(work, likeness=likeness, **options), schema)
+    singles = settle(_collided(texts, partial(collisions.single_windows, likeness=likeness)))
+    combined = _collided(singles, partial(collisions.combined_windows, likeness=likeness))
+    return candidates(singles, collisions.set_size(likeness)).union(candidates(combined, 1))
 
-    salts, agreeing = salt_count(texts.sparkSession), collisions.set_size(likeness)
-    in_order, ranges = texts.sortWithinPartitions(*_DOC), f"{_MEMBER}, end int"
-    singles = settle(_collided(mapped(in_order, collisions.single_windows, _WINDOWS, salts=salts)))
-    combined = _collided(mapped(singles, collisions.combined_windows, _WINDOWS, salts=salts))
-    return mapped(singles, collisions.candidates, ranges, agreeing=agreeing).union(
-        mapped(combined, collisions.candidates, ranges, agreeing=1)
-    )
 
+def _collided(docs: DataFrame, windows_of: Callable[..., Iterator[dict]]) -> DataFrame:
+    """Each document's ``collisions``: the windows whose signature another has too, with leaders.
 
-def _collided(windows: DataFrame) -> DataFrame:
-    """Each document's ``collisions``: the windows whose signature another has too, with leaders."""
-    meeting, owner = Window.partitionBy("signature", "salt"), F.xxhash64(*_DOC)
-    is_shared = F.col("known") | (F.min(owner).over(meeting) != F.max(owner).over(meeting))
-    shared = settle(windows.withColumn("known", is_shared).where("known").drop("known"))
-    leaders = (
-        shared.groupBy("signature", "salt")
-        .agg(F.min(F.struct(*_DOC)).alias("leader"))
-        .withColumn("leader", F.min("leader").over(Window.partitionBy("signature")))
-    )
-    return (
-        shared.join(leaders, ["signature", "salt"])
-        .groupBy(*_DOC)
-        .agg(F.collect_set(F.struct("signature", "first", "end", "leader")).alias("collisions"))
-    )
+    Windows are made from sorted rows, so that a repeated task chooses the same lots and salts.
+    A document that is given in several lots comes back from each, with the same collisions.
+    """
+    buckets = max(salt_count(docs.sparkSession), _FEWEST_BUCKETS)
+    rows = docs.sortWithinPartitions(*_DOC).withColumn("number", F.monotonically_increasing_id())
+    dealt = _each_batch(rows, partial(windows_of, buckets=buckets), f"bucket int, {_WINDOWS}")
+    shared = settle(_each_batch(dealt, collisions.shared_windows, _WINDOWS, grouped_by="bucket"))
+    return _each_batch(shared, collisions.by_document, _COLLISIONS, grouped_by="lot")
 
 
 def _meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,21 +146,39 @@ def _meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _each_batch(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Iterator[dict]],
+    schema: str,
+    grouped_by: str | None = None,
 ) -> DataFrame:
-    """Map each Arrow batch to sets of columns. Those that a set leaves out are null."""
+    """Map each Arrow batch to sets of columns. Rows equal in ``grouped_by`` come in one batch."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _whole_groups(batches, grouped_by) if grouped_by else batches:
             for columns in work(batch):
-                blank = pa.nulls(len(columns["doc"]))
-                filled = {name: columns.get(name, blank) for name in fields.names}
-                yield pa.record_batch(filled).cast(fields)
+                yield pa.record_batch(columns).select(fields.names).cast(fields)
 
+    if grouped_by:
+        rows = rows.repartition(grouped_by).sortWithinPartitions(grouped_by)
     return rows.mapInArrow(run, schema)
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut anew where it changes after about ``_GROUPED_BYTES``."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(changes(keys)).tolist(), len(keys)]):
+            if size >= _GROUPED_BYTES and keys[start] != last:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(batch[start:end])
+            size, last = size + held[-1].nbytes, keys[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _excerpts(batch: pa.RecordBatch) -> Iterator[dict]:
     """The hashed words of each document's ``ranges``. Those that overlap in a family are joined."""
     for part in (batch[part] for part in text_portions(batch["text"])):

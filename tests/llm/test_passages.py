@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtally.llm import arrays, passages
+from airtally.llm import arrays, collisions, passages
 from airtally.llm.alignment import Likeness, similar_spans
 from airtally.llm.arrays import scramble, shingle_hashes
 from airtally.llm.compact_windows import Intervals, compact_windows
@@ -15,6 +15,7 @@ from airtally.llm.families import Family
 from airtally.llm.frames import settle
 from airtally.llm.passages import remove_repeated_passages
 from airtally.llm.texts import separated_bytes, split_words
+from airtally.session import settings
 from tests.llm.corpora import (
     documents,
     in_order,
@@ -103,6 +104,14 @@ def family_repeats(texts):
     ]
 
 
+def dealt_windows(texts):
+    """The rows in which the windows of lists of words are sent to 64 buckets."""
+    ids = np.arange(len(texts))
+    columns = {"doc": ids, "version": ids * 0, "number": ids, "text": list(map(" ".join, texts))}
+    lots = collisions.single_windows(pa.record_batch(columns), Likeness(), 64)
+    return pa.Table.from_batches(map(pa.record_batch, lots))
+
+
 def removed(row):
     return {place for start, end, _ in row.passages for place in range(start, end)}
 
@@ -295,6 +304,56 @@ def test_a_row_that_is_a_third_of_the_table_is_compared_once(spark, monkeypatch)
     assert tuples(found) == [(0, 600), (60, 300)] and max(sizes) <= 2
 
 
+def test_longer_texts_do_not_take_more_rows_to_compare(spark, monkeypatch):
+    def counting_each_batch(*arguments, **options):
+        mapped = each_batch(*arguments, **options)
+        rows[-1] += mapped.count()
+        return mapped
+
+    rows, each_batch = [], passages._each_batch
+    monkeypatch.setattr(passages, "_each_batch", counting_each_batch)
+    for size in (20_000, 80_000):
+        rows.append(0)
+        assert [row.removed_words for row in cut(spark, [words("long", size)] * 2)] == [0, size]
+    assert 0 < rows[1] < 1.1 * rows[0]
+
+
+def test_tiny_batches_give_the_same_cuts_with_repeated_rows_and_shared_ids(spark):
+    texts = [" ".join(text) for seed in range(3) for text in variants(seed, 20)]
+    rows = [(None if n % 13 == 0 else n // 2 - 9, text) for n, text in enumerate(texts)]
+    expected = tuples(remove_repeated_passages(documents(spark, rows)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = tuples(remove_repeated_passages(documents(spark, rows * 2)))
+    assert any(row[-1] for row in expected) and found == in_order(expected * 2)
+
+
+@pytest.mark.parametrize("lot_windows", [1, 300, 10**6])
+def test_each_shared_window_learns_its_first_holder_in_lots_of_any_size(monkeypatch, lot_windows):
+    def grouped(rows, key, work):
+        batches = passages._whole_groups(rows.sort_by(key).to_batches(5), key)
+        return pa.Table.from_batches(pa.record_batch(c) for batch in batches for c in work(batch))
+
+    monkeypatch.setattr("airtally.llm.texts.PORTION_BYTES", 1)
+    monkeypatch.setattr(collisions, "_LOT_WINDOWS", lot_windows)
+    monkeypatch.setattr(passages, "_GROUPED_BYTES", 1)
+    texts, holders = variants(2, 30), {}
+    for doc, text in enumerate(texts):
+        for signature in np.unique(min_hashes(text)).view(np.int64).tolist():
+            holders.setdefault(signature, []).append(doc)
+    shared = grouped(dealt_windows(texts), "bucket", collisions.shared_windows)
+    assert {
+        (row["doc"], window["signature"], window["source"])
+        for row in grouped(shared, "lot", collisions.by_document).to_pylist()
+        for window in np.frombuffer(row["collisions"], collisions._COLLISION)
+    } == {(doc, sign, docs[0]) for sign, docs in holders.items() if docs[1:] for doc in docs}
+
+
+def test_the_windows_of_a_very_common_passage_are_spread_over_all_buckets():
+    dealt = dealt_windows([words("common", 50)] * 2000).to_pydict()
+    sizes = np.bincount(dealt["bucket"], list(map(len, dealt["windows"])), 64)
+    assert sizes.max() < 1.5 * sizes.mean()
+
+
 def test_odd_rows(spark):
     copies = [
         (9100, f"Keep\nthis.  {re.sub(' ', '\t', prose('long', 150_000))}\n", "web"),
